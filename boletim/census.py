@@ -80,6 +80,9 @@ STAGING_LAYOUTS = {
     ),
 }
 
+# The filler that a form holds in place of a quantity that was not counted.
+NOT_COUNTED = 88888
+
 # The total that each fact table reports.
 FACT_MEASURES = {"turma": "qt_tur_bas", "matricula": "qt_mat_bas", "docente": "qt_doc_bas"}
 

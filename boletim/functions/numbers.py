@@ -14,8 +14,12 @@ NUMBER_PATTERN = r"\A *[+-]?[0-9]{1,14}(?:\.[0-9]{1,4})? *\z"
 
 
 def number_sql(column: str) -> str:
-    """SQL for `number`."""
-    return f"CASE WHEN {column} RLIKE r'{NUMBER_PATTERN}' THEN CAST({column} AS DECIMAL(18, 4)) END"
+    """SQL for `number`. Nearly all values are a few digits, which need no regular expression."""
+    return f"""CASE
+        WHEN length({column}) BETWEEN 1 AND 9 AND btrim({column}, '0123456789') = ''
+            THEN CAST(int({column}) AS DECIMAL(18, 4))
+        WHEN {column} RLIKE r'{NUMBER_PATTERN}' THEN CAST({column} AS DECIMAL(18, 4))
+    END"""
 
 
 def number(column: str) -> Column:

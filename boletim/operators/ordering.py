@@ -30,15 +30,16 @@ def with_running_total(
             *groups,
             _SLICE,
             F.sum("in_slice").over(_earlier_slices(groups)).alias(weight),
-            F.sum("in_slice").over(Window.partitionBy(*groups)).alias("group_total"),
+            F.sum("in_slice").over(Window.partitionBy(*groups)).alias("_total"),
         )
     )
     so_far = _within_slice(groups, order, Window.currentRow)
-    totals = {
-        "running_total": F.sum(weight).over(so_far),
-        "group_total": F.first("group_total").over(so_far),
-    }
-    return _own_rows(rows.unionByName(carried, allowMissingColumns=True).withColumns(totals))
+    return _own_rows(
+        _by_slice(rows, carried)
+        .withColumn("running_total", F.sum(weight).over(so_far))
+        .withColumn("group_total", F.first("_total").over(so_far))
+        .drop("_total")
+    )
 
 
 def with_preceding(
@@ -58,17 +59,20 @@ def with_preceding(
         .where(F.col(value).isNotNull())
     )
     preceding = F.last(value, ignorenulls=True).over(_within_slice(groups, order, -1))
-    return _own_rows(
-        rows.unionByName(carried, allowMissingColumns=True).withColumn("preceding", preceding)
-    )
+    return _own_rows(_by_slice(rows, carried).withColumn("preceding", preceding))
 
 
 def _sliced(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Range bounds come from a sample, so the slices are stored for both readers to agree."""
     ranges = frame.repartitionByRange(*groups, *order)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id())).withColumn(
-        _IS_ROW, F.lit(True)
-    )
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _by_slice(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """Give each slice a task of its own. Hashing would pile several onto some of the tasks."""
+    last_slice = rows.agg(F.max(_SLICE)).first()[0] or 0
+    together = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    return together.repartitionById(last_slice + 1, _SLICE)
 
 
 def _earlier_slices(groups: Sequence[str]) -> WindowSpec:

@@ -27,6 +27,7 @@ from boletim.functions.numbers import number
 from boletim.plans import job
 from boletim.schools import (
     answer,
+    counted,
     enrolments,
     school_timeline,
     school_years,
@@ -40,8 +41,6 @@ from boletim.sources.tables import read_table, read_tables
 REGULARIZATION = 1e-3
 # A yearly change in log size beyond this is more often a reporting error than real growth.
 PLAUSIBLE_STEP = 0.2
-# What a form holds in place of a quantity that was not counted.
-FILLER = 88888
 
 
 @job
@@ -154,7 +153,7 @@ def _profiles(escola: DataFrame, matricula: DataFrame) -> DataFrame:
         escola,
         runs="tp_dependencia",
         lies="tp_localizacao",
-        computers=F.max(F.nullif(number("qt_computadores"), F.lit(FILLER))),
+        computers=F.max(counted("qt_computadores")),
         **{flag: answer(flag) for flag in FLAGS},
     )
     sized = schools.join(enrolments(matricula), SCHOOL_YEAR, "left")

@@ -38,7 +38,7 @@ def cluster_schools(
         .withColumn("log_size", F.log10(1 + F.greatest("enrolment", F.lit(0))))
     ).withColumn("features", array_to_vector(F.array(*features)))
 
-    if schools.isEmpty():
+    if len(schools.select(features).distinct().take(2)) < 2:
         assigned = schools.withColumn("cluster_id", F.lit(0))
     else:
         starts = [KMeans(k=profiles, seed=seed, predictionCol="cluster_id") for seed in SEEDS]

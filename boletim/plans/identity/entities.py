@@ -18,16 +18,16 @@ from boletim.operators.joins import salted_join, union_all
 from boletim.operators.ordering import with_preceding
 from boletim.operators.similarity import similar_texts
 from boletim.plans import job
-from boletim.schools import answer, enrolments, school_years, year_number
+from boletim.schools import answer, counted, enrolments, school_years, year_number
 from boletim.session import materialize
 from boletim.sources.tables import read_tables
 
 MAX_NAME_EDITS = 3
 MAX_YEARS_ABSENT = 1
 MIN_SCORE = 0.6
-WEIGHTS = {"name": 0.35, "size": 0.3, "facilities": 0.15, "category": 0.1, "timing": 0.1}
+WEIGHTS = {"name": 0.4, "enrolment": 0.2, "rooms": 0.15, "facilities": 0.15, "category": 0.1}
 
-_BLOCK = ["municipality", "handover"]
+_BLOCK = ["municipality", "last_year"]
 _ACCENTED = [chr(code) for code in range(0xC0, 0x100) if unicodedata.decomposition(chr(code))]
 
 
@@ -42,13 +42,18 @@ def resolve_schools(escola: DataFrame, matricula: DataFrame) -> DataFrame:
 
     `entity_id` is that school's first code, `entity_name` its latest name and `entity_codes` how
     many codes it has had. `previous_code` and `match_score` (0 to 1) tell why a code was joined.
-    A code takes its best predecessor, which in turn keeps only its best successor.
+    A code takes its best predecessor, which in turn keeps only its best successor. A match without
+    a gap in time beats any with one, which would skip the code that the school had in between.
     """
     codes = materialize(_describe_codes(escola, matricula))
-    matches = _candidates(codes).select(SCHOOL, "previous_code", _score().alias("match_score"))
-    matches = matches.where(F.col("match_score") >= MIN_SCORE)
+    matches = (
+        _candidates(codes)
+        .withColumn("is_direct", F.col("first_year") == F.col("last_year") + 1)
+        .withColumn("match_score", _score())
+        .where(F.col("match_score") >= MIN_SCORE)
+    )
     for side, other in ((SCHOOL, "previous_code"), ("previous_code", SCHOOL)):
-        best = F.max(F.struct("match_score", other)).alias("best")
+        best = F.max(F.struct("is_direct", "match_score", other)).alias("best")
         matches = matches.groupBy(side).agg(best).select(side, "best.*")
     matches = materialize(matches)
 
@@ -88,9 +93,10 @@ def _describe_codes(escola: DataFrame, matricula: DataFrame) -> DataFrame:
         municipality="co_municipio",
         category=F.array(F.max("tp_dependencia"), F.max("tp_localizacao")),
         facilities=F.array(*map(answer, FLAGS)),
+        log_rooms=F.ln(F.max(counted("qt_salas"))),
     ).join(enrolments(matricula), SCHOOL_YEAR, "left")
     yearly = yearly.withColumn("log_size", F.ln("enrolment"))
-    traits = ("name", "municipality", "category", "facilities", "log_size")
+    traits = ("name", "municipality", "category", "facilities", "log_rooms", "log_size")
     known_in = {trait: F.when(F.isnotnull(trait), year_number()) for trait in traits}
     return (
         yearly.groupBy(SCHOOL)
@@ -115,15 +121,16 @@ def _candidates(codes: DataFrame) -> DataFrame:
         "first",
         "first.municipality",
         "first.log_size",
-        F.col("first_year").alias("handover"),
+        "first_year",
+        F.expr(f"explode(sequence(first_year - 1 - {MAX_YEARS_ABSENT}, first_year - 1)) last_year"),
         comparable_name(F.col("first.name")).alias("text"),
     )
     gone = codes.select(
         SCHOOL,
-        F.struct(F.col(SCHOOL).alias("previous_code"), "last", "last_year").alias("predecessor"),
+        F.struct(F.col(SCHOOL).alias("previous_code"), "last").alias("predecessor"),
         "last.municipality",
         "last.log_size",
-        F.expr(f"explode(sequence(last_year + 1, last_year + 1 + {MAX_YEARS_ABSENT})) AS handover"),
+        "last_year",
         comparable_name(F.col("last.name")).alias("text"),
     )
     names = materialize(similar_texts(new, gone, _BLOCK, "text", MAX_NAME_EDITS))
@@ -148,12 +155,14 @@ def _score() -> Column:
         equal = f"zip_with(first.{trait}, last.{trait}, (a, b) -> coalesce(double(a = b), 0.5D))"
         return F.expr(f"aggregate({equal}, 0D, (a, b) -> a + b) / size(first.{trait})")
 
-    size_gap = F.abs(F.col("first.log_size") - F.col("last.log_size"))
+    def closeness(trait: str) -> Column:
+        return F.expr(f"coalesce(exp(-2 * abs(first.{trait} - last.{trait})), 0.5D)")
+
     likeness = {
         "name": 1 - F.col("edit_distance") / (MAX_NAME_EDITS + 2),
-        "size": F.coalesce(F.exp(-2 * size_gap), F.lit(0.5)),
+        "enrolment": closeness("log_size"),
+        "rooms": closeness("log_rooms"),
         "facilities": agreement("facilities"),
         "category": agreement("category"),
-        "timing": 1 / (F.col("handover") - F.col("last_year")),
     }
     return F.round(sum(WEIGHTS[trait] * value for trait, value in likeness.items()), 4)

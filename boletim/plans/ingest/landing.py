@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,7 @@ from boletim.census import STAGING_LAYOUTS
 from boletim.functions.text import snake_name
 from boletim.plans import job
 from boletim.session import scratch_folder
-from boletim.sources.csv_files import (
-    bad_records,
-    check_files,
-    position_of,
-    read_columns,
-    with_headers,
-)
+from boletim.sources.csv_files import bad_records, check_files, read_columns, with_headers
 from boletim.sources.landing import faultless, newest_snapshots, rejections, snapshots
 from boletim.sources.tables import unpack_manifest
 from boletim.warehouse.mapping import bundled_settings
@@ -93,8 +89,9 @@ def unify_layouts(files: DataFrame, aliases: Mapping[str, Sequence[str]]) -> Dat
     """
     sources = {column: list(map(snake_name, names)) for column, names in aliases.items()}
     falls_back = (
-        position_of(names[0]).isNull() & position_of(*names).isNotNull() for names in sources.values()
+        F.arrays_overlap("column_names", F.lit(names)) & ~F.array_contains("column_names", names[0])
+        for names in sources.values()
     )
-    readable = faultless(check_files(files)).withColumn("is_legacy", F.array_max(F.array(*falls_back)))
+    readable = faultless(check_files(files)).withColumn("is_legacy", reduce(or_, falls_back))
     records = read_columns(readable, sources, ["file_path", "is_legacy"])
     return records.select("file_path", *sources, "is_legacy")

@@ -11,15 +11,7 @@ from boletim.plans import job
 from boletim.schools import total
 from boletim.session import materialize
 from boletim.sources import landing
-from boletim.sources.csv_files import (
-    check_files,
-    field_at,
-    field_sql,
-    position_of,
-    read_columns,
-    split_records,
-    with_headers,
-)
+from boletim.sources.csv_files import check_files, read_columns, read_joined, with_headers
 from boletim.sources.tables import unpack_manifest
 
 
@@ -64,20 +56,12 @@ def snapshot_differences(manifest: DataFrame) -> DataFrame:
     A school has changed if its records differ as a multiset, on the columns that both files have.
     Records are counted by digest, so those of a large school are never gathered in one place.
     """
-    positions = F.transform("shared", lambda name: F.array_position("column_names", name) - 1)
-    records = split_records(
-        materialize(_last_two_versions(manifest)),
-        "folder",
-        "is_later",
-        position_of(SOURCE_SCHOOL).alias("school_position"),
-        positions.cast("array<int>").alias("positions"),
+    files = materialize(_last_two_versions(manifest))
+    copies = (
+        read_joined(files, SOURCE_SCHOOL, "shared", ["folder", "is_later"])
+        .groupBy("folder", SOURCE_SCHOOL, F.unhex(F.sha2("joined", 256)))
+        .agg(F.count_if(~F.col("is_later")).alias("old"), F.count_if("is_later").alias("new"))
     )
-    values = F.expr(f"transform(positions, position -> {field_sql('position')})")
-    copies = records.groupBy(
-        "folder",
-        field_at("school_position").alias(SOURCE_SCHOOL),
-        F.unhex(F.sha2(F.to_json(values), 256)).alias("digest"),
-    ).agg(F.count_if(~F.col("is_later")).alias("old"), F.count_if("is_later").alias("new"))
     difference = (
         F.when(F.sum("old") == 0, "added")
         .when(F.sum("new") == 0, "removed")

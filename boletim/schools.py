@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boletim.census import FACT_MEASURES, SCHOOL, SOURCE_SCHOOL, SOURCE_YEAR, YEAR
+from boletim.census import FACT_MEASURES, NOT_COUNTED, SCHOOL, SOURCE_SCHOOL, SOURCE_YEAR, YEAR
 from boletim.functions.numbers import number
 from boletim.functions.text import is_valid_year
 
@@ -35,6 +35,11 @@ def total(column: str) -> Column:
     return F.sum(number(column))
 
 
+def counted(column: str) -> Column:
+    """A school's own quantity, such as its rooms; null if it is no number or only the filler."""
+    return F.nullif(number(column), F.lit(NOT_COUNTED))
+
+
 def answer(flag: str) -> Column:
     """True if any row says `1`, else false if any says `0`, else null."""
     return F.expr(f"max(CASE {flag} WHEN '1' THEN true WHEN '0' THEN false END)")

@@ -2,27 +2,25 @@
 
 `spark.read.csv` cannot do this job. It needs one scan per distinct header, reads a file that may
 hold quoted line breaks in a single task, and does not tell how many fields a bad record has. So
-tasks fetch byte ranges that end between records, and Spark's string functions do the rest. What
-is known about a file travels with its ranges, so records are never joined or shuffled.
+Spark cuts the files into pieces that end between records and deals them out, and each task decodes
+its pieces with Arrow. A file's header travels with its pieces, so records are never shuffled.
 
 The functions here take one row per file, with `file_path`, `uri` and `size_bytes`.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.functions.text import snake_case
 from boletim.session import materialize
-from boletim.sources import storage
-from boletim.sources.files import measure_workload, spread, visit_files
+from boletim.sources import csv_pieces
+from boletim.sources.files import Workload, measure_workload, scan_files, spread, visit_files
 
-ENCODING = "ISO-8859-1"
 PIECE_SETTING = "spark.boletim.csv.pieceBytes"
 DEFAULT_PIECE_BYTES = 8 << 20
 
@@ -30,229 +28,151 @@ EMPTY = "empty"
 BAD_HEADER = "bad_header"
 BAD_RECORD = "bad_record"
 
-# A record runs up to a line end outside quotes; a field up to a semicolon outside quotes.
-_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?)++'
-_FIELD = r'((?:[^;"]++|"[^"]*+")*+);'
+_PIECE = ["uri", "start", "end", "column_names"]
 
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add `raw_names`, `column_names`, `body_start` and the `fault` that a header reveals."""
-    first_lines = visit_files(spread(files, "file_path"), _first_line, ["uri"], {"line": "binary"})
-    header = F.regexp_replace(F.decode("line", ENCODING), r"\r?\n\z", "")
+    lines = visit_files(spread(files, "uri"), csv_pieces.first_line, ["uri"], {"line": "string"})
     usable_names = F.array_remove(F.array_distinct("column_names"), "")
+    has_bad_name = F.size(usable_names) < F.size("column_names")
     return (
-        first_lines.withColumn("raw_names", F.split(header, ";"))
+        lines.withColumn("raw_names", F.split(F.regexp_replace("line", r"\r?\n\z", ""), ";"))
         .withColumn("column_names", F.transform("raw_names", snake_case))
         .withColumn("body_start", F.length("line").cast("bigint"))
-        .withColumn(
-            "fault",
-            F.when(F.col("size_bytes") == 0, EMPTY).when(
-                F.size(usable_names) < F.size("column_names"), BAD_HEADER
-            ),
-        )
+        .withColumn("fault", F.when(F.col("line") == "", EMPTY).when(has_bad_name, BAD_HEADER))
         .drop("line")
     )
 
 
-def open_files(files: DataFrame) -> DataFrame:
-    """Prepare files for reading: add their headers, and `cuts`, the offsets between pieces."""
-    files = materialize(with_headers(files).drop("raw_names"))
-    piece_bytes = int(files.sparkSession.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
-    workload = measure_workload(files)
-    ends = F.array("body_start", "size_bytes")
-    if workload.largest_file <= piece_bytes:
-        return files.withColumn("cuts", ends)
-    large = files.where(
-        F.col("fault").isNull() & (F.col("size_bytes") - F.col("body_start") > piece_bytes)
-    )
-    return materialize(
-        files.join(_inner_cuts(large, piece_bytes, workload.tasks), "file_path", "left")
-        .withColumn("cuts", F.coalesce(F.array_sort(F.array_union(ends, "inner_cuts")), ends))
-        .withColumn("fault", F.when(F.col("ends_in_quotes"), BAD_RECORD).otherwise(F.col("fault")))
-        .drop("inner_cuts", "ends_in_quotes")
-    )
-
-
 def check_files(files: DataFrame, constant: tuple[str, Column] | None = None) -> DataFrame:
-    """Open the files and read them through, completing `fault`; it is null if well-formed.
+    """Read the files through. Adds their headers and their `fault`, which is null if well-formed.
 
     `constant` is a column name, and the text that a file should have there in every record.
     `has_constant` then tells whether it has that column and does.
     """
-    files = open_files(files)
-    carried = [F.size("column_names").alias("width")]
-    has_column = agrees = F.lit(True)
-    if constant:
-        name, text = constant
-        carried += [position_of(name).alias("position"), text.alias("expected")]
-        has_column = position_of(name).isNotNull()
-        agrees = field_at("position").eqNullSafe(F.col("expected"))
-    is_bad = ~F.array_size("fields").eqNullSafe(F.col("width"))
+    name, text = constant or (None, F.lit(""))
+    files = materialize(with_headers(files).drop("raw_names"))
+    workload = measure_workload(files)
+    files = _with_cuts(files, workload)
+    pieces = _pieces(files.where("fault IS NULL"), workload, "file_path", text.alias("text"))
+    findings = {"is_sound": "boolean", "agrees": "boolean"}
     verdicts = (
-        split_records(files.where(F.col("fault").isNull()), *carried)
+        visit_files(pieces, partial(csv_pieces.check, name), ["text", *_PIECE], findings)
         .groupBy("file_path")
-        .agg(F.bool_or(is_bad).alias("has_bad_record"), F.bool_and(agrees).alias("has_constant"))
+        .agg(*(F.bool_and(finding).alias(finding) for finding in findings))
     )
+    has_column = F.array_contains("column_names", name) if name else F.lit(True)
     return materialize(
         files.join(verdicts, "file_path", "left")
-        .withColumn("fault", F.when(F.col("has_bad_record"), BAD_RECORD).otherwise(F.col("fault")))
-        .withColumn("has_constant", has_column & F.coalesce("has_constant", F.lit(True)))
-        .drop("has_bad_record")
-    )
-
-
-def split_records(files: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per record of opened files, with `file_path` and the `carried` values of its file.
-
-    `record` is the text as written and `fields` its still quoted fields, null after an unclosed
-    quote. `piece_no`, `index_in_piece` and `piece_records` tell where the record stands.
-    """
-    workload = measure_workload(files)
-    bounds = "arrays_zip(slice(cuts, 1, size(cuts) - 1), slice(cuts, 2, size(cuts)))"
-    pieces = (
-        files.select(
-            "file_path", "uri", *carried, F.posexplode(F.expr(bounds)).alias("piece_no", "bounds")
-        )
-        .withColumns({"start": F.col("bounds.0"), "end": F.col("bounds.1")})
-        .drop("bounds")
-        .where(F.col("start") < F.col("end"))
-        .repartition(workload.tasks, "file_path", F.expr(f"start div {workload.task_bytes // 4}"))
-    )
-    quotes = F.length("record") - F.length(F.replace("record", F.lit('"')))
-    fields = F.when(~F.col("record").contains('"'), F.split("record", ";")).when(
-        quotes % 2 == 0, F.regexp_extract_all(F.concat("record", F.lit(";")), F.lit(_FIELD))
+        .withColumn("fault", F.coalesce("fault", F.when(~F.col("is_sound"), BAD_RECORD)))
+        .withColumn("has_constant", has_column & F.coalesce("agrees", F.lit(True)))
+        .drop(*findings)
     )
-    return (
-        visit_files(pieces, _read_range, ["uri", "start", "end"], {"content": "binary"})
-        .withColumn("records", F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0))
-        .withColumn("piece_records", F.size("records"))
-        .select("*", F.posexplode("records").alias("index_in_piece", "record"))
-        .withColumn("fields", fields)
-        .drop("uri", "start", "end", "content", "records")
-    )
-
-
-def position_of(*names: str) -> Column:
-    """Where a file has the first of `names` that it has, counted from 0; null without any."""
-    places = (f"nullif(array_position(column_names, '{name}'), 0)" for name in names)
-    return F.expr(f"int(coalesce({', '.join(places)}) - 1)")
-
-
-def field_sql(position: str) -> str:
-    """SQL for the value of a record's field. Unquoted and empty is null; quoted, it is ''."""
-    field = f"get(fields, {position})"
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), nullif({field}, ''))"""
-
-
-def field_at(position: str) -> Column:
-    """The value of the field whose position is in the given column."""
-    return F.expr(field_sql(position))
 
 
 def read_columns(
-    files: DataFrame,
+    checked: DataFrame,
     columns: Sequence[str] | Mapping[str, Sequence[str]],
     carried: Sequence[str] = ("file_path",),
 ) -> DataFrame:
     """Read well-formed files by column name, after the `carried` columns of each file.
 
-    A column that a file lacks is null. A mapping lists, for each column, the names that it may go
-    by, in order of preference. All names are in snake case.
+    A column that a file lacks is null, and so is an empty field unless it is quoted. A mapping
+    lists, for each column, the snake-case names that it may go by, in order of preference.
     """
     sources = columns if isinstance(columns, Mapping) else {name: [name] for name in columns}
-    positions = F.array(*(position_of(*names) for names in sources.values()))
-    records = split_records(
-        files, *(name for name in carried if name != "file_path"), positions.alias("positions")
-    )
-    values = (f"{field_sql(f'positions[{at}]')} AS `{name}`" for at, name in enumerate(sources))
-    return records.selectExpr(*carried, *values)
+    pieces = _pieces(checked, measure_workload(checked), *carried)
+    read = partial(csv_pieces.columns, list(sources.values()))
+    return scan_files(pieces, read, _PIECE, carried, list(sources))
+
+
+def read_joined(checked: DataFrame, key: str, names: str, carried: Sequence[str]) -> DataFrame:
+    """Read the column `key` of well-formed files, and `joined`, a text to compare records by.
+
+    Each file lists the columns to compare in its array `names`. Two such texts are equal only if
+    all those values are.
+    """
+    pieces = _pieces(checked, measure_workload(checked), names, *carried)
+    read = partial(csv_pieces.joined, key)
+    return scan_files(pieces, read, [names, *_PIECE], carried, [key, "joined"])
 
 
 def bad_records(files: DataFrame) -> DataFrame:
     """The records that make files fail, each with its number in the file and the reason."""
-    readable = open_files(files).where(F.coalesce(F.col("fault") == BAD_RECORD, F.lit(True)))
-    is_bad = ~F.col("found_fields").eqNullSafe(F.col("expected_fields"))
-    opens_piece = F.col("index_in_piece") == 0
-    # The first record of each piece is kept too: it carries the count that numbering needs.
-    kept = materialize(
-        split_records(readable, F.size("column_names").alias("expected_fields"))
-        .withColumn("found_fields", F.array_size("fields"))
-        .where(is_bad | opens_piece)
-        .drop("fields")
+    files = materialize(with_headers(files).where("fault IS NULL").drop("raw_names"))
+    workload = measure_workload(files)
+    pieces = _pieces(_with_cuts(files, workload), workload, "file_path")
+    results = {"number": "bigint", "found_fields": "int", "raw_record": "string"}
+    found = materialize(
+        visit_files(pieces, csv_pieces.bad_records, _PIECE, results).select(
+            "file_path", "start", F.size("column_names").alias("expected_fields"), *results
+        )
     )
-    up_to_piece = Window.partitionBy("file_path").orderBy("piece_no")
-    offsets = kept.where(opens_piece).select(
-        "file_path",
-        "piece_no",
-        (F.sum("piece_records").over(up_to_piece) - F.col("piece_records")).alias("records_before"),
+    is_tally = F.col("raw_record").isNull()
+    offsets = found.where(is_tally).select(
+        "file_path", "start", F.zeroifnull(_sum_before("number")).alias("records_before")
+    )
+    reason = (
+        F.when(F.col("found_fields").isNull(), "unclosed_quote")
+        .when(F.col("found_fields") < F.col("expected_fields"), "too_few_fields")
+        .otherwise("too_many_fields")
     )
-    is_unclosed = F.col("found_fields").isNull()
     return (
-        kept.where(is_bad)
-        .join(offsets, ["file_path", "piece_no"])
-        .select(
-            "file_path",
-            (F.col("records_before") + F.col("index_in_piece") + 1).alias("record_no"),
-            F.when(is_unclosed, "unclosed_quote")
-            .when(F.col("found_fields") < F.col("expected_fields"), "too_few_fields")
-            .otherwise("too_many_fields")
-            .alias("reason"),
-            "expected_fields",
-            "found_fields",
-            F.regexp_replace("record", r"\r?\n\z", "").alias("raw_record"),
-        )
+        found.where(~is_tally)
+        .join(offsets, ["file_path", "start"])
+        .withColumns({"record_no": F.col("records_before") + F.col("number"), "reason": reason})
+        .select("file_path", "record_no", "reason", "expected_fields", "found_fields", "raw_record")
     )
 
 
-def _inner_cuts(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Find a record boundary in every block of large files, without reading any in sequence.
+def _with_cuts(files: DataFrame, workload: Workload) -> DataFrame:
+    """Add `cuts`, the offsets around a file's pieces, without reading any file in sequence.
 
-    A line break ends a record if an even number of quotes precedes it. Each block reports its
-    quotes and its first break for either case, and a running sum over the blocks picks the right
-    one. A file contributes one number per block, about a millionth of its size.
+    A line break ends a record if an even number of quotes precedes it. Each block of a large file
+    reports its quotes and its first break for either case, and a running sum picks the right one.
+    A file gathers one number per block, about a millionth of its size.
     """
-    starts = F.sequence("body_start", F.col("size_bytes") - 1, F.lit(piece_bytes).cast("bigint"))
+    piece_bytes = int(files.sparkSession.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
+    ends = F.array("body_start", "size_bytes")
+    if workload.largest_file <= piece_bytes:
+        return files.withColumn("cuts", ends)
+    starts = F.expr(f"explode(sequence(body_start, size_bytes - 1, {piece_bytes}L))")
     blocks = (
-        files.select("file_path", "uri", "size_bytes", F.explode(starts).alias("start"))
+        files.where(f"fault IS NULL AND size_bytes - body_start > {piece_bytes}")
+        .select("file_path", "uri", "size_bytes", starts.alias("start"))
         .withColumn("end", F.least(F.col("start") + piece_bytes, "size_bytes"))
-        .repartition(tasks, "file_path", "start")
     )
-    counted = visit_files(
-        blocks,
-        _count_quotes,
-        ["uri", "start", "end"],
-        {"quotes": "bigint", "cut_if_even": "bigint", "cut_if_odd": "bigint"},
-    )
-    earlier = (
-        Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    parity = F.sum("quotes").over(earlier) % 2
+    results = dict.fromkeys(["quotes", "cut_if_even", "cut_if_odd"], "bigint")
+    parity = _sum_before("quotes") % 2
     cut = F.when(parity == 0, F.col("cut_if_even")).when(parity == 1, F.col("cut_if_odd"))
-    return (
-        counted.withColumn("cut", cut)
+    inner = (
+        visit_files(_deal(blocks, workload), csv_pieces.first_breaks, _PIECE[:3], results)
+        .withColumn("cut", cut)
         .groupBy("file_path")
-        .agg(
-            F.collect_list("cut").alias("inner_cuts"),
-            (F.sum("quotes") % 2 == 1).alias("ends_in_quotes"),
-        )
+        .agg(F.collect_list("cut").alias("cuts"), (F.sum("quotes") % 2 == 1).alias("is_unclosed"))
+    )
+    return materialize(
+        files.join(inner, "file_path", "left")
+        .withColumn("cuts", F.coalesce(F.array_sort(F.array_union(ends, "cuts")), ends))
+        .withColumn("fault", F.coalesce("fault", F.when(F.col("is_unclosed"), BAD_RECORD)))
+        .drop("is_unclosed")
     )
 
 
-def _first_line(uri: str) -> Iterator[tuple[bytes]]:
-    with io.BufferedReader(storage.open_file(uri), 1 << 16) as source:
-        yield (source.readline(),)
+def _pieces(files: DataFrame, workload: Workload, *carried: Column | str) -> DataFrame:
+    bounds = "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (start, end)"
+    pieces = files.select("uri", "column_names", *carried, F.expr(bounds))
+    return _deal(pieces.where("start < end"), workload)
 
 
-def _read_range(uri: str, start: int, end: int) -> Iterator[tuple[bytes]]:
-    with storage.open_file(uri) as source:
-        yield (source.read_at(end - start, start),)
+def _deal(ranges: DataFrame, workload: Workload) -> DataFrame:
+    """Deal runs of a file's byte ranges to the tasks in turn, each file starting at its own."""
+    run_bytes = workload.task_bytes // 4
+    task = F.expr(f"int(pmod(hash(uri) + start div {run_bytes}, {workload.tasks}))")
+    return ranges.repartitionById(workload.tasks, task)
 
 
-def _count_quotes(uri: str, start: int, end: int) -> Iterator[tuple[int, int | None, int | None]]:
-    for (content,) in _read_range(uri, start, end):
-        block = np.frombuffer(content, np.uint8)
-        quotes, breaks = np.flatnonzero(block == ord('"')), np.flatnonzero(block == ord("\n"))
-        parity = np.searchsorted(quotes, breaks) % 2
-        first_breaks = (breaks[parity == wanted][:1] for wanted in (0, 1))
-        yield len(quotes), *(start + int(at[0]) + 1 if len(at) else None for at in first_breaks)
+def _sum_before(column: str) -> Column:
+    earlier = Window.partitionBy("file_path").orderBy("start")
+    return F.sum(column).over(earlier.rowsBetween(Window.unboundedPreceding, -1))

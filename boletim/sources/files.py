@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from boletim.errors import MissingInputError
 from boletim.session import parallelism
@@ -19,9 +20,8 @@ MAX_TASK_BYTES = 256 << 20
 MIN_TASK_BYTES = 4 << 20
 FILE_OPEN_COST_BYTES = 8 << 10
 
-_BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 10_000
-_ARROW_TYPES = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "int": "int32", "boolean": "bool"}
 
 
 def visit_files(
@@ -32,33 +32,47 @@ def visit_files(
 ) -> DataFrame:
     """Call `visit` with the `arguments` columns of each row, and emit a row per tuple it yields.
 
-    The input columns are carried along, followed by `results` (name to SQL type). Batches are
-    sent as they fill, so a task's memory does not depend on how much it reads.
+    The input columns are carried along, followed by `results` (name to SQL type).
     """
     types = [_ARROW_TYPES[kind] for kind in results.values()]
 
-    def extended(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
-        origins, *values = zip(*found)
-        columns = batch.take(list(origins)).columns + list(map(pa.array, values, types))
-        return pa.record_batch(columns, names=[*batch.schema.names, *results])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, size = [], 0
-            for origin, row in enumerate(zip(*(batch[name].to_pylist() for name in arguments))):
-                for result in visit(*row):
-                    found.append((origin, *result))
-                    size += sum(len(value) for value in result if isinstance(value, bytes))
-                    if size >= _BATCH_BYTES or len(found) >= _BATCH_ROWS:
-                        yield extended(batch, found)
-                        found, size = [], 0
-            if found:
-                yield extended(batch, found)
+            found = ((at, *result) for at, row in _rows(batch, arguments) for result in visit(*row))
+            while chunk := list(islice(found, _BATCH_ROWS)):
+                origins, *values = zip(*chunk)
+                columns = batch.take(list(origins)).columns + list(map(pa.array, values, types))
+                yield pa.record_batch(columns, names=[*batch.schema.names, *results])
 
     added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in results.items()))
     return files.mapInArrow(run, StructType([*files.schema, *added]))
 
 
+def scan_files(
+    files: DataFrame,
+    read: Callable[..., Sequence[pa.ChunkedArray]],
+    arguments: Sequence[str],
+    carried: Sequence[str],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Like `visit_files`, for bulk data: `read` returns whole text `columns` as Arrow arrays.
+
+    Spark takes the result to be as small as the rows of paths that it came from. Store it or
+    aggregate it before a join, or it might be broadcast.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, row in _rows(batch, arguments):
+                values = read(*row)
+                repeated = [pa.repeat(batch[name][at], len(values[0])) for name in carried]
+                table = pa.table([*repeated, *values], names=[*carried, *columns])
+                yield from table.to_batches(_BATCH_ROWS)
+
+    added = (StructField(name, StringType()) for name in columns)
+    return files.mapInArrow(run, StructType([*(files.schema[name] for name in carried), *added]))
+
+
 @dataclass(frozen=True)
 class Workload:
     """How to divide the reading of some files into tasks."""
@@ -122,6 +136,10 @@ def write_tree(files: DataFrame, root: str, path: str, content: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _rows(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple[int, tuple]]:
+    return enumerate(zip(*(batch[name].to_pylist() for name in columns)))
+
+
 def _descend(
     root: str, recursive: bool, path: str, size: int | None, modified: int | None
 ) -> Iterator[tuple]:

@@ -71,6 +71,11 @@ def read_bytes(location: str) -> bytes:
         return source.read()
 
 
+def read_range(location: str, start: int, end: int) -> bytes:
+    with open_file(location) as source:
+        return source.read_at(end - start, start)
+
+
 def chunks(source: BinaryIO) -> Iterator[bytes]:
     """The rest of an open file, a megabyte at a time."""
     return iter(lambda: source.read(CHUNK_BYTES), b"")

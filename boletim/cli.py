@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from boletim.census import STAGING_LAYOUTS
 from boletim.errors import BoletimError, SettingError
 from boletim.plans import all_jobs
-from boletim.runs import RunSettings, backfill, run_from_archives, run_from_landing
+from boletim.runs import CensusRun
 from boletim.session import build_session, discard_scratch
 from boletim.sources.archives import MemberRules, find_archives
 from boletim.sources.files import list_tree
 from boletim.sources.landing import read_manifest
 from boletim.streaming.ingest import ArchiveIngest, LandingToStaging
-from boletim.warehouse.catalog import Warehouse
+from boletim.warehouse.catalog import Warehouse, drop_scratch_namespaces
 from boletim.warehouse.mapping import star_mappings
 from boletim.warehouse.staging import purge_year
 from boletim.warehouse.views import create_views, has_star_tables
@@ -46,32 +46,34 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 1
     finally:
         if spark is None:
+            drop_scratch_namespaces()
             discard_scratch(session)
     return 0
 
 
 def _run(spark: SparkSession, options: Options) -> None:
     """Load years from the archives, or from the landing area alone, up to the views."""
-    warehouse, settings = _warehouse(spark, options), _settings(spark, options)
+    run = _census_run(spark, options)
     if options.raw:
         archives = find_archives(spark, options.raw)
-        run_from_archives(
-            warehouse, archives, options.landing, options.years, options.reset, settings
-        )
+        run.from_archives(archives, options.landing, options.years, options.reset)
     else:
-        manifest = read_manifest(spark, options.landing)
-        run_from_landing(warehouse, manifest, options.years, options.reset, settings)
-    logger.info("The views over %s are up to date.", warehouse.root)
+        run.from_landing(read_manifest(spark, options.landing), options.years, options.reset)
+    logger.info("The views over %s are up to date.", run.warehouse.root)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Load every year of the landing area, carrying on where an earlier backfill stopped."""
-    manifest, settings = read_manifest(spark, options.landing), _settings(spark, options)
-    steps = backfill(_warehouse(spark, options), manifest, options.years_per_step, settings)
-    for phase, years in steps:
+    manifest = read_manifest(spark, options.landing)
+    for phase, years in _census_run(spark, options).backfill(manifest, options.years_per_step):
         logger.info("%s %s", phase.capitalize(), years)
 
 
+def _model(spark: SparkSession, options: Options) -> None:
+    """Reload years of the star model from staging as it is; a year without rows is cleared."""
+    _census_run(spark, options).model(options.years)
+
+
 def _sync(spark: SparkSession, options: Options) -> None:
     """Land and stage only the archives and files that have arrived since the last sync."""
     warehouse = _warehouse(spark, options)
@@ -90,6 +92,12 @@ def _purge(spark: SparkSession, options: Options) -> None:
     purge_year(_warehouse(spark, options), options.table, options.year)
 
 
+def _retired(spark: SparkSession, options: Options) -> None:
+    """List the folders that reloads and resets have left unused, for a retention job to remove."""
+    for folder in _warehouse(spark, options).retired_folders():
+        print(folder)
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a query on the warehouse's tables and views."""
     warehouse = _warehouse(spark, options)
@@ -123,9 +131,9 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix)
 
 
-def _settings(spark: SparkSession, options: Options) -> RunSettings:
-    return RunSettings(
-        rules=MemberRules.from_settings(spark),
+def _census_run(spark: SparkSession, options: Options) -> CensusRun:
+    return CensusRun(
+        _warehouse(spark, options),
         layouts={} if options.columns_from_headers else STAGING_LAYOUTS,
         mappings=star_mappings(options.mappings),
     )
@@ -154,17 +162,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    raw_help = "folder of ZIP files, laid out as DATASET/..YEAR...zip"
+    raw_help = "folder with one subfolder of ZIP files per dataset, each named with its year"
     run = command(_run, stored, landed, modelled)
     run.add_argument("--raw", help=raw_help)
-    run.add_argument("--years", type=int, nargs="+", help="the years to load; all by default")
     run.add_argument("--reset", action="store_true", help="empty the warehouse first")
+    for loader in (run, command(_model, stored, modelled)):
+        loader.add_argument("--years", type=int, nargs="+", help="years to load; all by default")
     steps = command(_backfill, stored, landed, modelled)
     steps.add_argument("--years-per-step", type=int, default=1, help="years to load at a time")
     command(_sync, stored, landed).add_argument("--raw", help=raw_help)
     purge = command(_purge, stored)
     purge.add_argument("table")
     purge.add_argument("year", type=int)
+    command(_retired, stored)
     command(_sql, stored, shown).add_argument("query")
     named = command(_job, shown)
     named.add_argument("name")

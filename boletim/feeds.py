@@ -36,8 +36,9 @@ class Feed:
 
     @property
     def schema(self) -> str:
-        envelope = "change_id bigint, change_kind string, last_modified timestamp"
-        return f"{envelope}, received_at timestamp, " + ", ".join(f"{c} string" for c in self.record)
+        times = "last_modified timestamp, received_at timestamp"
+        record = ", ".join(f"{column} string" for column in self.record)
+        return f"change_id bigint, change_kind string, {times}, {record}"
 
     def rejected(self, changes: DataFrame) -> DataFrame:
         """The changes that cannot be applied, each with its `reason`."""
@@ -52,7 +53,8 @@ class Feed:
         A maximum, unlike a ranking window, shrinks a hot record before the shuffle.
         """
         last = F.max(F.struct(*CHANGE_ORDER, "change_kind", *self.values)).alias("_last")
-        return changes.groupBy(*self.key).agg(last, *aggregates).select("*", "_last.*").drop("_last")
+        records = changes.groupBy(*self.key).agg(last, *aggregates)
+        return records.select("*", "_last.*").drop("_last")
 
     def _objection(self) -> Column:
         reason = F.when(null_count(self.key) > 0, "null_key").when(

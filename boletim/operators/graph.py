@@ -54,9 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[tuple[DataFrame, int]] = []
     while edge_count := edges.count():
         ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        draws = (F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("into")) for end in "ab")
+        draws = (F.expr(f"struct(xxhash64({end}, {len(merges)}), {end} AS node)") for end in "ab")
         merge = materialize(
-            ends.groupBy("node").agg(F.min(F.least(*draws))["into"].alias("component"))
+            ends.groupBy("node").agg(F.min(F.least(*draws))["node"].alias("component"))
         )
         merges.append((merge, 2 * edge_count))
         half = materialize(_relabel(edges, "a", merge, edge_count))

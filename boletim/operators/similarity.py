@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.operators.joins import union_all
-from boletim.session import materialize
+from boletim.session import materialize, parallelism
 
-PAIRS_PER_ENTRY = 16
+# Splitting an entry again costs about as much as comparing this many pairs.
+PAIRS_PER_ENTRY = 128
 
 
 def similar_texts(
@@ -38,22 +39,23 @@ def similar_texts(
     )
     entries = union_all(sides).dropna()
     entries = entries.withColumns({"rest": F.col("text"), "bucket": F.xxhash64(*block)})
-    two_sided = _bucket_sizes(entries).where("lefts * rights > 0").select("bucket")
-    entries = entries.join(materialize(two_sided), "bucket", "left_semi")
+    entries = entries.join(_shared_buckets(entries), "bucket", "left_semi")
+    is_crowded = F.expr(
+        f"lefts * rights > {pairs_per_entry} * (lefts + rights) AND rest_length > {max_distance}"
+    )
     candidates = []
-    while True:
-        entries = materialize(_split(entries.distinct(), max_distance))
-        crowded = materialize(_crowded_buckets(entries, max_distance, pairs_per_entry))
-        lefts = entries.where("is_left").select(*block, "bucket", F.col("text").alias("left_text"))
-        rights = (
-            entries.where("NOT is_left")
-            .join(crowded, "bucket", "left_anti")
-            .select(*block, "bucket", F.col("text").alias("right_text"))
+    while not (candidates and entries.isEmpty()):
+        # Splitting multiplies the rows, so Spark must not size these tasks by their input.
+        spread = entries.distinct().repartition(parallelism(left.sparkSession), "text", "bucket")
+        split = _split(spread, max_distance)
+        buckets = _shared_buckets(split).select("bucket", is_crowded.alias("is_crowded"))
+        met = materialize(split.join(buckets, "bucket"))
+        lefts, rights = (
+            met.where(f"{side} AND NOT is_crowded").selectExpr(*block, "bucket", f"text AS {name}")
+            for side, name in (("is_left", "left_text"), ("NOT is_left", "right_text"))
         )
         candidates.append(lefts.join(rights, [*block, "bucket"]))
-        if crowded.isEmpty():
-            break
-        entries = entries.join(crowded, "bucket", "left_semi")
+        entries = met.where("is_crowded").drop("is_crowded")
     distance = F.levenshtein("left_text", "right_text", max_distance).alias("edit_distance")
     return (
         union_all(candidates)
@@ -100,15 +102,11 @@ def _split(entries: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _bucket_sizes(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("bucket").agg(
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets that hold texts of both sides, with how many and what is left to cut of them."""
+    sizes = entries.groupBy("bucket").agg(
         F.count_if("is_left").cast("double").alias("lefts"),
         F.count_if(~F.col("is_left")).alias("rights"),
         F.max(F.when(~F.col("is_left"), F.length("rest"))).alias("rest_length"),
     )
-
-
-def _crowded_buckets(entries: DataFrame, edits: int, pairs_per_entry: int) -> DataFrame:
-    """The buckets whose pairs far outnumber their entries, and whose texts can still be cut."""
-    is_crowded = f"lefts * rights > {pairs_per_entry} * (lefts + rights) AND rest_length > {edits}"
-    return _bucket_sizes(entries).where(is_crowded).select("bucket")
+    return materialize(sizes.where("lefts * rights > 0"))

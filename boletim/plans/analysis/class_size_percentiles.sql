@@ -14,8 +14,9 @@ WITH school AS (
     SELECT
         nu_ano_censo AS ano_censo,
         co_entidade AS id_escola,
-        sum(try_cast(regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)))
-            AS enrolment
+        sum(try_cast(
+            regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)
+        )) AS enrolment
     FROM matricula
     WHERE regexp_full_match(nu_ano_censo, '[0-9]{4}') AND co_entidade IS NOT NULL
     GROUP BY ALL
@@ -23,8 +24,9 @@ WITH school AS (
     SELECT
         nu_ano_censo AS ano_censo,
         co_entidade AS id_escola,
-        sum(try_cast(regexp_extract(qt_tur_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)))
-            AS classes
+        sum(try_cast(
+            regexp_extract(qt_tur_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)
+        )) AS classes
     FROM turma
     WHERE regexp_full_match(nu_ano_censo, '[0-9]{4}') AND co_entidade IS NOT NULL
     GROUP BY ALL

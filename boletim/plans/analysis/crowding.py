@@ -46,9 +46,9 @@ def class_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_size_spread(escola: DataFrame, matricula: DataFrame, turma: DataFrame) -> DataFrame:
     """The 10th, 50th and 90th percentile per year and dependency, each school weighing the same."""
-    schools = _with_class_size(school_years(escola, runs="tp_dependencia"), matricula, turma)
+    schools = _with_class_size(school_years(escola, dependency="tp_dependencia"), matricula, turma)
     return exact_percentiles(
-        schools.select(YEAR, DEPENDENCY.label("runs"), CLASS_SIZE),
+        schools.select(YEAR, DEPENDENCY.label("dependency"), CLASS_SIZE),
         [YEAR, DEPENDENCY.name],
         CLASS_SIZE,
         {"p10": 0.1, "p50": 0.5, "p90": 0.9},
@@ -64,11 +64,11 @@ def students_per_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
 def staffing_ratios(escola: DataFrame, matricula: DataFrame, docente: DataFrame) -> DataFrame:
     """Only schools that report both figures count, so that the two totals cover the same ones."""
     return decimals_as_doubles(
-        school_years(escola, sigla_uf="sg_uf", runs="tp_dependencia")
+        school_years(escola, sigla_uf="sg_uf", dependency="tp_dependencia")
         .join(enrolments(matricula), SCHOOL_YEAR)
         .join(teachers(docente), SCHOOL_YEAR)
         .dropna(subset=["enrolment", "teachers"])
-        .groupBy(YEAR, STATE, DEPENDENCY.label("runs"))
+        .groupBy(YEAR, STATE, DEPENDENCY.label("dependency"))
         .agg(
             F.count("*").alias("schools"),
             F.sum("enrolment").alias("enrolment"),

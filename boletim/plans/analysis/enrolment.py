@@ -45,7 +45,9 @@ def municipality_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_municipalities(**read_tables(spark, data_dir, "escola", "matricula", "turma"))
 
 
-def summarize_municipalities(escola: DataFrame, matricula: DataFrame, turma: DataFrame) -> DataFrame:
+def summarize_municipalities(
+    escola: DataFrame, matricula: DataFrame, turma: DataFrame
+) -> DataFrame:
     """Each school counts once a year. Facts without a school are left out."""
     schools = school_years(escola, id_municipio="co_municipio", online=has_facility("in_internet"))
     return decimals_as_doubles(
@@ -74,10 +76,12 @@ def cube_enrolment(escola: DataFrame, matricula: DataFrame) -> DataFrame:
     The finest cells are totalled first, so only they are multiplied by the eight groupings.
     """
     categories = [STATE, DEPENDENCY.name, LOCATION.name]
+    schools = school_years(
+        escola, sigla_uf="sg_uf", dependency="tp_dependencia", location="tp_localizacao"
+    )
     cells = (
-        school_years(escola, sigla_uf="sg_uf", runs="tp_dependencia", lies="tp_localizacao")
-        .join(enrolments(matricula), SCHOOL_YEAR, "left")
-        .groupBy(YEAR, STATE, DEPENDENCY.label("runs"), LOCATION.label("lies"))
+        schools.join(enrolments(matricula), SCHOOL_YEAR, "left")
+        .groupBy(YEAR, STATE, DEPENDENCY.label("dependency"), LOCATION.label("location"))
         .agg(F.count("*").alias("schools"), F.sum("enrolment").alias("enrolment"))
     )
     sizes = range(len(categories) + 1)

@@ -95,7 +95,9 @@ def write_state_extracts(schools: DataFrame, location: str) -> None:
 def hmac_sha256(text: Column, secret: str) -> Column:
     """The HMAC of RFC 2104, in hex. The padded key is part of the plan, so guard the event logs."""
     block_bytes, key = hashlib.sha256().block_size, secret.encode()
-    key = (hashlib.sha256(key).digest() if len(key) > block_bytes else key).ljust(block_bytes, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    if len(key) > block_bytes:
+        key = hashlib.sha256(key).digest()
+    block = key.ljust(block_bytes, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
     digest = F.unhex(F.sha2(F.concat(inner, F.encode(text, "UTF-8")), 256))
     return F.sha2(F.concat(outer, digest), 256)

@@ -15,8 +15,9 @@ WITH school AS (
     SELECT
         nu_ano_censo AS ano_censo,
         co_entidade AS id_escola,
-        sum(try_cast(regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)))
-            AS enrolment
+        sum(try_cast(
+            regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)
+        )) AS enrolment
     FROM matricula
     WHERE regexp_full_match(nu_ano_censo, '[0-9]{4}') AND co_entidade IS NOT NULL
     GROUP BY ALL
@@ -24,8 +25,9 @@ WITH school AS (
     SELECT
         nu_ano_censo AS ano_censo,
         co_entidade AS id_escola,
-        sum(try_cast(regexp_extract(qt_doc_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)))
-            AS teachers
+        sum(try_cast(
+            regexp_extract(qt_doc_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)
+        )) AS teachers
     FROM docente
     WHERE regexp_full_match(nu_ano_censo, '[0-9]{4}') AND co_entidade IS NOT NULL
     GROUP BY ALL

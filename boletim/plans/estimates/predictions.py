@@ -151,8 +151,8 @@ def forecast_enrolment(matricula: DataFrame, year: int = CURRENT_YEAR) -> DataFr
 def _profiles(escola: DataFrame, matricula: DataFrame) -> DataFrame:
     schools = school_years(
         escola,
-        runs="tp_dependencia",
-        lies="tp_localizacao",
+        dependency="tp_dependencia",
+        location="tp_localizacao",
         computers=F.max(counted("qt_computadores")),
         **{flag: answer(flag) for flag in FLAGS},
     )
@@ -164,8 +164,8 @@ def _profile_features(flags: Sequence[str]) -> list[Column]:
     return [
         F.col("log_size"),
         F.isnull("log_size"),
-        *(F.col("runs") == code for code in DEPENDENCY.labels),
-        *(F.col("lies") == code for code in LOCATION.labels),
+        *(F.col("dependency") == code for code in DEPENDENCY.labels),
+        *(F.col("location") == code for code in LOCATION.labels),
         *(F.col(flag).cast("double") - 0.5 for flag in flags),
     ]
 

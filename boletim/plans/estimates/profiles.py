@@ -45,6 +45,7 @@ def cluster_schools(
         fits = concurrently(schools.sparkSession, lambda kmeans: kmeans.fit(schools), starts)
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(schools)
 
+    # One row per cluster, so it is safe to broadcast.
     means = assigned.groupBy("cluster_id").agg(*(F.avg(f).alias(f"mean_{f}") for f in features))
     distance = F.expr(" + ".join(f"pow({f} - mean_{f}, 2)" for f in features))
     return assigned.join(F.broadcast(means), "cluster_id").select(

@@ -59,7 +59,8 @@ def _merge_feed(spark: SparkSession, data_dir: str, name: str, feed: Feed) -> Da
 @job
 def corrections_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each enrolment correction its school's state and dependency at the time of the edit."""
-    return schools_as_of(**read_tables(spark, data_dir, "matricula_changes", "escola_changes", "escola"))
+    tables = read_tables(spark, data_dir, ENROLMENT_FEED.name, SCHOOL_FEED.name, "escola")
+    return schools_as_of(**tables)
 
 
 def schools_as_of(
@@ -109,13 +110,14 @@ def schools_as_of(
 @job
 def incremental_metric_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored school counts month by month, and return every month's version."""
-    counts = MonthlySchoolCounts(scratch_folder(spark, "counts"), read_table(spark, data_dir, "escola"))
+    escola = read_table(spark, data_dir, "escola")
+    counts = MonthlySchoolCounts(scratch_folder(spark, "school_counts"), escola)
     counts.refresh(read_table(spark, data_dir, SCHOOL_FEED.name))
     return counts.versions()
 
 
 class MonthlySchoolCounts:
-    """School counts by year, state and dependency, stored once per month of received corrections."""
+    """School counts by year, state and dependency, stored per month of received corrections."""
 
     _GROUPS = [YEAR, STATE, DEPENDENCY.name]
 

@@ -79,7 +79,7 @@ def resolve_schools(escola: DataFrame, matricula: DataFrame) -> DataFrame:
 
 
 def comparable_name(name: Column) -> Column:
-    """A name without case, accents, punctuation or a remark after ` - `; null if nothing is left."""
+    """A name without case, accents, punctuation or a remark after ` - `; null if that is empty."""
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
     unmarked = F.regexp_replace(F.substring_index(name, " - ", 1), r"\p{M}", "")
     return F.nullif(snake_case(F.translate(unmarked, "".join(_ACCENTED), plain)), F.lit(""))
@@ -136,7 +136,8 @@ def _candidates(codes: DataFrame) -> DataFrame:
     names = materialize(similar_texts(new, gone, _BLOCK, "text", MAX_NAME_EDITS))
     namesakes = [*_BLOCK, "right_text"]
     seekers = salted_join(new.withColumnRenamed("text", "left_text"), names, [*_BLOCK, "left_text"])
-    offers = salted_join(gone.withColumnRenamed("text", "right_text"), names, namesakes, "left_semi")
+    gone = gone.withColumnRenamed("text", "right_text")
+    offers = salted_join(gone, names, namesakes, "left_semi")
     both_ways = (
         union_all([seekers, offers])
         .withColumn("direction", F.explode(F.lit([1, -1])))

@@ -49,11 +49,11 @@ def school_networks(escola: DataFrame, matricula: DataFrame) -> DataFrame:
 
     A school is at the top if it names no head, itself, or a school that is absent that year.
     """
-    schools = materialize(
-        school_years(escola, parent="co_escola_sede").join(enrolments(matricula), SCHOOL_YEAR, "left")
-    )
+    headed = school_years(escola, parent="co_escola_sede")
+    schools = materialize(headed.join(enrolments(matricula), SCHOOL_YEAR, "left"))
     claims = schools.where(F.col("parent") != F.col(SCHOOL))
-    annexes = salted_join(claims, schools[SCHOOL_YEAR].toDF(YEAR, "parent"), [YEAR, "parent"], "left_semi")
+    heads = schools.select(YEAR, F.col(SCHOOL).alias("parent"))
+    annexes = materialize(salted_join(claims, heads, heads.columns, "left_semi"))
     tops = schools.join(annexes, SCHOOL_YEAR, "left_anti").select(*SCHOOL_YEAR, SCHOOL, F.lit(0))
     traced = find_roots(annexes.withColumnRenamed(SCHOOL, "node"), [YEAR]).union(tops)
     placed = materialize(

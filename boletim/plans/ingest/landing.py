@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from boletim.census import STAGING_LAYOUTS
 from boletim.functions.text import snake_name
+from boletim.operators.ordering import with_running_total
 from boletim.plans import job
 from boletim.session import scratch_folder
 from boletim.sources.csv_files import bad_records, check_files, read_columns, with_headers
-from boletim.sources.landing import faultless, newest_snapshots, rejections, snapshots
+from boletim.sources.landing import (
+    SNAPSHOT,
+    VERSION_ORDER,
+    faultless,
+    newest_snapshots,
+    rejections,
+    snapshots,
+)
 from boletim.sources.tables import unpack_manifest
 from boletim.warehouse.mapping import bundled_settings
 from boletim.warehouse.reports import report_rejects
@@ -24,7 +32,7 @@ from boletim.warehouse.table import stored
 @job
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog the landing area: snapshots with their versions, misnamed files and stray ones."""
-    return unpack_manifest(spark, data_dir).select(
+    return number_versions(unpack_manifest(spark, data_dir)).select(
         "file_path",
         "size_bytes",
         "file_kind",
@@ -37,6 +45,17 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def number_versions(manifest: DataFrame) -> DataFrame:
+    """Add each snapshot's `version_no` in its folder, and `is_newest`. Other files have none."""
+    counted = manifest.withColumn("counts", F.when(F.col("file_kind") == SNAPSHOT, 1))
+    return (
+        with_running_total(counted, ["folder"], VERSION_ORDER, "counts")
+        .withColumn("version_no", F.col("running_total").cast("int"))
+        .withColumn("is_newest", F.expr("(running_total = group_total) IS TRUE"))
+        .drop("counts", "running_total", "group_total")
+    )
+
+
 @job
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every snapshot's header into column names, and flag those that would stop a load."""
@@ -45,7 +64,7 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_fields(files: DataFrame) -> DataFrame:
     """One row per header field. A name is invalid if it is empty, or shared with another field."""
-    namesakes = F.size("column_names") - F.size(F.array_remove("column_names", F.col("column_name")))
+    namesakes = F.expr("size(column_names) - size(array_remove(column_names, column_name))")
     return (
         with_headers(files.where(F.col("size_bytes") > 0))
         .select("file_path", "column_names", F.posexplode("raw_names").alias("index", "raw_name"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boletim.census import FACT_MEASURES, SOURCE_SCHOOL
 from boletim.functions.numbers import decimals_as_doubles
+from boletim.operators.ordering import with_preceding
 from boletim.plans import job
 from boletim.schools import total
 from boletim.session import materialize
@@ -81,13 +82,14 @@ def snapshot_differences(manifest: DataFrame) -> DataFrame:
 def _last_two_versions(manifest: DataFrame) -> DataFrame:
     """Both files of each comparison, with `is_later` and the sorted columns that they share."""
     snapshots = landing.snapshots(manifest)
-    revised = snapshots.where((F.col("version_no") > 1) | ~F.col("is_newest"))
+    folders = snapshots.groupBy("folder").agg(F.count("*"), F.max("file_path"))
+    unrevised = folders.toDF("folder", "versions", "file_path").where("versions = 1")
     latest_first = Window.partitionBy("folder").orderBy(*map(F.desc, landing.VERSION_ORDER))
     counterpart = F.coalesce(
         F.lag("column_names").over(latest_first), F.lead("column_names").over(latest_first)
     )
     return (
-        landing.faultless(check_files(revised))
+        landing.faultless(check_files(snapshots.join(unrevised, "file_path", "left_anti")))
         .withColumn("recency", F.row_number().over(latest_first))
         .where(F.col("recency") <= 2)
         .withColumn("is_later", F.col("recency") == 1)
@@ -104,21 +106,28 @@ def landing_as_of_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrolment_revisions(manifest: DataFrame) -> DataFrame:
     """One row per loadable enrolment snapshot, valid from its epoch until the next one's."""
-    measure, versions = FACT_MEASURES["matricula"], landing.folder_versions()
+    measure = FACT_MEASURES["matricula"]
     files = landing.faultless(landing.check_snapshots(landing.snapshots(manifest, ["matricula"])))
     totals = (
         read_columns(files, [measure])
         .groupBy("file_path")
         .agg(F.count("*").alias("row_count"), total(measure).alias("enrolment"))
     )
-    enrolment = F.zeroifnull("enrolment")
+    figures = files.join(totals, "file_path", "left").select(
+        "folder",
+        *landing.VERSION_ORDER,
+        F.zeroifnull("row_count").alias("row_count"),
+        F.struct("file_path", F.zeroifnull("enrolment").alias("enrolment")).alias("figure"),
+    )
+    history = with_preceding(figures, ["folder"], landing.VERSION_ORDER, "figure")
+    ends = history.selectExpr("preceding.file_path", "epoch_seconds AS valid_to")
     return decimals_as_doubles(
-        files.join(totals, "file_path", "left").select(
+        history.join(ends, "file_path", "left").selectExpr(
             "file_path",
-            F.col("epoch_seconds").alias("valid_from"),
-            F.lead("epoch_seconds").over(versions).alias("valid_to"),
-            F.zeroifnull("row_count").alias("row_count"),
-            enrolment.alias("enrolment"),
-            (enrolment - F.lag(enrolment).over(versions)).alias("revision"),
+            "epoch_seconds AS valid_from",
+            "valid_to",
+            "row_count",
+            "figure.enrolment",
+            "figure.enrolment - preceding.enrolment AS revision",
         )
     )

@@ -29,8 +29,9 @@ WITH latest AS (
     SELECT
         nu_ano_censo AS ano_censo,
         co_entidade AS id_escola,
-        sum(try_cast(regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)))
-            AS original
+        sum(try_cast(
+            regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)
+        )) AS original
     FROM matricula
     WHERE regexp_full_match(nu_ano_censo, '[0-9]{4}') AND co_entidade IS NOT NULL
     GROUP BY ALL
@@ -38,8 +39,9 @@ WITH latest AS (
     SELECT
         nu_ano_censo AS ano_censo,
         co_entidade AS id_escola,
-        sum(try_cast(regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)))
-            AS revised
+        sum(try_cast(
+            regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)
+        )) AS revised
     FROM corrected
     WHERE regexp_full_match(nu_ano_censo, '[0-9]{4}') AND co_entidade IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Updates that answer 0 for a utility directly after an update that answered 1.
 WITH answers AS (
-    SELECT DISTINCT change_id, change_kind, last_modified, nu_ano_censo, co_entidade, flag_name, given
+    SELECT DISTINCT
+        change_id, change_kind, last_modified, nu_ano_censo, co_entidade, flag_name, given
     FROM escola_changes UNPIVOT INCLUDE NULLS (
         given FOR flag_name IN (in_internet, in_agua_potavel, in_energia_rede_publica)
     )

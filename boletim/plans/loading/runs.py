@@ -9,18 +9,16 @@ from boletim.census import CURRENT_YEAR, SCHOOL, SOURCE_SCHOOL, STAGING_LAYOUTS
 from boletim.functions.numbers import decimals_as_doubles
 from boletim.operators.joins import union_all
 from boletim.plans import job
-from boletim.runs import RunSettings, backfill, run_from_archives, run_from_landing
+from boletim.runs import CensusRun
 from boletim.session import scratch_folder
-from boletim.sources.archives import MemberRules
 from boletim.sources.landing import read_manifest
-from boletim.sources.tables import unpack_archives, unpack_landing, unpack_manifest
+from boletim.sources.tables import unpack_archives, unpack_landing
 from boletim.warehouse.catalog import LAYERS, Warehouse, scratch_warehouse
 from boletim.warehouse.star import describe_star
 from boletim.warehouse.views import STUDENTS_PER_CLASS, read_view
 
 BACKFILL_YEARS_PER_STEP = 4
-
-_FOUR_TABLES = RunSettings(tables=list(STAGING_LAYOUTS))
+MODELLED_TABLES = tuple(STAGING_LAYOUTS)
 
 
 @job
@@ -29,22 +27,20 @@ def census_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the students-per-class view. `python -m boletim run` does the same on lasting folders.
     """
-    warehouse = scratch_warehouse(spark)
-    run_from_archives(
-        warehouse,
-        unpack_archives(spark, data_dir),
-        scratch_folder(spark, "landing"),
-        settings=RunSettings(MemberRules.from_settings(spark)),
-    )
+    warehouse, landing_root = scratch_warehouse(spark), scratch_folder(spark, "landing")
+    CensusRun(warehouse).from_archives(unpack_archives(spark, data_dir), landing_root)
     return decimals_as_doubles(read_view(warehouse, STUDENTS_PER_CLASS))
 
 
 @job
 def warehouse_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a warehouse, reset it, and rebuild only the current year from the landing area."""
-    warehouse, manifest = scratch_warehouse(spark), unpack_manifest(spark, data_dir)
-    run_from_landing(warehouse, manifest, settings=_FOUR_TABLES)
-    run_from_landing(warehouse, manifest, [CURRENT_YEAR], reset=True, settings=_FOUR_TABLES)
+    warehouse, landing_root = scratch_warehouse(spark), unpack_landing(spark, data_dir)
+    run = CensusRun(warehouse, MODELLED_TABLES)
+    run.from_landing(read_manifest(spark, landing_root))
+    warehouse.reset()
+    run.stage(read_manifest(spark, landing_root), [CURRENT_YEAR])
+    run.model([CURRENT_YEAR])
     return inventory(warehouse)
 
 
@@ -54,16 +50,12 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first stops at the worst moment: with its years staged, but not yet modelled.
     """
-    first, landing_root = scratch_warehouse(spark), unpack_landing(spark, data_dir)
-
-    def steps(warehouse: Warehouse):
-        manifest = read_manifest(spark, landing_root)
-        return backfill(warehouse, manifest, BACKFILL_YEARS_PER_STEP, _FOUR_TABLES)
-
-    next(steps(first))
-    reopened = Warehouse(spark, first.root, first.prefix)
-    list(steps(reopened))
-    return describe_star(reopened, _FOUR_TABLES.mappings.values()).drop("null_cells")
+    warehouse, landing_root = scratch_warehouse(spark), unpack_landing(spark, data_dir)
+    first = CensusRun(warehouse, MODELLED_TABLES)
+    next(first.backfill(read_manifest(spark, landing_root), BACKFILL_YEARS_PER_STEP))
+    second = CensusRun(Warehouse(spark, warehouse.root, warehouse.prefix), MODELLED_TABLES)
+    list(second.backfill(read_manifest(spark, landing_root), BACKFILL_YEARS_PER_STEP))
+    return describe_star(second.warehouse, second.mappings.values()).drop("null_cells")
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -24,8 +24,9 @@ def static_dimensions_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def seed(codes: CodeList) -> DataFrame:
         lookup = lookup_dimension(warehouse, codes)
+        names = {"sk_code": codes.key, "code_value": codes.code, "code_label": codes.name}
         own = present.where(F.col("dimension_name") == codes.table)
-        lookup.store(own["sk_code", "code_value", "code_label"].toDF(codes.key, codes.code, codes.name))
+        lookup.store(own.withColumnsRenamed(names))
         return lookup.upsert(codes.rows(spark)).select(F.lit(codes.table), "*").toDF(*columns)
 
     others = present.where(~F.col("dimension_name").isin([codes.table for codes in CODE_LISTS]))
@@ -36,7 +37,7 @@ def static_dimensions_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the school register up to the current year's names, keeping the keys it has."""
-    register = Dimension(scratch_table(spark, "school_register"), "sk_escola", SCHOOL, "nome_escola")
+    register = Dimension(scratch_table(spark, "register"), "sk_escola", SCHOOL, "nome_escola")
     register.store(read_table(spark, data_dir, "school_register"))
     named = read_table(spark, data_dir, "escola").where(
         (F.col(SOURCE_YEAR) == str(CURRENT_YEAR)) & F.col("no_entidade").isNotNull()

@@ -62,13 +62,14 @@ def schools_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
         .count()
         .withColumn("ranking", F.zeroifnull(F.sum("count").over(larger)) + 1)
     )
-    return groups.join(rankings, views.SCHOOLS).select(*groups.columns, "ranking").orderBy("ranking")
+    return groups.join(rankings, views.SCHOOLS).select(*groups.columns, "ranking").sort("ranking")
 
 
 @job
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star model, publish the six described views over it and list their columns."""
-    warehouse, staged = scratch_warehouse(spark), read_tables(spark, data_dir, "escola", "turma", "matricula")
+    warehouse = scratch_warehouse(spark)
+    staged = read_tables(spark, data_dir, "escola", "turma", "matricula")
     load_star(warehouse, [m for m in star_mappings().values() if m.source in staged], staged)
     views.create_views(warehouse)
     return views.describe_views(warehouse)

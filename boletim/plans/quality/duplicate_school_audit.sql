@@ -20,18 +20,21 @@ WITH school AS (
         ]) AS distinct_rows,
         concat_ws(
             ',',
-            if(count(DISTINCT [co_municipio]) > 1, 'co_municipio', NULL),
-            if(count(DISTINCT [in_agua_potavel]) > 1, 'in_agua_potavel', NULL),
-            if(count(DISTINCT [in_biblioteca]) > 1, 'in_biblioteca', NULL),
-            if(count(DISTINCT [in_energia_rede_publica]) > 1, 'in_energia_rede_publica', NULL),
-            if(count(DISTINCT [in_internet]) > 1, 'in_internet', NULL),
-            if(count(DISTINCT [in_laboratorio_ciencias]) > 1, 'in_laboratorio_ciencias', NULL),
-            if(count(DISTINCT [in_laboratorio_informatica]) > 1, 'in_laboratorio_informatica', NULL),
-            if(count(DISTINCT [no_entidade]) > 1, 'no_entidade', NULL),
-            if(count(DISTINCT [no_municipio]) > 1, 'no_municipio', NULL),
-            if(count(DISTINCT [sg_uf]) > 1, 'sg_uf', NULL),
-            if(count(DISTINCT [tp_dependencia]) > 1, 'tp_dependencia', NULL),
-            if(count(DISTINCT [tp_localizacao]) > 1, 'tp_localizacao', NULL)
+            CASE WHEN count(DISTINCT [co_municipio]) > 1 THEN 'co_municipio' END,
+            CASE WHEN count(DISTINCT [in_agua_potavel]) > 1 THEN 'in_agua_potavel' END,
+            CASE WHEN count(DISTINCT [in_biblioteca]) > 1 THEN 'in_biblioteca' END,
+            CASE WHEN count(DISTINCT [in_energia_rede_publica]) > 1
+                THEN 'in_energia_rede_publica' END,
+            CASE WHEN count(DISTINCT [in_internet]) > 1 THEN 'in_internet' END,
+            CASE WHEN count(DISTINCT [in_laboratorio_ciencias]) > 1
+                THEN 'in_laboratorio_ciencias' END,
+            CASE WHEN count(DISTINCT [in_laboratorio_informatica]) > 1
+                THEN 'in_laboratorio_informatica' END,
+            CASE WHEN count(DISTINCT [no_entidade]) > 1 THEN 'no_entidade' END,
+            CASE WHEN count(DISTINCT [no_municipio]) > 1 THEN 'no_municipio' END,
+            CASE WHEN count(DISTINCT [sg_uf]) > 1 THEN 'sg_uf' END,
+            CASE WHEN count(DISTINCT [tp_dependencia]) > 1 THEN 'tp_dependencia' END,
+            CASE WHEN count(DISTINCT [tp_localizacao]) > 1 THEN 'tp_localizacao' END
         ) AS differing_columns
     FROM escola
     WHERE regexp_full_match(nu_ano_censo, '[0-9]{4}') AND co_entidade IS NOT NULL
@@ -40,8 +43,9 @@ WITH school AS (
     SELECT
         nu_ano_censo AS ano_censo,
         co_entidade AS id_escola,
-        sum(try_cast(regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)))
-            AS enrolment
+        sum(try_cast(
+            regexp_extract(qt_mat_bas, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)
+        )) AS enrolment
     FROM matricula
     WHERE regexp_full_match(nu_ano_censo, '[0-9]{4}') AND co_entidade IS NOT NULL
     GROUP BY ALL

@@ -9,7 +9,8 @@ WITH fact AS (
     SELECT
         *,
         coalesce(
-            try_cast(regexp_extract(written, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)), 0
+            try_cast(regexp_extract(written, '^ *[+-]?\d{1,14}(\.\d{1,4})? *$') AS DECIMAL(18, 4)),
+            0
         ) AS amount,
         (
             SELECT count(*) FROM escola

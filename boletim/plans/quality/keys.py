@@ -20,7 +20,7 @@ from boletim.census import (
 from boletim.functions.numbers import decimals_as_doubles, number
 from boletim.functions.text import is_valid_year, names_where
 from boletim.operators.constraints import Constraint
-from boletim.operators.joins import union_all
+from boletim.operators.joins import salted_join, union_all
 from boletim.plans import job
 from boletim.schools import enrolments, school_year_rows, school_years
 from boletim.session import materialize
@@ -75,7 +75,10 @@ def repeated_schools(escola: DataFrame, matricula: DataFrame, compared: Sequence
 
     The views count a school's facts once per row, so each extra row adds its whole enrolment.
     """
-    variants = school_year_rows(escola).groupBy(*SCHOOL_YEAR, *compared).count()
+    # Finding the few repeated keys first keeps the wide rows of all others out of the shuffle.
+    keys = materialize(school_years(escola, copies=F.count("*")).where("copies > 1"))
+    rows = salted_join(school_year_rows(escola), keys, SCHOOL_YEAR, "left_semi")
+    variants = rows.groupBy(*SCHOOL_YEAR, *compared).count()
     disagrees = {
         name: F.expr(f"min({name}) <> max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1")
         for name in compared

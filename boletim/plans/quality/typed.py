@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,32 +30,38 @@ BAD_COLUMNS = "bad_columns"
 
 @dataclass(frozen=True)
 class Conversion:
-    """`source` becomes `target` of type `kind` if, trimmed and upper-cased, it fits `pattern`."""
+    """`source`, without outer spaces, becomes `target` of the SQL type `kind`.
+
+    `allowed` is a pattern or a list of texts. A blank source gives null, unless it is required.
+    """
 
     source: str
     target: str
-    pattern: str
     kind: str
+    allowed: str | tuple[str, ...]
     is_required: bool = False
 
-    def text(self) -> Column:
-        return F.expr(f"nullif(upper(trim({self.source})), '')")
+    def fits(self) -> Column:
+        text = F.trim(self.source)
+        if isinstance(self.allowed, str):
+            return matches(text, self.allowed)
+        return text.isin(*self.allowed)
 
     def value(self) -> Column:
-        text = self.text()
-        return F.when(matches(text, self.pattern), text.try_cast(self.kind)).alias(self.target)
+        return F.when(self.fits(), F.trim(self.source).cast(self.kind))
 
     def fails(self) -> Column:
-        return F.coalesce(~matches(self.text(), self.pattern), F.lit(self.is_required))
+        return F.when(F.trim(self.source) != "", ~self.fits()).otherwise(self.is_required)
 
 
-SCHOOL_TYPES = (
-    Conversion(SOURCE_YEAR, YEAR, "[0-9]{4}", "int", is_required=True),
-    Conversion(SOURCE_SCHOOL, SCHOOL, "[0-9]{1,18}", "bigint", is_required=True),
-    Conversion("sg_uf", STATE, "(?s).*", "string"),
-    Conversion("tp_dependencia", DEPENDENCY.code, "|".join(DEPENDENCY.labels), "int"),
-    Conversion("tp_localizacao", LOCATION.code, "|".join(LOCATION.labels), "int"),
-    *(Conversion(f"in_{name}", f"possui_{name}", "0|1", "boolean") for name in FACILITIES),
+KEYS = (
+    Conversion(SOURCE_YEAR, YEAR, "int", "[0-9]{4}", is_required=True),
+    Conversion(SOURCE_SCHOOL, SCHOOL, "bigint", "[0-9]{1,18}", is_required=True),
+)
+ATTRIBUTES = (
+    Conversion("tp_dependencia", DEPENDENCY.code, "int", tuple(DEPENDENCY.labels)),
+    Conversion("tp_localizacao", LOCATION.code, "int", tuple(LOCATION.labels)),
+    *(Conversion(f"in_{name}", f"possui_{name}", "boolean", ("0", "1")) for name in FACILITIES),
 )
 
 
@@ -63,19 +71,24 @@ def typed_school_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns both: the typed rows, and as much as converts of the quarantined ones.
     """
-    typed, quarantined = split_by_types(read_table(spark, data_dir, "escola"))
-    salvaged = stored(quarantined, "untyped_schools").select(
-        *(conversion.value() for conversion in SCHOOL_TYPES), BAD_COLUMNS
+    accepted, refused = split_by_types(read_table(spark, data_dir, "escola"))
+    typed = stored(with_types(accepted), "typed_schools", [YEAR])
+    return union_all([typed, with_types(stored(refused, "untyped_schools"), BAD_COLUMNS)])
+
+
+def split_by_types(escola: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that convert, and the others with their `bad_columns`. Both are still text."""
+    failures = {conversion.source: conversion.fails() for conversion in (*KEYS, *ATTRIBUTES)}
+    fails = reduce(or_, failures.values())
+    return escola.where(~fails), escola.where(fails).withColumn(BAD_COLUMNS, names_where(failures))
+
+
+def with_types(escola: DataFrame, *kept: str) -> DataFrame:
+    """The typed columns, null where they do not convert, and then the `kept` ones."""
+    state = F.trim("sg_uf")
+    return escola.select(
+        *(conversion.value().alias(conversion.target) for conversion in KEYS),
+        F.when(state != "", F.upper(state)).alias(STATE),
+        *(conversion.value().alias(conversion.target) for conversion in ATTRIBUTES),
+        *kept,
     )
-    return union_all([stored(typed, "typed_schools", [YEAR]), salvaged])
-
-
-def split_by_types(
-    staged: DataFrame, conversions: tuple[Conversion, ...] = SCHOOL_TYPES
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that convert, typed; and the others as they were, with their `bad_columns`."""
-    failures = names_where({conversion.source: conversion.fails() for conversion in conversions})
-    checked = staged.withColumn(BAD_COLUMNS, failures)
-    converts = F.col(BAD_COLUMNS) == ""
-    typed = checked.where(converts).select(*(conversion.value() for conversion in conversions))
-    return typed, checked.where(~converts)

@@ -35,7 +35,8 @@ def numeric_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_quantities(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count every quantity as null, number or malformed. Each distinct text is parsed only once."""
-    texts = _value_counts(tables, QUANTITY_PREFIX, SOURCE_YEAR).withColumn("parsed", number("value"))
+    counts = _value_counts(tables, QUANTITY_PREFIX, SOURCE_YEAR)
+    texts = counts.withColumn("parsed", number("value"))
     is_malformed = F.isnotnull("value") & F.isnull("parsed")
     return decimals_as_doubles(
         texts.groupBy(*_COLUMN, SOURCE_YEAR).agg(
@@ -86,7 +87,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _value_counts(tables: Mapping[str, DataFrame], prefix: str = "", *within: str) -> DataFrame:
     """How often each `value` occurs in each column whose name starts with `prefix`."""
     cells = union_all(
-        rows.unpivot(list(within), names, "column_name", "value").withColumn("table_name", F.lit(name))
+        rows.unpivot(list(within), names, "column_name", "value").withColumn(
+            "table_name", F.lit(name)
+        )
         for name, rows in tables.items()
         if (names := [column for column in rows.columns if column.startswith(prefix)])
     )

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.census import STAGING_LAYOUTS
 from boletim.errors import MissingInputError
+from boletim.session import short_lived_steps
 from boletim.sources import storage
 from boletim.sources.archives import MemberRules, extract_archives
-from boletim.sources.landing import newest_snapshots, read_manifest
+from boletim.sources.landing import landed_years, newest_snapshots, read_manifest
 from boletim.warehouse.catalog import Warehouse
 from boletim.warehouse.mapping import TableMapping, star_mappings
 from boletim.warehouse.reports import report_rejects
@@ -22,98 +24,83 @@ from boletim.warehouse.views import create_views
 
 
 @dataclass(frozen=True)
-class RunSettings:
-    """Which members to extract, which `tables` to stage (all if None) and how to model them.
+class CensusRun:
+    """The stages that fill a warehouse. Each can be repeated, and gives the same rows again.
 
-    `layouts` fixes the columns of staging tables. Any other table takes them from its first file.
+    `tables` limits what is staged. `layouts` fixes the columns of staging tables; any other table
+    takes them from its first file. `mappings` declares the star model.
     """
 
-    rules: MemberRules = MemberRules()
+    warehouse: Warehouse
     tables: Sequence[str] | None = None
     layouts: Layouts = field(default_factory=STAGING_LAYOUTS.copy)
     mappings: Mapping[str, TableMapping] = field(default_factory=star_mappings)
 
-
-def run_from_archives(
-    warehouse: Warehouse,
-    archives: DataFrame,
-    landing_root: str,
-    years: Sequence[int] | None = None,
-    reset: bool = False,
-    settings: RunSettings = RunSettings(),
-) -> None:
-    """Land, stage, model and publish some years, or all. Running again gives the same rows.
-
-    With `reset`, the warehouse is emptied first, but only once there is something to load.
-    """
-    if years is not None:
-        archives = archives.where(F.col("census_year").isin(*years))
-    extraction = extract_archives(archives, landing_root, settings.rules)
-    has_data = not extraction.landed.isEmpty()
-    if reset and has_data:
-        warehouse.reset()
-    report_rejects(extraction.rejected, warehouse.folder("reports", "rejected_archives"))
-    if not has_data:
-        raise MissingInputError(f"There is no usable archive for {years or 'any year'}.")
-    manifest = read_manifest(warehouse.spark, landing_root)
-    run_from_landing(warehouse, manifest, years, settings=settings)
-
-
-def run_from_landing(
-    warehouse: Warehouse,
-    manifest: DataFrame,
-    years: Sequence[int] | None = None,
-    reset: bool = False,
-    settings: RunSettings = RunSettings(),
-) -> None:
-    """Stage, model and publish some years of a landing area, or all."""
-    if reset and not newest_snapshots(manifest, settings.tables, years).isEmpty():
-        warehouse.reset()
-    stage_newest(warehouse, manifest, settings.tables, years, settings.layouts)
-    _model(warehouse, years, settings)
-    create_views(warehouse)
-
-
-def backfill(
-    warehouse: Warehouse,
-    manifest: DataFrame,
-    years_per_step: int = 1,
-    settings: RunSettings = RunSettings(),
-) -> Iterator[tuple[str, list[int]]]:
-    """Load all years of a landing area step by step, yielding each phase and its years when stored.
-
-    A finished step leaves a marker with a fingerprint of each year's newest snapshots. After a
-    stop, a new call skips what is marked and repeats the step that was under way, which is safe
-    because steps replace whole years. A year whose snapshots have changed is loaded again.
-    """
-    fingerprints = dict(
-        newest_snapshots(manifest, settings.tables)
-        .groupBy("census_year")
-        .agg(F.hex(F.bit_xor(F.xxhash64("file_path", "size_bytes"))))
-        .collect()
-    )
-    if not fingerprints:
-        raise MissingInputError("The landing area has no snapshot.")
-
-    def marker(phase: str, year: int) -> str:
-        return warehouse.folder("backfill", f"{year}-{fingerprints[year]}.{phase}")
-
-    phases = {
-        "staged": lambda ys: stage_newest(warehouse, manifest, settings.tables, ys, settings.layouts),
-        "modelled": lambda ys: _model(warehouse, ys, settings),
-    }
-    years = sorted(fingerprints)
-    for start in range(0, len(years), years_per_step):
-        for phase, run in phases.items():
+    def from_archives(
+        self,
+        archives: DataFrame,
+        landing_root: str,
+        years: Sequence[int] | None = None,
+        reset: bool = False,
+    ) -> None:
+        """Land the archives of some years, or of all, and go on as `from_landing` does."""
+        spark = self.warehouse.spark
+        if years is not None:
+            archives = archives.where(F.col("census_year").isin(*years))
+        extraction = extract_archives(archives, landing_root, MemberRules.from_settings(spark))
+        report_rejects(extraction.rejected, self.warehouse.report("rejected_archives"))
+        if extraction.landed.isEmpty():
+            raise MissingInputError(f"There is no usable archive for {years or 'any year'}.")
+        self.from_landing(read_manifest(spark, landing_root), years, reset)
+
+    def from_landing(
+        self, manifest: DataFrame, years: Sequence[int] | None = None, reset: bool = False
+    ) -> None:
+        """Stage, model and publish some years, or all that have landed.
+
+        With `reset`, the warehouse is emptied first, but only if every year has something to load.
+        """
+        years = landed_years(manifest, years)
+        if reset:
+            self.warehouse.reset()
+        self.stage(manifest, years)
+        self.model(years)
+
+    def stage(self, manifest: DataFrame, years: Sequence[int] | None = None) -> None:
+        stage_newest(self.warehouse, manifest, self.tables, years, self.layouts)
+
+    def model(self, years: Sequence[int] | None = None) -> None:
+        """Reload years of the star model from staging, and publish the views."""
+        staged = {name: read_staging(self.warehouse, name, years) for name in self.mappings}
+        load_star(self.warehouse, self.mappings.values(), staged, years)
+        create_views(self.warehouse)
+
+    def backfill(
+        self, manifest: DataFrame, years_per_step: int = 1
+    ) -> Iterator[tuple[str, list[int]]]:
+        """Load all landed years step by step, yielding each phase and its years once it is stored.
+
+        A finished step leaves a marker with a fingerprint of each year's newest snapshots. After a
+        stop, a new call skips what is marked and repeats the step that was under way. A year whose
+        snapshots have changed since is loaded again.
+        """
+        fingerprints = dict(
+            newest_snapshots(manifest, self.tables)
+            .groupBy("census_year")
+            .agg(F.hex(F.bit_xor(F.xxhash64("file_path", "size_bytes"))))
+            .collect()
+        )
+
+        def marker(phase: str, year: int) -> str:
+            return self.warehouse.folder("backfill", f"{year}-{fingerprints.get(year, 0)}.{phase}")
+
+        years = landed_years(manifest)
+        for start in range(0, len(years), years_per_step):
             step = years[start : start + years_per_step]
-            if pending := [year for year in step if not storage.exists(marker(phase, year))]:
-                run(pending)
-                for year in pending:
-                    storage.write_new(marker(phase, year), [])
-                yield phase, pending
-    create_views(warehouse)
-
-
-def _model(warehouse: Warehouse, years: Sequence[int] | None, settings: RunSettings) -> None:
-    staged = {source: read_staging(warehouse, source, years) for source in settings.mappings}
-    load_star(warehouse, settings.mappings.values(), staged, years)
+            for phase, run in (("staged", partial(self.stage, manifest)), ("modelled", self.model)):
+                if pending := [year for year in step if not storage.exists(marker(phase, year))]:
+                    with short_lived_steps(self.warehouse.spark):
+                        run(pending)
+                    for year in pending:
+                        storage.write_new(marker(phase, year), [])
+                    yield phase, pending

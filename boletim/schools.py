@@ -77,5 +77,5 @@ def school_timeline() -> WindowSpec:
 
 
 def years_later(value: Column | str, years: int) -> Column:
-    """The school's `value` that many calendar years on, or back if negative; null if it is absent."""
+    """The school's `value` that many calendar years on, or back if negative; null if absent."""
     return F.first(value).over(school_timeline().rangeBetween(years, years))

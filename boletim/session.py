@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,27 +23,40 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SCRATCH_NAME = f"boletim-{uuid.uuid4().hex}"
 _scratch_lock = threading.Lock()
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults. Without `master`, spark-submit decides."""
+    """Start a session. What spark-submit sets takes precedence over `cluster_defaults`."""
     builder = SparkSession.builder.appName("boletim")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    if not is_local(spark):
+        given = spark.sparkContext.getConf()
+        for name, value in cluster_defaults(parallelism(spark)).items():
+            spark.conf.set(name, given.get(name, value))
+    return spark
+
+
+def cluster_defaults(cores: int) -> dict[str, str]:
+    """Shuffles start wide for Spark to coalesce, skew is always split, and state lives on disk."""
+    state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(8 * cores, 2000)),
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.streaming.stateStore.providerClass": state_store,
+    }
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -87,15 +102,30 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     optimizer its true size, so a later broadcast rests on a measurement and not on a guess.
     """
     spark = spark or frame.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = storage.join(_steps_folder.get() or scratch_root(spark), f"step-{uuid.uuid4().hex}")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a long run's scratch stays small."""
+    folder = scratch_folder(spark, "steps")
+    token = _steps_folder.set(folder)
+    try:
+        yield
+    finally:
+        _steps_folder.reset(token)
+        storage.remove_folder(folder)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit the Spark jobs of independent items together, so small ones fill idle cores."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

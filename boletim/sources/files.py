@@ -61,16 +61,16 @@ def scan_files(
     aggregate it before a join, or it might be broadcast.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for at, row in _rows(batch, arguments):
                 values = read(*row)
                 repeated = [pa.repeat(batch[name][at], len(values[0])) for name in carried]
-                table = pa.table([*repeated, *values], names=[*carried, *columns])
-                yield from table.to_batches(_BATCH_ROWS)
+                yield pa.table([*repeated, *values], names=[*carried, *columns])
 
     added = (StructField(name, StringType()) for name in columns)
-    return files.mapInArrow(run, StructType([*(files.schema[name] for name in carried), *added]))
+    schema = StructType([*(files.schema[name] for name in carried), *added])
+    return files.mapInArrow(lambda batches: _in_batches(tables(batches)), schema)
 
 
 @dataclass(frozen=True)
@@ -140,6 +140,16 @@ def _rows(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple[int,
     return enumerate(zip(*(batch[name].to_pylist() for name in columns)))
 
 
+def _in_batches(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Cut large tables up and put small ones together, since each batch has a fixed cost."""
+    for first in tables:
+        waiting, size = [first], first.get_total_buffer_size()
+        while size < storage.CHUNK_BYTES and (table := next(tables, None)) is not None:
+            waiting.append(table)
+            size += table.get_total_buffer_size()
+        yield from pa.concat_tables(waiting).combine_chunks().to_batches(_BATCH_ROWS)
+
+
 def _descend(
     root: str, recursive: bool, path: str, size: int | None, modified: int | None
 ) -> Iterator[tuple]:

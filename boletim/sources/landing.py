@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.census import SOURCE_YEAR, STAGING_LAYOUTS
+from boletim.errors import MissingInputError
 from boletim.functions.text import snake_case
 from boletim.session import materialize
 from boletim.sources.csv_files import check_files
@@ -45,11 +46,6 @@ def filed_year(path: Column | str) -> Column:
     return F.regexp_extract(path, _CSV_IN_YEAR_FOLDER, 1)
 
 
-def folder_versions() -> WindowSpec:
-    """The versions of each folder, from the oldest to the newest."""
-    return Window.partitionBy("folder").orderBy(*VERSION_ORDER)
-
-
 def parse_paths(files: DataFrame) -> DataFrame:
     """Add `file_kind`, and for snapshots what their `file_path` says about them."""
     path = F.col("file_path")
@@ -73,20 +69,21 @@ def parse_paths(files: DataFrame) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file of a landing area, parsed, with its `version_no` and `is_newest`.
+    """One row per file of a landing area, with its path parsed.
 
     The listing is stored, so files that arrive later do not show up halfway through a job.
     """
-    is_snapshot = F.col("file_kind") == SNAPSHOT
-    # Stray files have no folder. Each forms a group of its own, so they never meet in one task.
-    versions = Window.partitionBy("folder", "stray_path").orderBy(*VERSION_ORDER)
-    return materialize(
-        parse_paths(list_tree(spark, root))
-        .withColumn("stray_path", F.when(~is_snapshot, F.col("file_path")))
-        .withColumn("version_no", F.when(is_snapshot, F.row_number().over(versions)))
-        .withColumn("is_newest", is_snapshot & F.lead("file_path").over(versions).isNull())
-        .drop("stray_path")
-    )
+    return materialize(parse_paths(list_tree(spark, root)))
+
+
+def landed_years(manifest: DataFrame, wanted: Sequence[int] | None = None) -> list[int]:
+    """The `wanted` years, or all that have snapshots. Fails if there is nothing to load for one."""
+    landed = {year for (year,) in snapshots(manifest).select("census_year").distinct().collect()}
+    years = landed if wanted is None else set(wanted)
+    if not landed or years - landed:
+        missing = sorted(years - landed) or "any year"
+        raise MissingInputError(f"The landing area has no snapshot for {missing}.")
+    return sorted(years)
 
 
 def snapshots(
@@ -105,7 +102,9 @@ def newest_snapshots(
     manifest: DataFrame, tables: Sequence[str] | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """The newest snapshot of each folder; of some tables and years if given."""
-    return snapshots(manifest, tables, years).where("is_newest")
+    newest = F.max_by(F.struct("*"), F.struct(*VERSION_ORDER)).alias("newest")
+    folders = snapshots(manifest, years=years).groupBy("folder").agg(newest)
+    return snapshots(folders.select("newest.*"), tables)
 
 
 def check_snapshots(
@@ -138,4 +137,4 @@ def faultless(files: DataFrame) -> DataFrame:
 
 def rejections(files: DataFrame) -> DataFrame:
     """`file_path` and `reason` of the checked files that failed."""
-    return files.where(F.col("fault").isNotNull()).select("file_path", F.col("fault").alias("reason"))
+    return files.where(F.isnotnull("fault")).select("file_path", F.col("fault").alias("reason"))

@@ -1 +1 @@
-"""Structured Streaming jobs that keep tables and metrics current as files and corrections arrive."""
+"""Streaming jobs that keep tables and metrics current as files and corrections arrive."""

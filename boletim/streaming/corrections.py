@@ -36,7 +36,7 @@ class LiveCoverage(StreamJob):
 
     def __init__(self, location: str, escola: DataFrame) -> None:
         super().__init__(escola.sparkSession, location, SCHOOL_FEED.schema)
-        self._counts = RunningTotals(self.location, SCHOOL_FEED, escola, [YEAR, STATE], self._count)
+        self._counts = RunningTotals(location, SCHOOL_FEED, escola, [YEAR, STATE], self._count)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._counts.apply(batch, batch_no)
@@ -65,7 +65,7 @@ class LiveEnrolment(StreamJob):
             self._states.replace_all(school_years(escola, sigla_uf="sg_uf"))
         # A row without site, grade or quantity per school gives states without facts a total too.
         staged = union_all([matricula, escola.select(SOURCE_YEAR, SOURCE_SCHOOL)])
-        self._totals = RunningTotals(self.location, ENROLMENT_FEED, staged, [YEAR, STATE], self._sum)
+        self._totals = RunningTotals(location, ENROLMENT_FEED, staged, [YEAR, STATE], self._sum)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._totals.apply(batch, batch_no)

@@ -21,6 +21,8 @@ STAGING = "staging"
 ANALYTICS = "analytics"
 LAYERS = (STAGING, ANALYTICS)
 
+_scratch_warehouses: list[Warehouse] = []
+
 
 class CatalogTable(Table):
     """A table that SQL clients find in the Spark catalog under `name`."""
@@ -37,12 +39,12 @@ class CatalogTable(Table):
 
     def register(self, changed: Iterable[str]) -> None:
         """Bring the catalog up to date, pointing the `changed` partitions at their folders."""
-        folders = {name: self.folder(load, name) for name, load in self.version.loads.items()}
+        places = {p: sql_string(self.folder(load, p)) for p, load in self.version.loads.items()}
         columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in self.schema)
         create = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
         if not self.partition_by:
-            self.spark.sql(f"{create} LOCATION {sql_string(folders[''])}")
-            self._alter(f"SET LOCATION {sql_string(folders[''])}")
+            self.spark.sql(f"{create} LOCATION {places['']}")
+            self._alter(f"SET LOCATION {places['']}")
             return
 
         def spec(partition: str) -> str:
@@ -52,11 +54,11 @@ class CatalogTable(Table):
         by = ", ".join(f"`{column}`" for column in self.partition_by)
         self.spark.sql(f"{create} PARTITIONED BY ({by}) LOCATION {sql_string(self.location)}")
         known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        if added := folders.keys() - known:
-            self._alter("ADD " + " ".join(f"{spec(p)} LOCATION {sql_string(folders[p])}" for p in added))
+        if added := places.keys() - known:
+            self._alter("ADD " + " ".join(f"{spec(p)} LOCATION {places[p]}" for p in added))
         for partition in known.intersection(changed):
-            self._alter(f"{spec(partition)} SET LOCATION {sql_string(folders[partition])}")
-        if dropped := known - folders.keys():
+            self._alter(f"{spec(partition)} SET LOCATION {places[partition]}")
+        if dropped := known - places.keys():
             self._alter("DROP " + ", ".join(map(spec, dropped)))
 
     def _alter(self, clause: str) -> None:
@@ -104,6 +106,15 @@ class Warehouse:
         """A place for things that belong to the warehouse, and that a reset does away with."""
         return storage.join(self.root, f"generation-{self._generation}", *names)
 
+    def report(self, name: str) -> str:
+        """The location of a table of rejected input. Reports outlast a reset."""
+        return storage.join(self.root, "reports", name)
+
+    def drop_namespaces(self) -> None:
+        """Take all tables and views out of the catalog. Their stored data stays."""
+        for layer in LAYERS:
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.namespace(layer)}` CASCADE")
+
     def reset(self) -> None:
         """Drop both namespaces with their tables and views, and start again from nothing.
 
@@ -111,8 +122,7 @@ class Warehouse:
         nothing reads them again, and `retired_folders` lists them.
         """
         old_folder, made_here = self.folder(), self._made_here
-        for layer in LAYERS:
-            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.namespace(layer)}` CASCADE")
+        self.drop_namespaces()
         self._begin_generation()
         self._attach()
         if made_here:
@@ -156,7 +166,16 @@ class Warehouse:
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in the shared scratch space, with namespaces of its own."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
+    prefix = f"run_{uuid.uuid4().hex[:12]}_"
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), prefix)
+    _scratch_warehouses.append(warehouse)
+    return warehouse
+
+
+def drop_scratch_namespaces() -> None:
+    """Leave nothing of this process's scratch warehouses behind in a shared catalog."""
+    while _scratch_warehouses:
+        _scratch_warehouses.pop().drop_namespaces()
 
 
 def sql_string(text: str) -> str:

@@ -105,17 +105,17 @@ class Database:
                 statement.execute(f"CREATE SCHEMA {_quote(schema)}")
             tables = catalog.getTables(None, schema, name, None)
             if not _lists(tables, TABLE_SCHEM=schema, TABLE_NAME=name):
-                statement.execute(f"CREATE TABLE {_quote(schema, name)} ({self._text_columns(columns)})")
+                layout = self._text_columns(columns)
+                statement.execute(f"CREATE TABLE {_quote(schema, name)} ({layout})")
 
     @contextmanager
     def _transfer_table(self, schema: str, rows: DataFrame) -> Iterator[str]:
         """A table that holds `rows` for the length of the block."""
         transfer = _quote(schema, f"transfer_{uuid.uuid4().hex}")
         columns = self._text_columns(rows.drop(_ROW).columns)
+        markers = f"{_quote(_ROW)} BIGINT, {_quote(_COPY)} BIGINT"
         with self._transaction() as statement:
-            statement.execute(
-                f"CREATE TABLE {transfer} ({columns}, {_quote(_ROW)} BIGINT, {_quote(_COPY)} BIGINT)"
-            )
+            statement.execute(f"CREATE TABLE {transfer} ({columns}, {markers})")
         try:
             # Spark's own random functions repeat themselves in a retried task; this one does not.
             copy = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))

@@ -53,7 +53,7 @@ class TableMapping:
         return self.columns[self.year_column]
 
     def project(self, staged: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
-        """The mapped columns of the given years, or of every valid year. Values stay as they are."""
+        """The mapped columns of the given years, or of every valid year, values unchanged."""
         if missing := self.columns.keys() - set(staged.columns):
             raise SettingError(f"{self.source} lacks the mapped columns {sorted(missing)}.")
         year = F.col(self.year_column)
@@ -71,12 +71,14 @@ def bundled_settings(name: str) -> Any:
 def parse_mappings(document: Mapping[str, Any]) -> dict[str, TableMapping]:
     """Mappings by source table, from `{source: {target_table, year, columns: {from: to}}}`."""
     mappings = [TableMapping.declared(source, entry) for source, entry in document.items()]
-    if any(len(set(names)) < len(mappings) for names in zip(*((m.source, m.target) for m in mappings))):
+    by_source = {mapping.source: mapping for mapping in mappings}
+    if len({mapping.target for mapping in by_source.values()}) < len(mappings):
         raise SettingError("Two mappings have the same source or target table.")
-    return {mapping.source: mapping for mapping in mappings}
+    return by_source
 
 
 def star_mappings(location: str | None = None) -> dict[str, TableMapping]:
     """The mappings in the file at `location`, or else those of the bundled star model."""
-    document = json.loads(storage.read_bytes(location)) if location else bundled_settings("star_model")
-    return parse_mappings(document)
+    if location is None:
+        return parse_mappings(bundled_settings("star_model"))
+    return parse_mappings(json.loads(storage.read_bytes(location)))

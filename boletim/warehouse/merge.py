@@ -29,7 +29,7 @@ class CorrectedTable:
         self._staged = staged.where(is_valid_year(SOURCE_YEAR)).select(feed.record)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes, all or nothing. Only the years that it touches are rewritten."""
+        """Apply a batch of changes, all or nothing. Only the years it touches are rewritten."""
         report_rejects(self.feed.rejected(changes), self.quarantine)
         incoming = materialize(self.feed.latest(self.feed.accepted(changes)))
         original, corrected = self._staged, incoming

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.census import SOURCE_YEAR, STAGING_LAYOUTS
-from boletim.errors import MissingInputError
 from boletim.functions.text import is_valid_year
 from boletim.operators.joins import salted_join
-from boletim.session import concurrently, materialize, parallelism
+from boletim.session import concurrently, parallelism
 from boletim.sources import landing
 from boletim.sources.csv_files import check_files, read_columns
 from boletim.warehouse.catalog import STAGING, CatalogTable, Warehouse
@@ -83,18 +82,15 @@ def stage_newest(
     `declared` takes the columns of its first faultless file. Returns the snapshots with their
     `fault`.
     """
-    newest = landing.newest_snapshots(manifest, tables, years)
-    if newest.isEmpty():
-        raise MissingInputError(f"The landing area has no snapshot for {years or 'any year'}.")
     known = staging_layouts(warehouse, declared)
-    checked = landing.check_snapshots(newest, known)
+    checked = landing.check_snapshots(landing.newest_snapshots(manifest, tables, years), known)
     discovered = _first_headers(checked.where(~F.col("table_name").isin(*known)))
     checked = landing.reject_unknown_columns(checked, discovered)
 
     misnamed = manifest.where(F.col("file_kind") == landing.BAD_NAME)
     if years is not None:
         misnamed = misnamed.where(landing.filed_year("file_path").try_cast("int").isin(*years))
-    report_files(warehouse, landing.rejections(checked).union(misnamed["file_path", "file_kind"]))
+    _report_files(warehouse, landing.rejections(checked).union(misnamed["file_path", "file_kind"]))
     replace_folders(
         warehouse, landing.faultless(checked), landing.snapshots(manifest), {**known, **discovered}
     )
@@ -109,26 +105,20 @@ def replace_folders(
     `versions` has all snapshots of those folders, since an earlier one may have been named for
     another table. Every table in `layouts` exists afterwards.
     """
-    replaced = materialize(
-        versions.join(files, "folder", "left_semi")
-        .select("table_name", "folder", "dataset", "census_year")
-        .distinct()
-    )
-    tables = {name: staging_table(warehouse, name) for name in layouts}
 
     def load(name: str) -> None:
-        table, is_own = tables[name], F.col("table_name") == name
+        table, is_own = staging_table(warehouse, name), F.col("table_name") == name
         shards, stale = _shard_count(table), []
-        rows = _records(files.where(is_own), layouts[name], shards)
+        replaced = versions.where(is_own).join(files, "folder", "left_semi")
         if table.exists:
-            places = replaced.where(is_own).select("census_year", _shard(F.col("dataset"), shards))
-            touched = places.distinct().collect()
-            if not touched:
+            places = replaced.select("census_year", _shard(F.col("dataset"), shards)).distinct()
+            if not (touched := places.collect()):
                 return
             stale = [p for year, shard in touched for p in table.partitions(f"{year:04d}", shard)]
+        rows = _records(files.where(is_own), layouts[name], shards)
         if stale:
             staged = table.read(stale).withColumn("_folder", landing.folder_of(SOURCE_FILE))
-            folders = replaced.where(is_own).select(F.col("folder").alias("_folder"))
+            folders = replaced.select(F.col("folder").alias("_folder"))
             others = salted_join(staged, folders, ["_folder"], "left_anti")
             rows = rows.unionByName(others.drop("_folder"))
         table.replace(rows, stale, shards=shards)
@@ -143,7 +133,7 @@ def reload_year(warehouse: Warehouse, name: str, manifest: DataFrame, year: int)
     """
     layouts = staging_layouts(warehouse)
     checked = landing.check_snapshots(landing.newest_snapshots(manifest, [name], [year]), layouts)
-    report_files(warehouse, landing.rejections(checked))
+    _report_files(warehouse, landing.rejections(checked))
     table, delivery = staging_table(warehouse, name), landing.faultless(checked)
     if not (table.exists and delivery.isEmpty()):
         shards = _shard_count(table)
@@ -167,14 +157,14 @@ def append_files(location: str, name: str, files: DataFrame) -> DataFrame:
     return checked
 
 
-def report_files(warehouse: Warehouse, rejects: DataFrame) -> None:
-    report_rejects(rejects, warehouse.folder("reports", "rejected_files"))
+def _report_files(warehouse: Warehouse, rejects: DataFrame) -> None:
+    report_rejects(rejects, warehouse.report("rejected_files"))
 
 
 def _first_headers(checked: DataFrame) -> Layouts:
     """The columns of each table's first faultless file: one short list per kind of table."""
-    firsts = landing.faultless(checked).groupBy("table_name").agg(F.min_by("column_names", "file_path"))
-    return dict(firsts.collect())
+    tables = landing.faultless(checked).groupBy("table_name")
+    return dict(tables.agg(F.min_by("column_names", "file_path")).collect())
 
 
 def _read_sourced(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -187,12 +177,9 @@ def _records(files: DataFrame, columns: Sequence[str], shards: int) -> DataFrame
 
 def _partitioned(rows: DataFrame, shards: int) -> DataFrame:
     """The year text is no partition value itself, where null and '' would become the same."""
-    return rows.withColumns(
-        {
-            YEAR_PARTITION: F.when(is_valid_year(SOURCE_YEAR), F.col(SOURCE_YEAR)).otherwise("other"),
-            SHARD_PARTITION: _shard(F.substring_index(SOURCE_FILE, "/", 1), shards),
-        }
-    )
+    year = F.when(is_valid_year(SOURCE_YEAR), F.col(SOURCE_YEAR)).otherwise("other")
+    shard = _shard(F.substring_index(SOURCE_FILE, "/", 1), shards)
+    return rows.withColumns({YEAR_PARTITION: year, SHARD_PARTITION: shard})
 
 
 def _shard(dataset: Column, shards: int) -> Column:

@@ -1,6 +1,6 @@
 """The six documented metrics of the star model, by year and state.
 
-Each is one Spark SQL query, which serves both as a catalog view and as a DataFrame. Each `$table` is
+Each is one Spark SQL query, which serves as a catalog view and as a DataFrame. Each `$table` is
 filled in with either. Only the code lookups, a handful of fixed rows, are broadcast.
 """
 

@@ -3,6 +3,7 @@
 import pytest
 
 from boletim.errors import MissingInputError
+from boletim.runs import CensusRun
 from boletim.sources.landing import read_manifest
 from boletim.warehouse import staging
 from boletim.warehouse.table import Table
@@ -50,13 +51,16 @@ def test_each_folder_is_replaced_unless_its_newest_file_is_faulty(spark, warehou
         staged(warehouse), [("2024", "old year"), ("2025", "a2"), ("2025", "b1"), ("2025", "d1")]
     )
     assert tuples(staged(warehouse, "gestor")) == [("2025", "e2")]
-    report = Table(spark, warehouse.folder("reports", "rejected_files")).read()
+    report = Table(spark, warehouse.report("rejected_files")).read()
     assert_same_rows(report.select("reason"), [["wrong_year"], ["unknown_column"], ["bad_name"]])
 
 
-def test_a_year_without_snapshots_is_an_error(warehouse, land):
-    with pytest.raises(MissingInputError):
-        staging.stage_newest(warehouse, land({"a/turma/2024/turma_1.csv": [HEADER]}), years=[2025])
+def test_nothing_to_load_is_an_error(warehouse, land):
+    with pytest.raises(MissingInputError, match="any year"):
+        CensusRun(warehouse).from_landing(land({"a/turma/2024/turma.csv": [HEADER]}))
+    manifest = land({"a/turma/2024/turma_1.csv": [HEADER]})
+    with pytest.raises(MissingInputError, match="2025"):
+        CensusRun(warehouse).from_landing(manifest, [2024, 2025])
 
 
 def test_reload_and_purge_touch_only_the_exact_year(spark, warehouse, land):

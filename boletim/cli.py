@@ -6,13 +6,15 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from boletim.census import STAGING_LAYOUTS
-from boletim.errors import BoletimError, SettingError
+from boletim.errors import BoletimError, MissingInputError, SettingError
 from boletim.plans import all_jobs
 from boletim.runs import CensusRun
 from boletim.session import build_session, discard_scratch
+from boletim.sources import storage
 from boletim.sources.archives import MemberRules, find_archives
 from boletim.sources.files import list_tree
 from boletim.sources.landing import read_manifest
@@ -38,7 +40,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     session = spark or build_session()
     try:
         options.command(session, options)
-    except BoletimError as error:
+    except (BoletimError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     except Exception:
@@ -71,7 +73,8 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 def _model(spark: SparkSession, options: Options) -> None:
     """Reload years of the star model from staging as it is; a year without rows is cleared."""
-    _census_run(spark, options).model(options.years)
+    run = CensusRun(_warehouse(spark, options), mappings=star_mappings(options.mappings))
+    run.model(options.years)
 
 
 def _sync(spark: SparkSession, options: Options) -> None:
@@ -128,6 +131,9 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    """Only the commands that load landing files may create a warehouse."""
+    if "landing" not in options and not storage.exists(options.warehouse):
+        raise MissingInputError(f"There is no warehouse at {options.warehouse}.")
     return Warehouse(spark, options.warehouse, options.prefix)
 
 
@@ -139,17 +145,18 @@ def _census_run(spark: SparkSession, options: Options) -> CensusRun:
     )
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number from 1 up")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     stored, landed, modelled, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="storage root of the warehouse")
     stored.add_argument("--prefix", default="", help="put before the names of both namespaces")
     landed.add_argument("--landing", required=True, help="root of the landing area")
     modelled.add_argument("--mappings", help="JSON file of mappings, in place of the bundled one")
-    modelled.add_argument(
-        "--columns-from-headers",
-        action="store_true",
-        help="let new staging tables take all the columns of their first file",
-    )
     shown.add_argument("--output", help="new folder for the whole result, as Parquet")
     shown.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
@@ -169,7 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (run, command(_model, stored, modelled)):
         loader.add_argument("--years", type=int, nargs="+", help="years to load; all by default")
     steps = command(_backfill, stored, landed, modelled)
-    steps.add_argument("--years-per-step", type=int, default=1, help="years to load at a time")
+    steps.add_argument("--years-per-step", type=_positive, default=1, help="years to load at once")
+    for stager in (run, steps):
+        stager.add_argument(
+            "--columns-from-headers",
+            action="store_true",
+            help="let new staging tables take all the columns of their first file",
+        )
     command(_sync, stored, landed).add_argument("--raw", help=raw_help)
     purge = command(_purge, stored)
     purge.add_argument("table")

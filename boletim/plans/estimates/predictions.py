@@ -22,14 +22,15 @@ from boletim.census import (
     LOCATION,
     SCHOOL,
     SCHOOL_YEAR,
+    YEAR,
 )
 from boletim.functions.numbers import number
 from boletim.plans import job
 from boletim.schools import (
     answer,
     counted,
-    enrolments,
     school_timeline,
+    school_year_rows,
     school_years,
     total,
     year_number,
@@ -51,6 +52,13 @@ def internet_flag_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_internet(escola: DataFrame, matricula: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """A logistic regression on a school's earlier answers, other facilities, category and size."""
+    schools = school_years(
+        escola,
+        dependency="tp_dependencia",
+        location="tp_localizacao",
+        computers=F.max(counted("qt_computadores")),
+        **{flag: answer(flag) for flag in FLAGS},
+    ).join(_sizes(matricula), SCHOOL_YEAR, "left")
     earlier_answer = F.when(year_number() < year, F.col("in_internet"))
     earlier_years = school_timeline().rowsBetween(Window.unboundedPreceding, -1)
     last_answer = F.last(earlier_answer, ignorenulls=True).over(earlier_years)
@@ -59,12 +67,14 @@ def impute_internet(escola: DataFrame, matricula: DataFrame, year: int = CURRENT
         ~last_answer,
         F.avg(earlier_answer.cast("double")).over(earlier_years) - 0.5,
         _clip(year_number() - year, 10),
-        F.log1p("computers"),
-        F.isnull("computers"),
-        *_profile_features([flag for flag in FLAGS if flag != "in_internet"]),
+        *_value_and_absence(F.log1p("computers")),
+        *_value_and_absence(F.ln("enrolment")),
+        *(F.col("dependency") == code for code in DEPENDENCY.labels),
+        *(F.col("location") == code for code in LOCATION.labels),
+        *(F.col(flag).cast("double") - 0.5 for flag in FLAGS if flag != "in_internet"),
     ]
     examples = _examples(
-        _profiles(escola, matricula).where(year_number() <= year),
+        schools.where(year_number() <= year),
         features,
         label=earlier_answer,
         is_target=year_number() == year,
@@ -80,17 +90,25 @@ def school_closure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closure_risk(escola: DataFrame, matricula: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
-    """A logistic regression on size, its trend, category and facilities, for the year before."""
-    last_step = F.col("log_size") - years_later("log_size", -1)
+    """A logistic regression for the schools of the year before.
+
+    Few schools vanish, so it learns from few features: the usual size and its trend, being rural,
+    being new, and having just changed code, which schools tend to do again.
+    """
+    schools = school_years(
+        escola, location="tp_localizacao", former_code="co_entidade_anterior"
+    ).join(_sizes(matricula), SCHOOL_YEAR, "left")
+    so_far, first_census = school_timeline(), school_year_rows(escola).agg(F.min(YEAR)).scalar()
+    years_known = year_number() - F.min(year_number()).over(so_far) + 1
     features = [
-        _clip(last_step, PLAUSIBLE_STEP),
-        _clip((F.col("log_size") - years_later("log_size", -2)) / 2, PLAUSIBLE_STEP),
-        years_later(SCHOOL, -1).isNull(),
-        *_profile_features(FLAGS),
+        *_value_and_absence(F.percentile_approx(F.ln("enrolment"), 0.5).over(so_far)),
+        _clip((F.col("typical") - F.first("typical").over(so_far)) / years_known, PLAUSIBLE_STEP),
+        LOCATION.label("location") == "rural",
+        years_later(SCHOOL, -1).isNull() & (F.col(YEAR) > first_census),
+        F.isnotnull("former_code"),
     ]
-    is_gone = years_later(SCHOOL, 1).isNull()
     examples = _examples(
-        _profiles(escola, matricula).withColumn("is_gone", is_gone).where(year_number() < year),
+        schools.withColumn("is_gone", years_later(SCHOOL, 1).isNull()).where(year_number() < year),
         features,
         label=F.when(year_number() < year - 1, F.col("is_gone")),
         is_target=year_number() == year - 1,
@@ -111,11 +129,8 @@ def forecast_enrolment(matricula: DataFrame, year: int = CURRENT_YEAR) -> DataFr
     Growth is measured on the typical grade, a geometric mean that a mistyped or missing row hardly
     moves. If the total stands unusually to that typical grade, it is expected to revert.
     """
-    measure = FACT_MEASURES["matricula"]
     yearly = (
-        school_years(
-            matricula, enrolment=total(measure).cast("double"), typical=F.avg(F.ln(number(measure)))
-        )
+        _sizes(matricula)
         .withColumn("next_enrolment", years_later("enrolment", 1))
         .where((year_number() < year) & (F.col("enrolment") > 0))
         .withColumn("step", F.col("typical") - years_later("typical", -1))
@@ -148,26 +163,16 @@ def forecast_enrolment(matricula: DataFrame, year: int = CURRENT_YEAR) -> DataFr
     )
 
 
-def _profiles(escola: DataFrame, matricula: DataFrame) -> DataFrame:
-    schools = school_years(
-        escola,
-        dependency="tp_dependencia",
-        location="tp_localizacao",
-        computers=F.max(counted("qt_computadores")),
-        **{flag: answer(flag) for flag in FLAGS},
+def _sizes(matricula: DataFrame) -> DataFrame:
+    """Each school-year's `enrolment`, and `typical`, the mean logarithm of its rows' figures."""
+    measure = FACT_MEASURES["matricula"]
+    return school_years(
+        matricula, enrolment=total(measure).cast("double"), typical=F.avg(F.ln(number(measure)))
     )
-    sized = schools.join(enrolments(matricula), SCHOOL_YEAR, "left")
-    return sized.withColumn("log_size", F.ln("enrolment"))
 
 
-def _profile_features(flags: Sequence[str]) -> list[Column]:
-    return [
-        F.col("log_size"),
-        F.isnull("log_size"),
-        *(F.col("dependency") == code for code in DEPENDENCY.labels),
-        *(F.col("location") == code for code in LOCATION.labels),
-        *(F.col(flag).cast("double") - 0.5 for flag in flags),
-    ]
+def _value_and_absence(value: Column) -> list[Column]:
+    return [value, value.isNull()]
 
 
 def _clip(value: Column, limit: float) -> Column:

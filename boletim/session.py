@@ -21,6 +21,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 STARTUP_SETTINGS = {
@@ -37,15 +38,15 @@ _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. What spark-submit sets takes precedence over `cluster_defaults`."""
+    """Start a session. What spark-submit or `settings` say beats the library's defaults."""
     builder = SparkSession.builder.appName("boletim")
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    if not is_local(spark):
-        given = spark.sparkContext.getConf()
-        for name, value in cluster_defaults(parallelism(spark)).items():
-            spark.conf.set(name, given.get(name, value))
+    cores, given = parallelism(spark), spark.sparkContext.getConf()
+    defaults = {SHUFFLE_SETTING: str(cores)} if is_local(spark) else cluster_defaults(cores)
+    for name, value in defaults.items():
+        spark.conf.set(name, given.get(name, (settings or {}).get(name, value)))
     return spark
 
 

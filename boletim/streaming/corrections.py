@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from boletim.census import (
     FACT_MEASURES,
@@ -21,6 +22,7 @@ from boletim.functions.numbers import decimals_as_doubles, percentage
 from boletim.operators.joins import salted_join, union_all
 from boletim.operators.ordering import with_preceding
 from boletim.schools import school_year_rows, school_years, total
+from boletim.session import SHUFFLE_SETTING, is_local, parallelism
 from boletim.streaming.base import StreamJob
 from boletim.warehouse.incremental import INITIAL, ROLE, BatchLog, RunningTotals
 from boletim.warehouse.table import Table
@@ -100,6 +102,19 @@ class DailyCorrections(StreamJob):
         super().__init__(spark, location, ENROLMENT_FEED.schema)
         self._days = Table(spark, self.folder("days"))
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """The first start splits the state for good, and every batch then commits each part.
+
+        So there is one part per core, and more only on a cluster whose shuffles are set wider.
+        """
+        usual = self.spark.conf.get(SHUFFLE_SETTING)
+        parts = max(parallelism(self.spark), 1 if is_local(self.spark) else int(usual))
+        self.spark.conf.set(SHUFFLE_SETTING, parts)
+        try:
+            return super().start(every)
+        finally:
+            self.spark.conf.set(SHUFFLE_SETTING, usual)
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         day = ["edit_date", SOURCE_YEAR]
         dated = arrivals.withColumn("edit_date", utc_date("last_modified"))

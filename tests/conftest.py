@@ -44,7 +44,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        # Four cores, and a second attempt for each task.
+        "local[4,2]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

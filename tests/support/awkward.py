@@ -65,8 +65,10 @@ def _value(random, column):
     if column.startswith("qt_"):
         odd = NUMBERS[:-1] if column in FACT_MEASURES.values() else NUMBERS + NO_NUMBERS
         return _pick(random, [str(number) for number in range(1, 9)], odd)
+    if column == "in_alojamento":
+        return None
     if column.startswith("in_"):
-        return _pick(random, "01", [None, "", "9", " 1", "S"]) if column != "in_alojamento" else None
+        return _pick(random, "01", [None, "", "9", " 1", "S"])
     usual, odd = {
         "sg_uf": (["SP", "RJ"], [None, "", "sp", "SP ", "a/b"]),
         "co_municipio": (["10", "20"], [None, ""]),
@@ -144,7 +146,9 @@ def _csv(random, table, year, fault_share):
     if flaw == 0:
         return random.choice([b"", b"\n", b"\r\nA;B\n"])
     if flaw in (1, 2):
-        header.append(random.choice(["", "?", header[0], "NEW_COLUMN", "Cod. Escola", "TemInternet"]))
+        header.append(
+            random.choice(["", "?", header[0], "NEW_COLUMN", "Cod. Escola", "TemInternet"])
+        )
         records = [[*record, "1"] for record in records]
     if flaw == 3:
         legacy = {"no_entidade": "Nome da Escola", "tp_dependencia": "DEPENDÊNCIA ADM"}
@@ -194,7 +198,9 @@ def _landing_files(random):
                     path = f"{dataset}/{table}/{year}/{table}_{epoch}.csv"
                     files[path] = _csv(random, table, year, 0.35)
     arrivals = [START + timedelta(hours=random.randrange(50)) for _ in files]
-    return pa.table({"file_path": list(files), "arrived_at": arrivals, "file_bytes": list(files.values())})
+    return pa.table(
+        {"file_path": list(files), "arrived_at": arrivals, "file_bytes": list(files.values())}
+    )
 
 
 def _archives(random):

@@ -42,7 +42,8 @@ def test_merging_in_the_wrong_order(spark, tmp_path, table, expected):
 
 
 def test_a_merge_rewrites_only_the_years_that_it_touches(tmp_path, table):
-    target, changes = CorrectedTable(str(tmp_path), SCHOOL_FEED, table("escola")), table(SCHOOL_FEED.name)
+    target = CorrectedTable(str(tmp_path), SCHOOL_FEED, table("escola"))
+    changes = table(SCHOOL_FEED.name)
     target.merge(changes.limit(0))
     before = target.table.version.loads
     target.merge(changes.where("nu_ano_censo = '2024'"))
@@ -75,7 +76,9 @@ def test_a_stream_survives_a_crash_after_each_of_its_writes(
             return LiveCoverage(str(tmp_path), table("escola"))
         return (DailyCorrections if "daily" in job else UtilityLossAlerts)(spark, str(tmp_path))
 
-    first, second = overlapping_batches(table((ENROLMENT_FEED if "daily" in job else SCHOOL_FEED).name))
+    first, second = overlapping_batches(
+        table((ENROLMENT_FEED if "daily" in job else SCHOOL_FEED).name)
+    )
     reopen().deliver(first.where("change_id % 2 = 0"))
     reopen().catch_up()
     reopen().deliver(first)
@@ -92,7 +95,9 @@ def test_a_late_change_withdraws_an_alert(spark, tmp_path):
     stream = UtilityLossAlerts(spark, str(tmp_path))
 
     def alerts_after(*changes):
-        rows = spark.createDataFrame(changes, "change_id long, change_kind string, in_internet string")
+        rows = spark.createDataFrame(
+            changes, "change_id long, change_kind string, in_internet string"
+        )
         stream.deliver(
             rows.selectExpr(
                 "*",

@@ -40,7 +40,9 @@ class Site:
         os.utime(f"{self.raw}/census/{year}.zip", (at, at))
 
     def land(self, year, files, epoch=1):
-        write_files(self.landing, {f"census/{t}/{year}/{t}_{epoch}.csv": c for t, c in files.items()})
+        write_files(
+            self.landing, {f"census/{t}/{year}/{t}_{epoch}.csv": c for t, c in files.items()}
+        )
 
     def command(self, name, *arguments):
         places = ["--warehouse", self.root, "--prefix", self.prefix]
@@ -78,12 +80,20 @@ def test_run_reloads_chosen_years_and_resets_only_with_data(site, capsys):
 
     assert site.command("purge", "turma", "2024") == 0
     assert site.staged("turma", "*").isEmpty()
-    assert site.command("sql", f"SELECT * FROM {site.prefix}analytics.view_turmas_por_escola_uf") == 0
+    query = f"SELECT * FROM {site.prefix}analytics.view_turmas_por_escola_uf"
+    assert site.command("sql", query) == 0
     assert "|2024" in capsys.readouterr().out
 
+    assert site.command("model", "--years", "2024") == 0
+    assert site.ratios() == {}
+    assert site.command("retired") == 0
+    assert "/dim_turma.table/" in capsys.readouterr().out
+
 
 def test_columns_can_come_from_the_headers(site):
-    files = {name: csv_bytes(";".join([*layout, "Extra"])) for name, layout in STAGING_LAYOUTS.items()}
+    files = {
+        name: csv_bytes(";".join([*layout, "Extra"])) for name, layout in STAGING_LAYOUTS.items()
+    }
     site.land(2025, files | {"docente": csv_bytes(f"{KEY};Extra", "2025;1;x")})
     assert site.command("run", "--columns-from-headers") == 0
     assert tuples(site.staged("docente", "extra")) == [("x",)]

@@ -9,7 +9,12 @@ from boletim.warehouse.database import URL_SETTING, Database
 from tests.support.rows import assert_same_rows, text_frame
 
 COLUMNS = "nu_ano_censo code note"
-ROWS = [("2024", "1", "São 😀 "), ("2025", None, ""), ("2025", "x", None), ("2025", "x", "é" * 70_000)]
+ROWS = [
+    ("2024", "1", "São 😀 "),
+    ("2025", None, ""),
+    ("2025", "x", None),
+    ("2025", "x", "é" * 70_000),
+]
 
 
 @pytest.fixture
@@ -39,7 +44,9 @@ def test_text_arrives_unchanged_and_years_are_replaced(spark, database):
 
 def test_a_failed_swap_keeps_the_old_year(spark, database):
     with pytest.raises(Py4JJavaError):
-        database.replace_years("staging", "t", text_frame(spark, "nu_ano_censo new", [("2025", "")]))
+        database.replace_years(
+            "staging", "t", text_frame(spark, "nu_ano_censo new", [("2025", "")])
+        )
     assert_same_rows(content(database), ROWS)
 
 

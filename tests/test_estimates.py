@@ -37,12 +37,18 @@ def test_size_quantiles_are_real_sizes_near_their_rank(spark, data_dir):
     sizes = {}
     for key, rows in school_years(data_dir).items():
         if key in enrolments(data_dir):
-            sizes.setdefault((key[0], greatest(rows, "sg_uf")), []).append(enrolments(data_dir)[key])
+            sizes.setdefault((key[0], greatest(rows, "sg_uf")), []).append(
+                enrolments(data_dir)[key]
+            )
     rows = tuples(sketches.approx_school_size_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in rows], [(*key, len(group)) for key, group in sizes.items()])
+    assert_same_rows(
+        [row[:3] for row in rows], [(*key, len(group)) for key, group in sizes.items()]
+    )
     for year, state, count, *estimates in rows:
         for fraction, estimate in zip((0.5, 0.9, 0.99), estimates):
-            ranks = [at for at, size in enumerate(sorted(sizes[year, state]), 1) if size == estimate]
+            ranks = [
+                at for at, size in enumerate(sorted(sizes[year, state]), 1) if size == estimate
+            ]
             assert any(abs(rank - fraction * count) <= 0.01 * count + 1 for rank in ranks)
 
 
@@ -66,7 +72,9 @@ def test_a_heavy_school_stands_out_among_more_codes_than_are_tracked(spark):
 
 def test_the_sample_takes_a_twentieth_of_each_stratum(spark, data_dir):
     schools = schools_of(data_dir, "2025")
-    strata = grouped(schools, lambda code: tuple(greatest(schools[code], c) for c in sampling.STRATA))
+    strata = grouped(
+        schools, lambda code: tuple(greatest(schools[code], c) for c in sampling.STRATA)
+    )
     expected = []
     for stratum, codes in strata.items():
         draws = math.ceil(len(codes) / 20)
@@ -109,7 +117,9 @@ def test_imputed_internet_beats_the_overall_share(spark, data_dir):
         given = {row["in_internet"] for row in rows}
         answers[key] = True if "1" in given else False if "0" in given else None
     rows = tuples(predictions.internet_flag_imputation(spark, data_dir))
-    assert_same_rows([row[:2] for row in rows], [(c, a) for (y, c), a in answers.items() if y == "2025"])
+    assert_same_rows(
+        [row[:2] for row in rows], [(c, a) for (y, c), a in answers.items() if y == "2025"]
+    )
     assert all(0 <= row[2] <= 1 for row in rows)
     truth, chance = np.array([row[1:] for row in rows if row[1] is not None]).T
     if len(truth) >= ENOUGH_TO_JUDGE:
@@ -120,10 +130,14 @@ def test_imputed_internet_beats_the_overall_share(spark, data_dir):
 def test_closure_risk_ranks_vanished_schools_higher(spark, data_dir):
     staying = schools_of(data_dir, "2025")
     rows = tuples(predictions.school_closure_risk(spark, data_dir))
-    assert_same_rows([row[:2] for row in rows], [(c, c not in staying) for c in schools_of(data_dir, "2024")])
+    assert_same_rows(
+        [row[:2] for row in rows], [(c, c not in staying) for c in schools_of(data_dir, "2024")]
+    )
     assert all(0 <= row[2] <= 1 for row in rows)
     if len(rows) >= ENOUGH_TO_JUDGE:
-        gone, stayed = (np.array([r[2] for r in rows if r[1] == outcome]) for outcome in (True, False))
+        gone, stayed = (
+            np.array([r[2] for r in rows if r[1] == outcome]) for outcome in (True, False)
+        )
         assert np.mean(np.sign(np.subtract.outer(gone, stayed)) + 1) / 2 >= 0.62
 
 
@@ -149,12 +163,17 @@ MODELS = {
 
 @pytest.mark.parametrize("model", MODELS)
 def test_the_outcome_does_not_leak_into_the_prediction(spark, awkward_dir, model):
-    tables, is_earlier = read_tables(spark, awkward_dir, *MODELS[model]), F.col("nu_ano_censo") < "2025"
+    tables = read_tables(spark, awkward_dir, *MODELS[model])
+    is_earlier = F.col("nu_ano_censo") < "2025"
     blinded = {name: rows.where(is_earlier) for name, rows in tables.items()}
     if model is predictions.impute_internet:
-        unanswered = tables["escola"].withColumn("in_internet", F.when(is_earlier, F.col("in_internet")))
+        unanswered = tables["escola"].withColumn(
+            "in_internet", F.when(is_earlier, F.col("in_internet"))
+        )
         blinded = tables | {"escola": unanswered}
-    seeing, blind = ({row[0]: row[-1] for row in model(**given).collect()} for given in (tables, blinded))
+    seeing, blind = (
+        {row[0]: row[-1] for row in model(**given).collect()} for given in (tables, blinded)
+    )
     assert seeing == pytest.approx(blind, rel=1e-6)
 
 

@@ -36,7 +36,9 @@ def test_only_wholly_public_schools_show_their_identity(spark, settings, data_di
 
 
 def test_each_folder_holds_one_state(spark, awkward_dir, tmp_path):
-    schools = extracts.mask_schools(**read_tables(spark, awkward_dir, "escola", "matricula"), secret=SECRET)
+    schools = extracts.mask_schools(
+        **read_tables(spark, awkward_dir, "escola", "matricula"), secret=SECRET
+    )
     extracts.write_state_extracts(schools, str(tmp_path / "extracts"))
     folders = (tmp_path / "extracts").glob("state=*")
     states = [pq.read_table(folder)["sigla_uf"].unique().to_pylist() for folder in folders]

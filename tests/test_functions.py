@@ -15,7 +15,9 @@ from tests.support.rows import text_frame
 
 
 def evaluate(spark, column, values):
-    return [row[0] for row in text_frame(spark, "text", [[v] for v in values]).select(column).collect()]
+    return [
+        row[0] for row in text_frame(spark, "text", [[v] for v in values]).select(column).collect()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -39,7 +41,10 @@ def test_snake_case_agrees_with_snake_name_on_all_of_latin_1(spark):
 
 def test_a_valid_year_is_exactly_four_ascii_digits(spark):
     verdicts = evaluate(spark, is_valid_year("text"), ["2025", *ODD_YEARS])
-    assert [year for year, valid in zip(["2025", *ODD_YEARS], verdicts) if valid] == ["2025", "0999"]
+    assert [year for year, valid in zip(["2025", *ODD_YEARS], verdicts) if valid] == [
+        "2025",
+        "0999",
+    ]
 
 
 def test_number_takes_exactly_the_documented_format(spark):
@@ -52,10 +57,14 @@ def test_number_takes_exactly_the_documented_format(spark):
 def test_ratios_are_rounded_once_and_away_from_zero(spark):
     random = Random(2)
     pairs = [(201, 200), (-201, 200), (201, -200), (10_049_996, 10_000_000), ("9" * 20, "0.0001")]
-    pairs += [(Decimal(random.randint(-9999, 9999)) / 100, random.randint(1, 40)) for _ in range(500)]
+    pairs += [
+        (Decimal(random.randint(-9999, 9999)) / 100, random.randint(1, 40)) for _ in range(500)
+    ]
     frame = text_frame(spark, "a b", [(str(a), str(b)) for a, b in pairs])
     with localcontext(prec=60):
-        exact = [(Decimal(a) / Decimal(b)).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs]
+        exact = [
+            (Decimal(a) / Decimal(b)).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs
+        ]
     assert [row[0] for row in frame.select(rounded_ratio("a", "b")).collect()] == exact
 
 
@@ -65,10 +74,15 @@ def test_percentages_and_missing_operands(spark):
 
 
 def test_only_listed_codes_have_a_label(spark):
-    assert evaluate(spark, DEPENDENCY.label("text"), ["2", "02", "", None]) == ["estadual", *[None] * 3]
+    assert evaluate(spark, DEPENDENCY.label("text"), ["2", "02", "", None]) == [
+        "estadual",
+        *[None] * 3,
+    ]
 
 
 def test_dates_are_in_utc_whatever_the_session_zone(spark):
     midnight, before_1970 = F.expr("timestamp'2026-04-01 00:00:00Z'"), F.timestamp_micros(F.lit(-1))
-    row = spark.range(1).select(utc_date(midnight), utc_month(midnight), utc_date(before_1970)).first()
+    row = spark.range(1).select(
+        utc_date(midnight), utc_month(midnight), utc_date(before_1970)
+    ).first()
     assert row == (date(2026, 4, 1), "2026-04", date(1969, 12, 31))

@@ -18,7 +18,9 @@ def test_namesakes_are_told_apart_by_size_and_strangers_stay_apart(spark):
         ("2023", "nameless", None, "10", "50"),
     ]
     columns = "nu_ano_censo co_entidade no_entidade co_municipio qt_mat_bas"
-    resolved = resolve_schools(*(staged_frame(spark, t, columns, rows) for t in ("escola", "matricula")))
+    resolved = resolve_schools(
+        *(staged_frame(spark, t, columns, rows) for t in ("escola", "matricula"))
+    )
     assert {row.id_escola: row.entity_id for row in resolved.collect()} == {
         row[1]: row[1].split()[0] for row in rows
     }
@@ -31,7 +33,10 @@ def test_entities_are_chains_of_codes_that_recover_declared_recodings(spark, dat
     by_age = sorted(rows, key=lambda row: row.first_year)
     for entity, chain in grouped(by_age, lambda row: row.entity_id).items():
         assert chain[0].id_escola == entity and chain[0].entity_codes == len(chain)
-        assert [row.previous_code for row in chain] == [None, *(row.id_escola for row in chain[:-1])]
+        assert [row.previous_code for row in chain] == [
+            None,
+            *(row.id_escola for row in chain[:-1]),
+        ]
 
     declared = {
         code: former

@@ -58,11 +58,17 @@ def test_preceding_value_carries_over_slices_that_have_none(spark, settings, eve
 
 
 def test_exact_percentiles_equal_numpy(spark, events):
-    rows = [(group, value and float(value * (at % 9))) for group, at, value in events] + [("one", 5.0)]
+    rows = [(group, value and float(value * (at % 9))) for group, at, value in events] + [
+        ("one", 5.0),
+    ]
     fractions = {"least": 0.0, "p10": 0.1, "median": 0.5, "greatest": 1.0}
     known = grouped((row for row in rows if row[1] is not None), lambda row: row[0])
     expected = [
-        (group, len(members), *np.quantile([value for _, value in members], list(fractions.values())))
+        (
+            group,
+            len(members),
+            *np.quantile([value for _, value in members], list(fractions.values())),
+        )
         for group, members in known.items()
     ]
     frame = spark.createDataFrame(rows, "g string, value double")
@@ -135,7 +141,9 @@ def test_similar_texts_equal_all_pairs(spark, max_distance, pairs_per_entry):
         return [
             (
                 random.choice("AAAB"),
-                random.choice(["", "escola "]) + "".join(random.choices("abç😀", k=random.randrange(9))),
+                random.choice(["", "escola "]) + "".join(
+                    random.choices("abç😀", k=random.randrange(9))
+                ),
             )
             for _ in range(120)
         ]
@@ -148,7 +156,9 @@ def test_similar_texts_equal_all_pairs(spark, max_distance, pairs_per_entry):
         if block == other and edit_distance(a, b) <= max_distance
     }
     sides = (text_frame(spark, "town name", rows + odd) for rows in (left, right))
-    assert_same_rows(similar_texts(*sides, ["town"], "name", max_distance, pairs_per_entry), expected)
+    assert_same_rows(
+        similar_texts(*sides, ["town"], "name", max_distance, pairs_per_entry), expected
+    )
 
 
 def test_constraint_violations(spark):

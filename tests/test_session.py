@@ -3,7 +3,15 @@ from types import SimpleNamespace
 import pytest
 
 from boletim.errors import SettingError
-from boletim.session import CHECKPOINT_SETTING, concurrently, materialize, scratch_root
+from boletim.session import (
+    CHECKPOINT_SETTING,
+    cluster_defaults,
+    concurrently,
+    materialize,
+    scratch_root,
+    short_lived_steps,
+)
+from boletim.sources import storage
 
 
 def test_steps_are_stored_in_the_folder_that_the_session_names(spark):
@@ -12,6 +20,18 @@ def test_steps_are_stored_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in stored.inputFiles())
 
 
+def test_short_lived_steps_take_only_their_own_tables_away(spark):
+    lasting = materialize(spark.range(5))
+    with short_lived_steps(spark):
+        (files,) = concurrently(spark, lambda frame: materialize(frame).inputFiles(), [lasting])
+        assert all(map(storage.exists, files))
+    assert not any(map(storage.exists, files)) and lasting.count() == 5
+
+
+def test_spark_knows_the_cluster_defaults(spark):
+    assert all(map(spark.conf.isModifiable, cluster_defaults(cores=1000)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingError):

@@ -76,7 +76,11 @@ def test_records_do_not_depend_on_where_files_are_cut(spark, settings, tmp_path,
         )
         assert_same_rows(
             read_columns(landing.faultless(checked), ["a", "b", "c", "absent"], carried=[]),
-            [(None, "São", "", None), ("\\", 'x;\n\n"y"\r\n', " z ", None), ("\n", '"', "last", None)],
+            [
+                (None, "São", "", None),
+                ("\\", 'x;\n\n"y"\r\n', " z ", None),
+                ("\n", '"', "last", None),
+            ],
         )
         assert_same_rows(
             bad_records(files).drop("file_path", "expected_fields"),
@@ -113,7 +117,13 @@ def archive_folder(spark, root, archives):
 
 
 def test_archives_are_filed_by_dataset_and_the_year_in_their_name(spark, tmp_path):
-    names = ["a/census_2024.zip", "a/v2/2019_final_2025.ZIP", "a/no_year.zip", "a/2025.txt", "2025.zip"]
+    names = [
+        "a/census_2024.zip",
+        "a/v2/2019_final_2025.ZIP",
+        "a/no_year.zip",
+        "a/2025.txt",
+        "2025.zip",
+    ]
     found = archive_folder(spark, tmp_path, dict.fromkeys(names, b""))
     assert_same_rows(found.select("dataset", "census_year"), [("a", 2024), ("a", 2025)])
 
@@ -168,5 +178,8 @@ def test_landing_keeps_versions_and_never_rewrites_a_file(spark, tmp_path):
     assert land(b"first", 100).landed.count() == 1
     assert tuples(land(b"other", 100).rejected) == [("d/2025.zip", "landing_path_taken")]
     land(b"", 200)
-    assert read_files(area) == {"d/turma/2025/turma_100.csv": b"first", "d/turma/2025/turma_200.csv": b""}
+    assert read_files(area) == {
+        "d/turma/2025/turma_100.csv": b"first",
+        "d/turma/2025/turma_200.csv": b"",
+    }
     assert (area / "d/turma/2025/turma_100.csv").stat().st_mtime_ns == written_at

@@ -3,9 +3,11 @@
 import pytest
 
 from boletim.errors import MissingInputError
+from boletim.plans.quality.keys import store_if_clean
 from boletim.runs import CensusRun
 from boletim.sources.landing import read_manifest
 from boletim.warehouse import staging
+from boletim.warehouse.catalog import STAGING
 from boletim.warehouse.table import Table
 from tests.support.files import csv_bytes, write_files
 from tests.support.rows import assert_same_rows, staged_frame, tuples
@@ -81,6 +83,16 @@ def test_reload_and_purge_touch_only_the_exact_year(spark, warehouse, land):
     assert_same_rows(staged(warehouse), others)
 
 
+def test_only_tables_that_keep_their_natural_key_are_stored(spark, warehouse):
+    columns, row = "nu_ano_censo co_entidade co_unidade", ("2025", "1", "1")
+    tables = {
+        "turma": staged_frame(spark, "turma", columns, [row]),
+        "docente": staged_frame(spark, "docente", columns, [row, row]),
+    }
+    assert tuples(store_if_clean(warehouse, tables)) == [("docente", "duplicate_key", *row, 2)]
+    assert list(warehouse.tables(STAGING)) == ["turma"]
+
+
 def test_appending_adds_rows_but_never_columns(spark, tmp_path, land):
     location = str(tmp_path / "table")
     staging.append_files(location, "t", land({"b/t/2025/t_1.csv": ["A;B", "1;2"]}))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 
 from boletim.census import CODE_LISTS, LOCATION
 from boletim.errors import ConstraintError, SettingError
@@ -44,7 +45,9 @@ def test_a_mapping_with_untidy_names(spark, data_dir):
     names = "sk_corpo_docente ano_censo id_escola quantidade_docentes comdiploma"
     assert table.columns == names.split()
     records = [row for row in table_rows(data_dir, "docente") if row["nu_ano_censo"] == "2025"]
-    assert_keyed(tuples(table), records, ["nu_ano_censo", "co_entidade", "qt_doc_bas", "qt_doc_superior"])
+    assert_keyed(
+        tuples(table), records, ["nu_ano_censo", "co_entidade", "qt_doc_bas", "qt_doc_superior"]
+    )
 
 
 def test_reloading_replaces_one_year_and_clears_another(spark, data_dir):
@@ -61,15 +64,33 @@ def test_keys_are_not_reused_after_a_purge_or_in_a_new_session(spark, warehouse)
     rows = [("2024", "a"), ("2025", "b"), ("2025", "b")]
     first = tuples(reload_years(warehouse, mapping, text_frame(spark, columns, rows)).read())
     kept = [row for row in first if row[1] == "2024"]
-    assert tuples(reload_years(warehouse, mapping, text_frame(spark, columns, []), [2025]).read()) == kept
+    purged = reload_years(warehouse, mapping, text_frame(spark, columns, []), [2025])
+    assert tuples(purged.read()) == kept
 
     session = spark.newSession()
     reopened = Warehouse(session, warehouse.root, warehouse.prefix)
-    again = tuples(reload_years(reopened, mapping, text_frame(session, columns, rows), [2025]).read())
+    again = tuples(
+        reload_years(reopened, mapping, text_frame(session, columns, rows), [2025]).read()
+    )
     fresh = set(again) - set(kept)
     assert len(again) == 3 and len(fresh) == 2 and min(fresh)[0] > max(first)[0]
 
 
+def test_tasks_that_are_lost_halfway_neither_drop_nor_double_rows(spark, warehouse):
+    def lose_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("A loss that is made up for the test.")
+
+    rows = spark.range(50_000).selectExpr("'2025' AS nu_ano_censo", "string(id) AS co_entidade")
+    flaky = rows.mapInArrow(lose_first_attempts, rows.schema)
+    loaded = reload_years(warehouse, star_mappings()["docente"], flaky).read()
+    counts = loaded.selectExpr(
+        "count(*)", "count(DISTINCT sk_docente)", "count(DISTINCT id_escola)"
+    )
+    assert set(counts.first()) == {50_000}
+
+
 @pytest.mark.parametrize(
     "entry",
     [
@@ -93,7 +114,9 @@ def test_a_mapping_needs_its_source_columns(spark):
 
 def assert_upserted(rows, before, updates):
     """`rows` have code, label, key, kept key and outcome. `before` maps codes to key and label."""
-    expected = [(code, label, None, "inserted") for code, label in updates.items() if code not in before]
+    expected = [
+        (code, label, None, "inserted") for code, label in updates.items() if code not in before
+    ]
     for code, (key, old) in before.items():
         label = updates.get(code, old)
         expected.append((code, label, key, "unchanged" if label == old else "updated"))
@@ -133,7 +156,12 @@ def test_repeated_and_refused_upserts_alter_nothing(spark, warehouse):
     lookup = lookup_dimension(warehouse, LOCATION)
     seeded = tuples(lookup.read())
     lookup.upsert(LOCATION.rows(spark))
-    for updates in ([(None, "x")], [("1", None)], [("1", "x"), ("1", "y")], [("7", "x"), ("7", "x")]):
+    for updates in (
+        [(None, "x")],
+        [("1", None)],
+        [("1", "x"), ("1", "y")],
+        [("7", "x"), ("7", "x")],
+    ):
         with pytest.raises(ConstraintError):
             lookup.upsert(text_frame(spark, [LOCATION.code, LOCATION.name], updates))
     assert_same_rows(lookup.read(), seeded)

@@ -46,7 +46,9 @@ def test_an_emptied_table_keeps_its_columns_and_retires_its_loads(table):
 
 
 def test_failed_and_refused_loads_change_nothing(spark, table):
-    failing = yearly(spark, [("2025", "x")]).withColumn("value", F.expr("string(raise_error(value))"))
+    failing = yearly(spark, [("2025", "x")]).withColumn(
+        "value", F.expr("string(raise_error(value))")
+    )
     attempts = [
         (PySparkException, failing),
         (ConstraintError, yearly(spark, [("2025", "x"), ("2025", "x")])),
@@ -85,7 +87,9 @@ def test_sql_clients_follow_loads(spark, warehouse):
     table.replace(yearly(spark, FIRST_LOAD))
     assert spark.table(table.name).count() == 2
     table.replace(yearly(spark, [("2025", "c"), ("2026", "d")]), table.partitions("0999"))
-    assert_same_rows(spark.sql(f"SELECT year, value FROM {table.name}"), [("2025", "c"), ("2026", "d")])
+    assert_same_rows(
+        spark.sql(f"SELECT year, value FROM {table.name}"), [("2025", "c"), ("2026", "d")]
+    )
 
 
 def test_opening_a_warehouse_restores_a_lost_or_outdated_catalog(spark, warehouse):

@@ -108,7 +108,8 @@ def test_view_rows(published, metric):
 
 
 def test_a_view_of_one_year_reads_only_that_year(published, capsys):
-    views.read_view(published, views.STUDENTS_PER_CLASS).where("ano_censo = '2024'").explain("formatted")
+    view = views.read_view(published, views.STUDENTS_PER_CLASS)
+    view.where("ano_censo = '2024'").explain("formatted")
     filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
     assert len(filters) == 3 and all("= 2024" in line for line in filters)
 

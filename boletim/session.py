@@ -9,7 +9,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from posixpath import normpath
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +77,10 @@ def scratch_root(spark: SparkSession) -> str:
 
     A cluster must name that shared folder. Only a local session falls back to a temporary one.
     """
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _scratch_lock:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
+        current = context.getCheckpointDir()
+        if current is None or (shared and normpath(urlparse(shared).path) not in current):
             if not shared and not is_local(spark):
                 raise SettingError(f"Set {CHECKPOINT_SETTING} to a folder that executors share.")
             context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="boletim-"))

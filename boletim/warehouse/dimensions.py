@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boletim.census import CodeList
 from boletim.operators.constraints import Constraint, enforce
 from boletim.warehouse.catalog import ANALYTICS, Warehouse
-from boletim.warehouse.keys import fresh_key, publish_keyed
+from boletim.warehouse.keys import fresh_key, last_key_after
 from boletim.warehouse.table import Table
 
 
@@ -34,7 +34,7 @@ class Dimension:
         """Make keyed rows the whole dimension, unless they break one of its constraints."""
         draft = self.table.write(rows.select(self.key, self.code, self.label))
         enforce(draft.rows, [Constraint((self.key,)), Constraint((self.code,), (self.label,))])
-        publish_keyed(self.table, draft, self.key)
+        self.table.publish(draft, last_key=last_key_after(self.table, draft, self.key))
 
     def upsert(self, updates: DataFrame) -> DataFrame:
         """Relabel the known codes in `updates`, insert the others with fresh keys, keep the rest.

@@ -6,8 +6,6 @@ shuffle or extra pass. The last key is published with the data, and so outlives
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ def fresh_key(table: Table) -> Column:
     return F.monotonically_increasing_id() + (last_key(table) + 1)
 
 
-def publish_keyed(table: Table, draft: Draft, key: str, clearing: Iterable[str] = ()) -> None:
-    """Publish a load, together with the greatest `key` that the table has ever had."""
+def last_key_after(table: Table, draft: Draft, key: str) -> int:
+    """The greatest `key` that the table will have had. Publish it with the draft as `last_key`."""
     greatest = draft.rows.agg(F.max(key)).first()[0] if draft.loads else None
-    table.publish(draft, clearing, last_key=max(last_key(table), greatest or 0))
+    return max(last_key(table), greatest or 0)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from boletim.operators.joins import union_all
 from boletim.session import concurrently
 from boletim.warehouse.catalog import ANALYTICS, CatalogTable, Warehouse
 from boletim.warehouse.dimensions import lookup_dimension
-from boletim.warehouse.keys import fresh_key, publish_keyed
+from boletim.warehouse.keys import fresh_key, last_key_after
 from boletim.warehouse.mapping import TableMapping
 
 
@@ -29,11 +30,9 @@ def reload_years(
     A named year that has no staging rows is cleared. Without `years`, every valid year in
     `staged` is replaced. All other years keep their rows and keys.
     """
-    table = warehouse.table(ANALYTICS, mapping.target, [mapping.target_year])
-    rows = mapping.project(staged, years).select(fresh_key(table).alias(mapping.key), "*")
-    named = [partition for year in years or () for partition in table.partitions(f"{year:04d}")]
-    publish_keyed(table, table.write(rows), mapping.key, named)
-    return table
+    publish = _write_years(warehouse, mapping, staged, years)
+    publish()
+    return warehouse.table(ANALYTICS, mapping.target)
 
 
 def seed_lookup(warehouse: Warehouse, codes: CodeList) -> None:
@@ -49,10 +48,25 @@ def load_star(
     staged: Mapping[str, DataFrame],
     years: Sequence[int] | None = None,
 ) -> None:
-    """Seed both lookups, and reload each mapped table from its source in `staged`."""
-    loads = [partial(reload_years, warehouse, m, staged[m.source], years) for m in mappings]
+    """Seed both lookups, and reload each mapped table from its source in `staged`.
+
+    All tables are written before any is published, so a failed write leaves them all as they were.
+    """
+    writes = [partial(_write_years, warehouse, m, staged[m.source], years) for m in mappings]
     seeds = [partial(seed_lookup, warehouse, codes) for codes in CODE_LISTS]
-    concurrently(warehouse.spark, lambda step: step(), [*loads, *seeds])
+    publishers = concurrently(warehouse.spark, call, [*writes, *seeds])[: len(writes)]
+    concurrently(warehouse.spark, call, publishers)
+
+
+def _write_years(
+    warehouse: Warehouse, mapping: TableMapping, staged: DataFrame, years: Sequence[int] | None
+) -> Callable[[], None]:
+    """Write the years out of sight, and return the step that swaps them in."""
+    table = warehouse.table(ANALYTICS, mapping.target, [mapping.target_year])
+    rows = mapping.project(staged, years).select(fresh_key(table).alias(mapping.key), "*")
+    draft = table.write(rows)
+    named = [partition for year in years or () for partition in table.partitions(f"{year:04d}")]
+    return partial(table.publish, draft, named, last_key=last_key_after(table, draft, mapping.key))
 
 
 def describe_star(warehouse: Warehouse, mappings: Iterable[TableMapping]) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.support.by_hand import grouped
 from tests.support.facts import enrolments, greatest, school_years, schools_of
 from tests.support.rows import assert_same_rows, staged_frame, table_rows, tuples
 
-ENOUGH_TO_JUDGE = 500
+ENOUGH_TO_MEASURE = 500
 
 
 def test_distinct_schools_are_within_five_percent(spark, data_dir):
@@ -106,7 +106,7 @@ def test_profiles_are_tight_and_their_distances_are_true(spark, data_dir):
     assert_same_rows(rows, expected)
     assert set(cluster_of.values()) <= set(range(6))
     assert len({(features[c], cluster_of[c]) for c in features}) == len(set(features.values()))
-    if len(rows) >= ENOUGH_TO_JUDGE:
+    if len(rows) >= ENOUGH_TO_MEASURE:
         spread = np.var(list(features.values()), axis=0).sum() * len(rows)
         assert sum(row[3] for row in rows) <= 0.55 * spread
 
@@ -122,7 +122,7 @@ def test_imputed_internet_beats_the_overall_share(spark, data_dir):
     )
     assert all(0 <= row[2] <= 1 for row in rows)
     truth, chance = np.array([row[1:] for row in rows if row[1] is not None]).T
-    if len(truth) >= ENOUGH_TO_JUDGE:
+    if len(truth) >= ENOUGH_TO_MEASURE:
         share = np.mean([a for (year, _), a in answers.items() if year < "2025" and a is not None])
         assert np.mean((truth - chance) ** 2) <= 0.8 * np.mean((truth - share) ** 2)
 
@@ -134,7 +134,7 @@ def test_closure_risk_ranks_vanished_schools_higher(spark, data_dir):
         [row[:2] for row in rows], [(c, c not in staying) for c in schools_of(data_dir, "2024")]
     )
     assert all(0 <= row[2] <= 1 for row in rows)
-    if len(rows) >= ENOUGH_TO_JUDGE:
+    if len(rows) >= ENOUGH_TO_MEASURE:
         gone, stayed = (
             np.array([r[2] for r in rows if r[1] == outcome]) for outcome in (True, False)
         )
@@ -150,7 +150,7 @@ def test_the_forecast_beats_repeating_last_year(spark, data_dir):
     )
     assert all(0 < row[3] < math.inf for row in rows)
     last, actual, forecast = np.log([row[1:] for row in rows if (row[2] or 0) > 0]).T
-    if len(actual) >= ENOUGH_TO_JUDGE:
+    if len(actual) >= ENOUGH_TO_MEASURE:
         assert np.median(abs(forecast - actual)) < 0.9 * np.median(abs(last - actual))
 
 

@@ -8,10 +8,10 @@ from pyspark import TaskContext
 from boletim.census import CODE_LISTS, LOCATION
 from boletim.errors import ConstraintError, SettingError
 from boletim.plans.model import dimensions, star
-from boletim.warehouse.catalog import Warehouse
+from boletim.warehouse.catalog import ANALYTICS, Warehouse
 from boletim.warehouse.dimensions import lookup_dimension
 from boletim.warehouse.mapping import parse_mappings, star_mappings
-from boletim.warehouse.star import reload_years, seed_lookup
+from boletim.warehouse.star import load_star, reload_years, seed_lookup
 from tests.support.by_hand import snapshots, staged_rows
 from tests.support.rows import (
     assert_same_rows,
@@ -76,6 +76,14 @@ def test_keys_are_not_reused_after_a_purge_or_in_a_new_session(spark, warehouse)
     assert len(again) == 3 and len(fresh) == 2 and min(fresh)[0] > max(first)[0]
 
 
+def test_no_mapped_table_is_published_if_one_of_them_fails(spark, warehouse):
+    rows = text_frame(spark, "nu_ano_censo co_entidade", [("2025", "1")])
+    staged = {"docente": rows, "turma": rows}
+    with pytest.raises(SettingError):
+        load_star(warehouse, [star_mappings()[source] for source in staged], staged)
+    assert "dim_docente" not in warehouse.tables(ANALYTICS)
+
+
 def test_tasks_that_are_lost_halfway_neither_drop_nor_double_rows(spark, warehouse):
     def lose_first_attempts(batches):
         yield from batches

@@ -1,5 +1,7 @@
 """Merges and streams give the same result however the changes come, and wherever a run stops."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,12 +9,15 @@ from pyspark.sql import functions as F
 from boletim.feeds import ENROLMENT_FEED, SCHOOL_FEED
 from boletim.plans import all_jobs, plain_sql
 from boletim.plans.history.corrections import MonthlySchoolCounts
+from boletim.sources.archives import find_archives
 from boletim.sources.tables import read_table
 from boletim.streaming.corrections import DailyCorrections, LiveCoverage, UtilityLossAlerts
+from boletim.streaming.ingest import ArchiveIngest
 from boletim.warehouse import incremental
 from boletim.warehouse.merge import CorrectedTable
 from boletim.warehouse.table import Table
 from tests.support.crashes import crash_on_publish
+from tests.support.files import read_files, write_files, zip_bytes
 from tests.support.rows import assert_same_rows, run_sql, tuples
 
 
@@ -91,6 +96,24 @@ def test_a_stream_survives_a_crash_after_each_of_its_writes(
     assert_same_rows(reopen().result(), expected(job))
 
 
+def test_an_archive_that_is_overwritten_lands_as_a_new_version(spark, tmp_path):
+    stream = ArchiveIngest(spark, str(tmp_path / "stream"), str(tmp_path / "landing"))
+
+    def fetch(content, at):
+        archive = zip_bytes([("dados/Tabela_Turma_2025.csv", content)])
+        raw = write_files(tmp_path / "raw", {"d/2025.zip": archive})
+        os.utime(f"{raw}/d/2025.zip", (at, at))
+        stream.deliver_unseen(find_archives(spark, raw))
+
+    fetch(b"first", at=1)
+    stream.catch_up()
+    fetch(b"gone before its batch", at=2)
+    fetch(b"last", at=3)
+    stream.catch_up()
+    assert sorted(read_files(tmp_path / "landing").values()) == [b"first", b"last"]
+    assert tuples(stream.result().select("versions", "size_bytes")) == [(2, 4)]
+
+
 def test_a_late_change_withdraws_an_alert(spark, tmp_path):
     stream = UtilityLossAlerts(spark, str(tmp_path))
 

@@ -15,6 +15,7 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 # Whatever key is not among the thousand largest holds less than a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
 MAX_SALTS = 4096
+SKETCH_MERGERS = 256
 
 
 def salted_join(
@@ -50,6 +51,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> dict[int, int]:
-    """The row counts of the largest keys, by hash. A collision only salts one key too many."""
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > hot_rows)
-    return dict(counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
+    """About how many rows the largest keys have, by hash. An error only moves work, not results.
+
+    Each task sends a sketch of its frequent keys, where an exact count would shuffle all of them.
+    """
+    frequent = F.expr(f"approx_top_k(key, {MAX_SALTED_KEYS}, {4 * MAX_SALTED_KEYS})")
+    counts = (
+        rows.select(F.xxhash64(*keys).alias("key"))
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(F.inline(frequent).alias("key", "rows"))
+        .groupBy("key")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    return dict(counts.where(F.col("rows") > hot_rows).sort(F.desc("rows")).take(MAX_SALTED_KEYS))

@@ -13,7 +13,7 @@ from boletim.census import STAGING_LAYOUTS
 from boletim.functions.text import snake_name
 from boletim.operators.ordering import with_running_total
 from boletim.plans import job
-from boletim.session import scratch_folder
+from boletim.session import materialize, scratch_folder
 from boletim.sources.csv_files import bad_records, check_files, read_columns, with_headers
 from boletim.sources.landing import (
     SNAPSHOT,
@@ -84,7 +84,7 @@ def csv_latin1_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all well-formed school snapshots into text columns, whatever their headers' order."""
     checked = check_files(snapshots(unpack_manifest(spark, data_dir), ["escola"]))
     report_rejects(rejections(checked), scratch_folder(spark, "rejected_files"))
-    return read_columns(faultless(checked), STAGING_LAYOUTS["escola"])
+    return materialize(read_columns(faultless(checked), STAGING_LAYOUTS["escola"]))
 
 
 @job

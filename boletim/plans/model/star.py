@@ -63,7 +63,8 @@ def analytics_reload_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, mapping = scratch_warehouse(spark), star_mappings()["matricula"]
     reload_years(warehouse, mapping, read_table(spark, data_dir, mapping.source))
-    staging.reload_year(warehouse, mapping.source, unpack_manifest(spark, data_dir), CURRENT_YEAR)
+    manifest = unpack_manifest(spark, data_dir, year=CURRENT_YEAR)
+    staging.reload_year(warehouse, mapping.source, manifest, CURRENT_YEAR)
     staged = staging.read_staging(warehouse, mapping.source)
     return reload_years(warehouse, mapping, staged, [CURRENT_YEAR, OLDEST_YEAR]).read()
 

@@ -10,16 +10,24 @@ The functions here take one row per file, with `file_path`, `uri` and `size_byte
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.functions.text import snake_case
+from boletim.operators.joins import union_all
 from boletim.session import materialize
 from boletim.sources import csv_pieces
-from boletim.sources.files import Workload, measure_workload, scan_files, spread, visit_files
+from boletim.sources.files import (
+    Workload,
+    measure_workload,
+    scan_files,
+    spread,
+    store_measured,
+    visit_files,
+)
 
 PIECE_SETTING = "spark.boletim.csv.pieceBytes"
 DEFAULT_PIECE_BYTES = 8 << 20
@@ -29,6 +37,9 @@ BAD_HEADER = "bad_header"
 BAD_RECORD = "bad_record"
 
 _PIECE = ["uri", "start", "end", "column_names"]
+_FINDINGS = {"is_sound": "boolean", "agrees": "boolean", "records": "bigint"}
+_SURVEY = dict.fromkeys(["first", "last", "cut_if_in", "ends_if_out", "ends_if_in"], "bigint")
+_RUNS_PER_TASK = 4
 
 
 def with_headers(files: DataFrame) -> DataFrame:
@@ -46,28 +57,45 @@ def with_headers(files: DataFrame) -> DataFrame:
 
 
 def check_files(files: DataFrame, constant: tuple[str, Column] | None = None) -> DataFrame:
-    """Read the files through. Adds their headers and their `fault`, which is null if well-formed.
+    """Read the files through. Adds their headers, `records` and `fault`, null if well-formed.
 
     `constant` is a column name, and the text that a file should have there in every record.
     `has_constant` then tells whether it has that column and does.
     """
     name, text = constant or (None, F.lit(""))
-    files = materialize(with_headers(files).drop("raw_names"))
-    workload = measure_workload(files)
-    files = _with_cuts(files, workload)
-    pieces = _pieces(files.where("fault IS NULL"), workload, "file_path", text.alias("text"))
-    findings = {"is_sound": "boolean", "agrees": "boolean"}
+    files, workload = store_measured(with_headers(files).drop("raw_names"))
+    files = files.withColumns({"cuts": F.array("body_start", "size_bytes"), "text": text})
+    piece_bytes = int(files.sparkSession.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
+
+    def visit(ranges: DataFrame, work: Callable, results: Mapping[str, str]) -> DataFrame:
+        return visit_files(_deal(ranges, workload), partial(work, name), ["text", *_PIECE], results)
+
+    def pieces() -> DataFrame:
+        return _ranges(files.where("fault IS NULL"), "file_path", "text")
+
+    checks, unchecked = [], pieces()
+    if workload.largest_file > piece_bytes:
+        blocks = _blocks(files, piece_bytes)
+        surveys = materialize(visit(blocks, csv_pieces.survey_block, _SURVEY | _FINDINGS))
+        files = materialize(_with_cuts(files, surveys))
+        # A block is a piece, and so checked already, unless a quoted text crosses one of its edges.
+        place = ["file_path", "start", "end"]
+        early = surveys.selectExpr("file_path", "first AS start", "last AS end", *_FINDINGS)
+        checks.append(early.join(pieces(), place, "left_semi"))
+        unchecked = pieces().join(early, place, "left_anti")
     verdicts = (
-        visit_files(pieces, partial(csv_pieces.check, name), ["text", *_PIECE], findings)
+        union_all([*checks, visit(unchecked, csv_pieces.check, _FINDINGS)])
         .groupBy("file_path")
-        .agg(*(F.bool_and(finding).alias(finding) for finding in findings))
+        .agg(F.bool_and("is_sound"), F.bool_and("agrees"), F.sum("records"))
+        .toDF("file_path", *_FINDINGS)
     )
     has_column = F.array_contains("column_names", name) if name else F.lit(True)
     return materialize(
         files.join(verdicts, "file_path", "left")
         .withColumn("fault", F.coalesce("fault", F.when(~F.col("is_sound"), BAD_RECORD)))
         .withColumn("has_constant", has_column & F.coalesce("agrees", F.lit(True)))
-        .drop(*findings)
+        .fillna(0, "records")
+        .drop("text", "is_sound", "agrees")
     )
 
 
@@ -75,14 +103,17 @@ def read_columns(
     checked: DataFrame,
     columns: Sequence[str] | Mapping[str, Sequence[str]],
     carried: Sequence[str] = ("file_path",),
+    workload: Workload | None = None,
+    together: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Read well-formed files by column name, after the `carried` columns of each file.
 
     A column that a file lacks is null, and so is an empty field unless it is quoted. A mapping
-    lists, for each column, the snake-case names that it may go by, in order of preference.
+    lists, for each column, the snake-case names that it may go by, in order of preference. Files
+    that agree in `together` go to as few tasks as their size allows, for a partitioned write.
     """
     sources = columns if isinstance(columns, Mapping) else {name: [name] for name in columns}
-    pieces = _pieces(checked, measure_workload(checked), *carried)
+    pieces = _pieces(checked, workload or measure_workload(checked), *carried, together=together)
     read = partial(csv_pieces.columns, list(sources.values()))
     return scan_files(pieces, read, _PIECE, carried, list(sources))
 
@@ -98,11 +129,22 @@ def read_joined(checked: DataFrame, key: str, names: str, carried: Sequence[str]
     return scan_files(pieces, read, [names, *_PIECE], carried, [key, "joined"])
 
 
+def read_cells(
+    checked: DataFrame, key: str, prefixes: tuple[str, ...], carried: Sequence[str]
+) -> DataFrame:
+    """Read well-formed files of any layout as `column_name` and `value`, with the record's `key`.
+
+    There is a row for each cell that is not null, in the columns with one of the `prefixes`.
+    """
+    pieces = _pieces(checked, measure_workload(checked), *carried)
+    read = partial(csv_pieces.cells, key, prefixes)
+    return scan_files(pieces, read, _PIECE, carried, [key, "column_name", "value"])
+
+
 def bad_records(files: DataFrame) -> DataFrame:
     """The records that make files fail, each with its number in the file and the reason."""
-    files = materialize(with_headers(files).where("fault IS NULL").drop("raw_names"))
-    workload = measure_workload(files)
-    pieces = _pieces(_with_cuts(files, workload), workload, "file_path")
+    faulty = check_files(files).where(F.col("fault") == BAD_RECORD)
+    pieces = _pieces(faulty, measure_workload(faulty), "file_path")
     results = {"number": "bigint", "found_fields": "int", "raw_record": "string"}
     found = materialize(
         visit_files(pieces, csv_pieces.bad_records, _PIECE, results).select(
@@ -111,7 +153,7 @@ def bad_records(files: DataFrame) -> DataFrame:
     )
     is_tally = F.col("raw_record").isNull()
     offsets = found.where(is_tally).select(
-        "file_path", "start", F.zeroifnull(_sum_before("number")).alias("records_before")
+        "file_path", "start", _before(F.sum("number")).alias("records_before")
     )
     reason = (
         F.when(F.col("found_fields").isNull(), "unclosed_quote")
@@ -126,53 +168,71 @@ def bad_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_cuts(files: DataFrame, workload: Workload) -> DataFrame:
-    """Add `cuts`, the offsets around a file's pieces, without reading any file in sequence.
+def _blocks(files: DataFrame, size: int) -> DataFrame:
+    """Byte ranges of equal size, for the files that have more than one."""
+    starts = f"explode(sequence(body_start, size_bytes - 1, {size}L)) AS start"
+    return (
+        files.where(f"fault IS NULL AND size_bytes - body_start > {size}")
+        .selectExpr("file_path", "text", "uri", "column_names", "size_bytes", starts)
+        .withColumn("end", F.least(F.col("start") + size, "size_bytes"))
+    )
 
-    A line break ends a record if an even number of quotes precedes it. Each block of a large file
-    reports its quotes and its first break for either case, and a running sum picks the right one.
-    A file gathers one number per block, about a millionth of its size.
+
+def _with_cuts(files: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Complete `cuts`, the offsets around a file's pieces, without reading any file in sequence.
+
+    Each block has reported its first record and how it ends, both for a start outside and inside
+    quotes. A scan of these reports tells which is the case. A file gathers one number per block,
+    about a millionth of its size. The size of the blocks changes neither verdicts nor records.
     """
-    piece_bytes = int(files.sparkSession.conf.get(PIECE_SETTING, str(DEFAULT_PIECE_BYTES)))
-    ends = F.array("body_start", "size_bytes")
-    if workload.largest_file <= piece_bytes:
-        return files.withColumn("cuts", ends)
-    starts = F.expr(f"explode(sequence(body_start, size_bytes - 1, {piece_bytes}L))")
-    blocks = (
-        files.where(f"fault IS NULL AND size_bytes - body_start > {piece_bytes}")
-        .select("file_path", "uri", "size_bytes", starts.alias("start"))
-        .withColumn("end", F.least(F.col("start") + piece_bytes, "size_bytes"))
-    )
-    results = dict.fromkeys(["quotes", "cut_if_even", "cut_if_odd"], "bigint")
-    parity = _sum_before("quotes") % 2
-    cut = F.when(parity == 0, F.col("cut_if_even")).when(parity == 1, F.col("cut_if_odd"))
+    # A block that ends the same way in both cases makes all blocks before it irrelevant.
+    forgotten = F.when(F.col("ends_if_out") == F.col("ends_if_in"), F.col("flips"))
     inner = (
-        visit_files(_deal(blocks, workload), csv_pieces.first_breaks, _PIECE[:3], results)
-        .withColumn("cut", cut)
+        surveys.withColumn("flips", _before(F.sum("ends_if_out")))
+        .withColumn("is_inside", (F.col("flips") - _before(F.max(forgotten))) % 2 == 1)
         .groupBy("file_path")
-        .agg(F.collect_list("cut").alias("cuts"), (F.sum("quotes") % 2 == 1).alias("is_unclosed"))
+        .agg(
+            F.expr("collect_list(if(is_inside, cut_if_in, first)) AS inner_cuts"),
+            F.expr("max_by(if(is_inside, ends_if_in, ends_if_out), start) = 1 AS is_unclosed"),
+        )
     )
-    return materialize(
+    return (
         files.join(inner, "file_path", "left")
-        .withColumn("cuts", F.coalesce(F.array_sort(F.array_union(ends, "cuts")), ends))
+        .withColumn("cuts", F.coalesce(F.array_sort(F.array_union("cuts", "inner_cuts")), "cuts"))
         .withColumn("fault", F.coalesce("fault", F.when(F.col("is_unclosed"), BAD_RECORD)))
-        .drop("is_unclosed")
+        .drop("inner_cuts", "is_unclosed")
     )
 
 
-def _pieces(files: DataFrame, workload: Workload, *carried: Column | str) -> DataFrame:
-    bounds = "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (start, end)"
-    pieces = files.select("uri", "column_names", *carried, F.expr(bounds))
-    return _deal(pieces.where("start < end"), workload)
+def _ranges(files: DataFrame, *carried: Column | str) -> DataFrame:
+    bounds = F.expr("inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (start, end)")
+    chosen = files.select("uri", "column_names", "cuts", *carried)
+    return chosen.select("*", bounds).where("start < end").drop("cuts")
+
+
+def _pieces(
+    files: DataFrame,
+    workload: Workload,
+    *carried: Column | str,
+    together: Sequence[Column | str] = (),
+) -> DataFrame:
+    lanes = []
+    if together:
+        size = F.sum("size_bytes").over(Window.partitionBy(*together))
+        count = F.ceil(_RUNS_PER_TASK * size / workload.task_bytes)
+        lanes = [F.hash(*together).alias("first_lane"), count.alias("lanes")]
+    return _deal(_ranges(files, *carried, *lanes), workload)
 
 
 def _deal(ranges: DataFrame, workload: Workload) -> DataFrame:
-    """Deal runs of a file's byte ranges to the tasks in turn, each file starting at its own."""
-    run_bytes = workload.task_bytes // 4
-    task = F.expr(f"int(pmod(hash(uri) + start div {run_bytes}, {workload.tasks}))")
-    return ranges.repartitionById(workload.tasks, task)
+    """Deal runs of a file's byte ranges in turn to all tasks, or to its `lanes` if it has any."""
+    turn = F.expr(f"hash(uri) + start div {workload.task_bytes // _RUNS_PER_TASK}")
+    if "lanes" in ranges.columns:
+        turn = F.col("first_lane") + F.pmod(turn, "lanes")
+    return ranges.repartitionById(workload.tasks, F.pmod(turn, workload.tasks).cast("int"))
 
 
-def _sum_before(column: str) -> Column:
+def _before(aggregate: Column) -> Column:
+    """The aggregate over a file's earlier byte ranges; zero for the first."""
     earlier = Window.partitionBy("file_path").orderBy("start")
-    return F.sum(column).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return F.zeroifnull(aggregate.over(earlier.rowsBetween(Window.unboundedPreceding, -1)))

@@ -1,4 +1,8 @@
-"""What a task does with one byte range of a CSV file. `csv_files` decides on the ranges."""
+"""What a task does with one byte range of a CSV file. `csv_files` decides on the ranges.
+
+Cutting and checking follow the parser's rule for quotes: only a quote at the start of a field opens
+a quoted text. Anywhere else in an unquoted field, as in `TV 32" sala`, it is a plain character.
+"""
 
 from __future__ import annotations
 
@@ -16,56 +20,79 @@ ENCODING = "ISO-8859-1"
 # Letters beyond Latin-1, which no field can hold.
 _SEPARATOR, _NULL = "Ā", "ā"
 
+_CELLS_AT_ONCE = 1 << 19
+
 
 def first_line(uri: str) -> Iterator[tuple[str]]:
     with io.BufferedReader(storage.open_file(uri), 1 << 16) as source:
         yield (source.readline().decode(ENCODING),)
 
 
-def first_breaks(uri: str, start: int, end: int) -> Iterator[tuple[int, int | None, int | None]]:
-    """The range's quotes, and where its first record ends if it starts outside or inside quotes."""
-    content = storage.read_range(uri, start, end)
-    firsts = (start + int(ends[0]) if len(ends) else None for ends in _line_ends(content))
-    yield content.count(b'"'), *firsts
+def survey_block(
+    constant: str | None, text: str, uri: str, start: int, end: int, names: list[str]
+) -> Iterator[tuple]:
+    """Look at the lines that start in a range, not knowing whether they start inside quotes.
+
+    Gives where they start and end, and where the first new record starts if they do start inside.
+    Then, for a start outside and inside, 1 if they end inside. Last comes their `check` as a piece.
+    """
+    with io.BufferedReader(storage.open_file(uri)) as source:
+        source.seek(start - 1)
+        window = source.read(end - start + 1)
+        skipped = window.find(b"\n", 0, -1)
+        if skipped < 0:
+            return
+        content = window[skipped + 1 :] + (b"" if window.endswith(b"\n") else source.readline())
+    _, from_outside = _record_ends(content)
+    ends, from_inside = _record_ends(content, starts_inside=True)
+    first = start + skipped
+    places = first, first + len(content), first + int(ends[0]) if len(ends) else None
+    yield *places, int(from_outside), int(from_inside), *_findings(constant, text, content, names)
 
 
 def check(
     constant: str | None, text: str, uri: str, start: int, end: int, names: list[str]
-) -> Iterator[tuple[bool, bool]]:
-    """Whether all records are well-formed, and whether the column `constant` is always `text`."""
-    content, wanted = storage.read_range(uri, start, end), constant or names[0]
-    try:
-        values = _decode(content, names, [wanted])[wanted]
-    except pa.ArrowInvalid:
-        yield False, False
-    else:
-        agrees = not constant or values.unique().to_pylist() in ([], [text])
-        yield content.count(b'"') % 2 == 0, agrees
+) -> Iterator[tuple[bool, bool, int]]:
+    """Whether all records are well-formed and have `text` in the column `constant`; how many."""
+    yield _findings(constant, text, storage.read_range(uri, start, end), names)
 
 
 def columns(
     sources: Sequence[Sequence[str]], uri: str, start: int, end: int, names: list[str]
-) -> list[pa.ChunkedArray]:
+) -> Iterator[list[pa.ChunkedArray]]:
     """For each list in `sources`, the first of those columns that the file has, or else nulls."""
     present = set(names)
     wanted = [next(filter(present.__contains__, choices), choices[0]) for choices in sources]
-    return _decode(storage.read_range(uri, start, end), names, wanted).select(wanted).columns
+    yield _decode(storage.read_range(uri, start, end), names, wanted).select(wanted).columns
 
 
 def joined(
     key: str, compared: list[str], uri: str, start: int, end: int, names: list[str]
-) -> list[pa.ChunkedArray]:
+) -> Iterator[list[pa.ChunkedArray]]:
     """The column `key`, and the `compared` columns as one text."""
     table = _decode(storage.read_range(uri, start, end), names, [key, *compared])
     parts = [pa.repeat("", len(table)), *(table[name].fill_null(_NULL) for name in compared)]
-    return [table[key], compute.binary_join_element_wise(*parts, _SEPARATOR)]
+    yield [table[key], compute.binary_join_element_wise(*parts, _SEPARATOR)]
+
+
+def cells(
+    key: str, prefixes: tuple[str, ...], uri: str, start: int, end: int, names: list[str]
+) -> Iterator[list[pa.ChunkedArray]]:
+    """The `key`, column name and value of each filled cell in the columns with those prefixes."""
+    wanted = [name for name in names if name.startswith(prefixes)]
+    table = _decode(storage.read_range(uri, start, end), names, [key, *wanted])
+    for batch in table.to_batches(_CELLS_AT_ONCE // len(names) + 1) if wanted else ():
+        values = pa.concat_arrays(batch.select(wanted).columns)
+        column, row = np.divmod(compute.indices_nonzero(values.is_valid()), len(batch) or 1)
+        yield [batch[key].take(row), pa.array(wanted).take(column), values.drop_null()]
 
 
 def bad_records(uri: str, start: int, end: int, names: list[str]) -> Iterator[tuple]:
     """Each bad record's number, field count and text; then just the number of all records."""
     content, unclosed, bad = storage.read_range(uri, start, end), b"", []
-    if content.count(b'"') % 2:
-        last_end = _line_ends(content)[0].max(initial=0)
+    ends, is_unclosed = _record_ends(content)
+    if is_unclosed:
+        last_end = ends.max(initial=0)
         content, unclosed = content[:last_end], content[last_end:]
 
     def note(row: csv.InvalidRow) -> str:
@@ -81,21 +108,49 @@ def bad_records(uri: str, start: int, end: int, names: list[str]) -> Iterator[tu
     yield count, None, None
 
 
-def _line_ends(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets after the line breaks that follow an even, and an odd, number of quotes."""
+def _findings(
+    constant: str | None, text: str, content: bytes, names: list[str]
+) -> tuple[bool, bool, int]:
+    """This splits the bytes as they are and builds one column, a fraction of a load's work."""
+    wanted = constant or names[0]
+    try:
+        values = _parse(content, names, [wanted])[wanted].cast("binary")
+    except pa.ArrowInvalid:
+        return False, False, 0
+    agrees = not constant or values.unique().to_pylist() in ([], [text.encode(ENCODING)])
+    return not _record_ends(content)[1], agrees, len(values)
+
+
+def _record_ends(content: bytes, starts_inside: bool = False) -> tuple[np.ndarray, bool]:
+    """The offsets after the line breaks that are outside quotes, and whether the end is inside.
+
+    An even run of quotes changes nothing. An odd one closes a quoted text, and outside of one it
+    opens a text if a field starts there. So it flips the state at such a place, and else clears it.
+    """
     data = np.frombuffer(content, np.uint8)
+    quotes = np.flatnonzero(data == ord('"'))
+    firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+    odd_runs = quotes[firsts[np.diff(firsts, append=len(quotes)) % 2 == 1]]
+    is_flip = (odd_runs == 0) | np.isin(data[odd_runs - 1], list(b";\r\n"))
+    flips = starts_inside + np.cumsum(is_flip)
+    since_cleared = flips - np.maximum.accumulate(np.where(is_flip, 0, flips))
+    is_inside = np.append(starts_inside, since_cleared % 2 == 1)
     breaks = np.flatnonzero(data == ord("\n"))
-    is_odd = np.searchsorted(np.flatnonzero(data == ord('"')), breaks) % 2 == 1
-    return breaks[~is_odd] + 1, breaks[is_odd] + 1
+    return breaks[~is_inside[np.searchsorted(odd_runs, breaks)]] + 1, bool(is_inside[-1])
+
+
+def _decode(content: bytes, *arguments) -> pa.Table:
+    return _parse(content.decode(ENCODING).encode(), *arguments)
 
 
-def _decode(
+def _parse(
     content: bytes,
     names: list[str],
     wanted: Sequence[str],
     on_bad_record: Callable[[csv.InvalidRow], str] | None = None,
 ) -> pa.Table:
-    text = content.decode(ENCODING).encode() or b"\n"
+    # The empty line keeps Arrow from taking a record's first bytes for a byte order mark.
+    text = b"\n" + content
     return csv.read_csv(
         pa.BufferReader(text),
         csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text)),

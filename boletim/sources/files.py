@@ -8,12 +8,12 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from boletim.errors import MissingInputError
-from boletim.session import parallelism
+from boletim.errors import MissingInputError, SettingError
+from boletim.session import is_local, materialize, parallelism
 from boletim.sources import storage
 
 MAX_TASK_BYTES = 256 << 20
@@ -50,12 +50,12 @@ def visit_files(
 
 def scan_files(
     files: DataFrame,
-    read: Callable[..., Sequence[pa.ChunkedArray]],
+    read: Callable[..., Iterable[Sequence[pa.ChunkedArray]]],
     arguments: Sequence[str],
     carried: Sequence[str],
     columns: Sequence[str],
 ) -> DataFrame:
-    """Like `visit_files`, for bulk data: `read` returns whole text `columns` as Arrow arrays.
+    """Like `visit_files`, for bulk data: `read` yields whole text `columns` as Arrow arrays.
 
     Spark takes the result to be as small as the rows of paths that it came from. Store it or
     aggregate it before a join, or it might be broadcast.
@@ -64,9 +64,9 @@ def scan_files(
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for at, row in _rows(batch, arguments):
-                values = read(*row)
-                repeated = [pa.repeat(batch[name][at], len(values[0])) for name in carried]
-                yield pa.table([*repeated, *values], names=[*carried, *columns])
+                for values in read(*row):
+                    repeated = [pa.repeat(batch[name][at], len(values[0])) for name in carried]
+                    yield pa.table([*repeated, *values], names=[*carried, *columns])
 
     added = (StructField(name, StringType()) for name in columns)
     schema = StructType([*(files.schema[name] for name in carried), *added])
@@ -83,14 +83,32 @@ class Workload:
     task_bytes: int
 
 
+def plan_workload(spark: SparkSession, files: int, size: float, largest: int) -> Workload:
+    """Size the tasks from the files' bytes. Spark would size them from the tiny rows of paths."""
+    cost = int(size) + files * FILE_OPEN_COST_BYTES
+    task_bytes = min(max(cost // parallelism(spark), MIN_TASK_BYTES), MAX_TASK_BYTES)
+    return Workload(files, largest, max(round(cost / task_bytes), 1), task_bytes)
+
+
+def volume() -> list[Column]:
+    """The aggregates of `size_bytes` that `plan_workload` takes."""
+    size = F.col("size_bytes")
+    return [
+        F.count("*").alias("files"),
+        F.zeroifnull(F.sum(size.cast("double"))).alias("size"),
+        F.zeroifnull(F.max(size)).alias("largest"),
+    ]
+
+
 def measure_workload(files: DataFrame) -> Workload:
-    """Size the tasks from `size_bytes`. Spark would size them from the tiny rows of paths."""
-    count, total, largest = files.agg(
-        F.count("*"), F.sum(F.col("size_bytes").cast("double")), F.max("size_bytes")
-    ).first()
-    cost = int(total or 0) + count * FILE_OPEN_COST_BYTES
-    task_bytes = min(max(cost // parallelism(files.sparkSession), MIN_TASK_BYTES), MAX_TASK_BYTES)
-    return Workload(count, largest or 0, max(round(cost / task_bytes), 1), task_bytes)
+    return plan_workload(files.sparkSession, *files.agg(*volume()).first())
+
+
+def store_measured(files: DataFrame) -> tuple[DataFrame, Workload]:
+    """Materialize rows of files, and measure them in the same pass."""
+    seen = Observation()
+    stored = materialize(files.observe(seen, *volume()))
+    return stored, plan_workload(files.sparkSession, **seen.get)
 
 
 def spread(files: DataFrame, *keys: str) -> DataFrame:
@@ -103,6 +121,16 @@ def uri_below(root: str, path: Column | str) -> Column:
     return F.concat(F.lit(f"{storage.qualify(root)}/"), path)
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """On a cluster, fail if an existing plain path is not also mounted where the tasks run."""
+    if is_local(spark) or not folder.startswith("file:"):
+        return
+    probes = spark.range(parallelism(spark)).select(F.lit(folder).alias("uri"))
+    seen = visit_files(probes, lambda uri: [(storage.exists(uri),)], ["uri"], {"seen": "boolean"})
+    if not seen.where("NOT seen").isEmpty():
+        raise SettingError(f"Not all executors see {folder}; give a location that they share.")
+
+
 def list_tree(spark: SparkSession, root: str, fan_out_levels: int = 2) -> DataFrame:
     """One row per file below `root`: `file_path`, `size_bytes`, `modified_at` and `uri`.
 
@@ -112,6 +140,7 @@ def list_tree(spark: SparkSession, root: str, fan_out_levels: int = 2) -> DataFr
     root = storage.qualify(root)
     if not storage.exists(root):
         raise MissingInputError(f"The folder {root} does not exist.")
+    require_shared(spark, root)
     tree = spark.range(0, 1, 1, 1).selectExpr(
         "'' AS file_path", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_at"
     )

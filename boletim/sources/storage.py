@@ -105,6 +105,16 @@ def write_new(location: str, content: Iterable[bytes]) -> bool:
     return True
 
 
+def move_new(source: str, location: str) -> bool:
+    """Give a file that this run has written its final name, unless that is taken."""
+    if exists(location):
+        return False
+    system, path = _locate(location)
+    system.create_dir(posixpath.dirname(path))
+    system.move(_locate(source)[1], path)
+    return True
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     scheme, host, path = _URI.fullmatch(qualify(location)).groups(default="")
     if scheme == "file":

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boletim.session import scratch_folder
 from boletim.sources.files import uri_below, write_tree
-from boletim.sources.landing import read_manifest
+from boletim.sources.landing import filed_year, read_manifest
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,13 +28,19 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.drop("zip_bytes").withColumn("uri", uri_below(root, "archive_path"))
 
 
-def unpack_landing(spark: SparkSession, data_dir: str) -> str:
-    """Write `landing_files` out as a landing area, and return its root."""
-    root = scratch_folder(spark, "landing")
-    write_tree(read_table(spark, data_dir, "landing_files"), root, "file_path", "file_bytes")
+def unpack_landing(
+    spark: SparkSession, data_dir: str, name: str = "landing_files", year: int | None = None
+) -> str:
+    """Write a table of landing files, or one `year` of it, out as a landing area; give its root."""
+    root, files = scratch_folder(spark, "landing"), read_table(spark, data_dir, name)
+    if year is not None:
+        files = files.where(filed_year("file_path") == f"{year:04d}")
+    write_tree(files, root, "file_path", "file_bytes")
     return root
 
 
-def unpack_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write `landing_files` out as a landing area, and return its manifest."""
-    return read_manifest(spark, unpack_landing(spark, data_dir))
+def unpack_manifest(
+    spark: SparkSession, data_dir: str, name: str = "landing_files", year: int | None = None
+) -> DataFrame:
+    """The manifest of the landing area that `unpack_landing` writes."""
+    return read_manifest(spark, unpack_landing(spark, data_dir, name, year))

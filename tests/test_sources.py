@@ -2,12 +2,13 @@
 
 import os
 import zipfile
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from boletim.errors import MissingInputError
+from boletim.errors import MissingInputError, SettingError
 from boletim.sources import landing, storage
 from boletim.sources.archives import (
     MemberRules,
@@ -17,7 +18,7 @@ from boletim.sources.archives import (
     route_members,
 )
 from boletim.sources.csv_files import PIECE_SETTING, bad_records, check_files, read_columns
-from boletim.sources.files import list_tree
+from boletim.sources.files import list_tree, require_shared
 from tests.support.awkward import START
 from tests.support.by_hand import Archive, Snapshot
 from tests.support.files import csv_bytes, read_files, write_files, zip_bytes
@@ -57,6 +58,13 @@ def test_listing_a_missing_root_fails(spark, tmp_path):
         list_tree(spark, str(tmp_path / "absent"))
 
 
+def test_a_cluster_refuses_a_folder_that_its_tasks_do_not_see(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("boletim.sources.files.is_local", lambda spark: False)
+    require_shared(spark, f"file:{tmp_path}")
+    with pytest.raises(SettingError, match="executors"):
+        require_shared(spark, f"file:{tmp_path}/on another machine")
+
+
 def test_the_newest_snapshot_has_the_greatest_number_even_if_empty(spark, tmp_path):
     files = {"d/escola/2025/escola_999.csv": b"A\n", "d/escola/2025/escola_1000.csv": b""}
     newest = landing.newest_snapshots(landing.read_manifest(spark, write_files(tmp_path, files)))
@@ -92,6 +100,28 @@ def test_records_do_not_depend_on_where_files_are_cut(spark, settings, tmp_path,
         )
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 23, 1 << 20])
+def test_stray_quotes_read_the_same_at_every_piece_size(spark, settings, tmp_path, piece_bytes):
+    values = {'TV 32" sala': 'TV 32" sala', '"a\n;""b\n"': 'a\n;"b\n', 'x""': 'x""', '"\n"': "\n"}
+    values |= {'"q"r"': 'qr"', '";"': ";", "\xef\xbb\xbf": "\xef\xbb\xbf"}
+    random = Random(3)
+    records = [random.choices(list(values), k=2) for _ in range(60)]
+    lines = ["A;B", *map(";".join, records)]
+    files = {"stray": csv_bytes(*lines), "open": csv_bytes(*lines, '1";"never closed')}
+    with settings({PIECE_SETTING: str(piece_bytes)}):
+        checked = check_files(list_tree(spark, write_files(tmp_path, files)))
+    assert_same_rows(checked["file_path", "fault"], [("stray", None), ("open", "bad_record")])
+    read = read_columns(landing.faultless(checked), ["a", "b"], carried=[])
+    assert_same_rows(read, [map(values.get, record) for record in records])
+
+
+def test_a_stray_quote_does_not_stop_the_cutting(spark, settings, tmp_path):
+    content = csv_bytes("A;B", 'TV 32";1', *["plain;2"] * 1000)
+    with settings({PIECE_SETTING: "100"}):
+        cuts = check_files(list_tree(spark, write_files(tmp_path, {"f": content}))).first().cuts
+    assert max(end - start for start, end in pairwise(cuts)) < 120
+
+
 def test_one_large_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, settings, tmp_path):
     note = 'a "long" note;\n' * 1400
     quoted = '"' + note.replace('"', '""') + '"'
@@ -124,8 +154,12 @@ def test_archives_are_filed_by_dataset_and_the_year_in_their_name(spark, tmp_pat
         "a/2025.txt",
         "2025.zip",
     ]
-    found = archive_folder(spark, tmp_path, dict.fromkeys(names, b""))
-    assert_same_rows(found.select("dataset", "census_year"), [("a", 2024), ("a", 2025)])
+    content = zip_bytes([("dados/Tabela_Turma_2025.csv", b"")])
+    found = archive_folder(spark, tmp_path / "raw", dict.fromkeys(names, content))
+    extraction = extract_archives(found, str(tmp_path / "landing"))
+    assert_same_rows(extraction.landed["dataset", "census_year"], [("a", 2024), ("a", 2025)])
+    unfiled = [(name, None, "no_dataset_or_year") for name in ("a/no_year.zip", "2025.zip")]
+    assert_same_rows(extraction.rejected, unfiled)
 
 
 @pytest.mark.parametrize(
@@ -176,10 +210,36 @@ def test_landing_keeps_versions_and_never_rewrites_a_file(spark, tmp_path):
     land(b"first", 100)
     written_at = (area / "d/turma/2025/turma_100.csv").stat().st_mtime_ns
     assert land(b"first", 100).landed.count() == 1
-    assert tuples(land(b"other", 100).rejected) == [("d/2025.zip", "landing_path_taken")]
+    displaced = ("d/2025.zip", "dados/Tabela_Turma_2020.csv", "landing_path_taken")
+    assert tuples(land(b"other", 100).rejected) == [displaced]
     land(b"", 200)
     assert read_files(area) == {
         "d/turma/2025/turma_100.csv": b"first",
         "d/turma/2025/turma_200.csv": b"",
     }
     assert (area / "d/turma/2025/turma_100.csv").stat().st_mtime_ns == written_at
+
+
+def test_of_equal_claims_to_a_path_only_the_greatest_archive_lands(spark, tmp_path):
+    turma, escola = (f"dados/Tabela_{table}_2025.csv" for table in ("Turma", "Escola"))
+    files = {"d/a_2025.zip": [(turma, b"same"), (escola, b"")], "d/b_2025.zip": [(turma, b"same")]}
+    found = archive_folder(spark, tmp_path / "raw", {n: zip_bytes(m) for n, m in files.items()})
+    together = found.withColumn("fetched_at", F.lit(START))
+    extraction = extract_archives(together, str(tmp_path / "landing"))
+    landed = extraction.landed["archive_path", "member_name"]
+    assert_same_rows(landed, [("d/a_2025.zip", escola), ("d/b_2025.zip", turma)])
+    assert tuples(extraction.rejected) == [("d/a_2025.zip", turma, "landing_path_taken")]
+
+
+def test_a_recorded_member_is_not_unpacked_again_while_its_file_is_there(spark, tmp_path):
+    sound = zip_bytes([("dados/Tabela_Turma_2025.csv", b"content")], zipfile.ZIP_STORED)
+
+    def land(content, area, before=None):
+        found = archive_folder(spark, tmp_path / "raw", {"d/2025.zip": content})
+        dated = found.withColumn("fetched_at", F.lit(START))
+        return extract_archives(dated, str(tmp_path / area), landed_before=before).landed
+
+    # Only unpacking would reveal this damage.
+    first, damaged = land(sound, "landing"), sound.replace(b"content", b"c0ntent")
+    assert tuples(land(damaged, "landing", first)[["sha256"]]) == tuples(first[["sha256"]])
+    assert land(damaged, "elsewhere", first).isEmpty()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from boletim.census import CodeList
 from boletim.operators.constraints import Constraint, enforce
+from boletim.session import materialize
 from boletim.warehouse.catalog import ANALYTICS, Warehouse
-from boletim.warehouse.keys import fresh_key, last_key_after
+from boletim.warehouse.keys import fresh_key, write_keyed
 from boletim.warehouse.table import Table
 
 
@@ -32,9 +33,9 @@ class Dimension:
 
     def store(self, rows: DataFrame) -> None:
         """Make keyed rows the whole dimension, unless they break one of its constraints."""
-        draft = self.table.write(rows.select(self.key, self.code, self.label))
+        draft, last_key = write_keyed(self.table, rows[self.key, self.code, self.label], self.key)
         enforce(draft.rows, [Constraint((self.key,)), Constraint((self.code,), (self.label,))])
-        self.table.publish(draft, last_key=last_key_after(self.table, draft, self.key))
+        self.table.publish(draft, last_key=last_key)
 
     def upsert(self, updates: DataFrame) -> DataFrame:
         """Relabel the known codes in `updates`, insert the others with fresh keys, keep the rest.
@@ -45,10 +46,11 @@ class Dimension:
         before = self.read()
         incoming = updates.select(self.code, F.struct(self.label).alias("update"))
         is_updated = F.col("update").isNotNull()
+        merged = materialize(before.join(incoming, self.code, "full"))
         self.store(
-            before.join(incoming, self.code, "full").withColumns(
+            merged.withColumns(
                 {
-                    self.key: F.coalesce(self.key, fresh_key(self.table)),
+                    self.key: F.coalesce(self.key, fresh_key(self.table, merged)),
                     self.label: F.when(is_updated, F.col("update")[self.label]).otherwise(
                         F.col(self.label)
                     ),

@@ -1,27 +1,38 @@
-"""Surrogate keys that are unique, have gaps and are never used again.
+"""Surrogate keys that are unique, have few gaps and are never used again.
 
-Each task counts up in a range of its own above the table's last key, so numbering needs no sort,
+The tasks of a load take the numbers above the table's last key in turn, so numbering needs no sort,
 shuffle or extra pass. The last key is published with the data, and so outlives purges and sessions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from boletim.warehouse.table import Draft, Table
 
+# `monotonically_increasing_id` counts a task's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def last_key(table: Table) -> int:
     return table.get("last_key", 0)
 
 
-def fresh_key(table: Table) -> Column:
-    """A new key for each row. Use it in one place of a plan, and write that plan once."""
-    return F.monotonically_increasing_id() + (last_key(table) + 1)
+def fresh_key(table: Table, rows: DataFrame) -> Column:
+    """A new key for each of the `rows`, which should be a scan of something stored.
+
+    Use it in one place of a plan, and write that plan once. A load uses up as many keys as it
+    would have rows if all its tasks were as large as the largest.
+    """
+    tasks, task = rows.rdd.getNumPartitions(), F.spark_partition_id()
+    turn = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    moved = F.raise_error(F.lit("The rows to be keyed changed their partitions; store them first."))
+    return F.when(task < tasks, last_key(table) + 1 + turn * tasks + task).otherwise(moved)
 
 
-def last_key_after(table: Table, draft: Draft, key: str) -> int:
-    """The greatest `key` that the table will have had. Publish it with the draft as `last_key`."""
-    greatest = draft.rows.agg(F.max(key)).first()[0] if draft.loads else None
-    return max(last_key(table), greatest or 0)
+def write_keyed(table: Table, rows: DataFrame, key: str) -> tuple[Draft, int]:
+    """Write a load, and give the greatest `key` so far. Publish the two together, as `last_key`."""
+    seen = Observation()
+    draft = table.write(rows.observe(seen, F.max(key).alias("greatest")))
+    return draft, max(last_key(table), seen.get["greatest"] or 0)

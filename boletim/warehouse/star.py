@@ -15,7 +15,7 @@ from boletim.operators.joins import union_all
 from boletim.session import concurrently
 from boletim.warehouse.catalog import ANALYTICS, CatalogTable, Warehouse
 from boletim.warehouse.dimensions import lookup_dimension
-from boletim.warehouse.keys import fresh_key, last_key_after
+from boletim.warehouse.keys import fresh_key, write_keyed
 from boletim.warehouse.mapping import TableMapping
 
 
@@ -63,10 +63,11 @@ def _write_years(
 ) -> Callable[[], None]:
     """Write the years out of sight, and return the step that swaps them in."""
     table = warehouse.table(ANALYTICS, mapping.target, [mapping.target_year])
-    rows = mapping.project(staged, years).select(fresh_key(table).alias(mapping.key), "*")
-    draft = table.write(rows)
+    rows = mapping.project(staged, years)
+    keyed = rows.select(fresh_key(table, rows).alias(mapping.key), "*")
+    draft, last_key = write_keyed(table, keyed, mapping.key)
     named = [partition for year in years or () for partition in table.partitions(f"{year:04d}")]
-    return partial(table.publish, draft, named, last_key=last_key_after(table, draft, mapping.key))
+    return partial(table.publish, draft, named, last_key=last_key)
 
 
 def describe_star(warehouse: Warehouse, mappings: Iterable[TableMapping]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from boletim.errors import WriteConflictError
 from boletim.session import scratch_folder
 from boletim.sources import storage
-from boletim.warehouse.table import Draft, Table
+from boletim.sources.files import require_shared
+from boletim.warehouse.table import LOAD, Draft, Table
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +26,11 @@ _scratch_warehouses: list[Warehouse] = []
 
 
 class CatalogTable(Table):
-    """A table that SQL clients find in the Spark catalog under `name`."""
+    """A table that SQL clients find in the Spark catalog under `name`.
+
+    A catalog repoints one partition per statement. Where a year consists of several, the name is
+    therefore a view that picks the current loads, and one statement switches all of them.
+    """
 
     def __init__(
         self, spark: SparkSession, name: str, location: str, partition_by: Sequence[str] = ()
@@ -40,29 +45,61 @@ class CatalogTable(Table):
     def register(self, changed: Iterable[str]) -> None:
         """Bring the catalog up to date, pointing the `changed` partitions at their folders."""
         places = {p: sql_string(self.folder(load, p)) for p, load in self.version.loads.items()}
-        columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in self.schema)
-        create = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-        if not self.partition_by:
-            self.spark.sql(f"{create} LOCATION {places['']}")
-            self._alter(f"SET LOCATION {places['']}")
-            return
-
-        def spec(partition: str) -> str:
-            pairs = (pair.split("=") for pair in partition.split("/"))
-            return "PARTITION ({})".format(", ".join(f"`{c}` = '{v}'" for c, v in pairs))
-
-        by = ", ".join(f"`{column}`" for column in self.partition_by)
-        self.spark.sql(f"{create} PARTITIONED BY ({by}) LOCATION {sql_string(self.location)}")
-        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        columns = {column.name: column.dataType.simpleString() for column in self.schema}
+        if len(self.partition_by) > 1:
+            self._register_view(columns)
+        elif self.partition_by:
+            known = self._register_partitions(self.name, columns, self.partition_by, places)
+            for partition in known.intersection(changed):
+                self._alter(self.name, f"{_spec(partition)} SET LOCATION {places[partition]}")
+        else:
+            self._create(self.name, columns, f"LOCATION {places['']}")
+            self._alter(self.name, f"SET LOCATION {places['']}")
+
+    def _register_view(self, columns: Mapping[str, str]) -> None:
+        """The loads of the last version stay registered too, for queries that began with it."""
+        current = self.version
+        last = self._read_note(max(current.number - 1, 1))
+        places = {
+            f"{LOAD}={load}/{partition}": sql_string(self.folder(load, partition))
+            for version in (last, current)
+            for partition, load in version.loads.items()
+        }
+        loads, by = f"{self.name.removesuffix('`')}__loads`", [LOAD, *self.partition_by]
+        self._register_partitions(loads, {**columns, LOAD: "string"}, by, places)
+        present = self.spark.table(loads).columns
+        if added := {name: kind for name, kind in columns.items() if name not in present}:
+            self._alter(loads, f"ADD COLUMNS ({_definitions(added)})")
+
+        place = ", ".join(f"concat('{column}=', `{column}`)" for column in by)
+        chosen = ", ".join(f"'{LOAD}={load}/{p}'" for p, load in current.loads.items())
+        names = ", ".join(f"`{name}`" for name in columns)
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+        self.spark.sql(
+            f"{verb} VIEW {self.name} AS SELECT {names} FROM {loads} "
+            f"WHERE concat_ws('/', {place}) IN ({chosen or 'NULL'})"
+        )
+
+    def _register_partitions(
+        self, name: str, columns: Mapping[str, str], by: Sequence[str], places: Mapping[str, str]
+    ) -> set[str]:
+        """Make a table have just the partitions in `places`, and return those that it had."""
+        names = ", ".join(f"`{column}`" for column in by)
+        home = sql_string(self.location)
+        self._create(name, columns, f"PARTITIONED BY ({names}) LOCATION {home}")
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         if added := places.keys() - known:
-            self._alter("ADD " + " ".join(f"{spec(p)} LOCATION {places[p]}" for p in added))
-        for partition in known.intersection(changed):
-            self._alter(f"{spec(partition)} SET LOCATION {places[partition]}")
+            self._alter(name, "ADD " + " ".join(f"{_spec(p)} LOCATION {places[p]}" for p in added))
         if dropped := known - places.keys():
-            self._alter("DROP " + ", ".join(map(spec, dropped)))
+            self._alter(name, "DROP " + ", ".join(map(_spec, dropped)))
+        return known
+
+    def _create(self, name: str, columns: Mapping[str, str], clauses: str) -> None:
+        definition = f"{name} ({_definitions(columns)}) USING parquet {clauses}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
 
-    def _alter(self, clause: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {clause}")
+    def _alter(self, name: str, clause: str) -> None:
+        self.spark.sql(f"ALTER TABLE {name} {clause}")
 
 
 class Warehouse:
@@ -81,6 +118,7 @@ class Warehouse:
         self._made_here = False
         if not self._generation:
             self._begin_generation()
+        require_shared(spark, self.folder())
         self._attach()
 
     def namespace(self, layer: str) -> str:
@@ -181,3 +219,12 @@ def drop_scratch_namespaces() -> None:
 def sql_string(text: str) -> str:
     """The text as a SQL literal, for the statements that take no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _definitions(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def _spec(partition: str) -> str:
+    pairs = (pair.split("=") for pair in partition.split("/"))
+    return "PARTITION ({})".format(", ".join(f"`{c}` = '{v}'" for c, v in pairs))

@@ -25,7 +25,7 @@ from boletim.operators.constraints import Constraint, enforce
 from boletim.session import scratch_folder
 from boletim.sources import storage
 
-_LOAD = "_load"
+LOAD = "_load"
 
 
 @dataclass(frozen=True)
@@ -96,31 +96,33 @@ class Table:
         prefix = "".join(f"{c}={v}/" for c, v in zip(self.partition_by, leading_values))
         return [name for name in self.version.loads if f"{name}/".startswith(prefix)]
 
+    def among(self, places: Iterable[Sequence[object]]) -> list[str]:
+        """The stored partitions among those that are given by all of their values."""
+        pairs = (zip(self.partition_by, values) for values in places)
+        names = {"/".join(f"{column}={value}" for column, value in place) for place in pairs}
+        return sorted(names & self.version.loads.keys())
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now. Later loads do not change the returned frame."""
         schema, loads = self.schema, self._seen.loads
         chosen = loads if partitions is None else {name: loads[name] for name in partitions}
         return self._scan(chosen, schema)
 
-    def write(self, rows: DataFrame) -> Draft:
-        """Write and check a load, matching its columns to the table's by name."""
+    def write(self, rows: DataFrame, widen: bool = False) -> Draft:
+        """Write and check a load, matching its columns to the table's by name.
+
+        With `widen`, it may bring further columns, which are null in the table's other rows.
+        """
         based_on = self.version.number
         if based_on:
-            columns = {column.name: column.dataType.simpleString() for column in self.schema}
-            if dict(rows.dtypes) != columns:
-                raise SettingError(f"{self.location} holds {columns}, not {dict(rows.dtypes)}.")
-            rows = rows.select(self.schema.names)
+            held = {column.name: column.dataType.simpleString() for column in self.schema}
+            if dict(rows.dtypes) == held:
+                rows = rows.select(self.schema.names)
+            elif not (widen and held.items() < dict(rows.dtypes).items()):
+                raise SettingError(f"{self.location} holds {held}, not {dict(rows.dtypes)}.")
         load = uuid.uuid4().hex
         rows.write.partitionBy(self.partition_by).parquet(self.folder(load))
-        written = [""]
-        for column in self.partition_by:
-            written = [
-                f"{parent}/{name}".lstrip("/")
-                for parent in written
-                for name in storage.entries(self.folder(load, parent))
-                if name.startswith(f"{column}=")
-            ]
-        loads = dict.fromkeys(written, load)
+        loads = dict.fromkeys(self._written(load), load)
         draft = Draft(based_on, loads, self._scan(loads, rows.schema))
         enforce(draft.rows, self.constraints)
         return draft
@@ -131,7 +133,7 @@ class Table:
         kept = {name: load for name, load in before.loads.items() if name not in cleared}
         after = Version(
             number=draft.based_on + 1,
-            schema=before.schema or draft.rows.schema.jsonValue(),
+            schema=draft.rows.schema.jsonValue(),
             partition_by=self.partition_by,
             loads=kept | draft.loads,
             properties=before.properties | properties,
@@ -152,16 +154,33 @@ class Table:
             self.publish(Draft(self.version.number, {}, self.read([])), partitions)
 
     def folder(self, load: str, partition: str = "") -> str:
-        return storage.join(self.location, "data", f"{_LOAD}={load}", partition)
+        return storage.join(self.location, "data", f"{LOAD}={load}", partition)
 
     def retired_folders(self) -> list[str]:
-        """The loads that the table no longer uses, for a retention policy to remove."""
-        data = storage.join(self.location, "data")
-        in_use = {self.folder(load) for load in self.version.loads.values()}
-        return sorted({storage.join(data, name) for name in storage.entries(data)} - in_use)
+        """What the table no longer uses, for a retention policy: whole loads, or parts of them."""
+        current = self.version.loads
+        data, in_use = storage.entries(storage.join(self.location, "data")), set(current.values())
+        return sorted(
+            self.folder(load, partition)
+            for load in (name.removeprefix(f"{LOAD}=") for name in data)
+            for partition in (self._written(load) if load in in_use else [""])
+            if current.get(partition) != load
+        )
+
+    def _written(self, load: str) -> list[str]:
+        """The partitions that a load has in storage."""
+        written = [""]
+        for column in self.partition_by:
+            written = [
+                f"{parent}/{name}".lstrip("/")
+                for parent in written
+                for name in storage.entries(self.folder(load, parent))
+                if name.startswith(f"{column}=")
+            ]
+        return written
 
     def _scan(self, loads: Mapping[str, str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*schema]).add(_LOAD, "string"))
+        reader = self.spark.read.schema(StructType([*schema]).add(LOAD, "string"))
         if loads:
             reader = reader.option("basePath", storage.join(self.location, "data"))
         folders = (self.folder(load, partition) for partition, load in loads.items())

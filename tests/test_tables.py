@@ -39,12 +39,19 @@ def test_a_load_replaces_only_its_own_partitions(spark, table):
 
 def test_an_emptied_table_keeps_its_columns_and_retires_its_loads(table):
     table.clear(table.partitions("2025"))
-    assert table.retired_folders() == []
+    assert [folder.rpartition("/")[2] for folder in table.retired_folders()] == ["year=2025"]
     table.clear(table.partitions())
     assert table.read().columns == ["year", "value"] and table.read().isEmpty()
     assert len(table.retired_folders()) == 1
 
 
+def test_a_year_that_is_reloaded_out_of_a_larger_load_is_retired(spark, table):
+    old_folder = table.folder(table.version.loads["year=2025"], "year=2025")
+    assert table.retired_folders() == []
+    table.replace(yearly(spark, [("2025", "c")]))
+    assert table.retired_folders() == [old_folder]
+
+
 def test_failed_and_refused_loads_change_nothing(spark, table):
     failing = yearly(spark, [("2025", "x")]).withColumn(
         "value", F.expr("string(raise_error(value))")

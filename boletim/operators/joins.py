@@ -6,11 +6,13 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.boletim.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
+BROADCAST_SETTING = "spark.boletim.join.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # Whatever key is not among the thousand largest holds less than a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
@@ -45,6 +47,19 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def counted_join(
+    rows: DataFrame, other: DataFrame, other_count: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to at most `other_count` narrow rows: by broadcast if that is few, or else with salt."""
+    if can_broadcast(rows.sparkSession, other_count):
+        return rows.join(F.broadcast(other), list(keys), how)
+    return salted_join(rows, other, keys, how)
+
+
+def can_broadcast(spark: SparkSession, narrow_rows: int) -> bool:
+    return narrow_rows <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that some of them lack is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -14,14 +14,17 @@ from boletim.census import (
     STATE,
     YEAR,
 )
+from boletim.errors import WriteConflictError
 from boletim.feeds import CHANGE_ORDER, ENROLMENT_FEED, SCHOOL_FEED, UPDATE, Feed
 from boletim.functions.dates import utc_month
 from boletim.operators.joins import union_all
 from boletim.operators.ordering import with_preceding
 from boletim.plans import job
 from boletim.schools import school_year_rows, school_years
-from boletim.session import scratch_folder
+from boletim.session import materialize, scratch_folder
+from boletim.sources import storage
 from boletim.sources.tables import read_table, read_tables
+from boletim.warehouse.buckets import BucketedTable
 from boletim.warehouse.incremental import ROLE, RunningTotals
 from boletim.warehouse.mapping import star_mappings
 from boletim.warehouse.merge import CorrectedTable
@@ -120,17 +123,32 @@ class MonthlySchoolCounts:
     """School counts by year, state and dependency, stored per month of received corrections."""
 
     _GROUPS = [YEAR, STATE, DEPENDENCY.name]
+    _RECEIPT = ["month", "change_id"]
 
     def __init__(self, location: str, escola: DataFrame) -> None:
         self._spark = escola.sparkSession
         self._totals = RunningTotals(location, SCHOOL_FEED, escola, self._GROUPS, self._count)
+        self._seen = BucketedTable(self._spark, storage.join(location, "seen"), self._RECEIPT)
 
     def refresh(self, changes: DataFrame) -> None:
-        """Fold in the feed's months, starting with the last stored one, which may have grown."""
-        month = utc_month("received_at")
-        open_from = max(self._totals.kept_versions, default="")
-        for (name,) in sorted(changes.where(month >= open_from).select(month).distinct().collect()):
-            self._totals.apply(changes.where(month == name), keep_as=name)
+        """Fold in the changes that are new, month by month. The last stored month may still grow.
+
+        A new change from before it would make stored versions wrong, so the refresh is refused.
+        """
+        dated = changes.withColumn("month", utc_month("received_at")).dropna(subset="month")
+        seen = self._seen.reach(dated.select(self._RECEIPT)).stored
+        unseen = materialize(dated.join(seen, self._RECEIPT, "left_anti"))
+        months = sorted(month for (month,) in unseen.select("month").distinct().collect())
+        if months and months[0] < max(self._totals.kept_versions, default=""):
+            raise WriteConflictError(
+                f"The feed has new changes for the closed month {months[0]}; "
+                "rebuild the counts from the whole feed at a new location."
+            )
+        for month in months:
+            batch = unseen.where(F.col("month") == month)
+            self._totals.apply(batch, keep_as=month)
+            reach = self._seen.reach(batch.select(self._RECEIPT))
+            self._seen.rewrite(reach, reach.stored.unionByName(reach.keys))
 
     def versions(self) -> DataFrame:
         """The counts as they stood at the end of each `refresh_month`."""

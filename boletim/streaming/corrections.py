@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,18 +22,18 @@ from boletim.census import (
 from boletim.feeds import CHANGE_ORDER, DELETE, ENROLMENT_FEED, SCHOOL_FEED, UPDATE
 from boletim.functions.dates import utc_date
 from boletim.functions.numbers import decimals_as_doubles, percentage
-from boletim.operators.joins import salted_join, union_all
+from boletim.operators.joins import union_all
 from boletim.operators.ordering import with_preceding
 from boletim.schools import school_year_rows, school_years, total
 from boletim.session import SHUFFLE_SETTING, is_local, parallelism
 from boletim.streaming.base import StreamJob
+from boletim.warehouse.buckets import BucketedTable
 from boletim.warehouse.incremental import INITIAL, ROLE, BatchLog, RunningTotals
 from boletim.warehouse.table import Table
 from boletim.warehouse.views import COVERAGE_COLUMNS, SCHOOLS
 
 UTILITIES = ("in_internet", "in_agua_potavel", "in_energia_rede_publica")
 LATE_AFTER_MICROS = 24 * 3600 * 10**6
-SCHOOL_DAY_SALTS = 64
 
 
 class LiveCoverage(StreamJob):
@@ -116,13 +119,17 @@ class DailyCorrections(StreamJob):
             self.spark.conf.set(SHUFFLE_SETTING, usual)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
+        def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
         day = ["edit_date", SOURCE_YEAR]
         dated = arrivals.withColumn("edit_date", utc_date("last_modified"))
         delay = F.unix_micros("received_at") - F.unix_micros("last_modified")
         changes = dated.select(*day, "change_id", "change_kind", delay.alias("delay"))
-        # Streaming deduplication has no partial step, so a salted one goes first for hot schools.
-        salt = F.pmod(F.hash("change_id"), F.lit(SCHOOL_DAY_SALTS)).alias("salt")
-        schools = dated.select(*day, SOURCE_SCHOOL, salt).distinct().drop("salt").distinct()
+        # Streaming deduplication has no partial step, so each task thins out its hot schools first.
+        visits = dated.select(*day, SOURCE_SCHOOL)
+        schools = visits.mapInArrow(without_repeats, visits.schema).distinct()
         return (
             union_all([changes.dropDuplicates(["change_id"]), schools])
             .groupBy(*day)
@@ -150,8 +157,8 @@ class UtilityLossAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location, SCHOOL_FEED.schema)
-        self._changes = BatchLog(spark, self.folder("changes"), lambda rows: rows.distinct())
-        self._alerts = Table(spark, self.folder("alerts"))
+        self._changes = BatchLog(spark, self.folder("changes"), SCHOOL_YEAR, [YEAR])
+        self._alerts = BucketedTable(spark, self.folder("alerts"), SCHOOL_YEAR, [YEAR])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         answers = (F.when(F.col("change_kind") == UPDATE, F.col(f)).alias(f) for f in UTILITIES)
@@ -160,14 +167,12 @@ class UtilityLossAlerts(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no <= self._changes.last_batch:
             return
-        with self._changes.adding(batch, batch_no):
-            history = batch.unionByName(self._changes.matching(batch, SCHOOL_YEAR))
-            alerts = utility_losses(history.distinct())
-            if self._alerts.exists:
-                touched = batch.select(SCHOOL_YEAR).distinct()
-                others = salted_join(self._alerts.read(), touched, SCHOOL_YEAR, "left_anti")
-                alerts = alerts.unionByName(others)
-            self._alerts.replace_all(alerts)
+        history, raised = self._changes.reach(batch), self._alerts.reach(batch)
+        alerts = utility_losses(batch.unionByName(history.matching()).distinct())
+        if self._alerts.table.exists:
+            alerts = alerts.unionByName(raised.others())
+        self._alerts.rewrite(raised, alerts)
+        self._changes.add(history, batch, batch_no)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

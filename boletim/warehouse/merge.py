@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.census import SOURCE_YEAR
 from boletim.feeds import DELETE, Feed
 from boletim.functions.text import is_valid_year
-from boletim.operators.joins import salted_join, union_all
+from boletim.operators.joins import union_all
 from boletim.session import materialize
 from boletim.sources import storage
+from boletim.warehouse.buckets import BucketedTable
 from boletim.warehouse.reports import report_rejects
-from boletim.warehouse.table import Table
 
 
 class CorrectedTable:
@@ -24,23 +26,24 @@ class CorrectedTable:
 
     def __init__(self, location: str, feed: Feed, staged: DataFrame) -> None:
         self.feed = feed
-        self.table = Table(staged.sparkSession, storage.join(location, "rows"), [SOURCE_YEAR])
+        folder = storage.join(location, "rows")
+        self._rows = BucketedTable(staged.sparkSession, folder, feed.key, [SOURCE_YEAR])
+        self.table = self._rows.table
         self.quarantine = storage.join(location, "rejected_changes")
         self._staged = staged.where(is_valid_year(SOURCE_YEAR)).select(feed.record)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes, all or nothing. Only the years it touches are rewritten."""
+        """Apply a batch of changes, all or nothing, reading and rewriting only their buckets."""
         report_rejects(self.feed.rejected(changes), self.quarantine)
         incoming = materialize(self.feed.latest(self.feed.accepted(changes)))
-        original, corrected = self._staged, incoming
+        reach = self._rows.reach(incoming)
         if self.table.exists:
-            years = incoming.select(SOURCE_YEAR).distinct().collect()
-            target = self.table.read(p for (year,) in years for p in self.table.partitions(year))
-            is_original = F.col("change_id").isNull()
-            original = target.where(is_original)
-            corrected = self.feed.latest(target.where(~is_original).unionByName(incoming))
-        untouched = salted_join(original, incoming, self.feed.key, "left_anti")
-        self.table.replace(union_all([untouched, corrected]))
+            standing = reach.matching().where(F.col("change_id").isNotNull())
+            corrected = self.feed.latest(standing.unionByName(incoming))
+            self._rows.rewrite(reach, union_all([reach.others(), corrected]))
+        else:
+            untouched = replace(reach, stored=self._staged).others()
+            self._rows.fill(union_all([untouched, incoming]), like=self._staged)
 
     def read(self) -> DataFrame:
         """The live rows, each with the `change_id` that made it, or null if it is untouched."""

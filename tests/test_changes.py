@@ -6,14 +6,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from boletim.errors import WriteConflictError
 from boletim.feeds import ENROLMENT_FEED, SCHOOL_FEED
 from boletim.plans import all_jobs, plain_sql
 from boletim.plans.history.corrections import MonthlySchoolCounts
 from boletim.sources.archives import find_archives
 from boletim.sources.tables import read_table
-from boletim.streaming.corrections import DailyCorrections, LiveCoverage, UtilityLossAlerts
+from boletim.streaming.corrections import (
+    DailyCorrections,
+    LiveCoverage,
+    LiveEnrolment,
+    UtilityLossAlerts,
+)
 from boletim.streaming.ingest import ArchiveIngest
-from boletim.warehouse import incremental
+from boletim.warehouse.buckets import BUCKET_SETTING, BucketedTable
 from boletim.warehouse.merge import CorrectedTable
 from boletim.warehouse.table import Table
 from tests.support.crashes import crash_on_publish
@@ -31,6 +37,12 @@ def expected(awkward_dir):
     return lambda job: run_sql(plain_sql(all_jobs()[job]), awkward_dir)
 
 
+@pytest.fixture
+def small_buckets(settings):
+    with settings({BUCKET_SETTING: "30"}):
+        yield
+
+
 def overlapping_batches(changes):
     """The later edits first, then the earlier ones with some of the later ones again."""
     is_later = F.expr("last_modified > timestamp'2026-04-01 00:00:00Z'")
@@ -52,7 +64,40 @@ def test_a_merge_rewrites_only_the_years_that_it_touches(tmp_path, table):
     target.merge(changes.limit(0))
     before = target.table.version.loads
     target.merge(changes.where("nu_ano_censo = '2024'"))
-    assert dict(target.table.version.loads.items() - before.items()).keys() == {"nu_ano_censo=2024"}
+    rewritten = dict(target.table.version.loads.items() - before.items())
+    assert list(rewritten) == target.table.partitions("2024")
+
+
+def test_one_correction_touches_only_its_bucket(small_buckets, tmp_path, monkeypatch, table):
+    changes = ENROLMENT_FEED.accepted(table(ENROLMENT_FEED.name))
+    one = changes.sort("change_id").limit(1).withColumn("tp_serie", F.lit("another"))
+    merged = CorrectedTable(f"{tmp_path}/merged", ENROLMENT_FEED, table("matricula"))
+    live = LiveEnrolment(f"{tmp_path}/live", table("matricula"), table("escola"))
+    merged.merge(changes)
+    live.process(changes, 0)
+    before, scan, scanned = merged.table.version.loads, Table._scan, []
+
+    def watched(self, loads, schema):
+        scanned.append(len(loads))
+        return scan(self, loads, schema)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    merged.merge(one)
+    live.process(one, 1)
+    assert len(before) > 50 and len(merged.table.version.loads.items() - before.items()) == 1
+    assert max(scanned) == 1
+
+
+def test_buckets_multiply_as_a_table_grows(spark, settings, tmp_path):
+    with settings({BUCKET_SETTING: "10"}):
+        growing = BucketedTable(spark, str(tmp_path), ["id"])
+    counts = []
+    for batch in (spark.range(10), spark.range(10, 15), spark.range(15, 60)):
+        reach = growing.reach(batch)
+        growing.rewrite(reach, reach.stored.union(batch))
+        counts.append(growing.table.get("buckets"))
+    assert counts == [1, 1, 6]
+    assert_same_rows(growing.reach(spark.range(55, 65)).matching(), spark.range(55, 60))
 
 
 def test_a_month_that_was_refreshed_too_early_is_completed(tmp_path, table, expected):
@@ -63,27 +108,35 @@ def test_a_month_that_was_refreshed_too_early_is_completed(tmp_path, table, expe
     assert_same_rows(counts.versions(), expected("incremental_metric_refresh"))
 
 
+def test_a_new_change_for_a_closed_month_is_refused(tmp_path, table):
+    changes = table(SCHOOL_FEED.name)
+    counts = MonthlySchoolCounts(str(tmp_path), table("escola"))
+    counts.refresh(changes.where("received_at >= timestamp'2026-05-01 00:00:00Z'"))
+    with pytest.raises(WriteConflictError, match="2026-03"):
+        counts.refresh(changes)
+
+
 @pytest.mark.parametrize(
     "job, crashes",
     [
+        ("stream_enrolment_totals", ["totals", "applied_changes"]),
         ("stream_school_coverage", ["totals", "applied_changes"]),
         ("stream_utility_loss_alerts", ["alerts", "changes"]),
         ("stream_daily_corrections", ["days"]),
     ],
 )
 def test_a_stream_survives_a_crash_after_each_of_its_writes(
-    spark, tmp_path, monkeypatch, table, expected, job, crashes
+    spark, small_buckets, tmp_path, table, expected, job, crashes
 ):
-    monkeypatch.setattr(incremental, "MAX_LOG_PARTITIONS", 1)
-
     def reopen():
+        if job == "stream_enrolment_totals":
+            return LiveEnrolment(str(tmp_path), table("matricula"), table("escola"))
         if job == "stream_school_coverage":
             return LiveCoverage(str(tmp_path), table("escola"))
         return (DailyCorrections if "daily" in job else UtilityLossAlerts)(spark, str(tmp_path))
 
-    first, second = overlapping_batches(
-        table((ENROLMENT_FEED if "daily" in job else SCHOOL_FEED).name)
-    )
+    feed = ENROLMENT_FEED if "daily" in job or "enrolment" in job else SCHOOL_FEED
+    first, second = overlapping_batches(table(feed.name))
     reopen().deliver(first.where("change_id % 2 = 0"))
     reopen().catch_up()
     reopen().deliver(first)

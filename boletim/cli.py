@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from boletim.census import STAGING_LAYOUTS
 from boletim.errors import BoletimError, MissingInputError, SettingError
 from boletim.plans import all_jobs
 from boletim.runs import CensusRun
@@ -85,7 +84,7 @@ def _sync(spark: SparkSession, options: Options) -> None:
         archives = ArchiveIngest(spark, location, options.landing, rules)
         archives.deliver_unseen(find_archives(spark, options.raw))
         archives.catch_up()
-    files = LandingToStaging(warehouse, options.landing)
+    files = LandingToStaging(warehouse, options.landing, widen=not options.fixed_columns)
     files.deliver_unseen(list_tree(spark, options.landing))
     files.catch_up()
 
@@ -140,8 +139,8 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 def _census_run(spark: SparkSession, options: Options) -> CensusRun:
     return CensusRun(
         _warehouse(spark, options),
-        layouts={} if options.columns_from_headers else STAGING_LAYOUTS,
         mappings=star_mappings(options.mappings),
+        widen=not options.fixed_columns,
     )
 
 
@@ -156,6 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="storage root of the warehouse")
     stored.add_argument("--prefix", default="", help="put before the names of both namespaces")
     landed.add_argument("--landing", required=True, help="root of the landing area")
+    landed.add_argument(
+        "--fixed-columns",
+        action="store_true",
+        help="reject a file with a column that its table lacks, instead of adding the column",
+    )
     modelled.add_argument("--mappings", help="JSON file of mappings, in place of the bundled one")
     shown.add_argument("--output", help="new folder for the whole result, as Parquet")
     shown.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -177,12 +181,6 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--years", type=int, nargs="+", help="years to load; all by default")
     steps = command(_backfill, stored, landed, modelled)
     steps.add_argument("--years-per-step", type=_positive, default=1, help="years to load at once")
-    for stager in (run, steps):
-        stager.add_argument(
-            "--columns-from-headers",
-            action="store_true",
-            help="let new staging tables take all the columns of their first file",
-        )
     command(_sync, stored, landed).add_argument("--raw", help=raw_help)
     purge = command(_purge, stored)
     purge.add_argument("table")

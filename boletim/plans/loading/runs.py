@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def census_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the students-per-class view. `python -m boletim run` does the same on lasting folders.
     """
     warehouse, landing_root = scratch_warehouse(spark), scratch_folder(spark, "landing")
-    CensusRun(warehouse).from_archives(unpack_archives(spark, data_dir), landing_root)
+    CensusRun(warehouse, widen=False).from_archives(unpack_archives(spark, data_dir), landing_root)
     return decimals_as_doubles(read_view(warehouse, STUDENTS_PER_CLASS))
 
 
@@ -36,7 +38,7 @@ def census_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a warehouse, reset it, and rebuild only the current year from the landing area."""
     warehouse, landing_root = scratch_warehouse(spark), unpack_landing(spark, data_dir)
-    run = CensusRun(warehouse, MODELLED_TABLES)
+    run = CensusRun(warehouse, MODELLED_TABLES, widen=False)
     run.from_landing(read_manifest(spark, landing_root))
     warehouse.reset()
     run.stage(read_manifest(spark, landing_root), [CURRENT_YEAR])
@@ -51,9 +53,9 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     The first stops at the worst moment: with its years staged, but not yet modelled.
     """
     warehouse, landing_root = scratch_warehouse(spark), unpack_landing(spark, data_dir)
-    first = CensusRun(warehouse, MODELLED_TABLES)
+    first = CensusRun(warehouse, MODELLED_TABLES, widen=False)
     next(first.backfill(read_manifest(spark, landing_root), BACKFILL_YEARS_PER_STEP))
-    second = CensusRun(Warehouse(spark, warehouse.root, warehouse.prefix), MODELLED_TABLES)
+    second = replace(first, warehouse=Warehouse(spark, warehouse.root, warehouse.prefix))
     list(second.backfill(read_manifest(spark, landing_root), BACKFILL_YEARS_PER_STEP))
     return describe_star(second.warehouse, second.mappings.values()).drop("null_cells")
 

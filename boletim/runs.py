@@ -13,13 +13,15 @@ from boletim.census import STAGING_LAYOUTS
 from boletim.errors import MissingInputError
 from boletim.session import short_lived_steps
 from boletim.sources import storage
-from boletim.sources.archives import MemberRules, extract_archives
-from boletim.sources.landing import landed_years, newest_snapshots, read_manifest
+from boletim.sources.archives import MEMBER_IDENTITY, Extraction, MemberRules, extract_archives
+from boletim.sources.landing import landed_years, newest_snapshots, read_manifest, snapshots
+from boletim.warehouse import staging
 from boletim.warehouse.catalog import Warehouse
+from boletim.warehouse.delivery import Delivery, Layouts
 from boletim.warehouse.mapping import TableMapping, star_mappings
-from boletim.warehouse.reports import report_rejects
-from boletim.warehouse.staging import Layouts, read_staging, stage_newest
+from boletim.warehouse.reports import add_run, report_rejects
 from boletim.warehouse.star import load_star
+from boletim.warehouse.table import Table
 from boletim.warehouse.views import create_views
 
 
@@ -27,14 +29,16 @@ from boletim.warehouse.views import create_views
 class CensusRun:
     """The stages that fill a warehouse. Each can be repeated, and gives the same rows again.
 
-    `tables` limits what is staged. `layouts` fixes the columns of staging tables; any other table
-    takes them from its first file. `mappings` declares the star model.
+    `tables` limits what is staged, and `mappings` declares the star model. Staging tables start
+    with the columns in `layouts`, and take any further ones that sound files bring. Without
+    `widen`, such a file is rejected instead.
     """
 
     warehouse: Warehouse
     tables: Sequence[str] | None = None
     layouts: Layouts = field(default_factory=STAGING_LAYOUTS.copy)
     mappings: Mapping[str, TableMapping] = field(default_factory=star_mappings)
+    widen: bool = True
 
     def from_archives(
         self,
@@ -42,36 +46,56 @@ class CensusRun:
         landing_root: str,
         years: Sequence[int] | None = None,
         reset: bool = False,
-    ) -> None:
+    ) -> tuple[Extraction, Delivery]:
         """Land the archives of some years, or of all, and go on as `from_landing` does."""
-        spark = self.warehouse.spark
         if years is not None:
-            archives = archives.where(F.col("census_year").isin(*years))
-        extraction = extract_archives(archives, landing_root, MemberRules.from_settings(spark))
-        report_rejects(extraction.rejected, self.warehouse.report("rejected_archives"))
+            archives = archives.where(F.isnull("census_year") | F.col("census_year").isin(*years))
+        extraction = self.land(archives, landing_root)
         if extraction.landed.isEmpty():
             raise MissingInputError(f"There is no usable archive for {years or 'any year'}.")
-        self.from_landing(read_manifest(spark, landing_root), years, reset)
+        manifest = read_manifest(self.warehouse.spark, landing_root)
+        return extraction, self.from_landing(manifest, years, reset)
 
     def from_landing(
         self, manifest: DataFrame, years: Sequence[int] | None = None, reset: bool = False
-    ) -> None:
+    ) -> Delivery:
         """Stage, model and publish some years, or all that have landed.
 
-        With `reset`, the warehouse is emptied first, but only if every year has something to load.
+        The files are checked before anything is changed. The run fails if none can be loaded, or
+        none of a year that was asked for. Only after that does `reset` empty the warehouse.
         """
-        years = landed_years(manifest, years)
+        warehouse, landed = self.warehouse, landed_years(manifest, years)
+        known = self.layouts if reset else staging.staging_layouts(warehouse, self.layouts)
+        delivery = staging.check_newest(warehouse, manifest, known, self.tables, landed, self.widen)
+        needed = self.mappings if reset else delivery.layouts
+        loadable = {found.census_year for found in delivery.volumes if found.table_name in needed}
+        if (missing := sorted(set(years or ()) - loadable)) or not loadable:
+            raise MissingInputError(f"No snapshot of {missing or 'any year'} can be loaded.")
+        for source, mapping in self.mappings.items():
+            mapping.require([*delivery.layouts.get(source, ()), staging.SOURCE_FILE])
         if reset:
-            self.warehouse.reset()
-        self.stage(manifest, years)
-        self.model(years)
+            warehouse.reset()
+        staging.replace_folders(warehouse, delivery, snapshots(manifest))
+        self.model(landed)
+        return delivery
+
+    def land(self, archives: DataFrame, landing_root: str) -> Extraction:
+        """Land archives, and record their members so that no later run unpacks them again."""
+        spark, location = self.warehouse.spark, self.warehouse.report("landed_members")
+        record = Table(spark, location)
+        before = record.read() if record.exists else None
+        found = extract_archives(archives, landing_root, MemberRules.from_settings(spark), before)
+        report_rejects(found.rejected, self.warehouse.report("rejected_archives"))
+        new = found.landed.select(*MEMBER_IDENTITY, "sha256")
+        add_run(new.join(before, MEMBER_IDENTITY, "left_anti") if record.exists else new, location)
+        return found
 
     def stage(self, manifest: DataFrame, years: Sequence[int] | None = None) -> None:
-        stage_newest(self.warehouse, manifest, self.tables, years, self.layouts)
+        staging.stage_newest(self.warehouse, manifest, self.tables, years, self.layouts, self.widen)
 
     def model(self, years: Sequence[int] | None = None) -> None:
         """Reload years of the star model from staging, and publish the views."""
-        staged = {name: read_staging(self.warehouse, name, years) for name in self.mappings}
+        staged = {name: staging.read_sourced(self.warehouse, name, years) for name in self.mappings}
         load_star(self.warehouse, self.mappings.values(), staged, years)
         create_views(self.warehouse)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from importlib import resources
 from typing import Any
@@ -52,10 +52,14 @@ class TableMapping:
     def target_year(self) -> str:
         return self.columns[self.year_column]
 
+    def require(self, columns: Iterable[str]) -> None:
+        """Fail unless a source with these columns has all the mapped ones."""
+        if missing := self.columns.keys() - set(columns):
+            raise SettingError(f"{self.source} lacks the mapped columns {sorted(missing)}.")
+
     def project(self, staged: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
         """The mapped columns of the given years, or of every valid year, values unchanged."""
-        if missing := self.columns.keys() - set(staged.columns):
-            raise SettingError(f"{self.source} lacks the mapped columns {sorted(missing)}.")
+        self.require(staged.columns)
         year = F.col(self.year_column)
         wanted = is_valid_year(year) if years is None else year.isin([f"{y:04d}" for y in years])
         return staged.where(wanted).selectExpr(

@@ -7,31 +7,35 @@ one shard of it, and the number of partitions does not grow with the number of d
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.census import SOURCE_YEAR, STAGING_LAYOUTS
 from boletim.functions.text import is_valid_year
-from boletim.operators.joins import salted_join
-from boletim.session import concurrently, parallelism
+from boletim.operators.joins import counted_join, union_all
+from boletim.session import concurrently
 from boletim.sources import landing
 from boletim.sources.csv_files import check_files, read_columns
 from boletim.warehouse.catalog import STAGING, CatalogTable, Warehouse
+from boletim.warehouse.delivery import Delivery, Layouts, check_delivery, first_headers
 from boletim.warehouse.reports import report_rejects
 from boletim.warehouse.table import Table
 
+logger = logging.getLogger(__name__)
+
 # Snake case never starts with `_`, so these cannot collide with a name from a header.
 SOURCE_FILE = "_source_file"
 YEAR_PARTITION = "_year"
 SHARD_PARTITION = "_shard"
 APPEND_PARTITION = "_append_no"
 
-SHARDS_SETTING = "spark.boletim.staging.shards"
-CORES_PER_SHARD = 32
-
-Layouts = Mapping[str, Sequence[str]]
+SHARD_SETTING = "spark.boletim.staging.shardBytes"
+DEFAULT_SHARD_BYTES = 1 << 30
+MAX_SHARDS = 2048
 
 
 def staging_table(warehouse: Warehouse, name: str) -> CatalogTable:
@@ -50,17 +54,20 @@ def staging_layouts(warehouse: Warehouse, declared: Layouts = STAGING_LAYOUTS) -
 
 def read_staging(warehouse: Warehouse, name: str, years: Sequence[int] | None = None) -> DataFrame:
     """The source columns of a staging table; of some years if given."""
+    return read_sourced(warehouse, name, years).drop(SOURCE_FILE)
+
+
+def read_sourced(warehouse: Warehouse, name: str, years: Sequence[int] | None = None) -> DataFrame:
+    """`read_staging`, with the file that each row came from."""
     table = staging_table(warehouse, name)
     partitions = None if years is None else _year_partitions(table, years)
-    return table.read(partitions).drop(SOURCE_FILE, YEAR_PARTITION, SHARD_PARTITION)
+    return table.read(partitions).drop(YEAR_PARTITION, SHARD_PARTITION)
 
 
 def adopt_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Store rows that were staged elsewhere as the whole content of a staging table."""
-    table = staging_table(warehouse, name)
-    shards = _shard_count(table)
     unsourced = rows.withColumn(SOURCE_FILE, F.lit(None).cast("string"))
-    table.replace_all(_partitioned(unsourced, shards), shards=shards)
+    staging_table(warehouse, name).replace_all(_partitioned(unsourced, 1), shards=1)
 
 
 def purge_year(warehouse: Warehouse, name: str, year: int) -> None:
@@ -69,61 +76,72 @@ def purge_year(warehouse: Warehouse, name: str, year: int) -> None:
     table.clear(_year_partitions(table, [year]))
 
 
+def check_newest(
+    warehouse: Warehouse,
+    manifest: DataFrame,
+    known: Layouts,
+    tables: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+    widen: bool = False,
+) -> Delivery:
+    """Check each folder's newest snapshot, and report the faulty and the misnamed files."""
+    delivery = check_delivery(landing.newest_snapshots(manifest, tables, years), known, widen)
+    misnamed = manifest.where(F.col("file_kind") == landing.BAD_NAME)
+    if years is not None:
+        misnamed = misnamed.where(landing.filed_year("file_path").try_cast("int").isin(*years))
+    rejects = landing.rejections(delivery.files).union(misnamed["file_path", "file_kind"])
+    report_rejects(rejects, warehouse.report("rejected_files"))
+    return delivery
+
+
 def stage_newest(
     warehouse: Warehouse,
     manifest: DataFrame,
     tables: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
     declared: Layouts = STAGING_LAYOUTS,
+    widen: bool = False,
 ) -> DataFrame:
     """Stage each folder's newest snapshot in place of the rows that the folder gave before.
 
-    A faulty snapshot is reported and changes nothing. A table that is neither stored nor
-    `declared` takes the columns of its first faultless file. Returns the snapshots with their
+    A faulty snapshot is reported and changes nothing. The tables' columns are the stored or the
+    `declared` ones, and beyond those as `check_delivery` says. Returns the snapshots with their
     `fault`.
     """
     known = staging_layouts(warehouse, declared)
-    checked = landing.check_snapshots(landing.newest_snapshots(manifest, tables, years), known)
-    discovered = _first_headers(checked.where(~F.col("table_name").isin(*known)))
-    checked = landing.reject_unknown_columns(checked, discovered)
+    delivery = check_newest(warehouse, manifest, known, tables, years, widen)
+    replace_folders(warehouse, delivery, landing.snapshots(manifest))
+    return delivery.files
 
-    misnamed = manifest.where(F.col("file_kind") == landing.BAD_NAME)
-    if years is not None:
-        misnamed = misnamed.where(landing.filed_year("file_path").try_cast("int").isin(*years))
-    _report_files(warehouse, landing.rejections(checked).union(misnamed["file_path", "file_kind"]))
-    replace_folders(
-        warehouse, landing.faultless(checked), landing.snapshots(manifest), {**known, **discovered}
-    )
-    return checked
 
-
-def replace_folders(
-    warehouse: Warehouse, files: DataFrame, versions: DataFrame, layouts: Layouts
-) -> None:
-    """Load checked `files`, one per folder, in place of their folders' staged rows.
+def replace_folders(warehouse: Warehouse, delivery: Delivery, versions: DataFrame) -> None:
+    """Load a delivery's faultless files in place of their folders' staged rows.
 
     `versions` has all snapshots of those folders, since an earlier one may have been named for
-    another table. Every table in `layouts` exists afterwards.
+    another table. Every table that the delivery has a layout for exists afterwards.
     """
+    file_count = sum(found.files for found in delivery.volumes)
+    superseded = versions.join(landing.faultless(delivery.files), "folder", "left_semi")
 
     def load(name: str) -> None:
-        table, is_own = staging_table(warehouse, name), F.col("table_name") == name
-        shards, stale = _shard_count(table), []
-        replaced = versions.where(is_own).join(files, "folder", "left_semi")
+        table, stale = staging_table(warehouse, name), []
+        shards = _shard_count(table, delivery, name)
+        replaced = superseded.where(F.col("table_name") == name)
         if table.exists:
             places = replaced.select("census_year", _shard(F.col("dataset"), shards)).distinct()
             if not (touched := places.collect()):
                 return
-            stale = [p for year, shard in touched for p in table.partitions(f"{year:04d}", shard)]
-        rows = _records(files.where(is_own), layouts[name], shards)
-        if stale:
-            staged = table.read(stale).withColumn("_folder", landing.folder_of(SOURCE_FILE))
-            folders = replaced.select(F.col("folder").alias("_folder"))
-            others = salted_join(staged, folders, ["_folder"], "left_anti")
-            rows = rows.unionByName(others.drop("_folder"))
-        table.replace(rows, stale, shards=shards)
+            stale = table.among((f"{year:04d}", shard) for year, shard in touched)
+
+        def others(staged: DataFrame) -> DataFrame:
+            sourced = staged.withColumn("_folder", landing.folder_of(SOURCE_FILE))
+            folders = replaced.select(F.col("folder").alias("_folder")).distinct()
+            kept = counted_join(sourced, folders, file_count, ["_folder"], "left_anti")
+            return kept.drop("_folder")
 
-    concurrently(warehouse.spark, load, layouts)
+        _load(table, delivery, name, stale, others)
+
+    concurrently(warehouse.spark, load, delivery.layouts)
 
 
 def reload_year(warehouse: Warehouse, name: str, manifest: DataFrame, year: int) -> None:
@@ -131,14 +149,10 @@ def reload_year(warehouse: Warehouse, name: str, manifest: DataFrame, year: int)
 
     Without any loadable snapshot, or if the load fails, the old year stays.
     """
-    layouts = staging_layouts(warehouse)
-    checked = landing.check_snapshots(landing.newest_snapshots(manifest, [name], [year]), layouts)
-    _report_files(warehouse, landing.rejections(checked))
-    table, delivery = staging_table(warehouse, name), landing.faultless(checked)
-    if not (table.exists and delivery.isEmpty()):
-        shards = _shard_count(table)
-        rows = _records(delivery, layouts[name], shards)
-        table.replace(rows, _year_partitions(table, [year]), shards=shards)
+    delivery = check_newest(warehouse, manifest, staging_layouts(warehouse), [name], [year])
+    table, is_other = staging_table(warehouse, name), F.col(YEAR_PARTITION) != f"{year:04d}"
+    if delivery.volumes or not table.exists:
+        _load(table, delivery, name, _year_partitions(table, [year]), lambda r: r.where(is_other))
 
 
 def append_files(location: str, name: str, files: DataFrame) -> DataFrame:
@@ -149,30 +163,37 @@ def append_files(location: str, name: str, files: DataFrame) -> DataFrame:
     """
     table = Table(files.sparkSession, location, [APPEND_PARTITION])
     checked = check_files(landing.snapshots(files, [name]))
-    layouts = {name: source_columns(table)} if table.exists else _first_headers(checked)
+    layouts = {name: source_columns(table)} if table.exists else first_headers(checked)
     checked = landing.reject_unknown_columns(checked, layouts)
     if layouts:
-        rows = _read_sourced(landing.faultless(checked), layouts[name])
+        rows = _read_files(landing.faultless(checked), layouts[name])
         table.replace(rows.withColumn(APPEND_PARTITION, F.lit(table.version.number)))
     return checked
 
 
-def _report_files(warehouse: Warehouse, rejects: DataFrame) -> None:
-    report_rejects(rejects, warehouse.report("rejected_files"))
-
-
-def _first_headers(checked: DataFrame) -> Layouts:
-    """The columns of each table's first faultless file: one short list per kind of table."""
-    tables = landing.faultless(checked).groupBy("table_name")
-    return dict(tables.agg(F.min_by("column_names", "file_path")).collect())
-
-
-def _read_sourced(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return read_columns(files.withColumn(SOURCE_FILE, F.col("file_path")), columns, [SOURCE_FILE])
+def _load(
+    table: Table,
+    delivery: Delivery,
+    name: str,
+    stale: Sequence[str],
+    staying: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Publish a table's delivered records, with the rows of its `stale` partitions that stay."""
+    shards, workload = _shard_count(table, delivery, name), delivery.workload(name)
+    if shards != table.get("shards"):
+        stale = table.partitions()
+    together = ["census_year", _shard(F.col("dataset"), shards)]
+    rows = _read_files(delivery.loadable(name), delivery.layouts[name], workload, together)
+    if stale:
+        rows = union_all([rows, staying(table.read(stale))])
+    table.publish(table.write(_partitioned(rows, shards), widen=True), stale, shards=shards)
+    records = sum(delivery.by_year(name, "records"))
+    logger.info("Loaded %s: %d files, %d rows", name, workload.files, records)
 
 
-def _records(files: DataFrame, columns: Sequence[str], shards: int) -> DataFrame:
-    return _partitioned(_read_sourced(files, columns), shards)
+def _read_files(files: DataFrame, columns: Sequence[str], *placement) -> DataFrame:
+    sourced = files.withColumn(SOURCE_FILE, F.col("file_path"))
+    return read_columns(sourced, columns, [SOURCE_FILE], *placement)
 
 
 def _partitioned(rows: DataFrame, shards: int) -> DataFrame:
@@ -186,10 +207,12 @@ def _shard(dataset: Column, shards: int) -> Column:
     return F.pmod(F.hash(dataset), F.lit(shards))
 
 
-def _shard_count(table: Table) -> int:
-    """Fixed when the table is created, by the setting or else by the size of the cluster."""
-    by_cluster = max(parallelism(table.spark) // CORES_PER_SHARD, 1)
-    return table.get("shards") or int(table.spark.conf.get(SHARDS_SETTING, str(by_cluster)))
+def _shard_count(table: Table, delivery: Delivery, name: str) -> int:
+    """As many as the largest delivered year calls for, unless the table has at least half that."""
+    shard_bytes = int(table.spark.conf.get(SHARD_SETTING, str(DEFAULT_SHARD_BYTES)))
+    wanted = min(math.ceil(max(delivery.by_year(name, "size")) / shard_bytes), MAX_SHARDS)
+    present = table.get("shards", 0)
+    return max(present if 2 * present >= wanted else wanted, 1)
 
 
 def _year_partitions(table: Table, years: Sequence[int]) -> list[str]:

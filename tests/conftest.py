@@ -8,20 +8,23 @@ from pathlib import Path
 
 import pytest
 
-from boletim.operators.joins import HOT_KEY_SETTING
+from boletim.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from boletim.session import CHECKPOINT_SETTING, build_session
 from boletim.sources.csv_files import PIECE_SETTING
+from boletim.warehouse.buckets import BUCKET_SETTING
 from boletim.warehouse.catalog import scratch_warehouse
-from boletim.warehouse.staging import SHARDS_SETTING
+from boletim.warehouse.staging import SHARD_SETTING
 from tests.support.awkward import write_awkward_tables
 
 AWKWARD = "awkward"
 
 # With these, a few hundred rows take the paths that otherwise only large data takes.
 AS_IF_LARGE = {
+    BROADCAST_SETTING: "3",
+    BUCKET_SETTING: "100",
     HOT_KEY_SETTING: "3",
     PIECE_SETTING: "150",
-    SHARDS_SETTING: "2",
+    SHARD_SETTING: "800",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 
 import boletim
-from boletim.census import STAGING_LAYOUTS
 from boletim.cli import main
 from boletim.plans import all_jobs
 from tests.support.crashes import crash_on_publish
@@ -90,13 +89,29 @@ def test_run_reloads_chosen_years_and_resets_only_with_data(site, capsys):
     assert "/dim_turma.table/" in capsys.readouterr().out
 
 
-def test_columns_can_come_from_the_headers(site):
-    files = {
-        name: csv_bytes(";".join([*layout, "Extra"])) for name, layout in STAGING_LAYOUTS.items()
-    }
-    site.land(2025, files | {"docente": csv_bytes(f"{KEY};Extra", "2025;1;x")})
-    assert site.command("run", "--columns-from-headers") == 0
-    assert tuples(site.staged("docente", "extra")) == [("x",)]
+def test_a_reset_waits_for_a_loadable_file_and_a_run_tells_what_it_loaded(site, caplog):
+    site.land(2025, delivery(2025, 50))
+    assert site.command("run") == 0
+    assert "Loaded matricula: 1 files, 1 rows" in caplog.messages
+
+    wider = dict.fromkeys(delivery(2025, 50), csv_bytes(f"{KEY};NEW", "2025;1;x"))
+    site.land(2025, wider | {"gestor": csv_bytes(KEY)}, epoch=2)
+    assert site.command("run", "--reset", "--fixed-columns") == 1
+    site.land(2024, delivery(1999, 50))
+    assert site.command("run", "--reset", "--years", "2024", "2025") == 1
+    assert site.ratios() == {"2025": 25}
+
+
+@pytest.mark.parametrize("command", ["run", "backfill", "sync"])
+def test_tables_take_the_columns_of_a_wider_delivery(site, command):
+    extra = ";".join(f"IN_{number}" for number in range(300))
+    site.land(2024, {"turma": csv_bytes(KEY, "2024;1")})
+    assert site.command(command) == 0
+    site.land(2023, {"turma": csv_bytes("NU_ANO_CENSO;COD_ESCOLA", "2023;1")})
+    site.land(2025, {"turma": csv_bytes(f"{KEY};{extra}", f"2025;1;{extra}")})
+    assert site.command(command) == 0
+    staged = site.staged("turma", "nu_ano_censo", "in_299")
+    assert_same_rows(staged, [("2024", None), ("2025", "IN_299")])
 
 
 def test_a_backfill_repeats_only_the_step_that_crashed_and_the_years_that_changed(site, caplog):

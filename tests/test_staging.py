@@ -2,7 +2,7 @@
 
 import pytest
 
-from boletim.errors import MissingInputError
+from boletim.errors import MissingInputError, SettingError
 from boletim.plans.quality.keys import store_if_clean
 from boletim.runs import CensusRun
 from boletim.sources.landing import read_manifest
@@ -57,6 +57,34 @@ def test_each_folder_is_replaced_unless_its_newest_file_is_faulty(spark, warehou
     assert_same_rows(report.select("reason"), [["wrong_year"], ["unknown_column"], ["bad_name"]])
 
 
+def test_a_year_of_many_shards_switches_at_once(spark, settings, monkeypatch, warehouse, land):
+    def stage(epoch, datasets):
+        files = {f"{d}/turma/2025/turma_{epoch}.csv": [HEADER, f"2025;{epoch}"] for d in datasets}
+        with settings({staging.SHARD_SETTING: "50"}):
+            staging.stage_newest(warehouse, land(files), declared={})
+
+    def watched(statement):
+        result = run_statement(statement)
+        seen.add("".join(sorted(row.co_entidade for row in spark.table(table.name).collect())))
+        return result
+
+    table, run_statement, seen = staging.staging_table(warehouse, "turma"), spark.sql, set()
+    stage(1, "a")
+    assert table.get("shards") == 1
+    monkeypatch.setattr(spark, "sql", watched)
+    stage(2, "abcdef")
+    assert len(table.partitions()) > 1
+    stage(3, "abcdef")
+    assert seen == {"1", "222222", "333333"}
+
+
+def test_files_that_are_named_at_random_are_refused(monkeypatch, warehouse, land):
+    monkeypatch.setattr("boletim.warehouse.delivery.MAX_TABLES", 2)
+    manifest = land({f"a/{stem}/2025/{stem}_1.csv": [HEADER] for stem in "wxyz"})
+    with pytest.raises(SettingError, match="over 2 tables"):
+        staging.stage_newest(warehouse, manifest, declared={})
+
+
 def test_nothing_to_load_is_an_error(warehouse, land):
     with pytest.raises(MissingInputError, match="any year"):
         CensusRun(warehouse).from_landing(land({"a/turma/2024/turma.csv": [HEADER]}))

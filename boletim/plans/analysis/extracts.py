@@ -5,10 +5,20 @@ from __future__ import annotations
 import hashlib
 import secrets
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.census import DEPENDENCY, FACT_MEASURES, LOCATION, SCHOOL, SCHOOL_YEAR, STATE, YEAR
+from boletim.census import (
+    DEPENDENCY,
+    FACT_MEASURES,
+    LOCATION,
+    SCHOOL,
+    SCHOOL_YEAR,
+    SOURCE_SCHOOL,
+    STATE,
+    YEAR,
+)
 from boletim.functions.numbers import number
 from boletim.functions.text import matches
 from boletim.operators.joins import salted_join
@@ -62,18 +72,22 @@ def masked_state_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_schools(escola: DataFrame, matricula: DataFrame, secret: str) -> DataFrame:
-    """One row per school-year with a state. Code and name show only if all its rows are public."""
+    """One row per school-year with a state.
+
+    A code and its names show only if all its rows are public, in whatever year. Otherwise one
+    year's open code would give away the pseudonym that hides the school in another.
+    """
     is_public = F.coalesce(F.col("tp_dependencia").isin(*PUBLIC_DEPENDENCIES), F.lit(False))
-    schools = school_years(
-        escola, sigla_uf="sg_uf", nome_escola="no_entidade", is_masked=~F.bool_and(is_public)
-    )
+    codes = escola.groupBy(F.col(SOURCE_SCHOOL).alias(SCHOOL))
     return (
-        schools.where(F.col(STATE).isNotNull())
+        school_years(escola, sigla_uf="sg_uf", nome_escola="no_entidade")
+        .where(F.col(STATE).isNotNull())
         .join(enrolments(matricula), SCHOOL_YEAR, "left")
+        .join(codes.agg((~F.bool_and(is_public)).alias("is_masked")), SCHOOL)
         .select(
             STATE,
             YEAR,
-            hmac_sha256(F.col(SCHOOL), secret).alias("pseudonym"),
+            hmac_sha256(escola.sparkSession, F.col(SCHOOL), secret).alias("pseudonym"),
             *(F.when(~F.col("is_masked"), F.col(c)).alias(c) for c in (SCHOOL, "nome_escola")),
             "is_masked",
             F.col("enrolment").cast("double"),
@@ -92,12 +106,15 @@ def write_state_extracts(schools: DataFrame, location: str) -> None:
     extracts.write.partitionBy("state").parquet(location)
 
 
-def hmac_sha256(text: Column, secret: str) -> Column:
-    """The HMAC of RFC 2104, in hex. The padded key is part of the plan, so guard the event logs."""
+def hmac_sha256(spark: SparkSession, text: Column, secret: str) -> Column:
+    """The HMAC of RFC 2104, in hex. The key travels as data, so no plan or event log shows it."""
     block_bytes, key = hashlib.sha256().block_size, secret.encode()
     if len(key) > block_bytes:
         key = hashlib.sha256(key).digest()
     block = key.ljust(block_bytes, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
+    inner, outer = (
+        spark.createDataFrame(pa.table({"key": [bytes(byte ^ pad for byte in block)]})).scalar()
+        for pad in (0x36, 0x5C)
+    )
     digest = F.unhex(F.sha2(F.concat(inner, F.encode(text, "UTF-8")), 256))
     return F.sha2(F.concat(outer, digest), 256)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from boletim.plans.analysis import extracts
 from boletim.sources.tables import read_tables
 from tests.support.facts import enrolments, greatest, school_years
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, table_rows
 
 # Made up for the tests.
 SECRET = "not a real secret"
@@ -19,15 +19,26 @@ def pseudonym(code, secret=SECRET):
 
 @pytest.mark.parametrize("secret", [SECRET, SECRET * 9])
 def test_pseudonyms_are_standard_hmacs(spark, secret):
-    computed = spark.range(1).select(extracts.hmac_sha256(F.lit("São 1"), secret)).first()[0]
-    assert computed == pseudonym("São 1", secret)
+    computed = spark.range(1).select(extracts.hmac_sha256(spark, F.lit("São 1"), secret))
+    assert computed.first()[0] == pseudonym("São 1", secret)
+
+
+def test_no_plan_shows_the_key(spark, awkward_dir, capsys):
+    tables = read_tables(spark, awkward_dir, "escola", "matricula")
+    for mode in ("extended", "formatted"):
+        extracts.mask_schools(**tables, secret=SECRET).explain(mode)
+    plans = capsys.readouterr().out.lower()
+    forms = [bytes(byte ^ pad for byte in SECRET.encode()).hex() for pad in (0, 0x36, 0x5C)]
+    assert "sha2" in plans and not any(form in plans for form in [SECRET, *forms])
 
 
 def test_only_wholly_public_schools_show_their_identity(spark, settings, data_dir):
-    expected = []
+    expected, public = [], ("1", "2", "3")
+    escola = table_rows(data_dir, "escola")
+    private = {row["co_entidade"] for row in escola if row["tp_dependencia"] not in public}
     for (year, code), rows in school_years(data_dir).items():
         if (state := greatest(rows, "sg_uf")) is not None:
-            is_masked = any(row["tp_dependencia"] not in ("1", "2", "3") for row in rows)
+            is_masked = code in private
             identity = (None, None) if is_masked else (code, greatest(rows, "no_entidade"))
             size = enrolments(data_dir).get((year, code))
             expected.append((state, year, pseudonym(code), *identity, is_masked, size))

@@ -18,6 +18,26 @@ from boletim.session import materialize, parallelism
 
 # Splitting an entry again costs about as much as comparing this many pairs.
 PAIRS_PER_ENTRY = 128
+ENTRIES_PER_TASK = 100_000
+
+
+def nearest_texts(
+    left: DataFrame, right: DataFrame, block: Sequence[str], text: str, max_distance: int
+) -> DataFrame:
+    """Like `similar_texts`, but only the pairs at each left text's least distance.
+
+    The distance grows step by step, for the texts that are still without a match. Names that are
+    all within reach of each other, as numbered ones are, thus never have all their pairs made.
+    """
+    sides = (side.select(*block, text).dropna().distinct() for side in (left, right))
+    seeking, offered = map(materialize, sides)
+    equal = seeking.join(offered, seeking.columns, "left_semi").withColumnRenamed(text, "left_text")
+    found = [equal.withColumns({"right_text": F.col("left_text"), "edit_distance": F.lit(0)})]
+    for distance in range(1, max_distance + 1):
+        settled = found[-1].withColumnRenamed("left_text", text)
+        seeking = materialize(seeking.join(settled, seeking.columns, "left_anti"))
+        found.append(materialize(similar_texts(seeking, offered, block, text, distance)))
+    return union_all(found)
 
 
 def similar_texts(
@@ -44,10 +64,10 @@ def similar_texts(
         f"lefts * rights > {pairs_per_entry} * (lefts + rights) AND rest_length > {max_distance}"
     )
     candidates = []
-    while not (candidates and entries.isEmpty()):
-        # Splitting multiplies the rows, so Spark must not size these tasks by their input.
-        spread = entries.distinct().repartition(parallelism(left.sparkSession), "text", "bucket")
-        split = _split(spread, max_distance)
+    while (count := entries.count()) or not candidates:
+        # Splitting multiplies the rows, so Spark must not size these tasks by their bytes.
+        tasks = max(count // ENTRIES_PER_TASK, parallelism(left.sparkSession))
+        split = _split(entries.distinct().repartition(tasks, "text", "bucket"), max_distance)
         buckets = _shared_buckets(split).select("bucket", is_crowded.alias("is_crowded"))
         met = materialize(split.join(buckets, "bucket"))
         lefts, rights = (

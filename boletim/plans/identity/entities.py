@@ -7,6 +7,7 @@ leaves the declared ones free to measure how well the matching does.
 from __future__ import annotations
 
 import unicodedata
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,48 +16,50 @@ from boletim.census import FLAGS, SCHOOL, SCHOOL_YEAR
 from boletim.functions.text import snake_case
 from boletim.operators.graph import find_roots
 from boletim.operators.joins import salted_join, union_all
-from boletim.operators.ordering import with_preceding
 from boletim.operators.similarity import similar_texts
 from boletim.plans import job
 from boletim.schools import answer, counted, enrolments, school_years, year_number
 from boletim.session import materialize
 from boletim.sources.tables import read_tables
 
-MAX_NAME_EDITS = 3
-MAX_YEARS_ABSENT = 1
-MIN_SCORE = 0.6
 WEIGHTS = {"name": 0.4, "enrolment": 0.2, "rooms": 0.15, "facilities": 0.15, "category": 0.1}
 
 _BLOCK = ["municipality", "last_year"]
 _ACCENTED = [chr(code) for code in range(0xC0, 0x100) if unicodedata.decomposition(chr(code))]
 
 
+@dataclass(frozen=True)
+class MatchRules:
+    """When a vanished code may be a new one's predecessor.
+
+    Their names are within `max_name_edits`, and at most `max_years_absent` lie between them. The
+    weighted likeness of all traits reaches `min_score`, and that of the traits other than name and
+    size reaches `min_support`. More than `crowd` namesakes are told apart by further traits first.
+    """
+
+    max_name_edits: int = 3
+    max_years_absent: int = 1
+    min_score: float = 0.6
+    min_support: float = 0.4
+    crowd: int = 32
+
+
 @job
 def school_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the codes of one school across the years by name, place, facilities and size."""
     return resolve_schools(**read_tables(spark, data_dir, "escola", "matricula"))
 
 
-def resolve_schools(escola: DataFrame, matricula: DataFrame) -> DataFrame:
+def resolve_schools(
+    escola: DataFrame, matricula: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
     """One row per code, with the school that it belongs to.
 
     `entity_id` is that school's first code, `entity_name` its latest name and `entity_codes` how
     many codes it has had. `previous_code` and `match_score` (0 to 1) tell why a code was joined.
-    A code takes its best predecessor, which in turn keeps only its best successor. A match without
-    a gap in time beats any with one, which would skip the code that the school had in between.
     """
     codes = materialize(_describe_codes(escola, matricula))
-    matches = (
-        _candidates(codes)
-        .withColumn("is_direct", F.col("first_year") == F.col("last_year") + 1)
-        .withColumn("match_score", _score())
-        .where(F.col("match_score") >= MIN_SCORE)
-    )
-    for side, other in ((SCHOOL, "previous_code"), ("previous_code", SCHOOL)):
-        best = F.max(F.struct("is_direct", "match_score", other)).alias("best")
-        matches = matches.groupBy(side).agg(best).select(side, "best.*")
-    matches = materialize(matches)
-
+    matches = _one_to_one(_scored(_candidates(codes, rules), rules))
     roots = find_roots(matches[SCHOOL, "previous_code"].toDF("node", "parent"))
     # Matches are one to one and go forward in time, so a school has at most one code per year.
     school = Window.partitionBy("entity_id")
@@ -79,9 +82,9 @@ def resolve_schools(escola: DataFrame, matricula: DataFrame) -> DataFrame:
 
 
 def comparable_name(name: Column) -> Column:
-    """A name without case, accents, punctuation or a remark after ` - `; null if that is empty."""
+    """A name without case, accents or punctuation; null if that is empty."""
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-    unmarked = F.regexp_replace(F.substring_index(name, " - ", 1), r"\p{M}", "")
+    unmarked = F.regexp_replace(name, r"\p{M}", "")
     return F.nullif(snake_case(F.translate(unmarked, "".join(_ACCENTED), plain)), F.lit(""))
 
 
@@ -110,47 +113,77 @@ def _describe_codes(escola: DataFrame, matricula: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(codes: DataFrame) -> DataFrame:
-    """Pair each new code with vanished codes of its municipality that had a similar name.
+def _candidates(codes: DataFrame, rules: MatchRules) -> DataFrame:
+    """Pair each new code with the vanished codes of its municipality that had a similar name.
 
-    Among namesakes it is paired with its two neighbours in size, the next smaller and the next
-    larger, so a name that very many schools share gives no more pairs than schools.
+    Whole names are compared, or one whole name with the other less a remark. Namesakes are grouped
+    into ever narrower niches, and a new code meets all members of each niche of its own that is
+    not crowded. A crowd that agrees in every trait cannot be told apart, and matches nothing.
     """
-    new = codes.select(
-        SCHOOL,
-        "first",
-        "first.municipality",
-        "first.log_size",
-        "first_year",
-        F.expr(f"explode(sequence(first_year - 1 - {MAX_YEARS_ABSENT}, first_year - 1)) last_year"),
-        comparable_name(F.col("first.name")).alias("text"),
-    )
-    gone = codes.select(
-        SCHOOL,
-        F.struct(F.col(SCHOOL).alias("previous_code"), "last").alias("predecessor"),
-        "last.municipality",
-        "last.log_size",
-        "last_year",
-        comparable_name(F.col("last.name")).alias("text"),
+    absences = F.sequence(F.lit(0), F.lit(rules.max_years_absent))
+    new = (
+        _named(codes.drop("last", "last_year"), "first")
+        .withColumn("absence", F.explode(absences))
+        .withColumn("last_year", F.expr("first_year - 1 - absence"))
     )
-    names = materialize(similar_texts(new, gone, _BLOCK, "text", MAX_NAME_EDITS))
-    namesakes = [*_BLOCK, "right_text"]
-    seekers = salted_join(new.withColumnRenamed("text", "left_text"), names, [*_BLOCK, "left_text"])
-    gone = gone.withColumnRenamed("text", "right_text")
-    offers = salted_join(gone, names, namesakes, "left_semi")
-    both_ways = (
-        union_all([seekers, offers])
-        .withColumn("direction", F.explode(F.lit([1, -1])))
-        .withColumn("place", F.col("direction") * F.zeroifnull("log_size"))
+    gone = _named(codes.selectExpr(f"{SCHOOL} AS previous_code", "last", "last_year"), "last")
+    names = materialize(similar_texts(new, gone, _BLOCK, "text", rules.max_name_edits))
+
+    niche = [*_BLOCK, "right_text", "was_cut", "niche"]
+    gone = gone.withColumnsRenamed({"text": "right_text", "is_cut": "was_cut"})
+    offers = salted_join(gone, names, [*_BLOCK, "right_text"], "left_semi")
+    offers = materialize(offers.withColumn("niche", _niches("last")))
+    roomy = offers.groupBy(niche).count().where(F.col("count") <= rules.crowd)
+    seekers = materialize(
+        salted_join(new.withColumnRenamed("text", "left_text"), names, [*_BLOCK, "left_text"])
+        .withColumn("was_cut", F.explode(F.lit([False, True])))
+        .where("NOT (is_cut AND was_cut)")
+        .withColumn("niche", _niches("first"))
     )
-    neighbours = with_preceding(
-        both_ways, [*namesakes, "direction"], ["place", "left_text", SCHOOL], "predecessor"
+    return salted_join(seekers, offers.join(roomy, niche, "left_semi"), niche)
+
+
+def _named(codes: DataFrame, traits: str) -> DataFrame:
+    """A row with the whole name as `text`, and one that `is_cut` before a short ` - remark`."""
+    name = F.col(traits)["name"]
+    head = F.regexp_extract(name, "(?s)(.*) - ", 1)
+    spellings = F.array(name, F.when(2 * F.length(head) > F.length(name), head))
+    return (
+        codes.select("*", f"{traits}.municipality", F.posexplode(spellings).alias("is_cut", "text"))
+        .withColumns({"is_cut": F.col("is_cut") == 1, "text": comparable_name(F.col("text"))})
+        .dropna(subset="text")
     )
-    return neighbours.dropna(subset=["left_text", "preceding"]).select("*", "preceding.*")
 
 
-def _score() -> Column:
-    """The weighted likeness of a code's first traits and a predecessor's last. Unknown is half."""
+def _niches(traits: str) -> Column:
+    """A row for each group that a code is in: all namesakes, then those that share ever more."""
+    known = F.col(traits)
+    size_band = F.round(2 * known.log_size)
+    shared = [known.category, known.facilities, size_band, known.log_rooms, known.log_size]
+    texts = [trait.cast("string") for trait in shared]
+    depths = range(len(shared) + 1)
+    return F.explode(F.array(*(F.xxhash64(F.lit(depth), *texts[:depth]) for depth in depths)))
+
+
+def _one_to_one(pairs: DataFrame) -> DataFrame:
+    """Each code asks its best predecessor, which takes its best suitor; the rest ask again.
+
+    A match without a gap in time beats any with one, which would skip the code in between.
+    """
+    pairs, rounds = materialize(pairs), []
+    while not (rounds and pairs.isEmpty()):
+        chosen = pairs
+        for side, other in ((SCHOOL, "previous_code"), ("previous_code", SCHOOL)):
+            best = F.max(F.struct("is_direct", "match_score", other)).alias("best")
+            chosen = chosen.groupBy(side).agg(best).select(side, "best.*")
+        rounds.append(materialize(chosen))
+        unmatched = pairs.join(rounds[-1], SCHOOL, "left_anti")
+        pairs = materialize(unmatched.join(rounds[-1], "previous_code", "left_anti"))
+    return union_all(rounds)
+
+
+def _scored(pairs: DataFrame, rules: MatchRules) -> DataFrame:
+    """The pairs where a code's first traits are like the predecessor's last. Unknown is half."""
 
     def agreement(trait: str) -> Column:
         equal = f"zip_with(first.{trait}, last.{trait}, (a, b) -> coalesce(double(a = b), 0.5D))"
@@ -159,11 +192,19 @@ def _score() -> Column:
     def closeness(trait: str) -> Column:
         return F.expr(f"coalesce(exp(-2 * abs(first.{trait} - last.{trait})), 0.5D)")
 
+    def weighted(*traits: str) -> Column:
+        return sum(WEIGHTS[t] * likeness[t] for t in traits) / sum(map(WEIGHTS.get, traits))
+
+    edits = F.expr("edit_distance + int(is_cut OR was_cut)")
     likeness = {
-        "name": 1 - F.col("edit_distance") / (MAX_NAME_EDITS + 2),
+        "name": 1 - edits / (rules.max_name_edits + 2),
         "enrolment": closeness("log_size"),
         "rooms": closeness("log_rooms"),
         "facilities": agreement("facilities"),
         "category": agreement("category"),
     }
-    return F.round(sum(WEIGHTS[trait] * value for trait, value in likeness.items()), 4)
+    score = F.round(weighted(*WEIGHTS), 4)
+    is_supported = weighted("rooms", "facilities", "category") >= rules.min_support
+    return pairs.where((score >= rules.min_score) & is_supported).select(
+        SCHOOL, "previous_code", F.expr("absence = 0 AS is_direct"), score.alias("match_score")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boletim.census import SCHOOL, YEAR
 from boletim.operators.joins import salted_join
-from boletim.operators.similarity import similar_texts
+from boletim.operators.similarity import nearest_texts
 from boletim.plans import job
 from boletim.schools import school_years
 from boletim.session import materialize
@@ -42,7 +42,7 @@ def match_recodings(escola: DataFrame, max_distance: int = 3) -> DataFrame:
         F.min(SCHOOL).alias("previous_code")
     )
     nearest = (
-        similar_texts(new, gone, block, "name", max_distance)
+        nearest_texts(new, gone, block, "name", max_distance)
         .join(holders, [*block, "right_text"])
         .groupBy(*block, F.col("left_text").alias("name"))
         .agg(F.min(F.struct("edit_distance", "previous_code")).alias("match"))

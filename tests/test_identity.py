@@ -1,10 +1,15 @@
 """Entity resolution, on invented schools and against the recodings that schools declared."""
 
-from boletim.plans.identity.entities import resolve_schools, school_entity_resolution
+import pytest
+
+from boletim.census import FLAGS
+from boletim.plans.identity.entities import MatchRules, resolve_schools, school_entity_resolution
 from tests.support.by_hand import grouped
 from tests.support.facts import greatest, school_years
 from tests.support.rows import staged_frame
 
+TABLES = ("escola", "matricula")
+
 
 def test_namesakes_are_told_apart_by_size_and_strangers_stay_apart(spark):
     rows = [
@@ -18,14 +23,44 @@ def test_namesakes_are_told_apart_by_size_and_strangers_stay_apart(spark):
         ("2023", "nameless", None, "10", "50"),
     ]
     columns = "nu_ano_censo co_entidade no_entidade co_municipio qt_mat_bas"
-    resolved = resolve_schools(
-        *(staged_frame(spark, t, columns, rows) for t in ("escola", "matricula"))
-    )
+    resolved = resolve_schools(*(staged_frame(spark, t, columns, rows) for t in TABLES))
     assert {row.id_escola: row.entity_id for row in resolved.collect()} == {
         row[1]: row[1].split()[0] for row in rows
     }
 
 
+def predecessors(spark, schools, rules=MatchRules()):
+    """`schools` have year, code, name, size, and `1` or `0` for all their other traits."""
+    traits = ["tp_dependencia", "tp_localizacao", *FLAGS]
+    columns = "nu_ano_censo co_entidade no_entidade qt_mat_bas co_municipio qt_salas "
+    rows = [(*school, "10", f"{kind}2", *[kind] * len(traits)) for *school, kind in schools]
+    tables = (staged_frame(spark, t, columns + " ".join(traits), rows) for t in TABLES)
+    resolved = resolve_schools(*tables, rules).dropna(subset="previous_code")
+    return dict(resolved["id_escola", "previous_code"].collect())
+
+
+def test_whole_names_and_other_traits_count_and_losers_get_a_second_choice(spark):
+    schools = [
+        ("2022", "rui", "EMEF - Rui Barbosa", "300", "1"),
+        ("2023", "santos", "EMEF - Santos Dumont", "300", "1"),
+        ("2022", "rich", "Colégio Ipê", "100", "1"),
+        ("2023", "poor", "Colégio Ipê", "100", "0"),
+        ("2022", "first", "Escola do Campo", "100", "1"),
+        ("2022", "second", "Escola do Campo", "120", "1"),
+        ("2023", "winner", "Escola do Campo", "100", "1"),
+        ("2023", "loser", "Escola do Campo", "101", "1"),
+    ]
+    assert predecessors(spark, schools) == {"winner": "first", "loser": "second"}
+
+
+@pytest.mark.parametrize("crowd", [2, 100])
+def test_the_namesake_that_agrees_in_its_traits_beats_those_nearer_in_size(spark, crowd):
+    schools = [("2022", str(size), "Escola Rural", str(size), "0") for size in range(60, 104)]
+    schools += [("2022", "true", "Escola Rural", "104", "1")]
+    schools += [("2023", "new", "Escola Rural", "100", "1")]
+    assert predecessors(spark, schools, MatchRules(crowd=crowd)) == {"new": "true"}
+
+
 def test_entities_are_chains_of_codes_that_recover_declared_recodings(spark, data_dir):
     rows = school_entity_resolution(spark, data_dir).collect()
     codes = {row.id_escola: row for row in rows}

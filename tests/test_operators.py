@@ -14,7 +14,7 @@ from boletim.operators.graph import connected_components, find_roots
 from boletim.operators.joins import salted_join
 from boletim.operators.ordering import with_preceding, with_running_total
 from boletim.operators.percentiles import exact_percentiles
-from boletim.operators.similarity import similar_texts
+from boletim.operators.similarity import nearest_texts, similar_texts
 from tests.support.by_hand import grouped
 from tests.support.rows import assert_same_rows, text_frame, tuples
 
@@ -161,6 +161,19 @@ def test_similar_texts_equal_all_pairs(spark, max_distance, pairs_per_entry):
     )
 
 
+def test_numbered_names_meet_only_their_nearest(spark):
+    right = [("A", f"escola {number:04d}") for number in range(0, 6000, 2)]
+    left = [("A", f"escola {number:04d}") for number in range(3000)] + [("A", "escola 77x")]
+    sides = (text_frame(spark, "town name", rows) for rows in (left, right))
+    pairs = tuples(nearest_texts(*sides, ["town"], "name", 3))
+    assert len({pair[1] for pair in pairs}) == len(left) and len(pairs) < 4 * len(left)
+    for _, name in left[::333] + left[-1:]:
+        distances = {other: edit_distance(name, other) for _, other in right}
+        least = min(distances.values())
+        expected = [("A", name, other, least) for other, d in distances.items() if d == least]
+        assert_same_rows([pair for pair in pairs if pair[1] == name], expected)
+
+
 def test_constraint_violations(spark):
     rows = [("1", "a"), ("1", None), (None, "b"), (None, "b"), ("", "c"), ("2", "d")]
     frame, constraint = text_frame(spark, "code label", rows), Constraint(("code",), ("label",))

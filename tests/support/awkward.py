@@ -41,6 +41,7 @@ def write_awkward_tables(folder, seed=7):
         "code_labels": _code_labels(),
         "landing_files": _landing_files(random),
         "raw_archives": _archives(random),
+        "wide_landing_files": _landing_files(random),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -114,8 +114,8 @@ class Snapshot:
 
 
 @cache
-def landing_files(data_dir):
-    files = table_rows(data_dir, "landing_files")
+def landing_files(data_dir, name="landing_files"):
+    files = table_rows(data_dir, name)
     return sorted((Snapshot(f["file_path"], f["file_bytes"]) for f in files), key=lambda f: f.path)
 
 

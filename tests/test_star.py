@@ -7,6 +7,9 @@ from pyspark import TaskContext
 
 from boletim.census import CODE_LISTS, LOCATION
 from boletim.errors import ConstraintError, SettingError
+from boletim.plans import plain_sql
+from boletim.plans.history.keyed_facts import KeyedEnrolments, fact_key_resolution
+from boletim.plans.history.school_versions import school_history_scd2
 from boletim.plans.model import dimensions, star
 from boletim.warehouse.catalog import ANALYTICS, Warehouse
 from boletim.warehouse.dimensions import lookup_dimension
@@ -16,6 +19,8 @@ from tests.support.by_hand import snapshots, staged_rows
 from tests.support.rows import (
     assert_same_rows,
     assert_unique_positive,
+    run_sql,
+    staged_frame,
     table_rows,
     text_frame,
     tuples,
@@ -76,6 +81,38 @@ def test_keys_are_not_reused_after_a_purge_or_in_a_new_session(spark, warehouse)
     assert len(again) == 3 and len(fresh) == 2 and min(fresh)[0] > max(first)[0]
 
 
+def test_facts_point_at_the_version_that_covers_their_year(spark, data_dir):
+    versions = run_sql(plain_sql(school_history_scd2), data_dir).to_pylist()
+    spans = {
+        (f"{year:04d}", row["id_escola"]): (row["valid_from"], row["valid_to"])
+        for row in versions
+        for year in range(row["valid_from"], row["valid_to"] + 1)
+    }
+    columns = star_mappings()["matricula"].columns
+    facts = [tuple(map(row.get, columns)) for row in rows_with_a_year(data_dir, "matricula")]
+    keyed = fact_key_resolution(spark, data_dir)
+    expected = [(*fact, *spans.get(fact[:2], (None, None))) for fact in facts]
+    assert_same_rows(keyed.drop("sk_escola"), expected)
+    keys = tuples(keyed["sk_escola", "id_escola", "valid_from"].distinct())
+    assert_unique_positive([key for key, _, start in keys if start is not None])
+    assert all(key == 0 for key, _, start in keys if start is None)
+
+
+def test_school_versions_keep_their_keys_from_load_to_load(spark, tmp_path):
+    def load(*rows):
+        columns = "nu_ano_censo co_entidade no_entidade"
+        model = KeyedEnrolments(spark, str(tmp_path))
+        model.load(*(staged_frame(spark, name, columns, rows) for name in ("matricula", "escola")))
+        history = model.history.read().collect()
+        return {(row.id_escola, row.valid_from): row.sk_escola for row in history}, model.facts
+
+    first, _ = load(("2024", "a", "Ipê"), ("2024", "b", "Rui"))
+    second, facts = load(("2024", "a", "Ipê"), ("2025", "a", "Ipê"), ("2025", "c", "Sol"))
+    assert first[None, None] == 0 and first.items() < second.items()
+    assert second["c", 2025] > max(first.values())
+    assert_same_rows(facts.read()[["sk_escola"]], [[first["a", 2024]]] * 2 + [[second["c", 2025]]])
+
+
 def test_no_mapped_table_is_published_if_one_of_them_fails(spark, warehouse):
     rows = text_frame(spark, "nu_ano_censo co_entidade", [("2025", "1")])
     staged = {"docente": rows, "turma": rows}
@@ -96,7 +133,7 @@ def test_tasks_that_are_lost_halfway_neither_drop_nor_double_rows(spark, warehou
     counts = loaded.selectExpr(
         "count(*)", "count(DISTINCT sk_docente)", "count(DISTINCT id_escola)"
     )
-    assert set(counts.first()) == {50_000}
+    assert set(counts.first()) == {50_000} == set(loaded.selectExpr("max(sk_docente)").first())
 
 
 @pytest.mark.parametrize(

@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boletim.operators.joins import salted_join
+from boletim.operators.joins import can_broadcast, counted_join
 from boletim.session import materialize
 
-BROADCAST_SETTING = "spark.boletim.llm.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,16 +46,14 @@ def columns_of(frame: DataFrame) -> list[Column]:
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast, if a count shows that it is small."""
-    return F.broadcast(stored) if _are_few(stored) else stored
+    return F.broadcast(stored) if can_broadcast(stored.sparkSession, stored.count()) else stored
 
 
 def lookup(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a stored table of narrow rows: by broadcast if it is small, or else with salt."""
-    if _are_few(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+    return counted_join(rows, stored, stored.count(), keys, how)
 
 
 def materialize_and_release(frame: DataFrame) -> DataFrame:
@@ -70,8 +65,3 @@ def materialize_and_release(frame: DataFrame) -> DataFrame:
         return materialize(frame)
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
-def _are_few(stored: DataFrame) -> bool:
-    limit = stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return stored.count() <= int(limit)

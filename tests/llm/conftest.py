@@ -5,11 +5,12 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from boletim.llm import frames, gray_index, kneser_ney, passages, vector_search
+from boletim.llm import gray_index, kneser_ney, passages, vector_search
 from boletim.llm.tokenizer import DEFAULT_FILE, FOLDER_VARIABLE, share_tokenizer
+from boletim.operators.joins import BROADCAST_SETTING
 
 IN_SMALL_PARTS = {
-    frames.BROADCAST_SETTING: "0",
+    BROADCAST_SETTING: "0",
     gray_index.BLOCK_SETTING: "6",
     kneser_ney.BLOCK_SETTING: "3000",
     kneser_ney.SHARD_SETTING: "1000",

@@ -59,7 +59,8 @@ def resolve_schools(
     many codes it has had. `previous_code` and `match_score` (0 to 1) tell why a code was joined.
     """
     codes = materialize(_describe_codes(escola, matricula))
-    matches = _one_to_one(_scored(_candidates(codes, rules), rules))
+    by_name = _one_to_one(_scored(_candidates(codes, rules), rules))
+    matches = materialize(_with_gaps_filled(by_name, codes, rules))
     roots = find_roots(matches[SCHOOL, "previous_code"].toDF("node", "parent"))
     # Matches are one to one and go forward in time, so a school has at most one code per year.
     school = Window.partitionBy("entity_id")
@@ -116,9 +117,7 @@ def _describe_codes(escola: DataFrame, matricula: DataFrame) -> DataFrame:
 def _candidates(codes: DataFrame, rules: MatchRules) -> DataFrame:
     """Pair each new code with the vanished codes of its municipality that had a similar name.
 
-    Whole names are compared, or one whole name with the other less a remark. Namesakes are grouped
-    into ever narrower niches, and a new code meets all members of each niche of its own that is
-    not crowded. A crowd that agrees in every trait cannot be told apart, and matches nothing.
+    Whole names are compared, or one whole name with the other less a remark.
     """
     absences = F.sequence(F.lit(0), F.lit(rules.max_years_absent))
     new = (
@@ -129,17 +128,56 @@ def _candidates(codes: DataFrame, rules: MatchRules) -> DataFrame:
     gone = _named(codes.selectExpr(f"{SCHOOL} AS previous_code", "last", "last_year"), "last")
     names = materialize(similar_texts(new, gone, _BLOCK, "text", rules.max_name_edits))
 
-    niche = [*_BLOCK, "right_text", "was_cut", "niche"]
     gone = gone.withColumnsRenamed({"text": "right_text", "is_cut": "was_cut"})
     offers = salted_join(gone, names, [*_BLOCK, "right_text"], "left_semi")
-    offers = materialize(offers.withColumn("niche", _niches("last")))
-    roomy = offers.groupBy(niche).count().where(F.col("count") <= rules.crowd)
-    seekers = materialize(
+    seekers = (
         salted_join(new.withColumnRenamed("text", "left_text"), names, [*_BLOCK, "left_text"])
         .withColumn("was_cut", F.explode(F.lit([False, True])))
         .where("NOT (is_cut AND was_cut)")
-        .withColumn("niche", _niches("first"))
+        .withColumn("name_edits", F.expr("edit_distance + int(is_cut OR was_cut)"))
+    )
+    return _paired(seekers, offers, [*_BLOCK, "right_text", "was_cut"], rules)
+
+
+def _with_gaps_filled(matches: DataFrame, codes: DataFrame, rules: MatchRules) -> DataFrame:
+    """Where a match skips years, put in a like code that had just those, whatever its name."""
+    ended = codes.selectExpr(f"{SCHOOL} AS before_gap", "last_year + 1 AS gap_from")
+    gaps = (
+        matches.where("NOT is_direct")
+        .selectExpr(SCHOOL, "previous_code AS before_gap")
+        .join(codes, SCHOOL)
+        .join(ended, "before_gap")
+        .selectExpr("*", "first.municipality", "first_year - 1 AS gap_to")
+        .drop("last")
     )
+    matched = matches.select(F.explode(F.array(SCHOOL, "previous_code")).alias(SCHOOL))
+    loners = codes.join(matched, SCHOOL, "left_anti").selectExpr(
+        f"{SCHOOL} AS previous_code",
+        "last",
+        "last.municipality",
+        "first_year AS gap_from",
+        "last_year AS gap_to",
+    )
+    pairs = _paired(gaps, loners, ["municipality", "gap_from", "gap_to"], rules)
+    nameless = pairs.selectExpr("*", "int(NULL) AS name_edits", "0 AS absence")
+    later = _one_to_one(_scored(nameless, rules))
+    earlier = later.withColumnRenamed("previous_code", "between").join(
+        matches[SCHOOL, "previous_code"], SCHOOL
+    )
+    kept = matches.join(later, SCHOOL, "left_anti")
+    return union_all([kept, later, earlier.drop(SCHOOL).withColumnRenamed("between", SCHOOL)])
+
+
+def _paired(seekers: DataFrame, offers: DataFrame, keys: list[str], rules: MatchRules) -> DataFrame:
+    """Join codes to predecessors with equal `keys`, without pairing up a whole crowd.
+
+    Both are grouped into ever narrower niches, and a code meets all members of each niche of its
+    own that is not crowded. A crowd that agrees in every trait cannot be told apart anyway.
+    """
+    niche = [*keys, "niche"]
+    seekers = materialize(seekers.withColumn("niche", _niches("first")))
+    offers = materialize(offers.withColumn("niche", _niches("last")))
+    roomy = offers.groupBy(niche).count().where(F.col("count") <= rules.crowd)
     return salted_join(seekers, offers.join(roomy, niche, "left_semi"), niche)
 
 
@@ -156,7 +194,7 @@ def _named(codes: DataFrame, traits: str) -> DataFrame:
 
 
 def _niches(traits: str) -> Column:
-    """A row for each group that a code is in: all namesakes, then those that share ever more."""
+    """A row for each group that a code is in: first all, then those that share ever more."""
     known = F.col(traits)
     size_band = F.round(2 * known.log_size)
     shared = [known.category, known.facilities, size_band, known.log_rooms, known.log_size]
@@ -195,9 +233,8 @@ def _scored(pairs: DataFrame, rules: MatchRules) -> DataFrame:
     def weighted(*traits: str) -> Column:
         return sum(WEIGHTS[t] * likeness[t] for t in traits) / sum(map(WEIGHTS.get, traits))
 
-    edits = F.expr("edit_distance + int(is_cut OR was_cut)")
     likeness = {
-        "name": 1 - edits / (rules.max_name_edits + 2),
+        "name": F.coalesce(1 - F.col("name_edits") / (rules.max_name_edits + 2), F.lit(0.5)),
         "enrolment": closeness("log_size"),
         "rooms": closeness("log_rooms"),
         "facilities": agreement("facilities"),

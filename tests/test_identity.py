@@ -53,6 +53,16 @@ def test_whole_names_and_other_traits_count_and_losers_get_a_second_choice(spark
     assert predecessors(spark, schools) == {"winner": "first", "loser": "second"}
 
 
+def test_a_nameless_code_fills_the_year_that_a_match_skips(spark):
+    schools = [
+        ("2022", "old", "Escola Rural", "100", "1"),
+        ("2023", "between", None, "100", "1"),
+        ("2023", "stranger", None, "100", "0"),
+        ("2024", "new", "Escola Rural", "100", "1"),
+    ]
+    assert predecessors(spark, schools) == {"new": "between", "between": "old"}
+
+
 @pytest.mark.parametrize("crowd", [2, 100])
 def test_the_namesake_that_agrees_in_its_traits_beats_those_nearer_in_size(spark, crowd):
     schools = [("2022", str(size), "Escola Rural", str(size), "0") for size in range(60, 104)]

@@ -36,5 +36,7 @@ def all_jobs() -> dict[str, Job]:
 def plain_sql(function: Job) -> str | None:
     """The SQL statement of a job's result, if it has one."""
     package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package).joinpath(f"{function.__name__}.sql")
     return file.read_text("utf-8") if file.is_file() else None

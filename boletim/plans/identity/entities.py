@@ -208,16 +208,16 @@ def _one_to_one(pairs: DataFrame) -> DataFrame:
 
     A match without a gap in time beats any with one, which would skip the code in between.
     """
-    pairs, rounds = materialize(pairs), []
-    while not (rounds and pairs.isEmpty()):
+    pairs, passes = materialize(pairs), []
+    while not (passes and pairs.isEmpty()):
         chosen = pairs
         for side, other in ((SCHOOL, "previous_code"), ("previous_code", SCHOOL)):
             best = F.max(F.struct("is_direct", "match_score", other)).alias("best")
             chosen = chosen.groupBy(side).agg(best).select(side, "best.*")
-        rounds.append(materialize(chosen))
-        unmatched = pairs.join(rounds[-1], SCHOOL, "left_anti")
-        pairs = materialize(unmatched.join(rounds[-1], "previous_code", "left_anti"))
-    return union_all(rounds)
+        passes.append(materialize(chosen))
+        unmatched = pairs.join(passes[-1], SCHOOL, "left_anti")
+        pairs = materialize(unmatched.join(passes[-1], "previous_code", "left_anti"))
+    return union_all(passes)
 
 
 def _scored(pairs: DataFrame, rules: MatchRules) -> DataFrame:

@@ -38,7 +38,7 @@ BAD_RECORD = "bad_record"
 
 _PIECE = ["uri", "start", "end", "column_names"]
 _FINDINGS = {"is_sound": "boolean", "agrees": "boolean", "records": "bigint"}
-_SURVEY = dict.fromkeys(["first", "last", "cut_if_in", "ends_if_out", "ends_if_in"], "bigint")
+_SIGHTS = dict.fromkeys(["first", "last", "cut_if_in", "ends_if_out", "ends_if_in"], "bigint")
 _RUNS_PER_TASK = 4
 
 
@@ -76,11 +76,11 @@ def check_files(files: DataFrame, constant: tuple[str, Column] | None = None) ->
     checks, unchecked = [], pieces()
     if workload.largest_file > piece_bytes:
         blocks = _blocks(files, piece_bytes)
-        surveys = materialize(visit(blocks, csv_pieces.survey_block, _SURVEY | _FINDINGS))
-        files = materialize(_with_cuts(files, surveys))
+        reports = materialize(visit(blocks, csv_pieces.scout_block, _SIGHTS | _FINDINGS))
+        files = materialize(_with_cuts(files, reports))
         # A block is a piece, and so checked already, unless a quoted text crosses one of its edges.
         place = ["file_path", "start", "end"]
-        early = surveys.selectExpr("file_path", "first AS start", "last AS end", *_FINDINGS)
+        early = reports.selectExpr("file_path", "first AS start", "last AS end", *_FINDINGS)
         checks.append(early.join(pieces(), place, "left_semi"))
         unchecked = pieces().join(early, place, "left_anti")
     verdicts = (
@@ -178,7 +178,7 @@ def _blocks(files: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _with_cuts(files: DataFrame, surveys: DataFrame) -> DataFrame:
+def _with_cuts(files: DataFrame, reports: DataFrame) -> DataFrame:
     """Complete `cuts`, the offsets around a file's pieces, without reading any file in sequence.
 
     Each block has reported its first record and how it ends, both for a start outside and inside
@@ -188,7 +188,7 @@ def _with_cuts(files: DataFrame, surveys: DataFrame) -> DataFrame:
     # A block that ends the same way in both cases makes all blocks before it irrelevant.
     forgotten = F.when(F.col("ends_if_out") == F.col("ends_if_in"), F.col("flips"))
     inner = (
-        surveys.withColumn("flips", _before(F.sum("ends_if_out")))
+        reports.withColumn("flips", _before(F.sum("ends_if_out")))
         .withColumn("is_inside", (F.col("flips") - _before(F.max(forgotten))) % 2 == 1)
         .groupBy("file_path")
         .agg(

@@ -28,7 +28,7 @@ def first_line(uri: str) -> Iterator[tuple[str]]:
         yield (source.readline().decode(ENCODING),)
 
 
-def survey_block(
+def scout_block(
     constant: str | None, text: str, uri: str, start: int, end: int, names: list[str]
 ) -> Iterator[tuple]:
     """Look at the lines that start in a range, not knowing whether they start inside quotes.

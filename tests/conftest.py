@@ -17,6 +17,7 @@ from boletim.warehouse.staging import SHARD_SETTING
 from tests.support.awkward import write_awkward_tables
 
 AWKWARD = "awkward"
+ODD = "odd"
 
 # With these, a few hundred rows take the paths that otherwise only large data takes.
 AS_IF_LARGE = {
@@ -33,14 +34,16 @@ AS_IF_LARGE = {
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"sf0.01,{AWKWARD}",
         help=f"folders of TEST_DATA_DIR that whole jobs run on; `{AWKWARD}` is made by the tests",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables", f"sf0.01,{AWKWARD}")
+        # Where there is a copy of the tables with nulls and repeats put in, it is the harder case.
+        has_odd = Path(os.environ["TEST_DATA_DIR"], ODD).is_dir()
+        usual = f"{ODD if has_odd else 'sf0.01'},{AWKWARD}"
+        names = metafunc.config.getoption("--tables", None) or usual
         metafunc.parametrize("data_dir", names.split(","), indirect=True)
 
 

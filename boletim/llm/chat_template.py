@@ -77,8 +77,8 @@ class Transcript:
 
     def _attach(self, part: dict, tokens: int) -> None:
         self._write_text()
-        reference = {"kind": part["kind"], "uri": part.get("uri")}
-        self.attachments.append({**reference, "position": self.length, "n_tokens": tokens})
+        source = {"kind": part["kind"], "uri": part.get("uri")}
+        self.attachments.append({**source, "position": self.length, "n_tokens": tokens})
         self._write(f"<{part['kind']}>")
 
     def _write_text(self) -> None:

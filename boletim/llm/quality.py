@@ -21,12 +21,14 @@ STUTTER_MARK = "$1\x1f"
 class QualityRule:
     """A language's limit is `tolerance` times the `quantile` of perplexity of its trusted texts.
 
+    A document may exceed it by `allowance_bits` in all, since one rare word sways a very short one.
     One in `held_out` of the trusted texts is kept from the model, to set the limits as unseen text
     would. All the others train it, with n-grams of `order` bytes.
     """
 
     quantile: float = 0.9
     tolerance: float = 1.5
+    allowance_bits: float = 32
     held_out: int = 4
     order: int = 5
 
@@ -36,13 +38,13 @@ def classify_quality(
 ) -> DataFrame:
     """Score every document (`doc_id`, `text`, `lang`) against those whose id is in `trusted`.
 
-    Returns `doc_id`, `lang`, `perplexity`, the language's `max_perplexity`, and `keep`, which is
-    true up to and at the limit. A language without held-out texts takes the quantile of all its
-    documents, and a null language is one of its own. Without trusted texts, all are kept.
+    Returns `doc_id`, `lang`, `perplexity`, the language's `max_perplexity`, and `keep`; a tie with
+    the limit is kept. A language without held-out texts takes the quantile of all its documents,
+    and a null language is one of its own. Without trusted texts, all texts score the same.
 
-    A null text is scored as an empty one, and one of any length is scored whole. Rows without an
-    id are left out, rows that share one count once (see `one_per_id`), other columns are ignored,
-    and no rows give no rows.
+    A null or empty text is never kept, and one of any length is scored whole. Rows without an id
+    are left out, rows that share one count once (see `one_per_id`), other columns are ignored, and
+    no rows give no rows.
     """
     texts = document_texts(docs, "lang")
     marked = texts.withColumn("text", F.regexp_replace("text", STUTTER, STUTTER_MARK))
@@ -56,7 +58,8 @@ def classify_quality(
         model.perplexities(marked).join(languages, "doc_id").join(roles, "doc_id", "left")
     )
     limits = materialize(_limits(scores, rule))
-    keep = (F.col("perplexity") <= F.col("max_perplexity")).alias("keep")
+    excess_bits = F.expr("(n_bytes + 1) * log2(perplexity / max_perplexity)")
+    keep = ((F.col("n_bytes") > 0) & (excess_bits <= rule.allowance_bits)).alias("keep")
     judged = lookup(scores, limits, ["language"])
     return judged.select("doc_id", "lang", "perplexity", "max_perplexity", keep)
 

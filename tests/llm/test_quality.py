@@ -72,6 +72,7 @@ def test_limits_by_language_and_odd_rows(spark, in_small_parts):
     junk = [(200, "bado " * 100, "pt"), (201, prose(0, 100).replace(" ", "### "), "pt")]
     rows = [(at, prose(at, 100), "pt") for at in range(60)] + junk + odd_rows()
     rows += [(at, prose(at, 100).upper(), "unlabelled") for at in range(100, 110)]
+    rows.append((110, "To.", "pt"))
     trusted = spark.range(-5, 40).union(spark.sql("VALUES (1), (NULL)")).toDF("doc_id")
     found = classify_quality(documents(spark, rows), trusted).collect()
     assert sorted(row.doc_id for row in found) == list(texts_by_id(rows))
@@ -79,6 +80,7 @@ def test_limits_by_language_and_odd_rows(spark, in_small_parts):
     assert len({(row.lang, row.max_perplexity) for row in found}) == 3
 
 
-def test_without_trusted_texts_all_are_kept(spark):
-    docs = documents(spark, [(1, "one"), (2, None)])
-    assert [row.keep for row in classify_quality(docs, docs.limit(0)).collect()] == [True, True]
+def test_without_trusted_texts_only_empty_ones_go(spark):
+    docs = documents(spark, [(1, "one"), (2, "#$%" * 99), (3, None), (4, "")])
+    judged = classify_quality(docs, docs.limit(0)).sort("doc_id")
+    assert [row.keep for row in judged.collect()] == [True, True, False, False]

@@ -26,9 +26,10 @@ def fresh_key(table: Table, rows: DataFrame) -> Column:
     would have rows if all its tasks were as large as the largest.
     """
     tasks, task = rows.rdd.getNumPartitions(), F.spark_partition_id()
-    turn = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    moved = F.raise_error(F.lit("The rows to be keyed changed their partitions; store them first."))
-    return F.when(task < tasks, last_key(table) + 1 + turn * tasks + task).otherwise(moved)
+    in_turn = F.monotonically_increasing_id() % (1 << _ROW_BITS) * tasks + task
+    # If the cluster grows before the write is planned, its further tasks count far above the rest.
+    number = F.when(task < tasks, in_turn).otherwise(F.monotonically_increasing_id())
+    return number + (last_key(table) + 1)
 
 
 def write_keyed(table: Table, rows: DataFrame, key: str) -> tuple[Draft, int]:

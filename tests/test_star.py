@@ -13,6 +13,7 @@ from boletim.plans.history.school_versions import school_history_scd2
 from boletim.plans.model import dimensions, star
 from boletim.warehouse.catalog import ANALYTICS, Warehouse
 from boletim.warehouse.dimensions import lookup_dimension
+from boletim.warehouse.keys import fresh_key
 from boletim.warehouse.mapping import parse_mappings, star_mappings
 from boletim.warehouse.star import load_star, reload_years, seed_lookup
 from tests.support.by_hand import snapshots, staged_rows
@@ -81,6 +82,11 @@ def test_keys_are_not_reused_after_a_purge_or_in_a_new_session(spark, warehouse)
     assert len(again) == 3 and len(fresh) == 2 and min(fresh)[0] > max(first)[0]
 
 
+def test_keys_stay_unique_if_a_write_has_more_tasks_than_planned(spark, warehouse):
+    key = fresh_key(warehouse.table(ANALYTICS, "any"), spark.range(0, 90, 1, 2))
+    assert_unique_positive([row[0] for row in spark.range(0, 90, 1, 5).select(key).collect()])
+
+
 def test_facts_point_at_the_version_that_covers_their_year(spark, data_dir):
     versions = run_sql(plain_sql(school_history_scd2), data_dir).to_pylist()
     spans = {

@@ -25,7 +25,7 @@ from boletim.functions.numbers import decimals_as_doubles, percentage
 from boletim.operators.joins import union_all
 from boletim.operators.ordering import with_preceding
 from boletim.schools import school_year_rows, school_years, total
-from boletim.session import SHUFFLE_SETTING, is_local, parallelism
+from boletim.session import SHUFFLE_SETTING, is_local, materialize, parallelism
 from boletim.streaming.base import StreamJob
 from boletim.warehouse.buckets import BucketedTable
 from boletim.warehouse.incremental import INITIAL, ROLE, BatchLog, RunningTotals
@@ -65,9 +65,9 @@ class LiveEnrolment(StreamJob):
 
     def __init__(self, location: str, matricula: DataFrame, escola: DataFrame) -> None:
         super().__init__(escola.sparkSession, location, ENROLMENT_FEED.schema)
-        self._states = Table(self.spark, self.folder("school_states"))
-        if not self._states.exists:
-            self._states.replace_all(school_years(escola, sigla_uf="sg_uf"))
+        self._states = BucketedTable(self.spark, self.folder("school_states"), SCHOOL_YEAR, [YEAR])
+        if not self._states.table.exists:
+            self._states.fill(school_years(escola, sigla_uf="sg_uf"))
         # A row without site, grade or quantity per school gives states without facts a total too.
         staged = union_all([matricula, escola.select(SOURCE_YEAR, SOURCE_SCHOOL)])
         self._totals = RunningTotals(location, ENROLMENT_FEED, staged, [YEAR, STATE], self._sum)
@@ -80,11 +80,13 @@ class LiveEnrolment(StreamJob):
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         original = F.when(F.col(ROLE) == INITIAL, F.col("amount"))
-        return (
+        sums = materialize(
             school_year_rows(rows)
             .groupBy(*SCHOOL_YEAR, ROLE)
             .agg(total(FACT_MEASURES["matricula"]).alias("amount"))
-            .join(self._states.read(), SCHOOL_YEAR)
+        )
+        return (
+            sums.join(self._states.reach(sums).stored, SCHOOL_YEAR)
             .groupBy(YEAR, STATE, ROLE)
             .agg(
                 F.zeroifnull(F.sum(original)).alias("original_enrolment"),

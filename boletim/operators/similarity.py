@@ -68,14 +68,10 @@ def similar_texts(
         # Splitting multiplies the rows, so Spark must not size these tasks by their bytes.
         tasks = max(count // ENTRIES_PER_TASK, parallelism(left.sparkSession))
         split = _split(entries.distinct().repartition(tasks, "text", "bucket"), max_distance)
-        buckets = _shared_buckets(split).select("bucket", is_crowded.alias("is_crowded"))
+        buckets = _shared_buckets(split).withColumn("is_crowded", is_crowded)
         met = materialize(split.join(buckets, "bucket"))
-        lefts, rights = (
-            met.where(f"{side} AND NOT is_crowded").selectExpr(*block, "bucket", f"text AS {name}")
-            for side, name in (("is_left", "left_text"), ("NOT is_left", "right_text"))
-        )
-        candidates.append(lefts.join(rights, [*block, "bucket"]))
-        entries = met.where("is_crowded").drop("is_crowded")
+        candidates.append(_pairs(met.where("NOT is_crowded"), block))
+        entries = met.where("is_crowded").select(entries.columns)
     distance = F.levenshtein("left_text", "right_text", max_distance).alias("edit_distance")
     return (
         union_all(candidates)
@@ -85,6 +81,17 @@ def similar_texts(
     )
 
 
+def _pairs(met: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Pair the two sides of each bucket. A very large side is dealt out, and the other repeated."""
+    parts = F.ceil(F.greatest("lefts", "rights") / ENTRIES_PER_TASK).cast("int")
+    is_larger = F.col("is_left") == (F.col("lefts") >= F.col("rights"))
+    own, every = F.array(F.pmod(F.hash("text"), parts)), F.sequence(F.lit(0), parts - 1)
+    dealt = met.withColumn("salt", F.explode(F.when(is_larger, own).otherwise(every)))
+    place = [*block, "bucket", "salt"]
+    lefts = dealt.where("is_left").selectExpr(*place, "text AS left_text")
+    return lefts.join(dealt.where("NOT is_left").selectExpr(*place, "text AS right_text"), place)
+
+
 def _split(entries: DataFrame, edits: int) -> DataFrame:
     """Move each entry to the buckets of its segments, and cut the segment from its `rest`.
 

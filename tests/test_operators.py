@@ -161,7 +161,8 @@ def test_similar_texts_equal_all_pairs(spark, max_distance, pairs_per_entry):
     )
 
 
-def test_numbered_names_meet_only_their_nearest(spark):
+def test_numbered_names_meet_only_their_nearest(spark, monkeypatch):
+    monkeypatch.setattr("boletim.operators.similarity.ENTRIES_PER_TASK", 1000)
     right = [("A", f"escola {number:04d}") for number in range(0, 6000, 2)]
     left = [("A", f"escola {number:04d}") for number in range(3000)] + [("A", "escola 77x")]
     sides = (text_frame(spark, "town name", rows) for rows in (left, right))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from boletim.session import materialize
 SHINGLE_SEED = 42
 
 _BATCH_BYTES = 1 << 19
+_SPACE = ord(" ")
+_PLAIN = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace)).lower()
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -31,17 +34,20 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     `one_per_id`), other columns are ignored, and no rows give no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    holders = F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
+    distinct = materialize(prints.groupBy("fingerprint").agg(*holders))
     links = near_links(distinct.select(F.col("fingerprint").alias("code")), max_distance)
     labels = connected_components(links).toDF("fingerprint", "label")
-    labelled = materialize(
-        distinct.join(labels, "fingerprint", "left").withColumn(
-            "label", F.coalesce("label", "fingerprint")
-        )
+    # Most documents are alone in their group, and need no label.
+    grouped = materialize(
+        distinct.join(labels, "fingerprint", "left")
+        .where("label IS NOT NULL OR holders > 1")
+        .selectExpr("fingerprint", "coalesce(label, fingerprint) AS label", "first_id")
     )
-    least = materialize(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")))
-    groups = lookup(lookup(prints, labelled, ["fingerprint"]), least, ["label"])
-    return groups.select("doc_id", "fingerprint", "component_id")
+    least = materialize(grouped.groupBy("label").agg(F.min("first_id").alias("least_id")))
+    groups = materialize(lookup(grouped, least, ["label"]).select("fingerprint", "least_id"))
+    placed = lookup(prints, groups, ["fingerprint"], "left")
+    return placed.selectExpr("doc_id", "fingerprint", "coalesce(least_id, doc_id) AS component_id")
 
 
 def drop_near_duplicates(
@@ -71,11 +77,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles end to end, and how many each text has."""
-    # On bytes, `lower` and `split` know only ASCII. Every word is followed by one space.
-    plain = [b" ".join([*text.lower().split(), b""]) for text in texts.cast("binary").to_pylist()]
-    data = np.frombuffer(b"".join(plain), np.uint8)
-    word_starts = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
-    first_words = np.searchsorted(word_starts, arrays.offsets_of(list(map(len, plain))))
+    data, offsets = arrays.text_bytes(texts)
+    data = np.insert(np.frombuffer(data.tobytes().translate(_PLAIN), np.uint8), offsets[1:], _SPACE)
+    is_space = data == _SPACE
+    ends_word = is_space & ~np.roll(is_space, 1)
+    first_words = np.searchsorted(np.flatnonzero(ends_word), offsets + np.arange(len(offsets)))
+    # From here on, every word is followed by exactly one space.
+    data = data[ends_word | ~is_space]
+    word_starts = np.append(0, np.flatnonzero(data == _SPACE) + 1)
     words = np.diff(first_words)
     widths = np.minimum(words, shingle_words)
     counts = np.where(words > 0, words - widths + 1, 0)

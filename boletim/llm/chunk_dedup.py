@@ -24,6 +24,7 @@ GEAR = arrays.BYTE_HASHES.astype(np.uint32)
 GEAR_SHIFT = 2
 GEAR_WINDOW = 16
 
+_STRIP_BYTES = 1 << 16
 _NO_CUT = np.iinfo(np.uint32).max
 _CHUNK = np.dtype([*PASSAGE.descr, ("key", "u4"), ("digest", "u8"), ("is_copy", "?")])
 
@@ -58,7 +59,7 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, radius: int =
         chunks = unpack(rows, _CHUNK)
         return buckets.to_documents(chunks[_mark_copies(chunks["key"], chunks)])
 
-    found = texts.mapInArrow(digest_chunks, PACKED).groupBy("bucket").applyInArrow(copies, PACKED)
+    found = buckets.each(texts.mapInArrow(digest_chunks, PACKED), copies)
     cut = cut_passages(texts, found, buckets)
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
@@ -74,15 +75,20 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray:
     """The cuts through the texts between `offsets`, these included. No character is cut in two."""
-    hashes = gear_hashes(data)
     # Nothing is cut early in a text, which keeps the text before it from having a say.
     early = np.minimum(np.diff(offsets), max(GEAR_WINDOW, radius))
-    hashes[arrays.ranges(offsets[:-1], early)] = _NO_CUT
-    hashes[data & 0xC0 == 0x80] = _NO_CUT
-    nearby = arrays.sliding_minimum(np.pad(hashes, radius, constant_values=_NO_CUT), radius)
-    is_cut = np.append((hashes < nearby[: len(data)]) & (hashes <= nearby[radius + 1 :]), True)
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    may_cut = data & 0xC0 != 0x80
+    may_cut[arrays.ranges(offsets[:-1], early)] = False
+    cuts, margin = [offsets], GEAR_WINDOW + radius
+    for at in range(0, len(data), _STRIP_BYTES):
+        strip = slice(max(at - margin, 0), at + _STRIP_BYTES + margin)
+        hashes = np.where(may_cut[strip], gear_hashes(data[strip]), _NO_CUT)
+        nearby = arrays.sliding_minimum(np.pad(hashes, radius, constant_values=_NO_CUT), radius)
+        is_lowest = (hashes < nearby[: len(hashes)]) & (hashes <= nearby[radius + 1 :])
+        found = strip.start + np.flatnonzero(is_lowest)
+        cuts.append(found[(found >= at) & (found < at + _STRIP_BYTES)])
+    ordered = np.sort(np.concatenate(cuts))
+    return ordered[arrays.runs(ordered)[0]]
 
 
 def _digested_chunks(

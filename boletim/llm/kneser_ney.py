@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from boletim.llm import arrays
 from boletim.llm.frames import materialize_and_release
-from boletim.llm.packing import PACKED, pack, to_blob, unpack
+from boletim.llm.packing import PACKED, pack, to_blobs, unpack
 from boletim.session import materialize, parallelism, scratch_folder
 from boletim.sources import storage
 
@@ -115,8 +115,8 @@ class KneserNeyModel:
             answers = np.empty(len(grams), _ANSWER)
             answers["gram"] = grams
             answers["bits"] = -np.log2(_probabilities(distinct, order, known, discounts))[places]
-            ends = pc.binary_length(asked["records"]).to_numpy().cumsum() // _REQUEST.itemsize
-            blobs = pa.array(map(to_blob, np.split(answers, ends)[:-1]), pa.binary())
+            counts = pc.binary_length(asked["records"]).to_numpy() // _REQUEST.itemsize
+            blobs = to_blobs(answers, counts)
             return pa.table({"bucket": asked["bucket"], "records": blobs, "block": asked["block"]})
 
         load = F.sum(F.octet_length("records")) / (size * _REQUEST.itemsize)
@@ -127,10 +127,11 @@ class KneserNeyModel:
         )
         repeated = (
             self.counts.where("length > 2")
-            .withColumn("shard", _shard(F.shiftright("gram", 8), shards))
+            .withColumn("shard", _shard(F.shiftright("gram", 8), shards).cast("int"))
             .join(salts.toDF("shard", "copies"), "shard")
             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         )
+        # A cogroup does not convert its keys, so both sides must have the same types.
         cells = salted.groupBy("bucket", "salt").cogroup(repeated.groupBy("shard", "copy"))
         return cells.applyInArrow(answer, _BY_BLOCK)
 

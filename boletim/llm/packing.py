@@ -1,38 +1,52 @@
 """Shuffling records of a few bytes each, of which a text yields one every few characters.
 
-As Spark rows they would cost several times their size. A task therefore sends all the records
-that it has for one bucket as a single row.
+As Spark rows they would cost several times their size. A task therefore sends all the records that
+it has for one bucket as a single row. Such a blob holds all their first bytes, then all second
+bytes and so on, so that unused high bytes compress away. No step loops over the blobs, so with very
+many buckets the cost only rises to that of plain rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from boletim.llm.arrays import runs
+from boletim.llm.arrays import offsets_of, ranges, runs, text_bytes
 
-PACKED = "bucket long, records binary"
+PACKED = "bucket int, records binary"
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
     """One `PACKED` row for each bucket, with its records in their given order."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts, sizes = runs(buckets[order])
-    blobs = [to_blob(records.take(order[at : at + size])) for at, size in zip(starts, sizes)]
-    names = buckets[order[starts]].astype(np.int64)
-    return pa.table({"bucket": names, "records": pa.array(blobs, pa.binary())})
+    starts, counts = runs(buckets[order])
+    names = buckets[order[starts]].astype(np.int32)
+    return pa.table({"bucket": names, "records": to_blobs(records.take(order), counts)})
 
 
 def unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
     """The records of `PACKED` rows, end to end."""
-    parts = (from_blob(blob.as_buffer(), layout).view(np.uint8) for blob in rows["records"])
-    return np.concatenate([np.empty(0, np.uint8), *parts]).view(layout)
-
-
-def to_blob(records: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that unused high bytes compress away."""
-    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
-
-
-def from_blob(blob: bytes | pa.Buffer, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(blob, np.uint8).reshape(layout.itemsize, -1).T.flatten().view(layout)
+    data, offsets = text_bytes(rows["records"])
+    records, width = np.empty_like(data), layout.itemsize
+    for byte, places in enumerate(_places(np.diff(offsets) // width, width)):
+        records[byte::width] = data[places]
+    return records.view(layout)
+
+
+def to_blobs(records: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """Consecutive records as blobs, with `counts` of them in each."""
+    data, width = np.empty(records.nbytes, np.uint8), records.itemsize
+    for byte, places in enumerate(_places(counts, width)):
+        data[places] = records.view(np.uint8)[byte::width]
+    buffers = [None, pa.py_buffer(offsets_of(counts) * width), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
+def _places(counts: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where among the blobs' bytes each record's first byte lies, then its second, and so on."""
+    places, strides = ranges(offsets_of(counts)[:-1] * width, counts), counts.repeat(counts)
+    for _ in range(width):
+        yield places
+        places += strides

@@ -8,15 +8,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from boletim.llm.arrays import ROW_BYTES, offsets_of, runs, text_bytes
-from boletim.llm.packing import pack, unpack
+from boletim.llm.packing import PACKED, pack, unpack
 from boletim.session import parallelism
 
 BUCKET_SETTING = "spark.boletim.llm.bucketBytes"
 DEFAULT_BUCKET_BYTES = 4 << 20
+BUCKETS_PER_TASK = 8
 
 PASSAGE = np.dtype([("doc_id", "i8"), ("start", "i4"), ("length", "i4")])
 
@@ -31,10 +32,14 @@ _CUT = (
 
 @dataclass(frozen=True)
 class Buckets:
-    """How the work on a corpus is dealt out: `count` buckets, each for `size` bytes of text."""
+    """How the work on a corpus is dealt out: `count` buckets, each for `size` bytes of text.
+
+    The buckets go to the `tasks` in turn. Hashing would pile several onto some of them.
+    """
 
     count: int
     size: int
+    tasks: int
 
     def of_hashes(self, hashes: np.ndarray) -> np.ndarray:
         """The high half of a hash picks the bucket, so a record need only carry the low half."""
@@ -47,8 +52,12 @@ class Buckets:
         """Pack the fields that `layout` names for the buckets of the records' documents."""
         return pack(as_layout(records, layout), self.of_documents(records["doc_id"]))
 
+    def each(self, packed: DataFrame, work: Callable, schema: str = PACKED) -> DataFrame:
+        """Call `work(packed rows)` for each bucket that has any."""
+        return self._grouped(packed).applyInArrow(lambda rows: work(rows), schema)
+
     def with_texts(
-        self, texts: DataFrame, packed: DataFrame, work: Callable, schema: str
+        self, texts: DataFrame, packed: DataFrame, work: Callable, schema: str = PACKED
     ) -> DataFrame:
         """Call `work(Shelf, packed rows)` for each bucket of documents."""
 
@@ -57,8 +66,11 @@ class Buckets:
             return work(Shelf(documents["doc_id"].to_numpy(), *text_bytes(documents["text"])), rows)
 
         bucket = F.pmod("doc_id", F.lit(_PRIME)) * _SCRAMBLE % _PRIME % self.count
-        shelves = texts.select(bucket.alias("bucket"), "doc_id", "text").groupBy("bucket")
-        return shelves.cogroup(packed.groupBy("bucket")).applyInArrow(on_shelf, schema)
+        shelves = self._grouped(texts.select(bucket.cast("int").alias("bucket"), "doc_id", "text"))
+        return shelves.cogroup(self._grouped(packed)).applyInArrow(on_shelf, schema)
+
+    def _grouped(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self.tasks, "bucket").groupBy("bucket")
 
 
 @dataclass(frozen=True)
@@ -74,11 +86,13 @@ class Shelf:
         return self.offsets[np.searchsorted(self.ids, passages["doc_id"])] + passages["start"]
 
 
-def buckets_for(texts: DataFrame) -> Buckets:
-    spark = texts.sparkSession
+def buckets_for(rows: DataFrame, column: str = "text") -> Buckets:
+    """As many buckets as the bytes in a column call for, and at least one for each core."""
+    spark, cores = rows.sparkSession, parallelism(rows.sparkSession)
     size = int(spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
-    total = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    return Buckets(max(math.ceil(total / size), parallelism(spark)), size)
+    total = rows.agg(F.sum(F.octet_length(column) + ROW_BYTES)).first()[0] or 0
+    count = max(math.ceil(total / size), cores)
+    return Buckets(count, size, max(count // BUCKETS_PER_TASK, cores))
 
 
 def as_layout(records: np.ndarray, layout: np.dtype) -> np.ndarray:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,16 +41,17 @@ from boletim.operators.joins import union_all
 _ANCHORED = np.dtype([*PASSAGE.descr, ("anchor", "u8")])
 _HASHED = np.dtype([*PASSAGE.descr, ("anchor", "u4"), ("digest", "u8"), ("verdict", "u1")])
 _OPEN, _COPY, _SHARED, _CROWDED = range(4)
+_WITH_VERDICT = f"{PACKED}, verdict long"
 
 # Text is hashed in strips that fit the processor's cache, and sorted in somewhat larger lots.
 _STRIP_BYTES = 1 << 15
-_SORTED_BYTES = 1 << 19
+_LOT_BYTES = 1 << 19
 
 # The odd number next to 2^64 over the golden ratio: the base of the rolling hash.
 _BASE = 0x9E3779B97F4A7C15
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 50, crowd: int = 32) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 50, crowd: int = 256) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that an earlier document has too.
 
     Earlier means a smaller `doc_id`. Strings are judged on the input, may overlap, and never cross
@@ -66,25 +68,18 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, crowd: int = 32)
     texts = document_texts(docs)
     buckets = buckets_for(texts)
     search = _Search(length, crowd, buckets)
-    screened = materialize_and_release(
-        texts.mapInArrow(search.hash_fragments, PACKED)
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: search.screen(rows), f"{PACKED}, verdict long")
-    )
+    hashed = texts.mapInArrow(search.hash_fragments, PACKED)
+    screened = materialize_and_release(buckets.each(hashed, search.screen, _WITH_VERDICT))
 
     def fragments(verdict: int) -> DataFrame:
         return screened.where(F.col("verdict") == verdict).drop("verdict")
 
-    in_arrays = (
-        buckets.with_texts(texts, fragments(_SHARED), search.attach_text, PACKED)
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: search.sort_fragments(rows), PACKED)
-    )
-    in_crowds = (
-        buckets.with_texts(texts, fragments(_CROWDED), search.hash_windows, PACKED)
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: search.screen_windows(rows), PACKED)
-    )
+    # Far fewer fragments are sorted than screened, so they get buckets of their own.
+    sorters = buckets_for(fragments(_SHARED), "records")
+    shared = buckets.with_texts(texts, fragments(_SHARED), partial(search.attach_text, sorters))
+    windows = buckets.with_texts(texts, fragments(_CROWDED), search.hash_windows)
+    in_arrays = sorters.each(shared, search.sort_fragments)
+    in_crowds = buckets.each(windows, search.screen_windows)
     return cut_passages(texts, union_all([fragments(_COPY), in_arrays, in_crowds]), buckets)
 
 
@@ -142,12 +137,12 @@ class _Search:
             for verdict, part in parts.items()
         )
 
-    def attach_text(self, shelf: Shelf, rows: pa.Table) -> pa.Table:
+    def attach_text(self, sorters: Buckets, shelf: Shelf, rows: pa.Table) -> pa.Table:
         records = as_layout(unpack(rows, _ANCHORED), self.with_text)
         text, lengths = records["text"], records["length"]
         is_filled = np.arange(text.shape[1]) < lengths[:, None]
         text[is_filled] = shelf.data[arrays.ranges(shelf.locate(records), lengths)]
-        return pack(records, self.buckets.of_hashes(records["anchor"]))
+        return pack(records, sorters.of_hashes(records["anchor"] * np.uint64(_BASE)))
 
     def sort_fragments(self, rows: pa.Table) -> pa.Table:
         """Find the repeated windows of a bucket, taking anchors of similar size together."""
@@ -155,7 +150,7 @@ class _Search:
         order = np.argsort(records["anchor"])
         firsts, sizes = arrays.runs(records["anchor"][order])
         by_size = np.argsort(sizes)
-        lots, _ = arrays.runs(sizes[by_size].cumsum() * self.window // _SORTED_BYTES)
+        lots, _ = arrays.runs(sizes[by_size].cumsum() * self.window // _LOT_BYTES)
         found = [
             self._repeated_windows(records.take(order[arrays.ranges(firsts[lot], sizes[lot])]))
             for lot in np.split(by_size, lots[1:])
@@ -165,14 +160,8 @@ class _Search:
     def hash_windows(self, shelf: Shelf, rows: pa.Table) -> pa.Table:
         """Cut crowded fragments into single windows, each of which is its own anchor."""
         crowded = unpack(rows, PASSAGE)
-        counts = crowded["length"] - self.window + 1
-        starts = arrays.ranges(shelf.locate(crowded), counts)
-        anchors = arrays.digests(shelf.data, starts, starts + self.window, seed=1)
-        records = _hashed(shelf.data, starts, starts + self.window, anchors)
-        records["doc_id"] = crowded["doc_id"].repeat(counts)
-        records["start"] = arrays.ranges(crowded["start"], counts)
-        _mark_copies(anchors, records)
-        return self._route(records, anchors, records["verdict"] == _OPEN)
+        lots = np.array_split(crowded, len(crowded) * self.anchor_choices // _LOT_BYTES + 1)
+        return pa.concat_tables(self._hashed_windows(shelf, lot) for lot in lots)
 
     def screen_windows(self, rows: pa.Table) -> pa.Table:
         records = unpack(rows, _HASHED)
@@ -198,6 +187,16 @@ class _Search:
             # The least hashes have small high bits, which a multiplication stirs up again.
             yield at + starts, at + stops + self.window - 1, least[starts] * np.uint64(_BASE)
 
+    def _hashed_windows(self, shelf: Shelf, fragments: np.ndarray) -> pa.Table:
+        counts = fragments["length"] - self.window + 1
+        starts = arrays.ranges(shelf.locate(fragments), counts)
+        anchors = arrays.digests(shelf.data, starts, starts + self.window, seed=1)
+        records = _hashed(shelf.data, starts, starts + self.window, anchors)
+        records["doc_id"] = fragments["doc_id"].repeat(counts)
+        records["start"] = arrays.ranges(fragments["start"], counts)
+        _mark_copies(anchors, records)
+        return self._route(records, anchors, records["verdict"] == _OPEN)
+
     def _settle(self, anchors: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, ...]:
         """Mark copies and crowds. Gives the other rows with a common anchor, and its runs."""
         originals = _mark_copies(anchors, records)

@@ -92,11 +92,11 @@ class KneserNeyModel:
         ask = partial(_ask, self.order, _block_bytes(texts), shards, folder)
         try:
             requests = materialize(texts.select("doc_id", "text").mapInArrow(ask, _BY_BLOCK))
-            blocks, order = self._answers(requests, shards, size).groupBy("block"), self.order
+            # A block's answers are far smaller than its text, so they must not size the tasks.
+            blocks = requests.select("block").distinct().count()
+            answers = self._answers(requests, shards, size).repartition(max(blocks, 1), "block")
             schema = "doc_id long, n_bytes long, perplexity double"
-            return materialize_and_release(
-                blocks.applyInArrow(lambda answers: _score_block(order, answers), schema)
-            )
+            return materialize_and_release(answers.groupBy("block").applyInArrow(_score, schema))
         finally:
             storage.remove_folder(folder)
 
@@ -215,10 +215,11 @@ def _probabilities(
     return chances
 
 
-def _score_block(order: int, rows: pa.Table) -> pa.Table:
+def _score(rows: pa.Table) -> pa.Table:
     with storage.open_file(rows["block"][0].as_py()) as file:
         block = pq.ParquetFile(file).read(use_threads=False)
     answers = unpack(rows, _ANSWER)
+    order = int(answers["gram"][0]).bit_length() // 8
     index, bits = pd.Index(answers["gram"].copy()), answers["bits"].astype(np.float64)
     sizes = pc.binary_length(block["text"]).fill_null(0).to_numpy().astype(np.int64)
     bounds, totals = arrays.offsets_of(sizes + 1), np.zeros(len(block))

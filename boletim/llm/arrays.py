@@ -29,6 +29,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], size
+                # Arrow would keep what the work on a batch has freed, beside what NumPy keeps.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

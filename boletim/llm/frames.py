@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.operators.joins import can_broadcast, counted_join
 from boletim.session import materialize
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -56,12 +60,14 @@ def lookup(
     return counted_join(rows, stored, stored.count(), keys, how)
 
 
-def materialize_and_release(frame: DataFrame) -> DataFrame:
-    """`materialize`, after which Spark frees the step's shuffle files without waiting for a GC."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+@contextmanager
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """In the block, tasks get texts in small batches, and each write frees its shuffle files."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
-        return materialize(frame)
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

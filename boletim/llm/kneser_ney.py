@@ -25,25 +25,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm import arrays
-from boletim.llm.frames import materialize_and_release
+from boletim.llm.frames import lean_steps
 from boletim.llm.packing import PACKED, pack, to_blobs, unpack
 from boletim.session import materialize, parallelism, scratch_folder
 from boletim.sources import storage
 
 BLOCK_SETTING = "spark.boletim.llm.scoringBlockBytes"
-DEFAULT_BLOCK_BYTES = 16 << 20
+DEFAULT_BLOCK_BYTES = 8 << 20
 SHARD_SETTING = "spark.boletim.llm.ngramsPerShard"
-DEFAULT_SHARD_SIZE = 1_000_000
+DEFAULT_SHARD_SIZE = 500_000
 
 # Two bytes that UTF-8 never uses stand before and after a text.
 BEGIN, END = 0xFE, 0xFF
 # What is taken off a count of 0, 1, 2 and 3 or more, where there are too few counts to estimate it.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_STRIP_BYTES = 1 << 20
+_STRIP_BYTES = 1 << 19
 _REQUEST = np.dtype("i8")
 _ANSWER = np.dtype([("gram", "i8"), ("bits", "f4")])
 _BY_BLOCK = f"{PACKED}, block string"
+_SCORES = "doc_id long, n_bytes long, perplexity double"
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ class KneserNeyModel:
         count = partial(_count_grams, order, _block_bytes(texts))
         partial_counts = texts.select("text").mapInArrow(count, "gram long, count long")
         totals = partial_counts.groupBy("gram").agg(F.sum("count").alias("count"))
-        counts = level = materialize_and_release(totals.withColumn("length", F.lit(order)))
+        with lean_steps(texts.sparkSession):
+            counts = level = materialize(totals.withColumn("length", F.lit(order)))
         for length in range(order - 1, 0, -1):
             shorter = _suffix(F.col("gram"), length).alias("gram")
             level = level.groupBy(shorter).count().withColumn("length", F.lit(length))
@@ -91,12 +93,12 @@ class KneserNeyModel:
         folder = scratch_folder(spark, "scoring")
         ask = partial(_ask, self.order, _block_bytes(texts), shards, folder)
         try:
-            requests = materialize(texts.select("doc_id", "text").mapInArrow(ask, _BY_BLOCK))
-            # A block's answers are far smaller than its text, so they must not size the tasks.
-            blocks = requests.select("block").distinct().count()
-            answers = self._answers(requests, shards, size).repartition(max(blocks, 1), "block")
-            schema = "doc_id long, n_bytes long, perplexity double"
-            return materialize_and_release(answers.groupBy("block").applyInArrow(_score, schema))
+            with lean_steps(spark):
+                requests = materialize(texts.select("doc_id", "text").mapInArrow(ask, _BY_BLOCK))
+                # A block's answers are far smaller than its text, so they must not size the tasks.
+                blocks = requests.select("block").distinct().count()
+                answers = self._answers(requests, shards, size).repartition(blocks or 1, "block")
+                return materialize(answers.groupBy("block").applyInArrow(_score, _SCORES))
         finally:
             storage.remove_folder(folder)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm import arrays
-from boletim.llm.frames import document_texts, materialize_and_release
+from boletim.llm.frames import document_texts, lean_steps
 from boletim.llm.packing import PACKED, pack, unpack
 from boletim.llm.passages import (
     PASSAGE,
@@ -37,6 +37,7 @@ from boletim.llm.passages import (
 )
 from boletim.llm.suffix_sorting import suffix_arrays
 from boletim.operators.joins import union_all
+from boletim.session import materialize
 
 _ANCHORED = np.dtype([*PASSAGE.descr, ("anchor", "u8")])
 _HASHED = np.dtype([*PASSAGE.descr, ("anchor", "u4"), ("digest", "u8"), ("verdict", "u1")])
@@ -69,7 +70,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, crowd: int = 256)
     buckets = buckets_for(texts)
     search = _Search(length, crowd, buckets)
     hashed = texts.mapInArrow(search.hash_fragments, PACKED)
-    screened = materialize_and_release(buckets.each(hashed, search.screen, _WITH_VERDICT))
+    with lean_steps(docs.sparkSession):
+        screened = materialize(buckets.each(hashed, search.screen, _WITH_VERDICT))
 
     def fragments(verdict: int) -> DataFrame:
         return screened.where(F.col("verdict") == verdict).drop("verdict")

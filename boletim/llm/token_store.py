@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boletim.llm.arrays import text_batches
-from boletim.llm.frames import broadcast_if_few
+from boletim.llm.frames import broadcast_if_few, lean_steps
 from boletim.llm.tokenizer import BATCH_BYTES, SharedTokenizer
 from boletim.session import materialize
 
@@ -81,7 +81,8 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = shards.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _STORED)
-    encoded.write.options(**layout.writer_options()).parquet(path)
+    with lean_steps(docs.sparkSession):
+        encoded.write.options(**layout.writer_options()).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.operators.joins import can_broadcast, counted_join
-from boletim.session import materialize
+from boletim.session import materialize, parallelism
 
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -17,15 +17,19 @@ _LEAN_SETTINGS = {
 }
 
 
-def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+def one_per_id(rows: DataFrame, key: str = "doc_id", spread: bool = False) -> DataFrame:
     """The rows that have an id, one for each id.
 
     Of rows that share an id, the one whose JSON form sorts last stands for all. Only the ids are
-    shuffled, unless some of them do repeat.
+    shuffled, unless some of them do repeat. With `spread`, rows that lie in too few partitions to
+    keep half the cores busy are dealt out to all of them.
     """
-    rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
-        return rows
+    rows, cores = rows.where(F.col(key).isNotNull()), parallelism(rows.sparkSession)
+    ids = rows.select(key, F.spark_partition_id().alias("task")).groupBy(key)
+    seen = ids.agg(F.count("*").alias("rows"), F.max("task").alias("task"))
+    repeated, tasks = seen.selectExpr("count_if(rows > 1)", "approx_count_distinct(task)").first()
+    if not repeated:
+        return rows.repartition(cores, key) if spread and 2 * tasks < cores else rows
     whole = F.struct(*columns_of(rows))
     return rows.groupBy(key).agg(F.max_by(whole, F.to_json(whole)).alias("row")).select("row.*")
 
@@ -33,7 +37,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 def document_texts(docs: DataFrame, *others: str) -> DataFrame:
     """`doc_id`, `text` and the named columns of `one_per_id(docs)`. A null text becomes empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return one_per_id(docs).select(F.col("doc_id").cast("long"), text, *others)
+    return one_per_id(docs, spread=True).select(F.col("doc_id").cast("long"), text, *others)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from boletim.session import materialize
 # Digits, the letters a to z, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 5
+MAX_FILTER_CELLS = 1 << 22
 
 
 def benchmark_overlap(
@@ -67,6 +68,8 @@ def drop_contaminated(
 def _words() -> Column:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On plain ASCII, `lower` does the same and is much faster.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(lowered)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
 
 
@@ -97,19 +100,25 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
 
 
 def _shingle_matches(texts: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Where documents have a shingle of the benchmark, and a row for each to carry `n_words`."""
-    widths = sorted(shingles.agg(F.collect_set("width")).first()[0]) or [SHINGLE_WORDS]
-    known = materialize(shingles.select("shingle", F.col("shingle").alias("known")).distinct())
-    everywhere = (
+    """Where documents may have a shingle of the benchmark, and a row each to carry `n_words`.
+
+    A Bloom filter of bounded size does the sifting, so the corpus's other shingles are never
+    shuffled, however large the benchmark. Each shingle sets three bits of one 64-bit cell.
+    """
+    widths, count = shingles.agg(F.collect_set("width"), F.count("*")).first()
+    cell = F.pmod(F.shiftright("shingle", 18), min(4 * count + 1, MAX_FILTER_CELLS)).alias("cell")
+    bits = F.expr(" | ".join(f"(1L << int(shingle >> {shift} & 63))" for shift in (0, 6, 12)))
+    sieve = shingles.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
+    passes = F.col("set_bits").bitwiseAND(bits) == bits
+    return (
         texts.select("doc_id", _words())
         .select("*", F.posexplode_outer("words").alias("at", "word"))
-        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("width", F.explode(F.lit(sorted(widths) or [SHINGLE_WORDS])))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), "at", _shingle())
-    )
-    return (
-        lookup(everywhere, known, ["shingle"], "left")
-        .where("known IS NOT NULL OR coalesce(at, 0) = 0")
-        .select("doc_id", "n_words", "at", F.col("known").alias("shingle"))
+        .select("*", cell)
+        .join(F.broadcast(sieve), "cell", "left")
+        .where(passes | (F.zeroifnull("at") == 0))
+        .select("doc_id", "n_words", "at", F.when(passes, F.col("shingle")).alias("shingle"))
     )
 
 

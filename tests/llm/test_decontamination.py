@@ -59,3 +59,9 @@ def test_windows_of_every_size_and_odd_rows(spark, in_small_parts):
 def test_an_empty_benchmark_hits_nothing(spark):
     overlap = benchmark_overlap(documents(spark, [(1, "some words")]), benchmark(spark, []))
     assert_same_rows(overlap, [(1, 2, 0, [], False)])
+
+
+def test_a_saturated_filter_changes_nothing(spark, monkeypatch, corpus_dir):
+    monkeypatch.setattr("boletim.llm.decontamination.MAX_FILTER_CELLS", 16)
+    expected = run_sql(plain_sql(jobs.benchmark_contamination), corpus_dir)
+    assert_same_rows(jobs.benchmark_contamination(spark, corpus_dir), expected)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from boletim.llm.arrays import ROW_BYTES, offsets_of, runs, text_bytes
@@ -17,7 +17,7 @@ from boletim.session import parallelism
 
 BUCKET_SETTING = "spark.boletim.llm.bucketBytes"
 DEFAULT_BUCKET_BYTES = 4 << 20
-BUCKETS_PER_TASK = 8
+BUCKETS_PER_TASK = 4
 
 PASSAGE = np.dtype([("doc_id", "i8"), ("start", "i4"), ("length", "i4")])
 
@@ -86,13 +86,15 @@ class Shelf:
         return self.offsets[np.searchsorted(self.ids, passages["doc_id"])] + passages["start"]
 
 
-def buckets_for(rows: DataFrame, column: str = "text") -> Buckets:
-    """As many buckets as the bytes in a column call for, and at least one for each core."""
+def buckets_for(
+    rows: DataFrame, weight: Column | None = None, per_task: int = BUCKETS_PER_TASK
+) -> Buckets:
+    """As many buckets as the rows' `text`, or their `weight` in bytes, calls for."""
     spark, cores = rows.sparkSession, parallelism(rows.sparkSession)
     size = int(spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
-    total = rows.agg(F.sum(F.octet_length(column) + ROW_BYTES)).first()[0] or 0
-    count = max(math.ceil(total / size), cores)
-    return Buckets(count, size, max(count // BUCKETS_PER_TASK, cores))
+    weight = F.octet_length("text") + ROW_BYTES if weight is None else weight
+    count = max(math.ceil((rows.agg(F.sum(weight)).first()[0] or 0) / size), cores)
+    return Buckets(count, size, max(math.ceil(count / per_task), cores))
 
 
 def as_layout(records: np.ndarray, layout: np.dtype) -> np.ndarray:

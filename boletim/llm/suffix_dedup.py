@@ -76,8 +76,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, crowd: int = 256)
     def fragments(verdict: int) -> DataFrame:
         return screened.where(F.col("verdict") == verdict).drop("verdict")
 
-    # Far fewer fragments are sorted than screened, so they get buckets of their own.
-    sorters = buckets_for(fragments(_SHARED), "records")
+    # Sorting gets far fewer bytes than screening but costs more for each, so it is dealt anew.
+    growth = search.with_text.itemsize / _ANCHORED.itemsize
+    sorters = buckets_for(fragments(_SHARED), F.octet_length("records") * growth, per_task=1)
     shared = buckets.with_texts(texts, fragments(_SHARED), partial(search.attach_text, sorters))
     windows = buckets.with_texts(texts, fragments(_CROWDED), search.hash_windows)
     in_arrays = sorters.each(shared, search.sort_fragments)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from boletim.llm import arrays
 from boletim.llm.frames import document_texts
-from boletim.llm.packing import PACKED, pack, unpack
-from boletim.llm.passages import PASSAGE, buckets_for, cut_passages, find_copies
+from boletim.llm.packing import PACKED
+from boletim.llm.passages import Shelf, buckets_for, cut_passages
 
 # The hash is `(hash << 2) + GEAR[byte]` in 32 bits, so it forgets a byte after 16 more.
 GEAR = arrays.BYTE_HASHES.astype(np.uint32)
@@ -26,7 +26,6 @@ GEAR_WINDOW = 16
 
 _STRIP_BYTES = 1 << 16
 _NO_CUT = np.iinfo(np.uint32).max
-_CHUNK = np.dtype([*PASSAGE.descr, ("key", "u4"), ("digest", "u8"), ("is_copy", "?")])
 
 
 def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, radius: int = 16) -> DataFrame:
@@ -49,17 +48,10 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, radius: int =
 
     def digest_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches, buckets.size):
-            keys, chunks = _digested_chunks(batch, min_bytes, radius)
-            # Copies within the batch are spread evenly, so that a common passage loads no bucket.
-            spread = np.arange(len(chunks)) % buckets.count
-            targets = np.where(_mark_copies(keys, chunks), spread, buckets.of_hashes(keys))
-            yield from pack(chunks, targets).to_batches()
+            shelf = Shelf.of(batch)
+            yield from buckets.submit(shelf, *_chunk_runs(shelf, min_bytes, radius)).to_batches()
 
-    def copies(rows: pa.Table) -> pa.Table:
-        chunks = unpack(rows, _CHUNK)
-        return buckets.to_documents(chunks[_mark_copies(chunks["key"], chunks)])
-
-    found = buckets.each(texts.mapInArrow(digest_chunks, PACKED), copies)
+    found = buckets.each(texts.mapInArrow(digest_chunks, PACKED), buckets.screen)
     cut = cut_passages(texts, found, buckets)
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
@@ -91,28 +83,13 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     return ordered[arrays.runs(ordered)[0]]
 
 
-def _digested_chunks(
-    batch: pa.RecordBatch, min_bytes: int, radius: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _chunk_runs(shelf: Shelf, min_bytes: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """The shortest long enough run of chunks from each cut, and back from each text's end."""
-    data, offsets = arrays.text_bytes(batch["text"])
-    cuts = chunk_bounds(data, offsets, radius)
+    offsets = shelf.offsets
+    cuts = chunk_bounds(shelf.data, offsets, radius)
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
     fits = cuts[:-1] + min_bytes <= offsets[rows + 1]
     rows, starts = rows[fits], cuts[:-1][fits]
     ends = cuts[np.searchsorted(cuts, starts + min_bytes)]
     lasts = np.add(*arrays.runs(rows)) - 1
-    ends = np.append(ends, offsets[rows[lasts] + 1])
-    rows, starts = np.append(rows, rows[lasts]), np.append(starts, starts[lasts])
-
-    keys, chunks = arrays.digests(data, starts, ends, seed=1), np.zeros(len(starts), _CHUNK)
-    chunks["doc_id"] = batch["doc_id"].to_numpy()[rows]
-    chunks["start"], chunks["length"] = starts - offsets[rows], ends - starts
-    chunks["key"], chunks["digest"] = keys, arrays.digests(data, starts, ends)
-    return keys, chunks
-
-
-def _mark_copies(keys: np.ndarray, chunks: np.ndarray) -> np.ndarray:
-    rows, is_copy = find_copies(keys, chunks)
-    chunks["is_copy"][rows[is_copy]] = True
-    return chunks["is_copy"]
+    return np.append(starts, starts[lasts]), np.append(ends, offsets[rows[lasts] + 1])

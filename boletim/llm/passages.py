@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from boletim.llm.arrays import ROW_BYTES, offsets_of, runs, text_bytes
+from boletim.llm.arrays import ROW_BYTES, digests, offsets_of, runs, text_bytes
 from boletim.llm.packing import PACKED, pack, unpack
 from boletim.session import parallelism
 
@@ -20,6 +20,12 @@ DEFAULT_BUCKET_BYTES = 4 << 20
 BUCKETS_PER_TASK = 4
 
 PASSAGE = np.dtype([("doc_id", "i8"), ("start", "i4"), ("length", "i4")])
+JUDGED = np.dtype([*PASSAGE.descr, ("digest", "u8"), ("verdict", "u1")])
+HASHED = np.dtype([*JUDGED.descr, ("key", "u4")])
+
+# A copy repeats a passage of an earlier document. A twin repeats one of its own document, and is
+# removed if that one is.
+OPEN, COPY, TWIN = range(3)
 
 # The multiplier and modulus of a Lehmer generator: a hash that Spark and NumPy compute alike.
 _SCRAMBLE, _PRIME = 950_706_376, 2**31 - 1
@@ -48,10 +54,35 @@ class Buckets:
     def of_documents(self, ids: np.ndarray) -> np.ndarray:
         return ids % _PRIME * _SCRAMBLE % _PRIME % self.count
 
-    def to_documents(self, records: np.ndarray, layout: np.dtype = PASSAGE) -> pa.Table:
+    def to_documents(self, records: np.ndarray, layout: np.dtype = JUDGED) -> pa.Table:
         """Pack the fields that `layout` names for the buckets of the records' documents."""
         return pack(as_layout(records, layout), self.of_documents(records["doc_id"]))
 
+    def to_keys(self, records: np.ndarray, keys: np.ndarray, travels: np.ndarray) -> pa.Table:
+        """Pack `HASHED` records for the buckets of their keys, where `travels` says so.
+
+        The others are settled and only pass through. They drop their hashes and spread out evenly.
+        """
+        records["key"][~travels] = 0
+        records["digest"][~travels & (records["verdict"] != TWIN)] = 0
+        spread = (self.of_documents(records["doc_id"][:1]) + np.arange(len(records))) % self.count
+        return pack(records, np.where(travels, self.of_hashes(keys), spread))
+
+    def submit(self, shelf: Shelf, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+        """Send ranges of a shelf's bytes to `screen`. However common, each goes there only once."""
+        keys = digests(shelf.data, starts, ends, seed=1)
+        records = shelf.hashed(starts, ends, keys)
+        originals = mark_copies(keys, records)
+        firsts, _ = runs(keys[originals], records["digest"][originals])
+        records["verdict"][np.delete(originals, firsts)] = TWIN
+        return self.to_keys(records, keys, records["verdict"] == OPEN)
+
+    def screen(self, rows: pa.Table) -> pa.Table:
+        """Find the copies in a bucket of submitted ranges, and pack them for `cut_passages`."""
+        records = unpack(rows, HASHED)
+        mark_copies(records["key"], records)
+        return self.to_documents(records[records["verdict"] != OPEN])
+
     def each(self, packed: DataFrame, work: Callable, schema: str = PACKED) -> DataFrame:
         """Call `work(packed rows)` for each bucket that has any."""
         return self._grouped(packed).applyInArrow(lambda rows: work(rows), schema)
@@ -62,8 +93,7 @@ class Buckets:
         """Call `work(Shelf, packed rows)` for each bucket of documents."""
 
         def on_shelf(documents: pa.Table, rows: pa.Table) -> pa.Table:
-            documents = documents.sort_by("doc_id")
-            return work(Shelf(documents["doc_id"].to_numpy(), *text_bytes(documents["text"])), rows)
+            return work(Shelf.of(documents), rows)
 
         bucket = F.pmod("doc_id", F.lit(_PRIME)) * _SCRAMBLE % _PRIME % self.count
         shelves = self._grouped(texts.select(bucket.cast("int").alias("bucket"), "doc_id", "text"))
@@ -75,12 +105,26 @@ class Buckets:
 
 @dataclass(frozen=True)
 class Shelf:
-    """The documents of one bucket in the order of their ids, with their bytes end to end."""
+    """Some documents in the order of their ids, with their bytes end to end."""
 
     ids: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, documents: pa.Table | pa.RecordBatch) -> Shelf:
+        documents = documents.sort_by("doc_id")
+        return cls(documents["doc_id"].to_numpy(), *text_bytes(documents["text"]))
+
+    def hashed(self, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Ranges of `data` as `HASHED` records."""
+        rows = np.searchsorted(self.offsets, starts, "right") - 1
+        records = np.zeros(len(keys), HASHED)
+        records["doc_id"], records["start"] = self.ids[rows], starts - self.offsets[rows]
+        records["length"], records["key"] = ends - starts, keys
+        records["digest"] = digests(self.data, starts, ends)
+        return records
+
     def locate(self, passages: np.ndarray) -> np.ndarray:
         """Where in `data` each passage starts."""
         return self.offsets[np.searchsorted(self.ids, passages["doc_id"])] + passages["start"]
@@ -105,18 +149,20 @@ def as_layout(records: np.ndarray, layout: np.dtype) -> np.ndarray:
     return result
 
 
-def find_copies(keys: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows whose key occurs more than once, in key order, and which of them are copies.
+def mark_copies(keys: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """Mark the open records that have the key and digest of one with a smaller `doc_id`.
 
-    A copy has the key and the `digest` of a record with a smaller `doc_id`.
+    Returns the other rows whose key occurs more than once, in the order of key and digest.
     """
     order = np.argsort(keys)
     _, sizes = runs(keys[order])
     rows = order[np.repeat(sizes > 1, sizes)]
     rows = rows[np.lexsort((records["digest"][rows], keys[rows]))]
     starts, sizes = runs(keys[rows], records["digest"][rows])
-    owners = records["doc_id"][rows]
-    return rows, owners > np.repeat(np.minimum.reduceat(owners, starts), sizes)
+    owners, verdicts = records["doc_id"][rows], records["verdict"]
+    is_later = owners > np.minimum.reduceat(owners, starts).repeat(sizes)
+    verdicts[rows[is_later & (verdicts[rows] == OPEN)]] = COPY
+    return rows[verdicts[rows] != COPY]
 
 
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +174,7 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def cut_passages(texts: DataFrame, packed: DataFrame, buckets: Buckets) -> DataFrame:
-    """Remove packed passages, which may overlap, from their texts.
+    """Remove packed `JUDGED` passages, which may overlap, from their texts.
 
     Gives each document's `n_bytes`, `n_removed`, the maximal removed `spans` as byte offsets with
     an exclusive end, and the `kept` bytes.
@@ -137,7 +183,11 @@ def cut_passages(texts: DataFrame, packed: DataFrame, buckets: Buckets) -> DataF
 
 
 def _cut(shelf: Shelf, rows: pa.Table) -> pa.Table:
-    passages = unpack(rows, PASSAGE)
+    passages = unpack(rows, JUDGED)
+    goes = passages["verdict"] != TWIN
+    families = passages["digest"] + passages["doc_id"].astype(np.uint64)
+    goes[~goes] = np.isin(families[~goes], families[goes])
+    passages = passages[goes]
     # With the document's row in the high bits, runs never merge across documents.
     places = (np.searchsorted(shelf.ids, passages["doc_id"]) << 32) + passages["start"]
     firsts, lasts = merge_ranges(places, places + passages["length"])

@@ -27,21 +27,24 @@ from boletim.llm import arrays
 from boletim.llm.frames import document_texts, lean_steps
 from boletim.llm.packing import PACKED, pack, unpack
 from boletim.llm.passages import (
+    COPY,
+    HASHED,
+    OPEN,
     PASSAGE,
     Buckets,
     Shelf,
     as_layout,
     buckets_for,
     cut_passages,
-    find_copies,
+    mark_copies,
 )
 from boletim.llm.suffix_sorting import suffix_arrays
 from boletim.operators.joins import union_all
 from boletim.session import materialize
 
-_ANCHORED = np.dtype([*PASSAGE.descr, ("anchor", "u8")])
-_HASHED = np.dtype([*PASSAGE.descr, ("anchor", "u4"), ("digest", "u8"), ("verdict", "u1")])
-_OPEN, _COPY, _SHARED, _CROWDED = range(4)
+_ANCHORED = np.dtype([*PASSAGE.descr, ("bucket", "u4"), ("key", "u4")])
+# Further verdicts: a fragment shares its anchor with another document's, or with very many.
+_SHARED, _CROWDED = 3, 4
 _WITH_VERDICT = f"{PACKED}, verdict long"
 
 # Text is hashed in strips that fit the processor's cache, and sorted in somewhat larger lots.
@@ -82,8 +85,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, crowd: int = 256)
     shared = buckets.with_texts(texts, fragments(_SHARED), partial(search.attach_text, sorters))
     windows = buckets.with_texts(texts, fragments(_CROWDED), search.hash_windows)
     in_arrays = sorters.each(shared, search.sort_fragments)
-    in_crowds = buckets.each(windows, search.screen_windows)
-    return cut_passages(texts, union_all([fragments(_COPY), in_arrays, in_crowds]), buckets)
+    in_crowds = buckets.each(windows, buckets.screen)
+    return cut_passages(texts, union_all([fragments(COPY), in_arrays, in_crowds]), buckets)
 
 
 @dataclass(frozen=True)
@@ -106,35 +109,36 @@ class _Search:
 
     def hash_fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send fragments to their anchor's bucket, but spread those that a batch settles itself."""
+        # The more batches there are, the fewer fragments of one anchor may each send to its bucket.
+        share = self.buckets.size // self.anchor_choices // self.buckets.count
         for batch in arrays.text_batches(batches, self.buckets.size):
-            data, offsets = arrays.text_bytes(batch["text"])
-            if len(data) < self.window:
+            shelf = Shelf.of(batch)
+            if len(shelf.data) < self.window:
                 continue
-            starts, ends, anchors = map(np.concatenate, zip(*self._fragments(data, offsets)))
-            rows = np.searchsorted(offsets, starts, "right") - 1
-            records = _hashed(data, starts, ends, anchors)
-            records["doc_id"] = batch["doc_id"].to_numpy()[rows]
-            records["start"] = starts - offsets[rows]
-            originals, firsts, _ = self._settle(anchors, records)
+            starts, ends, anchors = map(np.concatenate, zip(*self._fragments(shelf)))
+            records = shelf.hashed(starts, ends, anchors)
+            originals, firsts, _ = _settle(anchors, records, min(self.crowd, max(share, 1)))
             # One fragment of a crowd still goes to the anchor's bucket, to tell the others.
-            travels = records["verdict"] == _OPEN
+            travels = records["verdict"] == OPEN
             travels[originals[firsts]] = True
-            yield from self._route(records, anchors, travels).to_batches()
+            yield from self.buckets.to_keys(records, anchors, travels).to_batches()
 
     def screen(self, rows: pa.Table) -> pa.Table:
         """Send every fragment that may hold a repeat back to its document, with a verdict."""
-        records = unpack(rows, _HASHED)
-        originals, firsts, sizes = self._settle(records["anchor"], records)
+        records = unpack(rows, HASHED)
+        originals, firsts, sizes = _settle(records["key"], records, self.crowd)
         owners, verdicts = records["doc_id"][originals], records["verdict"]
         is_shared = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
         shared = originals[is_shared.repeat(sizes)]
         verdicts[shared] = np.maximum(verdicts[shared], _SHARED)
 
         found = as_layout(records[verdicts == _SHARED], _ANCHORED)
-        found["anchor"] |= np.uint64(rows["bucket"][0].as_py() << 32)
-        parts = {_SHARED: self.buckets.to_documents(found, _ANCHORED)}
-        for verdict in (_COPY, _CROWDED):
-            parts[verdict] = self.buckets.to_documents(records[verdicts == verdict])
+        found["bucket"] = rows["bucket"][0].as_py()
+        parts = {
+            COPY: self.buckets.to_documents(as_layout(records[verdicts == COPY], PASSAGE)),
+            _SHARED: self.buckets.to_documents(found, _ANCHORED),
+            _CROWDED: self.buckets.to_documents(records[verdicts == _CROWDED], PASSAGE),
+        }
         return pa.concat_tables(
             part.append_column("verdict", [np.full(len(part), verdict)])
             for verdict, part in parts.items()
@@ -145,13 +149,13 @@ class _Search:
         text, lengths = records["text"], records["length"]
         is_filled = np.arange(text.shape[1]) < lengths[:, None]
         text[is_filled] = shelf.data[arrays.ranges(shelf.locate(records), lengths)]
-        return pack(records, sorters.of_hashes(records["anchor"] * np.uint64(_BASE)))
+        return pack(records, records["key"] % sorters.count)
 
     def sort_fragments(self, rows: pa.Table) -> pa.Table:
         """Find the repeated windows of a bucket, taking anchors of similar size together."""
         records = unpack(rows, self.with_text)
-        order = np.argsort(records["anchor"])
-        firsts, sizes = arrays.runs(records["anchor"][order])
+        order = np.lexsort((records["bucket"], records["key"]))
+        firsts, sizes = arrays.runs(records["key"][order], records["bucket"][order])
         by_size = np.argsort(sizes)
         lots, _ = arrays.runs(sizes[by_size].cumsum() * self.window // _LOT_BYTES)
         found = [
@@ -164,15 +168,12 @@ class _Search:
         """Cut crowded fragments into single windows, each of which is its own anchor."""
         crowded = unpack(rows, PASSAGE)
         lots = np.array_split(crowded, len(crowded) * self.anchor_choices // _LOT_BYTES + 1)
-        return pa.concat_tables(self._hashed_windows(shelf, lot) for lot in lots)
+        starts = (arrays.ranges(shelf.locate(lot), lot["length"] - self.window + 1) for lot in lots)
+        return pa.concat_tables(self.buckets.submit(shelf, at, at + self.window) for at in starts)
 
-    def screen_windows(self, rows: pa.Table) -> pa.Table:
-        records = unpack(rows, _HASHED)
-        _mark_copies(records["anchor"], records)
-        return self.buckets.to_documents(records[records["verdict"] == _COPY])
-
-    def _fragments(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _fragments(self, shelf: Shelf) -> Iterator[tuple[np.ndarray, ...]]:
         """The starts, ends and anchor hashes of the fragments, a strip of text at a time."""
+        data, offsets = shelf.data, shelf.offsets
         reach, choices = _STRIP_BYTES + self.window - 1, self.anchor_choices
         hashes = _rolling_hash(self.window - choices + 1, reach)
         too_late = np.minimum(np.diff(offsets), self.window - 1)
@@ -190,37 +191,12 @@ class _Search:
             # The least hashes have small high bits, which a multiplication stirs up again.
             yield at + starts, at + stops + self.window - 1, least[starts] * np.uint64(_BASE)
 
-    def _hashed_windows(self, shelf: Shelf, fragments: np.ndarray) -> pa.Table:
-        counts = fragments["length"] - self.window + 1
-        starts = arrays.ranges(shelf.locate(fragments), counts)
-        anchors = arrays.digests(shelf.data, starts, starts + self.window, seed=1)
-        records = _hashed(shelf.data, starts, starts + self.window, anchors)
-        records["doc_id"] = fragments["doc_id"].repeat(counts)
-        records["start"] = arrays.ranges(fragments["start"], counts)
-        _mark_copies(anchors, records)
-        return self._route(records, anchors, records["verdict"] == _OPEN)
-
-    def _settle(self, anchors: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Mark copies and crowds. Gives the other rows with a common anchor, and its runs."""
-        originals = _mark_copies(anchors, records)
-        firsts, sizes = arrays.runs(anchors[originals])
-        verdicts = np.maximum.reduceat(records["verdict"][originals], firsts)
-        verdicts[sizes > self.crowd] = _CROWDED
-        records["verdict"][originals] = verdicts.repeat(sizes)
-        return originals, firsts, sizes
-
-    def _route(self, records: np.ndarray, anchors: np.ndarray, travels: np.ndarray) -> pa.Table:
-        """Settled records only pass through a bucket, so they drop their hashes and spread out."""
-        records["anchor"][~travels] = records["digest"][~travels] = 0
-        spread = np.arange(len(records)) % self.buckets.count
-        return pack(records, np.where(travels, self.buckets.of_hashes(anchors), spread))
-
     def _repeated_windows(self, fragments: np.ndarray) -> np.ndarray:
         """The runs of windows that follow an equal one of an earlier document in suffix order."""
         lengths = fragments["length"].astype(np.int64)
         data = fragments["text"][np.arange(fragments["text"].shape[1]) < lengths[:, None]]
         offsets = arrays.offsets_of(lengths)
-        firsts, _ = arrays.runs(fragments["anchor"])
+        firsts, _ = arrays.runs(fragments["key"], fragments["bucket"])
         suffixes = suffix_arrays(data, np.append(offsets[firsts], len(data)))
 
         fragment_at = np.arange(len(fragments)).repeat(lengths)
@@ -238,21 +214,14 @@ class _Search:
         return passages
 
 
-def _hashed(
-    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray
-) -> np.ndarray:
-    records = np.zeros(len(starts), _HASHED)
-    records["length"], records["anchor"] = ends - starts, anchors
-    records["digest"] = arrays.digests(data, starts, ends)
-    return records
-
-
-def _mark_copies(anchors: np.ndarray, records: np.ndarray) -> np.ndarray:
-    """Mark the copies, and return the other rows that share their anchor, in its order."""
-    rows, is_copy = find_copies(anchors, records)
-    verdicts = records["verdict"]
-    verdicts[rows[is_copy & (verdicts[rows] == _OPEN)]] = _COPY
-    return rows[verdicts[rows] != _COPY]
+def _settle(anchors: np.ndarray, records: np.ndarray, crowd: int) -> tuple[np.ndarray, ...]:
+    """Mark copies and crowds. Gives the other rows that have a common anchor, and its runs."""
+    originals = mark_copies(anchors, records)
+    firsts, sizes = arrays.runs(anchors[originals])
+    verdicts = np.maximum.reduceat(records["verdict"][originals], firsts)
+    verdicts[sizes > crowd] = _CROWDED
+    records["verdict"][originals] = verdicts.repeat(sizes)
+    return originals, firsts, sizes
 
 
 def _rolling_hash(width: int, longest: int) -> Callable[[np.ndarray], np.ndarray]:

@@ -59,7 +59,8 @@ def test_shifted_passages_go_and_other_text_stays(spark, in_small_parts):
         for at, text in originals
     ]
     copies = [(at, originals[0][1]) for at in range(300, 340)]
-    rows = originals + quoting + copies + odd_rows()
+    quoting.append((299, originals[1][1] * 3))
+    rows = originals + quoting + copies + [(400, prose(400, 99) * 3), *odd_rows()]
     found = remove_repeated_chunks(documents(spark, rows)).drop("spans").collect()
     assert_same_rows(found, removal_by_hand(texts_by_id(rows)))
     assert {row.doc_id for row in found if row.n_removed} == dict(quoting + copies).keys()

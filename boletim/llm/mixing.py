@@ -57,7 +57,8 @@ def mix_sources(
 
     A null source is one of its own, and comes last. A text of any length is counted whole, and a
     null or blank one is never taken. Ties in time go to the smaller id. Rows without an id are left
-    out, rows that share one count once (see `one_per_id`), and no rows give an empty mix.
+    out, rows that share one count once (see `one_per_id`), other columns are ignored, and no rows
+    give an empty mix.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:

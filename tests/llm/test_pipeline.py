@@ -39,6 +39,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, side_tables, encode):
     assert_same_rows(stored.select("doc_id", "tokens"), expected)
 
 
+@pytest.mark.parametrize(
+    "stage, ids",
+    [
+        (corpus_pipeline.filter_quality, [3, 4]),
+        (corpus_pipeline.deduplicate, [1, 4]),
+        (corpus_pipeline.decontaminate, [1, 2, 3, 4]),
+        (corpus_pipeline.mix, [4]),
+        (corpus_pipeline.encode, [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_a_stage_alone_takes_nulls_and_repeats(spark, side_tables, stage, ids):
+    rows = [(1, None), (2, ""), (3, " "), *[(4, prose(4, 50))] * 2, (None, "no id")]
+    assert_same_rows(stage(spark, documents(spark, rows), side_tables)[["doc_id"]], zip(ids))
+
+
 def test_no_documents_pass_through_every_stage(spark, side_tables):
     result = corpus_pipeline.run(spark, side_tables)
     assert result.columns == ["doc_id", "start", "n_tokens", "tokens"] and result.count() == 0

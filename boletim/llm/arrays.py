@@ -45,6 +45,12 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_up(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes between each two offsets: the reverse of `text_bytes`. Nothing is copied."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths begin when laid end to end, and where the last one ends."""
     return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)

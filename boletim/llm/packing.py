@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from boletim.llm.arrays import offsets_of, ranges, runs, text_bytes
+from boletim.llm.arrays import cut_up, offsets_of, ranges, runs, text_bytes
 
 PACKED = "bucket int, records binary"
 
@@ -40,8 +40,7 @@ def to_blobs(records: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
     data, width = np.empty(records.nbytes, np.uint8), records.itemsize
     for byte, places in enumerate(_places(counts, width)):
         data[places] = records.view(np.uint8)[byte::width]
-    buffers = [None, pa.py_buffer(offsets_of(counts) * width), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+    return cut_up(data, offsets_of(counts) * width).cast(pa.binary())
 
 
 def _places(counts: np.ndarray, width: int) -> Iterator[np.ndarray]:

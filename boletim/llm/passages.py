@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from boletim.llm.arrays import ROW_BYTES, digests, offsets_of, runs, text_bytes
+from boletim.llm.arrays import ROW_BYTES, cut_up, digests, offsets_of, runs, text_bytes
 from boletim.llm.packing import PACKED, pack, unpack
 from boletim.session import parallelism
 
@@ -198,8 +198,6 @@ def _cut(shelf: Shelf, rows: pa.Table) -> pa.Table:
     edges = shelf.offsets[owners, None] + np.column_stack([starts, starts + lengths])
     stretches = np.diff(edges.ravel(), prepend=0, append=len(shelf.data))
     kept = shelf.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    buffers = [None, pa.py_buffer(shelf.offsets - removed_before), pa.py_buffer(kept)]
-    texts = pa.Array.from_buffers(pa.large_binary(), len(shelf.ids), buffers)
     spans = pa.StructArray.from_arrays([starts, starts + lengths], ["start", "end"])
     return pa.table(
         {
@@ -207,6 +205,6 @@ def _cut(shelf: Shelf, rows: pa.Table) -> pa.Table:
             "n_bytes": np.diff(shelf.offsets),
             "n_removed": np.diff(removed_before),
             "spans": pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans),
-            "kept": texts.cast("binary"),
+            "kept": cut_up(kept, shelf.offsets - removed_before).cast(pa.binary()),
         }
     )

@@ -6,15 +6,18 @@ import json
 import os
 import re
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from boletim.errors import SettingError
-from boletim.llm.arrays import offsets_of, text_bytes
+from boletim.llm.arrays import cut_up, offsets_of, text_bytes
 from boletim.sources import storage
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -25,7 +28,7 @@ BATCH_BYTES = 4 << 20
 REMEMBERED_WORDS = 600_000
 
 _WORDS_PER_CALL = 256
-_IDS = pa.list_(pa.int32())
+_ID = np.dtype(np.int32)
 
 
 def share_tokenizer(
@@ -78,7 +81,7 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets that bound each text's ids, and the ids end to end."""
@@ -86,36 +89,41 @@ class _Encoder:
             ids = self._call_library(texts.fill_null("").to_pylist())
             return ids.offsets.to_numpy(), ids.values.to_numpy()
         data, offsets = text_bytes(texts)
-        cuts = _word_bounds(data, offsets)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        ids = self._look_up(pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers))
-        return ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)], ids.values.to_numpy()
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        # When memory is full, the words that were met first stay: they tend to be the common ones.
-        known = len(self._words) if len(self._words) < REMEMBERED_WORDS else REMEMBERED_WORDS // 2
-        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[known:])
-        self._word_ids = pa.concat_arrays([self._word_ids[:known], new_ids])
-        self._words = coded.dictionary
-        return self._word_ids.take(coded.indices[known:])
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        listed, step = words.to_pylist(), _WORDS_PER_CALL
-        groups = [listed[at : at + step] for at in range(0, len(listed), step)]
-        ids = self._call_library(groups, is_pretokenized=True).values
-        bytes_before = offsets_of(self._token_bytes[ids.to_numpy()])
-        bounds = np.searchsorted(bytes_before, text_bytes(words)[1])
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
-
-    def _call_library(self, inputs: list, is_pretokenized: bool = False) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
-        return pa.array([encode([item], **options)[0].ids for item in inputs], _IDS)
+        is_cut = _is_word_bound(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = cut_up(data, cuts).dictionary_encode()
+        ids, bounds = text_bytes(self._look_up(words.dictionary).take(words.indices))
+        return bounds[np.searchsorted(cuts, offsets)] // _ID.itemsize, ids.view(_ID)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The bytes of each distinct word's ids."""
+        if len(self._known) > REMEMBERED_WORDS:
+            # The words that were met first stay: they tend to be the common ones.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
+        keys = words.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, keys)), pa.large_binary())
+        is_new = found.is_null()
+        new_ids = self._encode_words(words.filter(is_new))
+        self._known.update(zip(keys[np.asarray(is_new)], new_ids.to_numpy(zero_copy_only=False)))
+        return pc.replace_with_mask(found, is_new, new_ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The library is faster on longer texts, so words stay joined where it is sure to cut."""
+        data, offsets = text_bytes(words)
+        unsure = offsets[~_is_word_bound(data)[offsets]]
+        texts = cut_up(data, np.union1d(unsure, offsets[::_WORDS_PER_CALL]))
+        ids = self._call_library(texts.cast(pa.large_string()).to_pylist()).values.to_numpy()
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return cut_up(ids, bounds * _ID.itemsize)
+
+    def _call_library(self, texts: list[str]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([encode([text])[0].ids for text in texts], pa.list_(pa.int32()))
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, with no added token that `_word_bounds` could cut."""
+    """Whether this is plain byte-level BPE, with no added token that spans a word bound."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
@@ -132,8 +140,8 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Some of the places where the byte-level splitter is sure to cut, and the texts' own bounds.
+def _is_word_bound(data: np.ndarray) -> np.ndarray:
+    """Marks some of the offsets where the byte-level splitter is sure to cut.
 
     These are before a space or line feed that follows a visible character, and before a full stop
     or comma that follows a letter from a to z.
@@ -146,5 +154,4 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_visible & ((here == ord(" ")) | (here == ord("\n")))
     is_cut[1:-1] |= is_letter & ((here == ord(".")) | (here == ord(",")))
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut

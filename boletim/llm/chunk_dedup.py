@@ -1,6 +1,6 @@
 """Removing repeated passages by content-defined chunking.
 
-A text is cut wherever its gear hash is lower than anywhere nearby. A cut thus depends only on the
+A text is cut wherever its gear hash is as low as anywhere nearby. A cut thus depends only on the
 bytes around it, and an insertion moves no cut but the nearest. A chunk alone is too short to prove
 that anything was copied, so its digest also takes in as many following chunks as that needs.
 """
@@ -25,6 +25,7 @@ GEAR_SHIFT = 2
 GEAR_WINDOW = 16
 
 _STRIP_BYTES = 1 << 16
+_RUNS_AT_ONCE = 1 << 19
 _NO_CUT = np.iinfo(np.uint32).max
 
 
@@ -49,7 +50,10 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, radius: int =
     def digest_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches, buckets.size):
             shelf = Shelf.of(batch)
-            yield from buckets.submit(shelf, *_chunk_runs(shelf, min_bytes, radius)).to_batches()
+            starts, ends = _chunk_runs(shelf, min_bytes, radius)
+            for at in range(0, len(starts), _RUNS_AT_ONCE):
+                lot = slice(at, at + _RUNS_AT_ONCE)
+                yield from buckets.submit(shelf, starts[lot], ends[lot]).to_batches()
 
     found = buckets.each(texts.mapInArrow(digest_chunks, PACKED), buckets.screen)
     cut = cut_passages(texts, found, buckets)
@@ -75,8 +79,8 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     for at in range(0, len(data), _STRIP_BYTES):
         strip = slice(max(at - margin, 0), at + _STRIP_BYTES + margin)
         hashes = np.where(may_cut[strip], gear_hashes(data[strip]), _NO_CUT)
-        nearby = arrays.sliding_minimum(np.pad(hashes, radius, constant_values=_NO_CUT), radius)
-        is_lowest = (hashes < nearby[: len(hashes)]) & (hashes <= nearby[radius + 1 :])
+        padded = np.pad(hashes, radius, constant_values=_NO_CUT)
+        is_lowest = may_cut[strip] & (hashes == arrays.sliding_minimum(padded, 2 * radius + 1))
         found = strip.start + np.flatnonzero(is_lowest)
         cuts.append(found[(found >= at) & (found < at + _STRIP_BYTES)])
     ordered = np.sort(np.concatenate(cuts))

@@ -1,3 +1,4 @@
+from bisect import bisect_left
 from itertools import pairwise
 
 import pyarrow as pa
@@ -16,11 +17,8 @@ def cuts_by_hand(data):
     for at, byte in enumerate(data):
         state = ((state << 2) + gear[byte]) & NO_CUT
         hashes.append(NO_CUT if at < 16 or 0x80 <= byte < 0xC0 else state)
-    inner = [
-        at
-        for at in range(16, len(data))
-        if min(hashes[at - 16 : at]) > hashes[at] == min(hashes[at : at + 17])
-    ]
+    places = range(16, len(data))
+    inner = [at for at in places if NO_CUT > hashes[at] == min(hashes[at - 16 : at + 17])]
     return sorted({0, *inner, len(data)})
 
 
@@ -29,8 +27,7 @@ def removal_by_hand(texts):
     for doc_id, text in texts.items():
         data = text.encode()
         cuts = cuts_by_hand(data)
-        starts = [(at, cut) for at, cut in enumerate(cuts) if cut + 100 <= len(data)]
-        spans = [(a, next(b for b in cuts[at : at + 9] if b >= a + 100)) for at, a in starts]
+        spans = [(a, cuts[bisect_left(cuts, a + 100)]) for a in cuts if a + 100 <= len(data)]
         spans += [(a, len(data)) for a, _ in spans[-1:]]
         removed = {at for a, b in spans if data[a:b] in seen for at in range(a, b)}
         seen.update(data[a:b] for a, b in spans)
@@ -59,7 +56,7 @@ def test_shifted_passages_go_and_other_text_stays(spark, in_small_parts):
         for at, text in originals
     ]
     copies = [(at, originals[0][1]) for at in range(300, 340)]
-    quoting.append((299, originals[1][1] * 3))
+    quoting += [(299, originals[1][1] * 3), odd_rows()[6]]
     rows = originals + quoting + copies + [(400, prose(400, 99) * 3), *odd_rows()]
     found = remove_repeated_chunks(documents(spark, rows)).drop("spans").collect()
     assert_same_rows(found, removal_by_hand(texts_by_id(rows)))

@@ -18,6 +18,8 @@ BYTE_HASHES = np.array([xxh64_intdigest(bytes([value])) for value in range(256)]
 
 def text_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes of `text`. No text is cut."""
+    # A worker serves one task after another, and would keep what each of them has freed.
+    pa.system_memory_pool().release_unused()
     held, room = [], size
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
@@ -29,7 +31,6 @@ def text_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], size
-                # Arrow would keep what the work on a batch has freed, beside what NumPy keeps.
                 pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)

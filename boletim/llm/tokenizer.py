@@ -24,8 +24,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How much text to encode at once, and how many distinct words a worker remembers.
-BATCH_BYTES = 4 << 20
-REMEMBERED_WORDS = 600_000
+BATCH_BYTES = 2 << 20
+REMEMBERED_WORDS = 300_000
 
 _WORDS_PER_CALL = 256
 _ID = np.dtype(np.int32)

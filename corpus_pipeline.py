@@ -2,6 +2,10 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read again, so a
 lost executor repeats only tasks of the stage at hand.
+
+Every stage reads texts of any length whole, and makes no rows of no rows. All but the last pass on
+every column, whatever its name, leave out rows without an id, and keep one of the rows that share
+an id. A null `lang` or `source` is one of its own.
 """
 
 from __future__ import annotations
@@ -20,27 +24,36 @@ from boletim.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too surprising to a model of the well-labelled ones."""
+    """Drop the documents that are too surprising to a model of the well-labelled ones.
+
+    Null and empty texts go too. A text that ties with its language's limit stays.
+    """
     return drop_low_quality(docs, trusted_by_labels(read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the least id of each group of near duplicates. Null and blank texts are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text. Wordless ones stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. A repeat keeps its id."""
+    """Leave out or repeat documents until each source has its share.
+
+    A repeat keeps its id. Null and blank texts are left out, and ties go to the smaller id.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row as token ids, and return the store."""
+    """Store every row as token ids, and return `doc_id`, `start`, `n_tokens` and `tokens`.
+
+    Repeated rows and those without an id are all stored. A null text has only the end id.
+    """
     folder = scratch_folder(spark, "tokens")
     write_tokens(docs, folder, share_tokenizer(spark))
     return read_tokens(spark, folder)

@@ -7,17 +7,16 @@ import os
 import re
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from boletim.errors import SettingError
 from boletim.llm.arrays import cut_up, offsets_of, text_bytes
+from boletim.llm.word_cache import WordCache
 from boletim.sources import storage
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -25,10 +24,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How much text to encode at once, and how many distinct words a worker remembers.
 BATCH_BYTES = 2 << 20
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1 << 20
 
 _WORDS_PER_CALL = 256
-_ID = np.dtype(np.int32)
 
 
 def share_tokenizer(
@@ -81,7 +79,8 @@ class _Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        self._id_type = np.min_scalar_type(len(self._token_bytes) - 1)
+        self._known = WordCache(REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets that bound each text's ids, and the ids end to end."""
@@ -93,20 +92,10 @@ class _Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_up(data, cuts).dictionary_encode()
-        ids, bounds = text_bytes(self._look_up(words.dictionary).take(words.indices))
-        return bounds[np.searchsorted(cuts, offsets)] // _ID.itemsize, ids.view(_ID)
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The bytes of each distinct word's ids."""
-        if len(self._known) > REMEMBERED_WORDS:
-            # The words that were met first stay: they tend to be the common ones.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        keys = words.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, keys)), pa.large_binary())
-        is_new = found.is_null()
-        new_ids = self._encode_words(words.filter(is_new))
-        self._known.update(zip(keys[np.asarray(is_new)], new_ids.to_numpy(zero_copy_only=False)))
-        return pc.replace_with_mask(found, is_new, new_ids)
+        encoded = self._known.look_up(words.dictionary, self._encode_words)
+        ids, bounds = text_bytes(encoded.take(words.indices))
+        bounds = bounds[np.searchsorted(cuts, offsets)] // self._id_type.itemsize
+        return bounds, ids.view(self._id_type).astype(np.int32)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The library is faster on longer texts, so words stay joined where it is sure to cut."""
@@ -115,7 +104,7 @@ class _Encoder:
         texts = cut_up(data, np.union1d(unsure, offsets[::_WORDS_PER_CALL]))
         ids = self._call_library(texts.cast(pa.large_string()).to_pylist()).values.to_numpy()
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return cut_up(ids, bounds * _ID.itemsize)
+        return cut_up(ids.astype(self._id_type), bounds * self._id_type.itemsize)
 
     def _call_library(self, texts: list[str]) -> pa.ListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)

@@ -18,7 +18,7 @@ from boletim.operators.joins import salted_join
 from boletim.session import materialize
 
 # Digits, the letters a to z, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]++"
 SHINGLE_WORDS = 5
 MAX_FILTER_CELLS = 1 << 22
 

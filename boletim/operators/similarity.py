@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.operators.joins import union_all
@@ -26,18 +26,22 @@ def nearest_texts(
 ) -> DataFrame:
     """Like `similar_texts`, but only the pairs at each left text's least distance.
 
-    The distance grows step by step, for the texts that are still without a match. Names that are
-    all within reach of each other, as numbered ones are, thus never have all their pairs made.
+    In large blocks the distance grows step by step, for the texts that still have no match. Names
+    that are all within reach of each other, as numbered ones are, thus never get all their pairs.
     """
     sides = (side.select(*block, text).dropna().distinct() for side in (left, right))
     seeking, offered = map(materialize, sides)
-    equal = seeking.join(offered, seeking.columns, "left_semi").withColumnRenamed(text, "left_text")
-    found = [equal.withColumns({"right_text": F.col("left_text"), "edit_distance": F.lit(0)})]
-    for distance in range(1, max_distance + 1):
+    large = offered.groupBy(*block).count().where(F.col("count") > PAIRS_PER_ENTRY)
+    found = []
+    for distance in range(max_distance):
+        if (in_large := seeking.join(large, list(block), "left_semi")).isEmpty():
+            break
+        found.append(materialize(similar_texts(in_large, offered, block, text, distance)))
         settled = found[-1].withColumnRenamed("left_text", text)
         seeking = materialize(seeking.join(settled, seeking.columns, "left_anti"))
-        found.append(materialize(similar_texts(seeking, offered, block, text, distance)))
-    return union_all(found)
+    least = F.min("edit_distance").over(Window.partitionBy(*block, "left_text"))
+    rest = similar_texts(seeking, offered, block, text, max_distance).withColumn("least", least)
+    return union_all([*found, rest.where("edit_distance = least").drop("least")])
 
 
 def similar_texts(

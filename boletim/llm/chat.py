@@ -22,14 +22,16 @@ from boletim.llm.chat_template import (
     read_turns,
     unescape,
 )
+from boletim.llm.frames import lookup
 from boletim.llm.tokenizer import BATCH_BYTES, SharedTokenizer
+from boletim.session import materialize
 
 PART = (
     "struct<kind: string, text: string, uri: string,"
     " width: int, height: int, seconds: double, pages: int>"
 )
 SEGMENT = (
-    "conv_id long, section long, piece long, n_turns long, text string,"
+    "conv_id long, section long, piece long, is_whole boolean, n_turns long, text string,"
     " loss_spans array<struct<start: long, end: long>>,"
     " attachments array<struct<kind: string, uri: string, position: long, n_tokens: long>>,"
     " n_tokens long"
@@ -55,24 +57,29 @@ def format_conversations(
 ) -> DataFrame:
     """Write turns (`conv_id`, `turn`, `role` and an array of `PART` as `parts`) as `SEGMENT` rows.
 
-    A usual conversation is one segment. A longer one is dealt out in sections of `section_turns`
-    turn numbers, and a section is cut after the turn that reaches `piece_chars`. The texts of its
-    segments, by `section` (null last) and `piece`, make up the whole. `n_tokens` counts a
-    segment's text with each placeholder expanded.
+    A usual conversation is one segment, marked `is_whole`. A longer one is dealt out in sections of
+    `section_turns` turn numbers, and a section is cut after the turn that reaches `piece_chars`.
+    The texts of its segments, by `section` (null last) and `piece`, make up the whole. `n_tokens`
+    counts a segment's text with each placeholder expanded.
 
     Turns go by `turn` (null last), then by role and parts, and repeated rows are all written. A
     null role, text or list of parts is empty, and no text is ever cut. Rows without a `conv_id`
     form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    schema = to_arrow_schema(StructType.fromDDL(SEGMENT))
+    if section_turns < 1 or piece_chars < 1:
+        raise ValueError("`section_turns` and `piece_chars` must be at least 1.")
+    schema = _arrow_schema(SEGMENT)
 
     def segments(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, section), group in groupby(rows, itemgetter("conv_id", "section")):
-            for piece, transcript in enumerate(_transcripts(group, template, piece_chars)):
+        sections = groupby(rows, itemgetter("conv_id", "section", "is_divided"))
+        for (conv_id, section, is_divided), group in sections:
+            pieces = enumerate(_transcripts(group, template, piece_chars))
+            for piece, (transcript, is_last) in pieces:
                 yield {
                     "conv_id": conv_id,
                     "section": section,
                     "piece": piece,
+                    "is_whole": piece == 0 and is_last and not is_divided,
                     "n_turns": transcript.turns,
                     "text": transcript.text(),
                     "loss_spans": transcript.loss_spans,
@@ -84,8 +91,9 @@ def format_conversations(
             yield pa.RecordBatch.from_pylist(_with_token_counts(lot, tokenizer), schema)
 
     section = F.expr(f"CAST(turn AS long) div {section_turns}").alias("section")
+    placed = turns.select(F.col("conv_id").cast("long"), section, "turn", "role", "parts")
     return (
-        turns.select(F.col("conv_id").cast("long"), section, "turn", "role", "parts")
+        _with_divisions(placed)
         .repartition("conv_id", "section")
         .sortWithinPartitions(*map(F.asc_nulls_last, ("conv_id", "turn", "role", "parts")))
         .mapInArrow(render, SEGMENT)
@@ -96,32 +104,58 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, as digests to hold against their source.
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the loss mask. A digest cannot be split, so a
-    conversation streams through one task, a segment at a time.
+    `loss_sha256` cover the unescaped text under the loss mask. A whole segment is read where it
+    lies, and its text is not shuffled. A digest cannot be split, so the segments of a longer
+    conversation stream through one task, one at a time.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
+    settled = f"{SEGMENT}, digests struct<{_DIGESTS}>"
+    settled_schema, schema = _arrow_schema(settled), _arrow_schema(_DIGESTS)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(_settled, batch.to_pylist())), settled_schema)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (_digests(*group) for group in groupby(_rows(batches), itemgetter("conv_id")))
         while lot := list(islice(found, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(lot, schema)
 
-    order = ("conv_id", F.asc_nulls_last("section"), "piece")
-    return segments.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(digest, _DIGESTS)
+    return (
+        segments.mapInArrow(settle, settled)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "piece")
+        .mapInArrow(digest, _DIGESTS)
+    )
+
+
+def _with_divisions(turns: DataFrame) -> DataFrame:
+    """Mark as `is_divided` the turns of conversations with several sections. No text is read."""
+    # In a struct, a null id joins like any other.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    sections = keyed.select("conversation", "section").distinct().groupBy("conversation").count()
+    divided = sections.where("count > 1").selectExpr("conversation", "true AS is_divided")
+    return lookup(keyed, materialize(divided), ["conversation"], "left").drop("conversation")
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _transcripts(turns: Iterable[dict], template: ChatTemplate, chars: int) -> Iterator[Transcript]:
+def _transcripts(
+    turns: Iterable[dict], template: ChatTemplate, chars: int
+) -> Iterator[tuple[Transcript, bool]]:
+    """The pieces of a section, each with whether it is the last."""
     transcript = Transcript(template)
     for turn in turns:
         if transcript.length >= chars:
-            yield transcript
+            yield transcript, False
             transcript = Transcript(template)
         transcript.add_turn(turn["role"], turn["parts"])
-    yield transcript
+    yield transcript, True
 
 
 def _lots(segments: Iterator[dict]) -> Iterator[list[dict]]:
@@ -143,10 +177,19 @@ def _with_token_counts(segments: list[dict], tokenizer: SharedTokenizer) -> list
     ]
 
 
+def _settled(segment: dict) -> dict:
+    """A whole segment's `digests` in its place, or any other segment as it is."""
+    if not segment["is_whole"]:
+        return segment
+    return {"conv_id": segment["conv_id"], "digests": _digests(segment["conv_id"], [segment])}
+
+
 def _digests(conv_id: int | None, segments: Iterable[dict]) -> dict:
     said, learned = hashlib.sha256(), hashlib.sha256()
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
     for segment in segments:
+        if segment.get("digests"):
+            return segment["digests"]
         formatted = segment["text"]
         for role, text in read_turns(formatted):
             said.update(f"{role}\n{text}\n".encode())

@@ -80,3 +80,15 @@ def test_long_and_odd_conversations_read_back(spark, in_small_parts, tokenizer):
         expected.append((conv_id, len(said), whole, len(learned), sha256(learned)))
     assert_same_rows(conversation_digests(segments).drop("formatted_chars", "n_tokens"), expected)
     assert conversation_digests(format_conversations(turns.limit(0), tokenizer)).count() == 0
+
+
+def test_only_a_conversation_in_one_segment_is_whole(spark, tokenizer):
+    numbers = {1: [0, 1], 2: [0, 4], 3: [0, 1, 2, 3], 4: [8], 5: [0, None], None: [0, 4]}
+    rows = [(conv_id, at, "assistant") for conv_id, turns in numbers.items() for at in turns]
+    turns = spark.createDataFrame(rows, TURN).withColumn("parts", text_parts("role"))
+    segments = format_conversations(turns, tokenizer, section_turns=4, piece_chars=60)
+    assert {row.conv_id for row in segments.where("is_whole").collect()} == {1, 4}
+
+    scattered = conversation_digests(segments.repartition(5)).drop("n_tokens")
+    uncut = conversation_digests(format_conversations(turns, tokenizer)).drop("n_tokens")
+    assert_same_rows(scattered, uncut)

@@ -1,4 +1,4 @@
-"""The best inner products between two blocks of vectors, by a dual-tree search of cover trees.
+"""The best inner products between blocks of vectors, by a dual-tree search of cover trees.
 
 The search follows Curtin and Ram (2014). Vectors are integers, and so are the scores.
 """
@@ -16,6 +16,8 @@ from boletim.llm.arrays import ranges, runs
 BASE = 1.3
 LEAF_SIZE = 32
 
+# A leaf of so few queries is not worth a descent of its own.
+_SPARSE_LEAF = 3
 _NO_SCORE = np.iinfo(np.int64).min
 # Bounds are widened by this share of their terms, so that rounding never prunes a tie.
 _SLACK = 1e-9
@@ -73,30 +75,44 @@ def _cover(around: np.ndarray, distances: np.ndarray) -> Iterator[np.ndarray]:
 class DualTreeSearch:
     """Finds each query's `k` best candidates other than its own id; ties go to the smaller id.
 
+    The queries visit any number of data trees, and what they found in one prunes the next.
+
     A query's length does not change its ranking. Queries are therefore indexed by direction, and
     bounds are per unit of length, which keeps a short query from holding back its whole group.
     """
 
-    def __init__(
-        self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int
-    ):
-        self._asked, self._query_ids, self._ids, self._k = queries, query_ids, ids, k
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, k: int):
+        self._asked, self._query_ids, self._k = queries, query_ids, k
         self._lengths = np.linalg.norm(queries, axis=1).clip(min=1)
-        self._queries, self._data = CoverTree(queries / self._lengths[:, None]), CoverTree(data)
+        self._queries = CoverTree(queries / self._lengths[:, None])
+        self._best_scores = np.full((len(query_ids), k), _NO_SCORE)
+        self._best_ids = np.zeros_like(self._best_scores)
         # What each query's kth score is known to reach.
         self._floor = np.full(len(query_ids), _NO_SCORE)
         self.scored_pairs = 0
 
-    def matches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query ids, candidate ids and scores, for one leaf of the query tree after another."""
+    def visit(self, data: CoverTree, ids: np.ndarray) -> None:
+        """Descend the query tree and a tree of further candidates together."""
+        self._data, self._ids, queries = data, ids, self._queries
         pending = [(0, np.zeros(1, np.int64))]
         while pending:
             group, nodes = pending.pop()
-            if self._queries.child_count[group]:
-                nodes = self._narrow(group, nodes)
-                pending.extend((child, nodes) for child in self._queries.children([group]))
+            if queries.child_count[group]:
+                nodes, children = self._narrow(group, nodes), queries.children([group])
+                is_sparse = queries.size[children] <= _SPARSE_LEAF
+                pending.extend((child, nodes) for child in children[~is_sparse] if len(nodes))
+                rows = queries.rows(children[is_sparse])
             else:
-                yield self._finish(group, nodes)
+                rows = queries.rows([group])
+                nodes = nodes[self._bounds(group, nodes) >= self._unit_floors(rows).min()]
+            for at in range(0, len(rows), LEAF_SIZE):
+                self._finish(rows[at : at + LEAF_SIZE], nodes)
+
+    def matches(self) -> np.ndarray:
+        """The best so far, as three rows: query ids, candidate ids and scores."""
+        found = np.nonzero(self._best_scores != _NO_SCORE)
+        query_ids = self._query_ids[found[0]]
+        return np.stack([query_ids, self._best_ids[found], self._best_scores[found]])
 
     def _narrow(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """Open the data nodes that are wider than a group of queries, pruning along the way."""
@@ -113,28 +129,32 @@ class DualTreeSearch:
                 return nodes
             nodes = np.append(nodes[~opens], data.children(nodes[opens]))
 
-    def _finish(self, group: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Take a leaf of queries through the data nodes, the best first, in growing lots."""
-        data, rows = self._data, self._queries.rows([group])
-        seen, scores = np.empty(0, np.int64), np.empty((len(rows), 0), np.int64)
-        nodes = nodes[self._bounds(group, nodes) >= self._unit_floors(rows).min()]
-        bounds, lot = self._own_bounds(rows, nodes), self._k
-        while len(nodes):
+    def _finish(self, rows: np.ndarray, nodes: np.ndarray) -> None:
+        """Take a few queries through the data nodes, the best first, in growing lots."""
+        data, bounds, lot = self._data, self._own_bounds(rows, nodes), self._k
+        while True:
+            is_hopeful = (bounds >= self._unit_floors(rows)).any(axis=1)
+            nodes, bounds = nodes[is_hopeful], bounds[is_hopeful]
+            if not len(nodes):
+                return
             taken, rest = np.split(np.argsort(-bounds.max(axis=1)), [lot])
             opened = data.children(nodes[taken])
-            found = data.rows(nodes[taken][data.child_count[nodes[taken]] == 0])
-            seen, scores = np.append(seen, found), np.hstack([scores, self._scores(rows, found)])
-            self._raise_floor(rows, scores)
+            self._keep_best(rows, data.rows(nodes[taken][data.child_count[nodes[taken]] == 0]))
+            nodes = np.append(nodes[rest], opened)
             bounds = np.vstack([bounds[rest], self._own_bounds(rows, opened)])
-            is_hopeful = (bounds >= self._unit_floors(rows)).any(axis=1)
-            nodes, bounds = np.append(nodes[rest], opened)[is_hopeful], bounds[is_hopeful]
             lot += lot // 2 + 1
 
-        query, column = np.nonzero((scores >= self._floor[rows, None]) & (scores != _NO_SCORE))
-        ids, scores = self._ids[seen[column]], scores[query, column]
-        starts, counts = runs(query)
-        best = np.lexsort((ids, -scores, query))[ranges(starts, np.minimum(counts, self._k))]
-        return self._query_ids[rows[query[best]]], ids[best], scores[best]
+    def _keep_best(self, rows: np.ndarray, candidates: np.ndarray) -> None:
+        scores = self._scores(rows, candidates)
+        is_useful = (scores >= self._floor[rows, None]).any(axis=0)
+        offered = np.tile(self._ids[candidates[is_useful]], (len(rows), 1))
+        ids = np.hstack([self._best_ids[rows], offered])
+        scores = np.hstack([self._best_scores[rows], scores[:, is_useful]])
+        # Inverting the bits reverses the order, where negating the least long would overflow.
+        best = np.lexsort((ids, ~scores))[:, : self._k]
+        self._best_ids[rows] = np.take_along_axis(ids, best, axis=1)
+        self._best_scores[rows] = np.take_along_axis(scores, best, axis=1)
+        self._raise_floor(rows, self._best_scores[rows])
 
     def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """What no query of the group can beat with any point of each data node."""
@@ -145,7 +165,7 @@ class DualTreeSearch:
         return data.centre[nodes] @ queries.centre[group] + leeway
 
     def _own_bounds(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The same for each single query of a leaf, in a column of its own."""
+        """The same for each single query, in a column of its own."""
         data = self._data
         leeway = data.radius[nodes] + _SLACK * (data.norm[nodes] + data.radius[nodes])
         return data.centre[nodes] @ self._queries.points[rows].T + leeway[:, None]

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from boletim.llm.cover_tree import DualTreeSearch
+from boletim.llm.cover_tree import CoverTree, DualTreeSearch
 from boletim.llm.frames import one_per_id
+from boletim.session import parallelism
 
 BLOCK_SETTING = "spark.boletim.llm.vectorsPerBlock"
 DEFAULT_BLOCK_SIZE = 4096
+PART_SETTING = "spark.boletim.llm.vectorPartBytes"
+DEFAULT_PART_BYTES = 32 << 20
 
 # Below this squared length, the inner product of any two vectors fits a long.
 MAX_SQUARED_NORM = 2.0**62
 
 _MATCH = ("query_id", "vec_id", "score")
+_MAX_TASKS = 100_000
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -43,35 +48,46 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     ties go to the smaller id. A vector that is shorter than another counts as padded with zeros.
     No queries or no candidates give no rows.
 
-    Both sides are dealt into blocks by id, so copies of one vector spread out like any others. A
-    task searches a pair of blocks with cover trees, and passes on at most `k` matches a query.
+    Both sides are dealt by id into parts of bounded bytes, so copies of one vector spread out like
+    any others. A task takes a part of each side and builds a cover tree for each of their blocks.
+    Each query tree then visits all the data trees, and passes on at most `k` matches a query.
     """
     if k < 1:
         raise ValueError("`k` must be at least 1.")
-    size = int(queries.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_SIZE)))
-    counts = {"query_block": queries.count(), "data_block": candidates.count()}
-    blocks = {name: max(math.ceil(count / size), 1) for name, count in counts.items()}
-
-    def dealt(vectors: DataFrame, own: str, other: str):
-        return vectors.select(
-            F.col("vec_id").alias("id"),
-            F.col("vector").alias("point"),
-            F.pmod(F.hash("vec_id"), F.lit(blocks[own])).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other),
-        ).groupBy(*blocks)
+    spark = queries.sparkSession
+    size = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_SIZE)))
+    query_parts = _part_count(queries)
+    data_parts = max(_part_count(candidates), math.ceil(parallelism(spark) / query_parts))
+    parts = {"query_part": query_parts, "data_part": data_parts}
+
+    def dealt(vectors: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            vectors.select("vec_id", "vector")
+            .withColumn(own, F.pmod(F.hash("vec_id"), F.lit(parts[own])))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
+            .selectExpr(
+                "vec_id AS id", "vector AS point", f"query_part * {data_parts} + data_part AS cell"
+            )
+            .repartitionById(min(query_parts * data_parts, _MAX_TASKS), "cell")
+            .groupBy("cell")
+        )
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         found = [np.empty((len(_MATCH), 0), np.int64)]
         if len(asked) and len(offered):
             lengths = [pc.list_value_length(side["point"]).to_numpy() for side in (asked, offered)]
             width = np.concatenate(lengths).max()
-            sides = (*_points_and_ids(asked, width), *_points_and_ids(offered, width))
-            found.extend(DualTreeSearch(*sides, k).matches())
+            trees = [(CoverTree(points), ids) for points, ids in _blocks(offered, width, size)]
+            for block in _blocks(asked, width, size):
+                best = DualTreeSearch(*block, min(k, len(offered)))
+                for tree, ids in trees:
+                    best.visit(tree, ids)
+                found.append(best.matches())
         return pa.table(list(np.hstack(found)), names=list(_MATCH))
 
     matches = (
-        dealt(queries, "query_block", "data_block")
-        .cogroup(dealt(candidates, "data_block", "query_block"))
+        dealt(queries, "query_part", "data_part")
+        .cogroup(dealt(candidates, "data_part", "query_part"))
         .applyInArrow(search, ", ".join(f"{name} long" for name in _MATCH))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -79,8 +95,17 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     return ranked.where(F.col("rank") <= k)
 
 
-def _points_and_ids(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    points = np.zeros((len(block), width), np.int64)
-    lengths = pc.list_value_length(block["point"]).to_numpy()
-    points[np.arange(width) < lengths[:, None]] = pc.list_flatten(block["point"]).to_numpy()
-    return points, block["id"].to_numpy()
+def _part_count(vectors: DataFrame) -> int:
+    part_bytes = int(vectors.sparkSession.conf.get(PART_SETTING, str(DEFAULT_PART_BYTES)))
+    longs = vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
+    return math.ceil(8 * longs / part_bytes)
+
+
+def _blocks(part: pa.Table, width: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The points, padded to `width`, and the ids of every `size` rows."""
+    for at in range(0, len(part), size):
+        block = part.slice(at, size)
+        points = np.zeros((len(block), width), np.int64)
+        lengths = pc.list_value_length(block["point"]).to_numpy()
+        points[np.arange(width) < lengths[:, None]] = pc.list_flatten(block["point"]).to_numpy()
+        yield points, block["id"].to_numpy()

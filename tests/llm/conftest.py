@@ -16,6 +16,7 @@ IN_SMALL_PARTS = {
     kneser_ney.SHARD_SETTING: "1000",
     passages.BUCKET_SETTING: "20000",
     vector_search.BLOCK_SETTING: "20",
+    vector_search.PART_SETTING: "1000",
 }
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from boletim.llm import jobs
-from boletim.llm.cover_tree import DualTreeSearch
+from boletim.llm.cover_tree import CoverTree, DualTreeSearch
 from boletim.llm.vector_search import quantize, top_inner_products
 from boletim.plans import plain_sql
 from tests.llm.corpora import with_clashing_columns
@@ -33,8 +33,9 @@ def test_the_job_equals_its_sql(spark, corpus_dir):
 def test_trees_prune_but_lose_no_match(width, spread, most_scored):
     points = np.random.default_rng(0).integers(-spread, spread + 1, (4000, width))
     ids = np.arange(len(points))[::-1]
-    search = DualTreeSearch(points[::8], ids[::8], points, ids, 5)
-    found = np.hstack(list(search.matches())).T.tolist()
+    search = DualTreeSearch(points[::8], ids[::8], 5)
+    search.visit(CoverTree(points), ids)
+    found = search.matches().T.tolist()
     expected = [
         (query_id, ids[at], scores[at])
         for query_id, scores in zip(ids[::8], points[::8] @ points.T)
@@ -44,6 +45,26 @@ def test_trees_prune_but_lose_no_match(width, spread, most_scored):
     assert search.scored_pairs < most_scored * 500 * 4000
 
 
+@pytest.mark.parametrize("width, spread", [(3, 1000), (4, 2), (40, 2**27)])
+def test_several_trees_give_what_one_does(width, spread):
+    draw = np.random.default_rng(2)
+    points, ids = draw.integers(-spread, spread + 1, (1500, width)), draw.permutation(1500)
+    whole, in_turn = (DualTreeSearch(points[::8], ids[::8], 5) for _ in range(2))
+    whole.visit(CoverTree(points), ids)
+    for rows in np.split(np.arange(1500), [2, 400, 900]):
+        in_turn.visit(CoverTree(points[rows]), ids[rows])
+    assert in_turn.matches().tolist() == whole.matches().tolist()
+
+
+def test_matches_from_one_tree_rule_out_a_later_one():
+    points, ids = np.random.default_rng(3).integers(900, 1000, (500, 8)), np.arange(500)
+    search = DualTreeSearch(points[:100], ids[:100], 5)
+    search.visit(CoverTree(points), ids)
+    scored = search.scored_pairs
+    search.visit(CoverTree(points // 2), ids + 500)
+    assert search.scored_pairs == scored
+
+
 @pytest.mark.parametrize("k", [3, 100])
 def test_blocks_ties_and_odd_vectors(spark, in_small_parts, k):
     sound = dict(enumerate((np.random.default_rng(1).integers(-2, 3, (50, 3)) / 3).tolist()))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from boletim.operators.joins import can_broadcast, counted_join
 from boletim.session import materialize, parallelism
 
+TASK_SETTING = "spark.boletim.llm.maxTasks"
+DEFAULT_MAX_TASKS = 100_000
+
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -64,6 +67,11 @@ def lookup(
     return counted_join(rows, stored, stored.count(), keys, how)
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """As many tasks as `wanted`, up to what one stage can track. Beyond that, each does more."""
+    return max(min(wanted, int(spark.conf.get(TASK_SETTING, str(DEFAULT_MAX_TASKS)))), 1)
+
+
 @contextmanager
 def lean_steps(spark: SparkSession) -> Iterator[None]:
     """In the block, tasks get texts in small batches, and each write frees its shuffle files."""

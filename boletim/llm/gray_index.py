@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boletim.llm.frames import task_count
 from boletim.operators.ordering import with_running_total
 from boletim.session import materialize, parallelism
 
@@ -63,7 +64,7 @@ def near_links(codes: DataFrame, max_distance: int) -> DataFrame:
     spark, reach = codes.sparkSession, _Reach(max_distance)
     blocks = materialize(_blocks(codes, reach))
     pairs = materialize(_close_blocks(blocks, reach))
-    tasks = max(pairs.count() // _BLOCK_PAIRS_PER_TASK, parallelism(spark))
+    tasks = task_count(spark, max(pairs.count() // _BLOCK_PAIRS_PER_TASK, parallelism(spark)))
     for side in "ab":
         members = blocks.select("turn", F.col("node").alias(side), F.col("codes").alias(f"{side}s"))
         pairs = pairs.join(members, ["turn", side])

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm import arrays
-from boletim.llm.frames import lean_steps
+from boletim.llm.frames import lean_steps, task_count
 from boletim.llm.packing import PACKED, pack, to_blobs, unpack
 from boletim.session import materialize, parallelism, scratch_folder
 from boletim.sources import storage
@@ -96,8 +96,8 @@ class KneserNeyModel:
             with lean_steps(spark):
                 requests = materialize(texts.select("doc_id", "text").mapInArrow(ask, _BY_BLOCK))
                 # A block's answers are far smaller than its text, so they must not size the tasks.
-                blocks = requests.select("block").distinct().count()
-                answers = self._answers(requests, shards, size).repartition(blocks or 1, "block")
+                tasks = task_count(spark, requests.select("block").distinct().count())
+                answers = self._answers(requests, shards, size).repartition(tasks, "block")
                 return materialize(answers.groupBy("block").applyInArrow(_score, _SCORES))
         finally:
             storage.remove_folder(folder)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from boletim.llm.arrays import ROW_BYTES, cut_up, digests, offsets_of, runs, text_bytes
+from boletim.llm.frames import task_count
 from boletim.llm.packing import PACKED, pack, unpack
 from boletim.session import parallelism
 
@@ -138,7 +139,7 @@ def buckets_for(
     size = int(spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
     weight = F.octet_length("text") + ROW_BYTES if weight is None else weight
     count = max(math.ceil((rows.agg(F.sum(weight)).first()[0] or 0) / size), cores)
-    return Buckets(count, size, max(math.ceil(count / per_task), cores))
+    return Buckets(count, size, task_count(spark, max(math.ceil(count / per_task), cores)))
 
 
 def as_layout(records: np.ndarray, layout: np.dtype) -> np.ndarray:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boletim.llm.frames import task_count
 from boletim.session import materialize, parallelism
 from boletim.sources import storage
 
@@ -30,7 +31,7 @@ def count_tokens(
     empty document. Bytes short of a whole last id are not counted. Empty files, rows with nulls
     and no rows give no documents; a repeated file is read once. Other columns are ignored.
     """
-    kind = np.dtype(id_type)
+    spark, kind = files.sparkSession, np.dtype(id_type)
     if not np.iinfo(kind).min <= end_id <= np.iinfo(kind).max or block_tokens < 1:
         raise ValueError(f"`end_id` must be a {kind.name}, and `block_tokens` at least 1.")
 
@@ -50,7 +51,7 @@ def count_tokens(
     firsts = F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))
     sized = files.groupBy("uri").agg(file_tokens).where("uri IS NOT NULL AND file_tokens > 0")
     blocks = materialize(sized.withColumn("first", F.explode(firsts)))
-    tasks = max(blocks.count() // _BLOCKS_PER_TASK, parallelism(files.sparkSession))
+    tasks = task_count(spark, max(blocks.count() // _BLOCKS_PER_TASK, parallelism(spark)))
     schema = "uri string, file_tokens long, first long, ends_open boolean, ends array<long>"
     scanned = materialize(blocks.repartition(tasks, "uri", "first").mapInArrow(find_ends, schema))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from boletim.llm.cover_tree import CoverTree, DualTreeSearch
-from boletim.llm.frames import one_per_id
+from boletim.llm.frames import one_per_id, task_count
 from boletim.session import parallelism
 
 BLOCK_SETTING = "spark.boletim.llm.vectorsPerBlock"
@@ -24,7 +24,6 @@ DEFAULT_PART_BYTES = 32 << 20
 MAX_SQUARED_NORM = 2.0**62
 
 _MATCH = ("query_id", "vec_id", "score")
-_MAX_TASKS = 100_000
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -68,7 +67,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
             .selectExpr(
                 "vec_id AS id", "vector AS point", f"query_part * {data_parts} + data_part AS cell"
             )
-            .repartitionById(min(query_parts * data_parts, _MAX_TASKS), "cell")
+            .repartitionById(task_count(spark, query_parts * data_parts), "cell")
             .groupBy("cell")
         )
 

@@ -34,7 +34,8 @@ class Transcript:
     """Visits the parts of consecutive turns, and flattens them into one text.
 
     `loss_spans` and the `position` of `attachments` count code points of that text. A part is a
-    mapping with a `kind`; sizes that it lacks count as one patch, one second or one page.
+    mapping with a `kind`. A size that it lacks, or that is no finite positive number, counts as one
+    patch, one second or one page.
     """
 
     def __init__(self, template: ChatTemplate):
@@ -63,14 +64,14 @@ class Transcript:
 
     def visit_image(self, part: dict) -> None:
         patch = self._template.patch_pixels
-        sides = (math.ceil((part.get(side) or 1) / patch) for side in ("width", "height"))
+        sides = (math.ceil(_size(part, side) / patch) for side in ("width", "height"))
         self._attach(part, math.prod(sides))
 
     def visit_audio(self, part: dict) -> None:
-        self._attach(part, math.ceil((part.get("seconds") or 1) * self._template.tokens_per_second))
+        self._attach(part, math.ceil(_size(part, "seconds") * self._template.tokens_per_second))
 
     def visit_document(self, part: dict) -> None:
-        self._attach(part, (part.get("pages") or 1) * self._template.tokens_per_page)
+        self._attach(part, _size(part, "pages") * self._template.tokens_per_page)
 
     def text(self) -> str:
         return "".join(self._pieces)
@@ -93,6 +94,11 @@ class Transcript:
         self.length += len(piece)
 
 
+def _size(part: dict, name: str) -> float:
+    size = part.get(name) or 1
+    return size if 0 < size < math.inf else 1
+
+
 def escape(text: str) -> str:
     return _CONTROL.sub(r"<\\", text)
 

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import hashlib
+import math
 import random
 
 import pytest
@@ -35,6 +36,14 @@ def test_an_unknown_kind_of_part_is_refused():
         Transcript(ChatTemplate()).add_turn("user", [{"kind": "video"}])
 
 
+@pytest.mark.parametrize("size", [None, 0, -3, math.nan, math.inf])
+def test_an_unusable_size_counts_as_one(size):
+    transcript = Transcript(ChatTemplate())
+    sizes = dict.fromkeys(("width", "height", "seconds", "pages"), size)
+    transcript.add_turn("user", [{"kind": k, **sizes} for k in ("image", "audio", "document")])
+    assert [found["n_tokens"] for found in transcript.attachments] == [1, 25, 256]
+
+
 def test_attachments_become_placeholders_in_order(spark, tokenizer, encode):
     asked = [
         {"kind": "text", "text": "See "},

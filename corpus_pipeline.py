@@ -6,20 +6,34 @@ lost executor repeats only tasks of the stage at hand.
 Every stage reads texts of any length whole, and makes no rows of no rows. All but the last pass on
 every column, whatever its name, leave out rows without an id, and keep one of the rows that share
 an id. A null `lang` or `source` is one of its own.
+
+    python corpus_pipeline.py --data DATA --output OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+import sys
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from boletim.errors import BoletimError
 from boletim.llm.decontamination import drop_contaminated
 from boletim.llm.jobs import SOURCE_WEIGHTS
 from boletim.llm.mixing import mix_sources
+from boletim.llm.progress import Progress
 from boletim.llm.quality import drop_low_quality, trusted_by_labels
 from boletim.llm.simhash import drop_near_duplicates
 from boletim.llm.token_store import read_tokens, write_tokens
 from boletim.llm.tokenizer import share_tokenizer
-from boletim.session import materialize, scratch_folder
+from boletim.session import (
+    build_session,
+    discard_scratch,
+    materialize,
+    scratch_folder,
+    short_lived_steps,
+)
 from boletim.sources.tables import read_table
 
 
@@ -74,3 +88,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare(spark: SparkSession, data_dir: str, output: str) -> str:
+    """Like `run`, but keep each stage's result below `output`. Returns the token store's folder.
+
+    A run that was stopped carries on after the last stage that it finished (see `Progress`).
+    """
+    docs, tokenizer = read_table(spark, data_dir, "documents"), share_tokenizer(spark)
+    progress = Progress(output, data_dir)
+    *selections, (last, _) = STAGES
+    for name, stage in selections:
+        with short_lived_steps(spark):
+            folder = progress.once(name, lambda to: stage(spark, docs, data_dir).write.parquet(to))
+        docs = spark.read.parquet(folder)
+    return progress.once(last, lambda to: write_tokens(docs, to, tokenizer))
+
+
+def main() -> None:
+    """Print the folder of the token store, or exit with status 1."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder, or that of a run to resume")
+    options = parser.parse_args()
+    spark = build_session()
+    try:
+        print(prepare(spark, options.data, options.output))
+    except (BoletimError, AnalysisException) as error:
+        sys.exit(str(error))
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

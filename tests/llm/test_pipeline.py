@@ -1,6 +1,9 @@
 import pytest
 
 import corpus_pipeline
+from boletim.errors import WriteConflictError
+from boletim.llm.progress import Progress
+from boletim.llm.token_store import read_tokens
 from boletim.session import materialize
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.rows import assert_same_rows
@@ -57,3 +60,32 @@ def test_a_stage_alone_takes_nulls_and_repeats(spark, side_tables, stage, ids):
 def test_no_documents_pass_through_every_stage(spark, side_tables):
     result = corpus_pipeline.run(spark, side_tables)
     assert result.columns == ["doc_id", "start", "n_tokens", "tokens"] and result.count() == 0
+
+
+def test_a_stopped_run_repeats_no_finished_stage(spark, monkeypatch, tmp_path, encode):
+    documents(spark, enumerate(["a", "b", "c"])).write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def without(doc_id):
+        def stage(spark, docs, data_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise InterruptedError
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    stages = [without(0), without(1), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    arguments = spark, str(tmp_path), f"{tmp_path}/output"
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.prepare(*arguments)
+    store = corpus_pipeline.prepare(*arguments)
+    assert corpus_pipeline.prepare(*arguments) == store and calls == [0, 1, 1]
+    assert_same_rows(read_tokens(spark, store)["doc_id", "tokens"], [(2, [*encode("c"), 0])])
+
+
+def test_the_output_of_other_data_is_not_resumed(tmp_path):
+    Progress(f"{tmp_path}/output", f"{tmp_path}/one")
+    with pytest.raises(WriteConflictError):
+        Progress(f"{tmp_path}/output", f"{tmp_path}/another")

@@ -24,6 +24,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+INITIAL_SHUFFLE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MAX_CONCURRENT_JOBS = 8
 
 STARTUP_SETTINGS = {
@@ -56,7 +57,7 @@ def cluster_defaults(cores: int) -> dict[str, str]:
     """Shuffles start wide for Spark to coalesce, skew is always split, and state lives on disk."""
     state_store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     return {
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(8 * cores, 2000)),
+        INITIAL_SHUFFLE_SETTING: str(max(8 * cores, 2000)),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.streaming.stateStore.providerClass": state_store,
     }
@@ -72,6 +73,17 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def fan_out(spark: SparkSession) -> int:
+    """How many tasks to give work that has not been measured yet.
+
+    A cluster may still be starting or growing, so it gets as many as its shuffles begin with.
+    """
+    if is_local(spark):
+        return parallelism(spark)
+    width = spark.conf.get(INITIAL_SHUFFLE_SETTING, None) or spark.conf.get(SHUFFLE_SETTING)
+    return max(parallelism(spark), int(width))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """This process's own folder below `spark.checkpoint.dir`.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from boletim.errors import MissingInputError, SettingError
-from boletim.session import is_local, materialize, parallelism
+from boletim.session import fan_out, is_local, materialize, parallelism
 from boletim.sources import storage
 
 MAX_TASK_BYTES = 256 << 20
@@ -112,8 +112,8 @@ def store_measured(files: DataFrame) -> tuple[DataFrame, Workload]:
 
 
 def spread(files: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of the files, for work that costs the same whatever their size."""
-    return files.repartition(parallelism(files.sparkSession), *keys)
+    """Deal the files out evenly, for work that costs the same whatever their size."""
+    return files.repartition(fan_out(files.sparkSession), *keys)
 
 
 def uri_below(root: str, path: Column | str) -> Column:

@@ -5,8 +5,10 @@ import pytest
 from boletim.errors import SettingError
 from boletim.session import (
     CHECKPOINT_SETTING,
+    SHUFFLE_SETTING,
     cluster_defaults,
     concurrently,
+    fan_out,
     materialize,
     scratch_root,
     short_lived_steps,
@@ -38,6 +40,15 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_starting_cluster_does_not_narrow_the_work(spark, settings):
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    starting = SimpleNamespace(sparkContext=context, conf=spark.conf)
+    with settings({SHUFFLE_SETTING: "300"}):
+        assert (fan_out(spark), fan_out(starting)) == (4, 300)
+    with settings(cluster_defaults(cores=2)):
+        assert fan_out(starting) == 2000
+
+
 def test_concurrent_work_keeps_its_order_and_its_errors(spark):
     assert concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -34,7 +34,8 @@ class MatchRules:
 
     Their names are within `max_name_edits`, and at most `max_years_absent` lie between them. The
     weighted likeness of all traits reaches `min_score`, and that of the traits other than name and
-    size reaches `min_support`. More than `crowd` namesakes are told apart by further traits first.
+    size reaches `min_support`. Among more than `crowd` candidates, those that cannot be the best
+    are ruled out in groups, which saves work and does not change the result.
     """
 
     max_name_edits: int = 3
@@ -59,7 +60,7 @@ def resolve_schools(
     many codes it has had. `previous_code` and `match_score` (0 to 1) tell why a code was joined.
     """
     codes = materialize(_describe_codes(escola, matricula))
-    by_name = _one_to_one(_scored(_candidates(codes, rules), rules))
+    by_name = _matched_by_name(codes, rules)
     matches = materialize(_with_gaps_filled(by_name, codes, rules))
     roots = find_roots(matches[SCHOOL, "previous_code"].toDF("node", "parent"))
     # Matches are one to one and go forward in time, so a school has at most one code per year.
@@ -114,8 +115,8 @@ def _describe_codes(escola: DataFrame, matricula: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(codes: DataFrame, rules: MatchRules) -> DataFrame:
-    """Pair each new code with the vanished codes of its municipality that had a similar name.
+def _matched_by_name(codes: DataFrame, rules: MatchRules) -> DataFrame:
+    """Match new codes to the vanished codes of their municipality that had a similar name.
 
     Whole names are compared, or one whole name with the other less a remark.
     """
@@ -136,7 +137,7 @@ def _candidates(codes: DataFrame, rules: MatchRules) -> DataFrame:
         .where("NOT (is_cut AND was_cut)")
         .withColumn("name_edits", F.expr("edit_distance + int(is_cut OR was_cut)"))
     )
-    return _paired(seekers, offers, [*_BLOCK, "right_text", "was_cut"], rules)
+    return _one_to_one(seekers, offers, [*_BLOCK, "right_text", "was_cut"], rules)
 
 
 def _with_gaps_filled(matches: DataFrame, codes: DataFrame, rules: MatchRules) -> DataFrame:
@@ -158,9 +159,8 @@ def _with_gaps_filled(matches: DataFrame, codes: DataFrame, rules: MatchRules) -
         "first_year AS gap_from",
         "last_year AS gap_to",
     )
-    pairs = _paired(gaps, loners, ["municipality", "gap_from", "gap_to"], rules)
-    nameless = pairs.selectExpr("*", "int(NULL) AS name_edits", "0 AS absence")
-    later = _one_to_one(_scored(nameless, rules))
+    nameless = gaps.selectExpr("*", "int(NULL) AS name_edits", "0 AS absence")
+    later = _one_to_one(nameless, loners, ["municipality", "gap_from", "gap_to"], rules)
     earlier = later.withColumnRenamed("previous_code", "between").join(
         matches[SCHOOL, "previous_code"], SCHOOL
     )
@@ -168,19 +168,71 @@ def _with_gaps_filled(matches: DataFrame, codes: DataFrame, rules: MatchRules) -
     return union_all([kept, later, earlier.drop(SCHOOL).withColumnRenamed("between", SCHOOL)])
 
 
-def _paired(seekers: DataFrame, offers: DataFrame, keys: list[str], rules: MatchRules) -> DataFrame:
-    """Join codes to predecessors with equal `keys`, without pairing up a whole crowd.
+def _favourites(
+    seekers: DataFrame, offers: DataFrame, keys: list[str], rules: MatchRules
+) -> DataFrame:
+    """Each code's best predecessor of all that have equal `keys`, without pairing up whole crowds.
+
+    The best of its nearest candidates sets a bar. All candidates are grouped into profiles, and the
+    code then meets the members of every profile that could reach the bar, however many they are.
+    """
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        return _best(_scored(pairs, rules), SCHOOL, "previous_code")
+
+    if offers.groupBy(keys).count().where(F.col("count") > rules.crowd).isEmpty():
+        return best_of(salted_join(seekers, offers, keys))
+    rank = F.struct("is_direct", "match_score")
+    bars = best_of(_nearest(seekers, offers, keys, rules)).select(SCHOOL, rank.alias("bar"))
+    barred = materialize(seekers.join(bars, SCHOOL, "left"))
+    members = offers.withColumn("profile", _profile())
+    hopes = (
+        _scored(_with_ideal_members(barred, members, keys), rules)
+        .where(F.isnull("bar") | (rank >= F.col("bar")))
+        .select(*seekers.columns, "profile")
+    )
+    return best_of(salted_join(materialize(hopes), members, [*keys, "profile"]))
+
+
+def _nearest(
+    seekers: DataFrame, offers: DataFrame, keys: list[str], rules: MatchRules
+) -> DataFrame:
+    """Join codes to all predecessors with equal `keys`, or in a crowd to those most like them.
 
     Both are grouped into ever narrower niches, and a code meets all members of each niche of its
-    own that is not crowded. A crowd that agrees in every trait cannot be told apart anyway.
+    own that is not crowded.
     """
     niche = [*keys, "niche"]
-    seekers = materialize(seekers.withColumn("niche", _niches("first")))
-    offers = materialize(offers.withColumn("niche", _niches("last")))
+    seekers = seekers.withColumn("niche", _niches("first"))
+    offers = offers.withColumn("niche", _niches("last"))
     roomy = offers.groupBy(niche).count().where(F.col("count") <= rules.crowd)
     return salted_join(seekers, offers.join(roomy, niche, "left_semi"), niche)
 
 
+def _profile() -> Column:
+    """Equal for predecessors that differ only in their known rooms, and a little in size."""
+    last = F.col("last")
+    shared = [last.category, last.facilities, _size_band(last), F.isnull(last.log_rooms)]
+    return F.to_json(F.struct(*shared))
+
+
+def _with_ideal_members(seekers: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """A row per code and profile, whose `last` traits score no less than any member's would."""
+    measures = ("log_rooms", "log_size")
+    profiles = members.groupBy(*keys, "profile").agg(
+        *(F.first(f"last.{trait}").alias(trait) for trait in ("category", "facilities")),
+        *(F.min(f"last.{trait}").alias(f"min_{trait}") for trait in measures),
+        *(F.max(f"last.{trait}").alias(f"max_{trait}") for trait in measures),
+    )
+
+    def closest(trait: str) -> Column:
+        within = F.least(F.greatest(f"first.{trait}", f"min_{trait}"), f"max_{trait}")
+        return F.when(F.isnotnull(f"min_{trait}"), within).alias(trait)
+
+    ideal = F.struct("category", "facilities", *map(closest, measures))
+    return salted_join(seekers, profiles, keys).withColumn("last", ideal)
+
+
 def _named(codes: DataFrame, traits: str) -> DataFrame:
     """A row with the whole name as `text`, and one that `is_cut` before a short ` - remark`."""
     name = F.col(traits)["name"]
@@ -196,28 +248,38 @@ def _named(codes: DataFrame, traits: str) -> DataFrame:
 def _niches(traits: str) -> Column:
     """A row for each group that a code is in: first all, then those that share ever more."""
     known = F.col(traits)
-    size_band = F.round(2 * known.log_size)
-    shared = [known.category, known.facilities, size_band, known.log_rooms, known.log_size]
+    shared = [known.category, known.facilities, _size_band(known), known.log_rooms, known.log_size]
     texts = [trait.cast("string") for trait in shared]
     depths = range(len(shared) + 1)
     return F.explode(F.array(*(F.xxhash64(F.lit(depth), *texts[:depth]) for depth in depths)))
 
 
-def _one_to_one(pairs: DataFrame) -> DataFrame:
-    """Each code asks its best predecessor, which takes its best suitor; the rest ask again.
+def _size_band(traits: Column) -> Column:
+    return F.round(2 * traits.log_size)
+
+
+def _one_to_one(
+    seekers: DataFrame, offers: DataFrame, keys: list[str], rules: MatchRules
+) -> DataFrame:
+    """Each code asks its best predecessor, which takes its best suitor; the rest ask again."""
+    seekers, passes = materialize(seekers), []
+    while not (passes and seekers.isEmpty()):
+        offers = materialize(offers.join(seekers[keys].distinct(), keys, "left_semi"))
+        asked = materialize(_favourites(seekers, offers, keys, rules))
+        passes.append(materialize(_best(asked, "previous_code", SCHOOL)))
+        refused = asked.join(passes[-1], SCHOOL, "left_anti")
+        seekers = materialize(seekers.join(refused, SCHOOL, "left_semi"))
+        offers = offers.join(passes[-1], "previous_code", "left_anti")
+    return union_all(passes)
+
+
+def _best(pairs: DataFrame, side: str, other: str) -> DataFrame:
+    """The best pair of each code on one `side`.
 
     A match without a gap in time beats any with one, which would skip the code in between.
     """
-    pairs, passes = materialize(pairs), []
-    while not (passes and pairs.isEmpty()):
-        chosen = pairs
-        for side, other in ((SCHOOL, "previous_code"), ("previous_code", SCHOOL)):
-            best = F.max(F.struct("is_direct", "match_score", other)).alias("best")
-            chosen = chosen.groupBy(side).agg(best).select(side, "best.*")
-        passes.append(materialize(chosen))
-        unmatched = pairs.join(passes[-1], SCHOOL, "left_anti")
-        pairs = materialize(unmatched.join(passes[-1], "previous_code", "left_anti"))
-    return union_all(passes)
+    best = F.max(F.struct("is_direct", "match_score", other)).alias("best")
+    return pairs.groupBy(side).agg(best).select(side, "best.*")
 
 
 def _scored(pairs: DataFrame, rules: MatchRules) -> DataFrame:
@@ -242,6 +304,6 @@ def _scored(pairs: DataFrame, rules: MatchRules) -> DataFrame:
     }
     score = F.round(weighted(*WEIGHTS), 4)
     is_supported = weighted("rooms", "facilities", "category") >= rules.min_support
-    return pairs.where((score >= rules.min_score) & is_supported).select(
-        SCHOOL, "previous_code", F.expr("absence = 0 AS is_direct"), score.alias("match_score")
+    return pairs.where((score >= rules.min_score) & is_supported).withColumns(
+        {"is_direct": F.col("absence") == 0, "match_score": score}
     )

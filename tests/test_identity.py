@@ -1,5 +1,7 @@
 """Entity resolution, on invented schools and against the recodings that schools declared."""
 
+import random
+
 import pytest
 
 from boletim.census import FLAGS
@@ -71,6 +73,52 @@ def test_the_namesake_that_agrees_in_its_traits_beats_those_nearer_in_size(spark
     assert predecessors(spark, schools, MatchRules(crowd=crowd)) == {"new": "true"}
 
 
+def links(spark, schools, crowd):
+    """`schools` have year, code, name, size, rooms, and a value for each category and flag."""
+    columns = "nu_ano_censo co_entidade no_entidade qt_mat_bas qt_salas co_municipio "
+    columns += " ".join(["tp_dependencia", "tp_localizacao", *FLAGS])
+    rows = [(*school, "10", *traits) for *school, traits in schools]
+    tables = (staged_frame(spark, t, columns, rows) for t in TABLES)
+    resolved = resolve_schools(*tables, MatchRules(crowd=crowd)).dropna(subset="previous_code")
+    return {row.id_escola: (row.previous_code, row.match_score) for row in resolved.collect()}
+
+
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_a_predecessor_with_one_changed_flag_is_found_in_a_crowd(spark, crowd):
+    schools = [
+        ("2022", "true", "Escola Rural", "100", "9", "11111110"),
+        ("2023", "new", "Escola Rural", "100", "9", "11111111"),
+        ("2019", "before", "Colégio Ipê", "500", "20", "11111111"),
+        ("2020", "between", None, "500", "20", "11111110"),
+        ("2021", "after", "Colégio Ipê", "500", "20", "11111111"),
+    ]
+    for at in range(33):
+        schools.append(("2022", f"namesake {at}", "Escola Rural", str(20 + at), "5", "11110000"))
+        schools.append(("2020", f"nameless {at}", None, str(20 + at), "5", "11110000"))
+    assert links(spark, schools, crowd) == {
+        "new": ("true", 0.975),
+        "after": ("between", 0.775),
+        "between": ("before", 0.775),
+    }
+
+
+def test_the_crowd_size_changes_no_match_among_rivals_ties_and_unknown_traits(spark):
+    draw = random.Random(0)
+    schools = [
+        (
+            draw.choice(["2021", "2021", "2022", "2023"]),
+            str(code),
+            draw.choice(["Escola Rural", "Escola Rural", "Escola Rurau", None]),
+            draw.choice(["40", "90", "100", "110", None]),
+            draw.choice(["4", "5", "12", None]),
+            draw.choices(["1", "0", None], [12, 1, 1], k=8),
+        )
+        for code in range(50)
+    ]
+    all_pairs = links(spark, schools, 1000)
+    assert len(all_pairs) > 10 and links(spark, schools, 2) == all_pairs
+
+
 def test_entities_are_chains_of_codes_that_recover_declared_recodings(spark, data_dir):
     rows = school_entity_resolution(spark, data_dir).collect()
     codes = {row.id_escola: row for row in rows}

@@ -39,8 +39,10 @@ def classify_quality(
     """Score every document (`doc_id`, `text`, `lang`) against those whose id is in `trusted`.
 
     Returns `doc_id`, `lang`, `perplexity`, the language's `max_perplexity`, and `keep`; a tie with
-    the limit is kept. A language without held-out texts takes the quantile of all its documents,
-    and a null language is one of its own. Without trusted texts, all texts score the same.
+    the limit is kept. A language without held-out texts takes the median of its documents, raised
+    by as much as the quantile exceeds the median in the held-out texts of the others. Junk cannot
+    set that limit while it is less than half of the language. A null language is one of its own.
+    Without trusted texts, all texts score the same.
 
     A null or empty text is never kept, and one of any length is scored whole. Rows without an id
     are left out, rows that share one count once (see `one_per_id`), other columns are ignored, and
@@ -57,7 +59,7 @@ def classify_quality(
     scores = materialize(
         model.perplexities(marked).join(languages, "doc_id").join(roles, "doc_id", "left")
     )
-    limits = materialize(_limits(scores, rule))
+    limits = _limits(scores, rule)
     excess_bits = F.expr("(n_bytes + 1) * log2(perplexity / max_perplexity)")
     keep = ((F.col("n_bytes") > 0) & (excess_bits <= rule.allowance_bits)).alias("keep")
     judged = lookup(scores, limits, ["language"])
@@ -79,9 +81,15 @@ def trusted_by_labels(labels: DataFrame) -> DataFrame:
 def _limits(scores: DataFrame, rule: QualityRule) -> DataFrame:
     """In thousandths of a bit, an exact quantile holds few values however large the language."""
     bits = F.round(F.log2("perplexity"), 3)
-    usual = F.coalesce(
-        F.percentile(F.when(F.col("is_held_out"), bits), rule.quantile),
-        F.percentile(bits, rule.quantile),
+    held_out, written = F.when(F.col("is_held_out"), bits), F.when(F.col("n_bytes") > 0, bits)
+    languages = materialize(
+        scores.groupBy("language").agg(
+            F.percentile(held_out, rule.quantile).alias("trusted_quantile"),
+            F.median(held_out).alias("trusted_median"),
+            F.coalesce(F.median(written), F.max(bits)).alias("median"),
+        )
     )
+    margin = languages.selectExpr("median(trusted_quantile - trusted_median)").first()[0] or 0.0
+    usual = F.coalesce("trusted_quantile", F.col("median") + margin)
     limit = rule.tolerance * F.pow(F.lit(2.0), usual)
-    return scores.groupBy("language").agg(limit.alias("max_perplexity"))
+    return languages.select("language", limit.alias("max_perplexity"))

@@ -80,6 +80,17 @@ def test_limits_by_language_and_odd_rows(spark, in_small_parts):
     assert len({(row.lang, row.max_perplexity) for row in found}) == 3
 
 
+@pytest.mark.parametrize("lang", ["unlabelled", None])
+def test_junk_does_not_set_the_limit_of_a_language_without_trusted_texts(spark, lang):
+    good = [(at, prose(at, 100), "pt" if at < 60 else lang) for at in range(90)]
+    # Made-up junk: words drowned in symbols.
+    junk = [(at, prose(at, 100).replace(" ", "### "), lang) for at in range(100, 110)]
+    empty = [(at, "", lang) for at in range(200, 250)]
+    trusted = spark.range(60).toDF("doc_id")
+    found = classify_quality(documents(spark, good + junk + empty), trusted).collect()
+    assert {row.doc_id for row in found if row.keep} == set(range(90))
+
+
 def test_without_trusted_texts_only_empty_ones_go(spark):
     docs = documents(spark, [(1, "one"), (2, "#$%" * 99), (3, None), (4, "")])
     judged = classify_quality(docs, docs.limit(0)).sort("doc_id")

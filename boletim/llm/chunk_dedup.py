@@ -1,13 +1,20 @@
 """Removing repeated passages by content-defined chunking.
 
 A text is cut wherever its gear hash is as low as anywhere nearby. A cut thus depends only on the
-bytes around it, and an insertion moves no cut but the nearest. A chunk alone is too short to prove
-that anything was copied, so its digest also takes in as many following chunks as that needs.
+bytes around it, its context, and an insertion moves no cut but the nearest. A repeat need not begin
+or end at a cut, so it is sought as windows of the least length that counts:
+
+1. The windows whose first whole context is that of the same cut make up a stretch: a chunk with
+   its surroundings. A window that holds no whole context is a stretch, and a context, by itself.
+2. Equal windows have equal contexts. So a stretch that is alone with its context repeats nothing,
+   and one that equals a stretch of an earlier document goes whole.
+3. The others, which lie mostly at the ends of repeats, are compared window by window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm import arrays
-from boletim.llm.frames import document_texts
-from boletim.llm.packing import PACKED
-from boletim.llm.passages import Shelf, buckets_for, cut_passages
+from boletim.llm.frames import document_texts, lean_steps
+from boletim.llm.packing import PACKED, unpack
+from boletim.llm.passages import (
+    COPY,
+    HASHED,
+    JUDGED,
+    OPEN,
+    Buckets,
+    Shelf,
+    buckets_for,
+    cut_passages,
+    mark_copies,
+)
+from boletim.operators.joins import union_all
+from boletim.session import materialize
 
 # The hash is `(hash << 2) + GEAR[byte]` in 32 bits, so it forgets a byte after 16 more.
 GEAR = arrays.BYTE_HASHES.astype(np.uint32)
@@ -25,17 +44,22 @@ GEAR_SHIFT = 2
 GEAR_WINDOW = 16
 
 _STRIP_BYTES = 1 << 16
-_RUNS_AT_ONCE = 1 << 19
+_RANGES_AT_ONCE = 1 << 19
 _NO_CUT = np.iinfo(np.uint32).max
 
+# A further verdict: a stretch shares its context with another document's, so it may hold a repeat.
+_SHARED = 3
+# More stretches of one context are spread out as windows, even if one document has them all.
+_CROWD = 256
+
 
 def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, radius: int = 16) -> DataFrame:
-    """Remove the runs of whole chunks, of `min_bytes` or more, that an earlier document has too.
+    """Remove every passage of `min_bytes` or more that an earlier document has too.
 
-    Earlier means a smaller `doc_id`; repeats within one document stay. Chunks average
-    `2 * radius + 1` bytes, and about one chunk at either end of a repeated passage is left. With
-    the defaults, passages of 50 words are found and stock phrases stay. Runs count as equal if 96
-    bits of digest agree.
+    Earlier means a smaller `doc_id`; repeats within one document stay. A passage is made of whole
+    characters and goes from its first to its last. With the defaults, that takes in all passages of
+    over 50 words, however short, and stock phrases stay. Chunks average `2 * radius + 1` bytes,
+    which does not change the result. Passages count as equal if 96 bits of digest agree.
 
     Returns `doc_id`, `n_bytes`, `n_removed`, the removed `spans` as UTF-8 offsets, and the `text`
     that is left. A null text is empty, and one of any length is chunked whole. Rows without an id
@@ -46,20 +70,79 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, radius: int =
         raise ValueError("`min_bytes` and `radius` must be at least 1.")
     texts = document_texts(docs)
     buckets = buckets_for(texts)
+    search = _Search(min_bytes, radius, buckets)
+    hashed = texts.mapInArrow(search.hash_stretches, PACKED)
+    with lean_steps(docs.sparkSession):
+        screened = materialize(buckets.each(hashed, search.screen, f"{PACKED}, verdict long"))
 
-    def digest_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches, buckets.size):
-            shelf = Shelf.of(batch)
-            starts, ends = _chunk_runs(shelf, min_bytes, radius)
-            for at in range(0, len(starts), _RUNS_AT_ONCE):
-                lot = slice(at, at + _RUNS_AT_ONCE)
-                yield from buckets.submit(shelf, starts[lot], ends[lot]).to_batches()
+    def stretches(verdict: int) -> DataFrame:
+        return screened.where(F.col("verdict") == verdict).drop("verdict")
 
-    found = buckets.each(texts.mapInArrow(digest_chunks, PACKED), buckets.screen)
+    windows = buckets.with_texts(texts, stretches(_SHARED), search.hash_windows)
+    found = union_all([stretches(COPY), buckets.each(windows, buckets.screen)])
     cut = cut_passages(texts, found, buckets)
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The work of the tasks, in the order in which it is done."""
+
+    window: int
+    radius: int
+    buckets: Buckets
+
+    def hash_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send stretches to their context's bucket. However common that is, a lot sends few."""
+        for batch in arrays.text_batches(batches, self.buckets.size):
+            shelf = Shelf.of(batch)
+            stretches, contexts = self._stretches(shelf)
+            for at in range(0, stretches.shape[1], _RANGES_AT_ONCE):
+                lot = slice(at, at + _RANGES_AT_ONCE)
+                keys = arrays.digests(shelf.data, *contexts[:, lot], seed=1)
+                records = shelf.hashed(*_widened(shelf, *stretches[:, lot]), keys)
+                delegates = _settle(keys, records)
+                travels = records["verdict"] == OPEN
+                travels[delegates] = True
+                yield from self.buckets.to_keys(records, keys, travels).to_batches()
+
+    def screen(self, rows: pa.Table) -> pa.Table:
+        """Send every stretch that may hold a repeat back to its document, with a verdict."""
+        records = unpack(rows, HASHED)
+        _settle(records["key"], records)
+
+        def judged(verdict: int) -> pa.Table:
+            part = self.buckets.to_documents(records[records["verdict"] == verdict])
+            return part.append_column("verdict", [np.full(len(part), verdict)])
+
+        return pa.concat_tables([judged(COPY), judged(_SHARED)])
+
+    def hash_windows(self, shelf: Shelf, rows: pa.Table) -> pa.Table:
+        """Submit the window at each byte of the shared stretches."""
+        shared = unpack(rows, JUDGED)
+        lots = np.array_split(shared, len(shared) * self.window // _RANGES_AT_ONCE + 1)
+        starts = (arrays.ranges(shelf.locate(lot), lot["length"] - self.window + 1) for lot in lots)
+        windows = (_widened(shelf, at, at + self.window) for at in starts)
+        return pa.concat_tables(self.buckets.submit(shelf, *bounds) for bounds in windows)
+
+    def _stretches(self, shelf: Shelf) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the stretches, and those of their contexts."""
+        offsets, window = shelf.offsets, self.window
+        lead, trail = min(self.radius + max(GEAR_WINDOW, self.radius), window), self.radius + 1
+        bounds = chunk_bounds(shelf.data, offsets, self.radius)
+        rows, cuts = np.searchsorted(offsets, bounds[:-1], "right") - 1, bounds[1:]
+        # These windows begin too late for the context of the cut before, but not for this one's.
+        firsts = np.maximum(bounds[:-1] - lead + 1, offsets[rows])
+        stops = np.maximum(np.minimum(cuts - lead, offsets[rows + 1] - window) + 1, firsts)
+        # In a long chunk, the first of them end before the context does.
+        starts = np.clip(cuts + trail - window, firsts, stops)
+        alone = arrays.ranges(firsts, starts - firsts)
+        singles, is_used = [alone, alone + window], starts < stops
+        stretches = [starts[is_used], stops[is_used] + window - 1]
+        contexts = [cuts[is_used] - lead, cuts[is_used] + trail]
+        return np.hstack([stretches, singles]), np.hstack([contexts, singles])
+
+
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The gear hash after each byte, computed by doubling the number of bytes that it covers."""
     hashes, covered = GEAR[data], 1
@@ -87,13 +170,21 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     return ordered[arrays.runs(ordered)[0]]
 
 
-def _chunk_runs(shelf: Shelf, min_bytes: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shortest long enough run of chunks from each cut, and back from each text's end."""
-    offsets = shelf.offsets
-    cuts = chunk_bounds(shelf.data, offsets, radius)
-    rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-    fits = cuts[:-1] + min_bytes <= offsets[rows + 1]
-    rows, starts = rows[fits], cuts[:-1][fits]
-    ends = cuts[np.searchsorted(cuts, starts + min_bytes)]
-    lasts = np.add(*arrays.runs(rows)) - 1
-    return np.append(starts, starts[lasts]), np.append(ends, offsets[rows[lasts] + 1])
+def _settle(keys: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """Mark copies and shared stretches. Gives one row that is no copy for each repeated key."""
+    originals = mark_copies(keys, records)
+    firsts, sizes = arrays.runs(keys[originals])
+    owners, verdicts = records["doc_id"][originals], records["verdict"]
+    is_shared = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
+    is_shared |= (np.maximum.reduceat(verdicts[originals], firsts) == _SHARED) | (sizes > _CROWD)
+    verdicts[originals[is_shared.repeat(sizes)]] = _SHARED
+    return originals[firsts]
+
+
+def _widened(shelf: Shelf, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges with the rest, of up to three bytes, of the characters at their ends."""
+    is_inside = np.append(shelf.data & 0xC0 == 0x80, False)
+    is_inside[shelf.offsets] = False
+    for _ in range(3):
+        starts, ends = starts - is_inside[starts], ends + is_inside[ends]
+    return starts, ends

@@ -1,7 +1,8 @@
-from bisect import bisect_left
-from itertools import pairwise
+import random
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import pytest
 
 from boletim.llm import jobs
 from boletim.llm.arrays import text_bytes
@@ -22,13 +23,14 @@ def cuts_by_hand(data):
     return sorted({0, *inner, len(data)})
 
 
-def removal_by_hand(texts):
+def removal_by_hand(texts, min_bytes=100):
+    """Compare the window at every byte, widened to whole characters, with all earlier ones."""
     seen = set()
     for doc_id, text in texts.items():
         data = text.encode()
-        cuts = cuts_by_hand(data)
-        spans = [(a, cuts[bisect_left(cuts, a + 100)]) for a in cuts if a + 100 <= len(data)]
-        spans += [(a, len(data)) for a, _ in spans[-1:]]
+        edges = accumulate((len(letter.encode()) for letter in text), initial=0)
+        letters = [(a, b) for a, b in pairwise(edges) for _ in range(a, b)]
+        spans = [(a, b) for (a, _), (_, b) in zip(letters, letters[min_bytes - 1 :])]
         removed = {at for a, b in spans if data[a:b] in seen for at in range(a, b)}
         seen.update(data[a:b] for a, b in spans)
         kept = bytes(byte for at, byte in enumerate(data) if at not in removed)
@@ -44,7 +46,32 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(chunks(text)) > 300 and len(chunks(text) - chunks(f"{text[:99]}!{text[99:]}")) <= 3
 
 
-def test_the_job_equals_chunking_by_hand(spark, corpus_dir):
+def test_cuts_equal_chunking_by_hand():
+    text = prose(0, 20_000)
+    assert chunk_bounds(*text_bytes(pa.array([text])), 16).tolist() == cuts_by_hand(text.encode())
+
+
+def test_passages_of_51_short_words_go_whole(spark):
+    draw = random.Random(0)
+    tables = [" ".join(draw.choices("0123456789", k=51)) for _ in range(100)]
+    rows = [(at, f"{prose(at, 20)}({table}){prose(at, 5)}") for at, table in enumerate(tables)]
+    rows += [(100 + at, f"{at}[{table}]") for at, table in enumerate(tables)]
+    rows += [(200 + at, f"{at}<{table[:99]}>") for at, table in enumerate(tables)]
+    found = remove_repeated_chunks(documents(spark, rows)).where("n_removed > 0")
+    assert dict(found["doc_id", "text"].collect()) == {100 + at: f"{at}[]" for at in range(100)}
+
+
+@pytest.mark.parametrize(("min_bytes", "radius"), [(100, 16), (100, 2), (100, 30), (20, 16)])
+def test_overlapping_excerpts_go_whatever_the_radius(spark, in_small_parts, min_bytes, radius):
+    draw = random.Random(1)
+    source = "".join(draw.choices("ab 1çã€₭😀😁", k=9000))
+    starts = draw.choices(range(len(source)), k=200)
+    rows = [(at, source[start : start + draw.randint(0, 150)]) for at, start in enumerate(starts)]
+    found = remove_repeated_chunks(documents(spark, rows), min_bytes, radius).drop("spans")
+    assert_same_rows(found, removal_by_hand(texts_by_id(rows), min_bytes))
+
+
+def test_the_job_equals_comparing_all_windows(spark, corpus_dir):
     found = jobs.repeated_passage_removal(spark, corpus_dir).drop("spans")
     assert_same_rows(found, removal_by_hand(given_texts(corpus_dir)))
 

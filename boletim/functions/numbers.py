@@ -5,6 +5,8 @@ Catalog views are defined by SQL text, so each rule is written once as SQL and w
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -27,6 +29,12 @@ def number(column: str) -> Column:
     return F.expr(number_sql(column))
 
 
+def arrow_numbers(texts: pa.Array) -> pa.Array:
+    """`number` for an Arrow array inside a task, in a type that is wide enough for sums."""
+    valid = compute.if_else(compute.match_substring_regex(texts, NUMBER_PATTERN), texts, None)
+    return compute.utf8_trim(valid, " ").cast(pa.decimal128(38, 4))
+
+
 def rounded_ratio_sql(dividend: str, divisor: str) -> str:
     """SQL for `rounded_ratio`.
 

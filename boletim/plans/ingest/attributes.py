@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.census import SCHOOL, SCHOOL_YEAR, SOURCE_SCHOOL, SOURCE_SCHOOL_YEAR, STATE, YEAR
-from boletim.functions.numbers import decimals_as_doubles, number
+from boletim.functions.numbers import arrow_numbers, decimals_as_doubles
+from boletim.operators.joins import can_broadcast, salted_join
 from boletim.plans import job
 from boletim.schools import school_years
 from boletim.session import materialize, scratch_folder
 from boletim.sources import landing
 from boletim.sources.csv_files import read_cells, read_columns
+from boletim.sources.csv_pieces import unpack
+from boletim.sources.files import measure_workload
 from boletim.sources.tables import unpack_manifest
 from boletim.warehouse.reports import report_rejects
 from boletim.warehouse.table import stored
 
 QUANTITY, FLAG = "qt_", "in_"
+# With the names of its cells, a record can be ten times as large as in its file.
+FILE_BYTES_PER_SORT = 64 << 20
+
+_PLACE = ["table_name", YEAR, STATE]
+_SUMS = ["valid_values", "invalid_values", "total"]
+_SUBTOTALS = (
+    f"table_name string, {YEAR} string, {STATE} string, edge_school string, column_name string, "
+    "valid_values bigint, invalid_values bigint, total decimal(38, 4), schools_with bigint"
+)
 
 
 @job
@@ -34,34 +51,84 @@ def attribute_totals(files: DataFrame) -> DataFrame:
 
     Only records of schools that the `escola` files have in that year count. A quantity is valid if
     it is a number, and a flag if it is 0 or 1. `schools_with` counts the schools that have a valid
-    value above zero. Empty cells never leave the reader, and the others are summed per school
-    before the join, so neither the width of a file nor a very large school weighs on it.
+    value above zero.
+
+    Records are joined and sorted whole, and their cells are only taken apart to be summed, so no
+    cell is shuffled by itself. A very large school is spread over tasks like any other records.
     """
     escola = read_columns(files.where("table_name = 'escola'"), [*SOURCE_SCHOOL_YEAR, "sg_uf"], [])
     states = materialize(school_years(escola, sigla_uf="sg_uf"))
     dated = files.withColumn(YEAR, landing.filed_year("file_path"))
-    cells = read_cells(dated, SOURCE_SCHOOL, (QUANTITY, FLAG), ["table_name", YEAR])
-
-    attribute = ["table_name", "column_name"]
-    can_count = F.col("column_name").startswith(QUANTITY) | F.col("value").isin("0", "1")
-    by_school = (
-        cells.withColumn("amount", F.when(can_count, number("value")))
-        .groupBy(*attribute, YEAR, F.col(SOURCE_SCHOOL).alias(SCHOOL))
-        .agg(
-            F.count("*").alias("filled"),
-            F.count("amount").alias("valid"),
-            F.sum("amount").alias("total"),
-            F.max("amount").alias("greatest"),
-        )
+    records = materialize(
+        read_cells(dated, SOURCE_SCHOOL, (QUANTITY, FLAG), ["table_name", YEAR])
+        .withColumnRenamed(SOURCE_SCHOOL, SCHOOL)
+        .withColumn("record_no", F.monotonically_increasing_id())
     )
-    # Spark would guess the size of the cells from their files' paths, and might broadcast them.
+    if can_broadcast(files.sparkSession, states.count()):
+        located = records.join(F.broadcast(states), SCHOOL_YEAR)
+    else:
+        located = salted_join(records, states.hint("shuffle_hash"), SCHOOL_YEAR)
+    workload = measure_workload(files)
+    tasks = workload.tasks * math.ceil(workload.task_bytes / FILE_BYTES_PER_SORT)
+    subtotals = (
+        located.repartitionByRange(tasks, *_PLACE, SCHOOL, "record_no")
+        .sortWithinPartitions(*_PLACE, SCHOOL)
+        .mapInArrow(lambda batches: map(_subtotals, batches), _SUBTOTALS)
+    )
+    is_whole, found = F.isnull("edge_school"), F.col("schools_with")
     return (
-        by_school.join(states.hint("shuffle_hash"), SCHOOL_YEAR)
-        .groupBy(*attribute, YEAR, STATE)
+        subtotals.groupBy(*_PLACE, "column_name", "edge_school")
         .agg(
-            F.sum("valid").alias("valid_values"),
-            F.sum(F.col("filled") - F.col("valid")).alias("invalid_values"),
-            F.sum("total").alias("total"),
-            F.count_if(F.col("greatest") > 0).alias("schools_with"),
+            *(F.sum(name).alias(name) for name in _SUMS),
+            F.when(is_whole, F.sum(found)).otherwise(F.max(found)).alias("schools_with"),
         )
+        .groupBy("table_name", "column_name", YEAR, STATE)
+        .agg(*(F.sum(name).alias(name) for name in [*_SUMS, "schools_with"]))
     )
+
+
+def _subtotals(records: pa.RecordBatch) -> pa.RecordBatch:
+    """Sum a batch of sorted records by table, year, state and attribute.
+
+    Only its first and its last school can have records in other batches. Those two get rows of
+    their own, with their code in `edge_school`, so that they are counted once in the end.
+    """
+    school = np.cumsum(_starts(*records.select([*_PLACE, SCHOOL]).columns))
+    edge_school = compute.if_else(np.isin(school, school[[0, -1]]), records[SCHOOL], None)
+    keys = records.select(_PLACE).append_column("edge_school", edge_school)
+    starts = _starts(*keys.columns)
+
+    names, values = unpack(records["names"]), unpack(records["values"])
+    record = names.value_parent_indices().to_numpy()
+    names, values = names.flatten().dictionary_encode(), values.flatten().dictionary_encode()
+    can_count = compute.or_(
+        compute.starts_with(names.dictionary, QUANTITY).take(names.indices),
+        compute.is_in(values.dictionary, pa.array(["0", "1"])).take(values.indices),
+    )
+    amount = arrow_numbers(values.dictionary).take(compute.if_else(can_count, values.indices, None))
+    cells = {
+        "key": np.cumsum(starts)[record] - 1,
+        "name": names.indices,
+        "amount": amount,
+        "school": compute.if_else(compute.greater(compute.sign(amount), 0), school[record], None),
+    }
+    counts = [([], "count_all"), ("amount", "count"), ("school", "count_distinct")]
+    groups = pa.table(cells).group_by(["key", "name"], use_threads=False)
+    sums = groups.aggregate([*counts, ("amount", "sum")])
+    columns = {
+        "column_name": names.dictionary.take(sums["name"]),
+        "valid_values": sums["amount_count"],
+        "invalid_values": compute.subtract(sums["count_all"], sums["amount_count"]),
+        "total": sums["amount_sum"],
+        "schools_with": sums["school_count_distinct"],
+    }
+    rows = keys.filter(starts).take(sums["key"].combine_chunks())
+    for name, column in columns.items():
+        rows = rows.append_column(name, column.combine_chunks())
+    return rows
+
+
+def _starts(*columns: pa.Array) -> np.ndarray:
+    """Whether each row differs from the one before it. Nulls are equal."""
+    codes = [column.dictionary_encode("encode").indices.to_numpy() for column in columns]
+    return np.diff(codes, prepend=-1).any(axis=0)

@@ -76,15 +76,26 @@ def joined(
 
 
 def cells(
-    key: str, prefixes: tuple[str, ...], uri: str, start: int, end: int, names: list[str]
+    key: str, prefixes: tuple[str, ...], ranges: list[dict], header: str
 ) -> Iterator[list[pa.ChunkedArray]]:
-    """The `key`, column name and value of each filled cell in the columns with those prefixes."""
+    """Each record's `key`, and the packed names and values of its filled cells with a prefix."""
+    names = header.split(";")
     wanted = [name for name in names if name.startswith(prefixes)]
-    table = _decode(storage.read_range(uri, start, end), names, [key, *wanted])
+    # The last range needs its line end too: without it, Arrow reads a final `"a";` as `"a";""`.
+    parts = (storage.read_range(at["uri"], at["start"], at["end"]) + b"\n" for at in ranges)
+    table = _decode(b"".join(parts), names, [key, *wanted])
     for batch in table.to_batches(_CELLS_AT_ONCE // len(names) + 1) if wanted else ():
         values = pa.concat_arrays(batch.select(wanted).columns)
-        column, row = np.divmod(compute.indices_nonzero(values.is_valid()), len(batch) or 1)
-        yield [batch[key].take(row), pa.array(wanted).take(column), values.drop_null()]
+        row, column = np.nonzero(np.reshape(values.is_valid(), (len(wanted), len(batch))).T)
+        offsets = pa.array(np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32))
+        filled = pa.array(wanted, pa.string()).take(column), values.take(column * len(batch) + row)
+        lists = (pa.ListArray.from_arrays(offsets, texts) for texts in filled)
+        yield [batch[key], *(compute.binary_join(texts, _SEPARATOR) for texts in lists)]
+
+
+def unpack(packed: pa.Array) -> pa.ListArray:
+    """The names or the values that `cells` has packed, for records with at least one cell."""
+    return compute.split_pattern(packed, _SEPARATOR)
 
 
 def bad_records(uri: str, start: int, end: int, names: list[str]) -> Iterator[tuple]:

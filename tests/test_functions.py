@@ -2,12 +2,13 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from boletim.census import DEPENDENCY
 from boletim.functions.dates import utc_date, utc_month
-from boletim.functions.numbers import number, percentage, rounded_ratio
+from boletim.functions.numbers import arrow_numbers, number, percentage, rounded_ratio
 from boletim.functions.text import is_valid_year, snake_case, snake_name
 from tests.support.awkward import NO_NUMBERS, NUMBERS, ODD_YEARS
 from tests.support.by_hand import as_number
@@ -52,6 +53,7 @@ def test_number_takes_exactly_the_documented_format(spark):
     noise = ["".join(random.choices(" +-.0019", k=random.randrange(7))) for _ in range(2000)]
     texts = [*NUMBERS, *NO_NUMBERS, "٣", "1" * 14, *noise]
     assert evaluate(spark, number("text"), texts) == list(map(as_number, texts))
+    assert arrow_numbers(pa.array(texts)).to_pylist() == list(map(as_number, texts))
 
 
 def test_ratios_are_rounded_once_and_away_from_zero(spark):

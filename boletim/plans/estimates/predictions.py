@@ -195,4 +195,8 @@ def _classify(examples: DataFrame) -> DataFrame:
     if positives in (0, count):
         return targets.withColumn("chance", F.lit((positives + 1) / (count + 2)))
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(known)
-    return model.transform(targets).withColumn("chance", vector_to_array("probability")[1])
+    # `transform` would send the model's summary to the tasks, and with it the session, which
+    # cannot be serialized once it has observed a metric.
+    features, weights = vector_to_array("features"), model.coefficients.toArray().tolist()
+    margin = sum(features[at] * weight for at, weight in enumerate(weights)) + model.intercept
+    return targets.withColumn("chance", 1 / (1 + F.exp(-margin)))

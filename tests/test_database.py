@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from boletim.errors import SettingError
+from boletim.plans.loading.staging import database_bulk_load
 from boletim.warehouse.database import URL_SETTING, Database
 from tests.support.rows import assert_same_rows, text_frame
 
@@ -34,6 +35,21 @@ def test_the_connection_must_be_set(spark):
         Database.from_settings(spark)
 
 
+@pytest.mark.parametrize("master", ["local-cluster[2,1,1024]", "yarn"])
+def test_separate_executors_get_no_embedded_database(spark, monkeypatch, tmp_path, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(SettingError, match="cannot share"):
+        Database.embedded(spark)
+    with pytest.raises(SettingError, match=f"Set {URL_SETTING}"):
+        database_bulk_load(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("master", ["local", "local[*]", "local[4,2]"])
+def test_a_single_process_gets_an_embedded_database(spark, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    assert Database.embedded(spark).url.startswith("jdbc:derby:")
+
+
 def test_text_arrives_unchanged_and_years_are_replaced(spark, database):
     assert_same_rows(content(database), ROWS)
     database.replace_years("staging", "t", text_frame(spark, COLUMNS, [("2025", "2", "new")]))
